@@ -1,0 +1,147 @@
+"""Sufficient statistics: all that linear models need from a panel, in one aggregation.
+
+The panel is grouped into cells, such as division and month, within which the time index and all
+dummies are constant. Only the few measures are multiplied out row by row. Cells can then be pooled
+into any period, so a split, a backtest or a search over penalties costs no further pass.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.functions.numbers import all_present
+
+MAX_CELLS = 200_000
+# Sums of products lose twice as many digits as a column's mean has over its spread.
+_MAX_MEAN_TO_SPREAD = 1e3
+
+
+def collect_cells(cells: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """Fetch a table with a row per cell, in key order, refusing one that is not calendar-sized."""
+    table = cells.limit(MAX_CELLS + 1).toArrow()
+    if table.num_rows > MAX_CELLS:
+        raise ValueError(f"Too many levels to encode: over {MAX_CELLS:,} of ({', '.join(keys)})")
+    return table.sort_by([(key, "ascending") for key in keys])
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Row count, means and centred cross-products of some columns; exactly zero for constants."""
+
+    rows: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "Moments":
+        """The moments of a matrix that is already in memory."""
+        shifted = matrix - matrix[0]
+        offset = shifted.mean(axis=0)
+        centred = shifted - offset
+        return cls(len(matrix), matrix[0] + offset, centred.T @ centred)
+
+    @property
+    def deviation(self) -> np.ndarray:
+        """Population standard deviations."""
+        return np.sqrt(np.maximum(self.scatter.diagonal(), 0) / self.rows)
+
+    @property
+    def scale(self) -> np.ndarray:
+        """The divisors that standardise the columns: the deviations, with 1 for a constant."""
+        deviation = self.deviation
+        return np.where(deviation > 0, deviation, 1.0)
+
+
+@dataclass(frozen=True)
+class CellSummary:
+    """Moments and extremes of some value columns in every cell of a panel.
+
+    ``cells`` has the keys, the number of ``rows`` and ``whole``. Rows that lack a value form cells
+    of their own that are not whole: they show which keys occur, but are never pooled.
+    """
+
+    cells: pd.DataFrame
+    mean: np.ndarray
+    scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def collect(cls, rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> "CellSummary":
+        """Aggregate once; and again, centred, if a column barely varies around a large mean."""
+        summary = cls._around(rows, keys, values, np.zeros(len(values)))
+        whole = summary.where(summary.cells["whole"])
+        if whole.rows == 0:
+            return summary
+        overall = whole.pooled()
+        varying = whole.low.min(axis=0) < whole.high.max(axis=0)
+        if np.any(varying & (np.abs(overall.mean) > _MAX_MEAN_TO_SPREAD * overall.deviation)):
+            return cls._around(rows, keys, values, overall.mean)
+        return summary
+
+    @classmethod
+    def _around(
+        cls, rows: DataFrame, keys: Sequence[str], values: Sequence[str], centre: np.ndarray
+    ) -> "CellSummary":
+        width = len(values)
+        left, right = np.triu_indices(width)
+        terms = [f"({name} - {at}D)" if at else name for name, at in zip(values, centre)]
+        aggregates = {
+            "sums": [f"sum({term})" for term in terms],
+            "products": [f"sum({terms[a]} * {terms[b]})" for a, b in zip(left, right)],
+            "low": [f"min({name})" for name in values],
+            "high": [f"max({name})" for name in values],
+        }
+        grouped = rows.groupBy(*keys, all_present(values).alias("whole")).agg(
+            F.count("*").alias("rows"),
+            *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in aggregates.items()],
+        )
+        table = collect_cells(grouped, [*keys, "whole"])
+        sums, products, low, high = (
+            table[name].combine_chunks().flatten().to_numpy(False).reshape(-1, len(parts))
+            for name, parts in aggregates.items()
+        )
+        cells = table.select([*keys, "whole", "rows"]).to_pandas()
+
+        offset = sums / cells["rows"].to_numpy()[:, None]
+        varying = low < high
+        centred = (products - sums[:, left] * offset[:, right]) * varying[:, left] * varying[:, right]
+        scatter = np.zeros((len(cells), width, width))
+        scatter[:, left, right] = scatter[:, right, left] = centred
+        return cls(cells, np.where(varying, centre + offset, low), scatter, low, high)
+
+    @property
+    def rows(self) -> int:
+        """How many panel rows the cells hold."""
+        return int(self.cells["rows"].sum())
+
+    def where(self, chosen: pd.Series) -> "CellSummary":
+        """The whole cells among the chosen ones."""
+        keep = (chosen & self.cells["whole"]).to_numpy(dtype=bool)
+        parts = (self.mean, self.scatter, self.low, self.high)
+        return CellSummary(self.cells[keep], *(part[keep] for part in parts))
+
+    def pooled(self, per_cell: np.ndarray | None = None) -> Moments:
+        """The moments of all rows of these cells together.
+
+        ``per_cell`` holds further columns that are constant within each cell. They are placed
+        before the last value column, which by convention is the label.
+        """
+        per_cell = np.empty((len(self.cells), 0)) if per_cell is None else per_cell
+
+        def widened(values: np.ndarray) -> np.ndarray:
+            return np.hstack([values[:, :-1], per_cell, values[:, -1:]])
+
+        counts, means = self.cells["rows"].to_numpy(), widened(self.mean)
+        low, high = widened(self.low).min(axis=0), widened(self.high).max(axis=0)
+        mean = np.where(low < high, np.average(means, axis=0, weights=counts), low)
+        between = means - mean
+        scatter = (between * counts[:, None]).T @ between
+        measured = [*range(self.mean.shape[1] - 1), len(mean) - 1]
+        scatter[np.ix_(measured, measured)] += self.scatter.sum(axis=0)
+        return Moments(self.rows, mean, scatter)

@@ -1,0 +1,61 @@
+"""CSV hand-over between stages, without losing digits, white space or line breaks."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthline.functions.text import quoted
+from hearthline.sources.tables import expecting, require_columns
+
+_DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
+
+_WRITE_OPTIONS = _DIALECT | {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # A file with quoted line breaks cannot be split, so readers scale by the number of files.
+    "maxRecordsPerFile": 1_000_000,
+}
+
+_READ_OPTIONS = _DIALECT | {
+    "multiLine": True,
+    # Fail on a file whose header differs, instead of binding its columns by position.
+    "enforceSchema": False,
+    # A bare empty cell is null in any case; this keeps a quoted empty cell as empty text.
+    "nullValue": "\0",
+}
+
+
+def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the CSV folder at ``path`` and return a scan of it.
+
+    With ``order_by`` the rows are sorted across the part files, nulls last.
+    """
+    if order_by:
+        rows = rows.orderBy(*map(F.asc_nulls_last, order_by))
+    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Open a CSV file, or a folder of files with the same header, with every column as text."""
+    with expecting(path):
+        return spark.read.options(**_READ_OPTIONS).csv(path)
+
+
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Load the declared columns, bound by header name and cast to their types.
+
+    Each path is read under its own header, so column order and further columns do not matter.
+    A missing path raises ``FileNotFoundError``, and missing columns a ``ValueError``.
+    """
+    typed = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
+    layouts = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        text = read_csv_text(spark, path)
+        require_columns(text, columns, path)
+        layouts.append(text.selectExpr(*typed))
+    return reduce(DataFrame.unionByName, layouts)

@@ -1,0 +1,53 @@
+"""Questions about files, asked through Hadoop so that they work on any store that Spark reads."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if the folder is not there."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in store.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    store, location = _locate(spark, path)
+    store.create(location, True).close()
+
+
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When Spark committed its write to a folder, in milliseconds; ``None`` if it never did."""
+    store, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return store.getFileStatus(marker).getModificationTime() if store.exists(marker) else None
+
+
+def require_finished(spark: SparkSession, folder: str) -> str:
+    """Return the folder, or raise ``FileNotFoundError`` if it is missing or half-written."""
+    if finished_at(spark, folder) is None:
+        raise FileNotFoundError(f"No finished output at {folder}")
+    return folder
+
+
+def stored_bytes(table: DataFrame, max_files: int) -> int | None:
+    """The size of the files behind a table; ``None`` if there are none or over ``max_files``."""
+    spark = table.sparkSession
+    files = table.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    located = (_locate(spark, unquote(file)) for file in files)
+    return sum(store.getFileStatus(location).getLen() for store, location in located)

@@ -1,0 +1,69 @@
+"""Parquet tables: checked reads of the study's inputs, and writes that return what was stored."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from hearthline.schema import TABLES
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def require_columns(table: DataFrame, required: Iterable[str], source: str) -> None:
+    """Raise a ``ValueError`` that names every required column that the table lacks."""
+    present = set(table.columns)
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
+
+
+@contextmanager
+def expecting(path: str) -> Iterator[None]:
+    """Report a missing input as a ``FileNotFoundError`` that names it."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"No input found at {path}") from None
+        raise
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None
+) -> DataFrame:
+    """Open an input table, checking for the ``required`` columns, by default all declared ones."""
+    path = table_path(data_dir, name)
+    with expecting(path):
+        table = spark.read.parquet(path)
+    require_columns(table, TABLES[name] if required is None else required, name)
+    return table
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and return a scan of it, so that nothing is computed twice."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a table of a few local values, such as fitted weights, without running a task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions inside the block. Lost parts are recomputed from their lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

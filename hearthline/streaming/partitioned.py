@@ -1,0 +1,105 @@
+"""Plain partitioned Parquet tables, updated in ways that a replayed batch cannot harm."""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hearthline.sources.storage import exists, finished_at, list_names
+from hearthline.sources.tables import small_table
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table with one folder per value of a calendar column, such as the month.
+
+    A ``small`` table has a few rows per folder and gets one file in each. In any other, Spark
+    splits a large folder over as many tasks as it needs.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: str
+    small: bool = False
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The declared column names."""
+        return StructType.fromDDL(self.schema).names
+
+    def touched_by(self, rows: DataFrame) -> list:
+        """The partitions into which some rows fall; the calendar bounds their number."""
+        return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
+
+    def not_stored(self, partitions: Iterable) -> list:
+        """Those of the given partitions that have no folder yet."""
+        stored = set(self._folders())
+        return [value for value in partitions if self._folder(value) not in stored]
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """Scan the table, or only the given partitions without listing the files of any other."""
+        folders = self._folders()
+        if partitions is not None:
+            folders = sorted(set(folders) & set(map(self._folder, partitions)))
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.columns)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write(rows, "static", [self.partition])
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall into, and leave all others as they are."""
+        self._write(rows, "dynamic", [self.partition])
+
+    def append_batch(self, batch_id: int, rows: DataFrame) -> None:
+        """Add rows in ``batch`` folders of their own, which a replay of the batch overwrites."""
+        self._write(rows.withColumn("batch", F.lit(batch_id)), "dynamic", [self.partition, "batch"])
+
+    def merge(
+        self,
+        batch_id: int | str,
+        changes: DataFrame,
+        partitions: Sequence,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Combine changes with the stored rows of their partitions, and return the new rows.
+
+        The outcome is staged in full before any partition is replaced. A batch that is replayed
+        after a stop finds its staged rows and publishes them again, so it never reads a table that
+        was left half-replaced.
+        """
+        if not partitions:
+            return self.read([])
+        staging = f"{self.path}_staging"
+        staged_folder = f"{staging}/batch={batch_id}"
+        if not (finished_at(self.spark, staging) and exists(self.spark, staged_folder)):
+            merged = combine(self.read(partitions).unionByName(changes.select(*self.columns)))
+            writer = merged.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+            writer.option("partitionOverwriteMode", "static").parquet(staging, mode="overwrite")
+        staged = self.spark.read.schema(self.schema).parquet(staged_folder)
+        self.replace_partitions(staged)
+        return staged
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, folders: Sequence[str]) -> None:
+        rows = rows.select(*self.columns)
+        if self.small:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
+        else:
+            rows = rows.hint("rebalance", self.partition)
+        writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, mode="overwrite")
+
+    def _folder(self, value: object) -> str:
+        return f"{self.partition}={value}"
+
+    def _folders(self) -> list[str]:
+        names = list_names(self.spark, self.path)
+        return [name for name in names if name.startswith(f"{self.partition}=")]
