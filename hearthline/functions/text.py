@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Every Unicode white-space character; the ideographic space U+3000 is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def strip(text: Column) -> Column:
@@ -43,6 +43,13 @@ def normalise_name(name: str) -> str:
     return name.removeprefix(BYTE_ORDER_MARK).strip().lower().replace(" ", "_")
 
 
+def missing_columns(required: Column, header: Column) -> Column:
+    """A reason for rejection that names the required headings that a header lacks, else null."""
+    missing = F.array_except(required, header)
+    reason = F.concat(F.lit("missing_column: "), F.array_join(missing, ", "))
+    return F.when(F.size(missing) > 0, reason)
+
+
 def quoted(name: str) -> str:
     """Quote a column name that may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"

@@ -71,11 +71,14 @@ def value_updates_upsert(
     table = PartitionedTable(spark, f"{out_dir}/revised_values", VALUE_COLUMNS, "date")
     feed = read_table(spark, data_dir, "value_updates")
     arrivals = Arrivals(feed, f"{out_dir}/progress/revised_values")
-    if not arrivals.started():
-        table.replace_all(as_unrevised(read_series(spark, data_dir).melt("zhvi")))
-    for batch_id, batch in arrivals.batches(batches):
+
+    def apply(batch: DataFrame, batch_id: str) -> None:
         updates = keyed_updates(batch)
         table.merge(batch_id, updates, table.touched_by(updates), latest_values)
+
+    if not arrivals.started():
+        table.replace_all(as_unrevised(read_series(spark, data_dir).melt("zhvi")))
+    arrivals.for_each_batch(apply, batches)
     return table.read()
 
 
@@ -98,14 +101,16 @@ def incremental_division_refresh(
         values = read_metros(spark, data_dir, months).melt("zhvi")
         return as_unrevised(values).select(*cells.columns)
 
-    if not arrivals.started():
-        means.replace_all(_division_means(unrevised_cells()))
-    for batch_id, batch in arrivals.batches(batches):
+    def apply(batch: DataFrame, batch_id: str) -> None:
         with cached(latest_values(keyed_updates(batch)).join(metros, "regionid")) as winners:
             months = cells.touched_by(winners)
             changes = winners.unionByName(unrevised_cells(cells.not_stored(months)))
             revised = cells.merge(batch_id, changes, months, latest_values)
         means.replace_partitions(_division_means(revised))
+
+    if not arrivals.started():
+        means.replace_all(_division_means(unrevised_cells()))
+    arrivals.for_each_batch(apply, batches)
     return means.read()
 
 

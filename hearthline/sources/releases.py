@@ -1,74 +1,53 @@
-"""Monthly release files: wide CSV texts whose headers and months differ from file to file.
-
-Spark's CSV reader binds all files to one header by position. Here each text is cut into records
-and cells by pattern instead, which lets every file keep its own header and stays in the JVM.
-"""
+"""Monthly release files: wide CSV texts whose headers and months differ from file to file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions import csv_text
 from hearthline.functions.months import parse_month
 from hearthline.functions.numbers import parse_number
-from hearthline.functions.text import BYTE_ORDER_MARK, normalise_header
+from hearthline.functions.text import missing_columns, normalise_header
 from hearthline.operators.layout import with_parsed
 
 ID_COLUMNS = ("regionid", "regionname", "regiontype", "statename")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?=[^\r\n])({_CELL}(?:,{_CELL})*+)"
-
-
-def split_cells(record: Column) -> Column:
-    """The cells of one CSV record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-
-
-def unquote(cell: Column) -> Column:
-    """A cell's text without its enclosing quotes, with doubled inner quotes made single."""
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
-
 
 def with_layout(files: DataFrame) -> DataFrame:
-    """Add each file's normalised ``header``, its ``months`` and, if it is unusable, a ``reason``."""
-    first_record = F.regexp_extract("csv_text", _RECORD, 1)
-    names = F.transform(split_cells(first_record), lambda cell: normalise_header(unquote(cell)))
+    """Add each file's normalised ``header``, its ``months`` and, if unusable, a ``reason``."""
 
     def month_column(name: Column, at: Column) -> Column:
         dated = F.struct(at.alias("at"), parse_month(name).alias("date"))
         return F.when(name.rlike(r"\A[0-9]{4}"), dated)
 
+    headings = csv_text.split_cells(csv_text.first_record(F.col("csv_text")))
+    names = F.transform(headings, lambda cell: normalise_header(csv_text.unquote(cell)))
     headed = with_parsed(files, header=names)
     dated = with_parsed(headed, months=F.array_compact(F.transform("header", month_column)))
-    missing = F.array_except(F.lit(list(ID_COLUMNS)), "header")
-    reason = F.when(
-        F.size(missing) > 0, F.concat(F.lit("missing_column: "), F.array_join(missing, ", "))
-    ).when(F.exists("months", lambda month: month["date"].isNull()), "invalid_date_header")
+    broken_date = F.exists("months", lambda month: month["date"].isNull())
+    reason = F.coalesce(
+        missing_columns(F.lit(list(ID_COLUMNS)), F.col("header")),
+        F.when(broken_date, "invalid_date_header"),
+    )
     return dated.withColumn("reason", reason)
 
 
 def release_values(laid_out: DataFrame) -> DataFrame:
     """One row per record and month column of the usable files of :func:`with_layout`."""
-    records = laid_out.where("reason IS NULL").select(
-        "file_id",
-        "header",
-        "months",
-        F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)).alias("record_no", "record"),
-    )
-    cells = with_parsed(records.where("record_no > 0"), cells=split_cells(F.col("record")))
-
-    def identifier(name: str) -> Column:
-        at = (F.array_position("header", name) - 1).cast("int")
-        return F.nullif(unquote(F.get("cells", at)), F.lit("")).alias(name)
-
-    regions = cells.select("file_id", *map(identifier, ID_COLUMNS), "cells", "months")
-    value = parse_number(unquote(F.get("cells", "at")))
-    return regions.select("*", F.inline("months")).select(
-        "file_id", *ID_COLUMNS, "date", value.alias("zhvi")
-    )
+    records = data_records(laid_out.where("reason IS NULL"), "csv_text")
+    ids = [csv_text.cell_under(name, "header", "cells").alias(name) for name in ID_COLUMNS]
+    months = records.select("file_id", *ids, "cells", "months").select("*", F.inline("months"))
+    value = parse_number(csv_text.unquote(F.get("cells", "at")))
+    return months.select("file_id", *ID_COLUMNS, "date", value.alias("zhvi"))
 
 
 def unusable_files(laid_out: DataFrame) -> DataFrame:
     """The files of :func:`with_layout` that give nothing. Only their headers are parsed."""
     return laid_out.where("reason IS NOT NULL").select("file_id", "header", "reason")
+
+
+def data_records(files: DataFrame, text: str) -> DataFrame:
+    """Replace a column of CSV texts by the ``cells`` of each non-empty record below the header."""
+    lines = F.array_remove(csv_text.split_records(F.col(text)), "")
+    records = files.select("*", F.posexplode(lines).alias("record_no", "record")).drop(text)
+    split = with_parsed(records.where("record_no > 0"), cells=csv_text.split_cells(F.col("record")))
+    return split.drop("record_no", "record")

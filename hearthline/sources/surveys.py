@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import parse_number
-from hearthline.functions.text import strip, zero_pad
+from hearthline.functions.text import missing_columns, strip, zero_pad
 from hearthline.operators.layout import with_parsed
 
 # The service's column codes for the measures of each topic.
@@ -85,12 +85,11 @@ def _reason(header: Column) -> Column:
             for topic, codes in TOPIC_CODES.items()
         ]
     )
-    missing = F.array_except(required, header)
     # The JSON reader stops at the end of the first value and would overlook text after it.
     trailing_text = strip(F.substring_index("body", "]", -1)) != ""
     return (
         F.when(F.col("body").isNull() | (F.col("body") == ""), "empty_body")
         .when(F.col("grid").isNull() | trailing_text, "malformed_body")
         .when(header.isNull(), "no_header")
-        .when(F.size(missing) > 0, F.concat(F.lit("missing_column: "), F.array_join(missing, ", ")))
+        .otherwise(missing_columns(required, header))
     )

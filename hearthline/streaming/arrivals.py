@@ -1,7 +1,7 @@
 """Working through a stored feed in order of arrival, across any number of batch runs."""
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,36 +16,37 @@ _STAMP = "%Y%m%dT%H%M%S%f"
 class Arrivals:
     """A feed cut into batches by ``received_at``, with a folder that records the cuts.
 
-    Each cut is recorded before its batch is handed out. The next run therefore starts by repeating
-    the last batch, with the same id and the same rows, in case it was not finished.
+    A cut is recorded before its batch is applied, and again after. A batch that was begun but not
+    finished is therefore repeated by the next run, with the same id and the same rows.
     """
 
     feed: DataFrame
     progress_dir: str
 
     def started(self) -> bool:
-        """Whether any batch has been handed out."""
-        return bool(self._cuts())
+        """Whether any batch has been begun."""
+        return bool(self._cuts("begun"))
 
-    def batches(self, count: int) -> Iterator[tuple[str, DataFrame]]:
-        """Yield (id, rows) for the last batch begun, then for ``count`` equal spans of new rows."""
+    def for_each_batch(self, apply: Callable[[DataFrame, str], None], count: int) -> None:
+        """Call ``apply(rows, batch_id)`` for ``count`` equal spans of the rows not yet applied."""
         if count < 1:
             raise ValueError(f"The feed needs at least one batch, not {count}")
-        cuts = [None, *self._cuts()]
-        if cuts[-1]:
-            yield cuts[-1].strftime(_STAMP), self._received(cuts[-2], cuts[-1])
-        pending = self._received(cuts[-1], None)
-        first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
-        if first is None:
-            return
-        for cut in sorted({first + (last - first) * n // count for n in range(1, count + 1)}):
-            storage.touch(self.feed.sparkSession, f"{self.progress_dir}/{cut.strftime(_STAMP)}")
-            yield cut.strftime(_STAMP), self._received(cuts[-1], cut)
-            cuts.append(cut)
-
-    def _cuts(self) -> list[dt.datetime]:
-        names = storage.list_names(self.feed.sparkSession, self.progress_dir)
-        return [dt.datetime.strptime(name, _STAMP) for name in names]
+        begun, finished = self._cuts("begun"), self._cuts("finished")
+        new_rows = self._received(max(begun, default=None), None)
+        first, last = new_rows.agg(F.min("received_at"), F.max("received_at")).first()
+        new = {first + (last - first) * (n + 1) // count for n in range(count)} if first else set()
+
+        spark, previous = self.feed.sparkSession, max(finished, default=None)
+        for cut in sorted((begun - finished) | new):
+            batch_id = cut.strftime(_STAMP)
+            storage.touch(spark, f"{self.progress_dir}/begun/{batch_id}")
+            apply(self._received(previous, cut), batch_id)
+            storage.touch(spark, f"{self.progress_dir}/finished/{batch_id}")
+            previous = cut
+
+    def _cuts(self, state: str) -> set[dt.datetime]:
+        names = storage.list_names(self.feed.sparkSession, f"{self.progress_dir}/{state}")
+        return {dt.datetime.strptime(name, _STAMP) for name in names}
 
     def _received(self, after: dt.datetime | None, through: dt.datetime | None) -> DataFrame:
         rows = self.feed.where(f"received_at > TIMESTAMP_NTZ '{after}'") if after else self.feed
