@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import month_number_of, months_since
 from hearthline.functions.text import quoted
-from hearthline.models.moments import collect_cells
+from hearthline.operators.moments import collect_cells
 from hearthline.schema import INDICATORS
 
 TRAIN_SHARE = 0.8

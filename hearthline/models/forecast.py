@@ -13,7 +13,7 @@ from hearthline.functions.months import shift_month
 from hearthline.functions.numbers import all_present
 from hearthline.models.features import FeatureSpace
 from hearthline.models.linear import PREDICTION, LinearModel, LinearProblem, predict_by
-from hearthline.models.moments import CellSummary
+from hearthline.operators.moments import CellSummary
 from hearthline.operators.timeline import with_months_away
 from hearthline.schema import ANNUAL_COLUMNS, LABEL, MONTHLY_MEASURES, STUDY_YEARS
 

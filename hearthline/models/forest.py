@@ -1,6 +1,5 @@
 """The random forest of home value, grown by MLlib over all training rows."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.models.features import Scaler
 from hearthline.models.linear import PREDICTION
 from hearthline.models.study import Study
+from hearthline.operators.layout import task_count
 from hearthline.sources.tables import cached
 
 TREES = 100
@@ -19,8 +19,7 @@ MAX_DEPTH = 8
 MAX_BINS = 32
 
 # Every task returns a histogram for every open node, so tasks should be few and large.
-_MIN_TASK_ROWS = 2_000
-_MAX_TASK_ROWS = 1_000_000
+_TASK_ROWS = (2_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -59,13 +58,11 @@ def fit_forest(
     then gives the same forest however the input is stored, and after the loss of an executor.
     """
     scaler, period = study.training.scaler, study.period(before=study.split_date)
-    cores = study.rows.sparkSession.sparkContext.defaultParallelism
-    fewest, most = math.ceil(period.rows / _MAX_TASK_ROWS), math.ceil(period.rows / _MIN_TASK_ROWS)
     key = [study.entity, "date"]
-    laid_out = study.train_rows.repartition(max(fewest, min(cores, most)), *key)
-    examples = scaler.transform(laid_out.sortWithinPartitions(*key)).select(
-        array_to_vector("features").alias("features"), study.label
-    )
+    tasks = task_count(study.rows.sparkSession, period.rows, *_TASK_ROWS)
+    laid_out = study.train_rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    vector = array_to_vector("features").alias("features")
+    examples = scaler.transform(laid_out).select(vector, study.label)
     estimator = RandomForestRegressor(
         labelCol=study.label,
         numTrees=trees,

@@ -11,18 +11,23 @@ from hearthline.models.forest import ForestModel
 from hearthline.models.linear import PREDICTION
 from hearthline.models.metrics import score
 from hearthline.models.study import Study
+from hearthline.operators.layout import task_count
 
 _SHUFFLE_BLOCK_ROWS = 500
+# Each row is scored dozens of times, so tasks are sized by their rows and not by their bytes.
+_TASK_ROWS = (500, 200_000)
 
 
 def partial_dependence(
-    forest: ForestModel, rows: DataFrame, grid: Mapping[str, Sequence[float]]
+    forest: ForestModel, study: Study, grid: Mapping[str, Sequence[float]]
 ) -> DataFrame:
-    """The forest's ``mean_prediction`` over all rows when some features are set to grid values.
+    """The ``mean_prediction`` over all test rows when some features are set to grid values.
 
     Each grid feature gives a column ``<feature>_step``, counting from 1, and one with its value.
     A row's variants are made, scored and averaged within its own task, so they are never stored.
     """
+    tasks = task_count(study.rows.sparkSession, study.test_count, *_TASK_ROWS)
+    rows = study.test_rows.repartition(tasks, F.xxhash64(study.entity, "date"))
     for name, values in grid.items():
         rows = rows.withColumn(f"{name}_step", F.expr(f"explode(sequence(1, {len(values)}))"))
         rows = rows.withColumn(name, F.expr(f"element_at({sql_doubles(values)}, {name}_step)"))
@@ -40,7 +45,8 @@ def with_donors(
     """
     blocks = max(math.ceil(row_count / _SHUFFLE_BLOCK_ROWS), 1)
     dealt = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *identity))
-    dealt = dealt.withColumn("_block", F.pmod("_lot", F.lit(blocks)))
+    tasks = task_count(rows.sparkSession, row_count, *_TASK_ROWS)
+    dealt = dealt.withColumn("_block", F.pmod("_lot", F.lit(blocks))).repartition(tasks, "_block")
     ring = Window.partitionBy("_block").orderBy("_lot", *identity)
     donor = F.coalesce(F.lead(column).over(ring), F.nth_value(column, 1).over(ring))
     return dealt.withColumn("donor", donor).drop("_lot", "_block")
@@ -49,9 +55,8 @@ def with_donors(
 def permutation_scores(forest: ForestModel, study: Study, seed: int) -> DataFrame:
     """Holdout scores with each ``feature`` shuffled in turn; null stands for none shuffled."""
     names = study.space.names
-    test_count = study.period(since=study.split_date).rows
     vectors = forest.scaler.transform(study.test_rows)
-    paired = with_donors(vectors, [study.entity, "date"], "features", test_count, seed)
+    paired = with_donors(vectors, [study.entity, "date"], "features", study.test_count, seed)
     mixed = ", ".join(f"if(shuffled = {n}, donor[{n}], features[{n}])" for n in range(len(names)))
     variants = paired.withColumn("shuffled", F.expr(f"explode(sequence(-1, {len(names) - 1}))"))
     variants = variants.selectExpr("shuffled", study.label, f"array({mixed}) AS features")

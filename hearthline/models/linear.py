@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.models.features import FeatureSpace, Scaler, sql_doubles
-from hearthline.models.moments import Moments
+from hearthline.operators.moments import Moments
 from hearthline.sources.storage import require_finished
 from hearthline.sources.tables import small_table, write_table
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthline.models.features import TRAIN_SHARE, FeatureSpace, check_share, split_date
 from hearthline.models.linear import LinearProblem
-from hearthline.models.moments import CellSummary
+from hearthline.operators.moments import CellSummary
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.sources.panels import Panel
 
@@ -83,3 +83,8 @@ class Study:
     def test_rows(self) -> DataFrame:
         """The labelled rows from the split date on."""
         return self.labelled_rows(since=self.split_date)
+
+    @property
+    def test_count(self) -> int:
+        """How many test rows there are, known without another pass."""
+        return self.period(since=self.split_date).rows

@@ -1,6 +1,8 @@
 """Size checks that decide how work is laid out. They never change a result."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.sources.storage import stored_bytes
@@ -30,6 +32,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 1 else rows
 
 
+def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
+    """How many tasks should share costly rows: one per core, within limits on the rows of each."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(rows / most_rows), min(cores, math.ceil(rows / fewest_rows)))
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row, even if it is filtered on later.
 

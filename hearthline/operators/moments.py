@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present
+from hearthline.session import setting
 
 MAX_CELLS = 200_000
 # Sums of products lose twice as many digits as a column's mean has over its spread.
 _MAX_MEAN_TO_SPREAD = 1e3
+# Spark stops compiling an aggregate of over 100 fields, which makes this one several times slower.
+_MAX_COMPILED_FIELDS = 200
 
 
 def collect_cells(cells: DataFrame, keys: Sequence[str]) -> pa.Table:
@@ -56,13 +59,18 @@ class Moments:
         deviation = self.deviation
         return np.where(deviation > 0, deviation, 1.0)
 
+    def correlation(self, x: int, y: int) -> float | None:
+        """Pearson's coefficient of the columns at two positions; ``None`` if one is constant."""
+        spread = self.rows * self.deviation[x] * self.deviation[y]
+        return float(np.clip(self.scatter[x, y] / spread, -1, 1)) if spread > 0 else None
+
 
 @dataclass(frozen=True)
 class CellSummary:
     """Moments and extremes of some value columns in every cell of a panel.
 
     ``cells`` has the keys, the number of ``rows`` and ``whole``. Rows that lack a value form cells
-    of their own that are not whole: they show which keys occur, but are never pooled.
+    of their own that are not whole: they show which keys occur, but no model is fitted on them.
     """
 
     cells: pd.DataFrame
@@ -101,7 +109,8 @@ class CellSummary:
             F.count("*").alias("rows"),
             *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in aggregates.items()],
         )
-        table = collect_cells(grouped, [*keys, "whole"])
+        with setting(rows.sparkSession, "spark.sql.codegen.maxFields", _MAX_COMPILED_FIELDS):
+            table = collect_cells(grouped, [*keys, "whole"])
         sums, products, low, high = (
             table[name].combine_chunks().flatten().to_numpy(False).reshape(-1, len(parts))
             for name, parts in aggregates.items()
@@ -110,7 +119,8 @@ class CellSummary:
 
         offset = sums / cells["rows"].to_numpy()[:, None]
         varying = low < high
-        centred = (products - sums[:, left] * offset[:, right]) * varying[:, left] * varying[:, right]
+        centred = products - sums[:, left] * offset[:, right]
+        centred[~(varying[:, left] & varying[:, right])] = 0
         scatter = np.zeros((len(cells), width, width))
         scatter[:, left, right] = scatter[:, right, left] = centred
         return cls(cells, np.where(varying, centre + offset, low), scatter, low, high)
@@ -120,9 +130,9 @@ class CellSummary:
         """How many panel rows the cells hold."""
         return int(self.cells["rows"].sum())
 
-    def where(self, chosen: pd.Series) -> "CellSummary":
-        """The whole cells among the chosen ones."""
-        keep = (chosen & self.cells["whole"]).to_numpy(dtype=bool)
+    def where(self, chosen: pd.Series, whole_only: bool = True) -> "CellSummary":
+        """The chosen cells, by default only the whole ones among them."""
+        keep = (chosen & self.cells["whole"] if whole_only else chosen).to_numpy(dtype=bool)
         parts = (self.mean, self.scatter, self.low, self.high)
         return CellSummary(self.cells[keep], *(part[keep] for part in parts))
 

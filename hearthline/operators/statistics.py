@@ -1,11 +1,14 @@
 """Statistics of point clouds and weighted values, as aggregates that combine in the map tasks."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present, varies
+from hearthline.operators.moments import CellSummary
+from hearthline.sources.tables import small_table
 
 _BINS_PER_E_FOLD = 256
 
@@ -52,15 +55,19 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Correlate columns with each other, each two over the rows that have both, as (x, y) rows.
 
-    Only one triangle of the matrix is aggregated, and then mirrored.
+    The rows are aggregated once, by which of the columns they have. An entry of the matrix then
+    pools the groups that have both of its columns.
     """
-    triangle = [(x, y) for at, x in enumerate(columns) for y in columns[at:]]
-    values = [f"struct({n} AS cell, {x} AS a, {y} AS b)" for n, (x, y) in enumerate(triangle)]
-    names = [f"array(('{x}' AS x, '{y}' AS y), ('{y}' AS x, '{x}' AS y))" for x, y in triangle]
-    points = with_blank_row(rows.select(*columns)).selectExpr(f"inline(array({', '.join(values)}))")
-    return correlations(points, ["cell"], "a", "b").selectExpr(
-        f"inline(array_distinct(array({', '.join(names)})[cell]))", "pairs", "correlation"
-    )
+    flags = {f"has_{name}": F.isnotnull(name) for name in columns}
+    summary = CellSummary.collect(rows.withColumns(flags), list(flags), columns)
+    entries = []
+    for (x_at, x), (y_at, y) in product(enumerate(columns), repeat=2):
+        has_both = summary.cells[f"has_{x}"] & summary.cells[f"has_{y}"]
+        both = summary.where(has_both, whole_only=False)
+        correlation = both.pooled().correlation(x_at, y_at) if both.rows else None
+        entries.append((x, y, both.rows, correlation))
+    schema = "x string, y string, pairs bigint, correlation double"
+    return small_table(rows.sparkSession, entries, schema)
 
 
 def density_grids(rows: DataFrame, predictors: Sequence[str], y: str, bins: int) -> DataFrame:

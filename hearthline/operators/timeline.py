@@ -28,9 +28,7 @@ def previous_row(value: Column | str, entity: str) -> Column:
     return F.lag(value).over(Window.partitionBy(entity).orderBy("date"))
 
 
-def with_months_away(
-    rows: DataFrame, entity: str, **wanted: tuple[Column | str, int]
-) -> DataFrame:
+def with_months_away(rows: DataFrame, entity: str, **wanted: tuple[str, int]) -> DataFrame:
     """Add columns given as ``name=(value, months)``: the value exactly so many months away.
 
     Negative months look back. A missing month gives null; no nearby row stands in.
@@ -43,6 +41,19 @@ def with_months_away(
     return rows.withColumn("_month", month_number("date")).withColumns(looked_up).drop("_month")
 
 
+def recent_values(rows: DataFrame, entity: str, value: str, max_lag: int) -> DataFrame:
+    """Repeat each row for every one of its last ``max_lag`` months, and its own, that has a value.
+
+    Adds ``lag_months`` and that month's value as ``lagged``.
+    """
+    in_reach = Window.partitionBy(entity).orderBy("_month").rangeBetween(-max_lag, 0)
+    dated = F.struct(F.col("_month").alias("_then"), F.col(value).alias("lagged"))
+    recent = F.collect_list(F.when(F.isnotnull(value), dated)).over(in_reach)
+    listed = rows.withColumn("_month", month_number("date")).withColumn("_recent", recent)
+    repeated = listed.select("*", F.inline("_recent"))
+    return repeated.selectExpr(*rows.columns, "_month - _then AS lag_months", "lagged")
+
+
 def forward_fill(
     rows: DataFrame, entity: str, columns: Sequence[str], max_months: int | None = None
 ) -> DataFrame:

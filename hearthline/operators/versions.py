@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.sources.tables import pinned
+
 MAX_WINDOW_ROWS = 1_000_000
-_SLICES = 1024
-_MAX_BROADCAST_KEYS = 500
+_SLICE_BITS = 10
+# Each hot key brings about a thousand cuts and as many slices into a lookup.
+_MAX_BROADCAST_KEYS = 200
 
 
 def number_versions(
@@ -19,35 +22,36 @@ def number_versions(
 ) -> DataFrame:
     """Add ``version``, counting from 1 within a key, and ``valid_to``, the next version's time.
 
-    ``rows`` has one row per key and time. A key with more than ``max_window_rows`` rows is cut
-    into time slices that are numbered in parallel. Such keys are looked for in ``deliveries``,
-    if given: the cheaper, raw rows from which ``rows`` were chosen.
+    ``rows`` has one row per key and time. A key with more than ``max_window_rows`` rows is cut at
+    quantiles of its times into slices that are numbered in parallel. Such keys are looked for in
+    ``deliveries``, if given: the cheaper, raw rows from which ``rows`` were chosen.
     """
     deliveries = (rows if deliveries is None else deliveries).select(*keys, time)
     sizes = deliveries.groupBy(*keys).count()
     hot_keys = sizes.where(F.col("count") > max_window_rows).select(*keys)
-    hot_count = hot_keys.count()
-    if hot_count == 0:
+    found = hot_keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if found.num_rows == 0:
         return _number_within(rows, keys, time)
+    few = found.num_rows <= _MAX_BROADCAST_KEYS
+    if few:
+        hot_keys = rows.sparkSession.createDataFrame(found, hot_keys.schema)
 
     def lookup(side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if hot_count <= _MAX_BROADCAST_KEYS else side
-
-    shares = F.expr(f"array({', '.join(f'{n / _SLICES}D' for n in range(1, _SLICES))})")
-    cuts = (
-        deliveries.join(lookup(hot_keys), list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.array_distinct(F.percentile_approx(time, shares)).alias("_cuts"))
-    )
-    cuts_passed = F.array_size(F.filter("_cuts", lambda cut: cut < F.col(time)))
-    slice_no = F.coalesce(cuts_passed + 1, F.lit(0)).alias("_slice")
-    sliced = rows.join(lookup(cuts), list(keys), "left").select(*rows.columns, slice_no)
+        return F.broadcast(side) if few else side
 
+    slices = 2**_SLICE_BITS
+    shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
+    hot_deliveries = deliveries.join(lookup(hot_keys), list(keys), "left_semi")
+    cuts = hot_deliveries.groupBy(*keys).agg(F.percentile_approx(time, shares).alias("_cuts"))
+    # Approximate quantiles may differ when recomputed, and both uses below must see the same cuts.
+    cuts = lookup(pinned(cuts))
+    slice_no = _cuts_before("_cuts", time).alias("_slice")
     slice_keys = [*keys, "_slice"]
+
     in_order = Window.partitionBy(*keys).orderBy("_slice")
     neighbours = (
-        sliced.where("_slice > 0")
-        .groupBy(*slice_keys)
+        rows.join(cuts, list(keys))
+        .groupBy(*keys, slice_no)
         .agg(F.count("*").alias("_rows"), F.min(time).alias("_start"))
         .select(
             *slice_keys,
@@ -55,6 +59,7 @@ def number_versions(
             F.lead("_start").over(in_order).alias("_next_start"),
         )
     )
+    sliced = rows.join(cuts, list(keys), "left").select(*rows.columns, slice_no)
     numbered = _number_within(sliced, slice_keys, time).join(lookup(neighbours), slice_keys, "left")
     return numbered.select(
         *rows.columns,
@@ -68,3 +73,14 @@ def _number_within(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return rows.withColumns(
         {"version": F.row_number().over(history), "valid_to": F.lead(time).over(history)}
     )
+
+
+def _cuts_before(cuts: str, time: str) -> Column:
+    """How many of the sorted cuts lie before the time, by binary search; 0 without cuts."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        further = passed + step
+        return F.when(F.element_at(cuts, further) < F.col(time), further).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in reversed(range(_SLICE_BITS))])
+    return F.when(F.isnull(cuts), 0).otherwise(F.aggregate(steps, F.lit(0), advance))

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.months import dated_within, month_number
+from hearthline.functions.months import dated_within
 from hearthline.functions.numbers import all_present
 from hearthline.operators import statistics
 from hearthline.operators.bootstrap import trend_bands
 from hearthline.operators.ranking import sample_per_group
-from hearthline.operators.timeline import previous_row
+from hearthline.operators.timeline import previous_row, recent_values
 from hearthline.schema import INDICATORS, LABEL, STUDY_YEARS
 from hearthline.session import concurrently, output_folder
 from hearthline.sources.csv_tables import write_csv
@@ -140,18 +140,9 @@ def unemployment_lag_correlations(
     spark: SparkSession, data_dir: str, *, max_lag: int = 12
 ) -> DataFrame:
     """Correlate home value with unemployment up to a year earlier, to find each division's lead."""
-    rows = _market_rows(spark, data_dir).withColumn("month", month_number("date"))
-    # Months are distinct within a market, so any month in reach is among the last max_lag rows.
-    history = "OVER (PARTITION BY market_id ORDER BY month)"
-    earlier = ", ".join(
-        f"struct(month - lag(month, {back}) {history} AS lag_months, "
-        f"lag(unemployment_rate, {back}) {history} AS rate)"
-        for back in range(max_lag + 1)
-    )
-    recent = rows.selectExpr("division", LABEL, f"array({earlier}) AS earlier")
-    pairs = recent.select("division", LABEL, F.inline("earlier"))
-    pairs = pairs.where((F.col("lag_months") <= max_lag) & all_present(["rate", LABEL]))
-    return statistics.correlations(pairs, ["division", "lag_months"], "rate", LABEL)
+    lags = recent_values(_market_rows(spark, data_dir), "market_id", "unemployment_rate", max_lag)
+    labelled = lags.where(F.isnotnull(LABEL))
+    return statistics.correlations(labelled, ["division", "lag_months"], "lagged", LABEL)
 
 
 def scatter_density_grid(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:

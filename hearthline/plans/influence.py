@@ -180,7 +180,7 @@ def forest_interaction_profile(
     forest = fit_forest(study)
     axes = ["median_income", "rental_vacancy_rate"]
     levels = study.train_rows.approxQuantile(axes, sorted(quantiles), relativeError=0.0001)
-    cells = partial_dependence(forest, study.test_rows, dict(zip(axes, levels))).toDF(
+    cells = partial_dependence(forest, study, dict(zip(axes, levels))).toDF(
         "income_step", "vacancy_step", *axes, "test_rows", "mean_prediction"
     )
     by_income = Window.partitionBy("vacancy_step").orderBy("income_step")

@@ -41,30 +41,42 @@ _VINTAGE_COLUMNS = {
 
 def metro_base_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every metro month its division's price index and the national unemployment rate."""
-    panel = _with_monthly_indicators(read_metros(spark, data_dir).melt("zhvi"), data_dir)
+    values = read_metros(spark, data_dir).melt("zhvi")
+    panel = join_monthly_sources(values, *_monthly_indicators(spark, data_dir))
     return panel.select("regionid", "date", "state_abbr", "division", *MONTHLY_MEASURES)
 
 
 def metro_enriched_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = STUDY_YEARS
 ) -> DataFrame:
-    """Write the panel per metro, with its own annual features and its state's demographics."""
-    own_features = _features_by_year(read_table(spark, data_dir, "region_annuals"), years)
-    demographics = demographics_by_state(spark, data_dir).select("state_abbr", "year", *DEMOGRAPHICS)
+    """Write the panel per metro, with its own annual features and its state's demographics.
 
-    # The one shuffle of the values: it serves the join and, after the melt, the fill as well.
+    Annual figures are attached and filled once per metro and year, and only then spread over the
+    months. The values are shuffled once, still packed, which serves both the join and the fill.
+    """
     metros = read_metros(spark, data_dir, months_of(years))
-    packed = metros.rows.repartition("regionid").join(own_features, "regionid", "left")
-    attached = (
-        _with_monthly_indicators(metros.with_rows(packed).melt("zhvi"), data_dir)
+    indexes, rates = _monthly_indicators(spark, data_dir)
+    own_features = _features_by_year(read_table(spark, data_dir, "region_annuals"), years)
+    demographics = _per_state_and_year(demographics_by_state(spark, data_dir), data_dir, years)
+    # A year without a month in the panel passes no figure on to later years.
+    panel_months = indexes.where(F.col("date").isin(metros.months))
+    panel_years = panel_months.select("division", F.trunc("date", "year").alias("date")).distinct()
+
+    yearly = (
+        metros.rows.repartition("regionid")
+        .join(own_features, "regionid", "left")
+        .join(broadcast_if_small(panel_years), "division")
         .withColumn("year", F.year("date"))
-        .join(_per_state_and_year(demographics, data_dir, years), ["state_abbr", "year"], "left")
+        .join(demographics, ["state_abbr", "division", "year"], "left")
         .withColumn("features", F.try_element_at("by_year", "year"))
-        .select("*", "features.*")
-        .select("regionid", "date", "division", *MEASURES)
+        .select("regionid", "division", "series", "date", *DEMOGRAPHICS, "features.*")
     )
+    filled = fill_annual_columns(yearly, "regionid").withColumnRenamed("date", "january")
+    the_year = (F.col("january"), F.add_months("january", 12))
+    months = metros.with_rows(filled).melt("zhvi", during=the_year)
+    panel = join_monthly_sources(months, indexes, rates)
     path = f"{output_folder(spark, out_dir)}/metro_enriched_panel"
-    return write_table(fill_annual_columns(attached, "regionid"), path)
+    return write_table(panel.select("regionid", "date", "division", *MEASURES), path)
 
 
 def point_in_time_features(
@@ -161,12 +173,11 @@ def _features_by_year(lines: DataFrame, years: range) -> DataFrame:
     return yearly.groupBy("regionid").agg(by_year.alias("by_year"))
 
 
-def _with_monthly_indicators(values: DataFrame, data_dir: str) -> DataFrame:
-    """Join the two sheets, averaged first so that their repeated keys multiply no rows."""
-    indexes = price_index_series(values.sparkSession, data_dir).groupBy("division", "date")
-    rates = unemployment_series(values.sparkSession, data_dir).groupBy("date")
-    return join_monthly_sources(
-        values,
+def _monthly_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The price indexes and unemployment rates, averaged so that repeated keys multiply no rows."""
+    indexes = price_index_series(spark, data_dir).groupBy("division", "date")
+    rates = unemployment_series(spark, data_dir).groupBy("date")
+    return (
         indexes.agg(F.avg("hpi").alias("hpi")),
         rates.agg(F.avg("unemployment_rate").alias("unemployment_rate")),
     )

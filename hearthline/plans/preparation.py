@@ -9,7 +9,7 @@ from hearthline.models import features
 from hearthline.models.features import TRAIN_SHARE, FeatureSpace
 from hearthline.models.study import Study
 from hearthline.schema import LABEL, MEASURES
-from hearthline.session import output_folder, telling_apart
+from hearthline.session import output_folder, setting
 from hearthline.sources.panels import read_market_panel
 from hearthline.sources.tables import small_table
 
@@ -36,7 +36,8 @@ def model_ready_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = read_market_panel(spark, data_dir).complete_rows().select(*keys, *MEASURES)
     space = FeatureSpace.fit(features.occupied_cells(rows))
     path = f"{output_folder(spark, out_dir)}/model_ready_table"
-    with telling_apart(spark, space.names):
+    # Two divisions, and so two dummy columns, may differ by case alone.
+    with setting(spark, "spark.sql.caseSensitive", True):
         space.encode(rows, [*keys, LABEL]).write.parquet(path, mode="overwrite")
 
     def dummy_name(family: str) -> Column:

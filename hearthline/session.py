@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -22,7 +22,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("hearthline").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -59,13 +61,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def telling_apart(spark: SparkSession, names: Collection[str]) -> Iterator[None]:
-    """Make the session case-sensitive inside the block if column names differ by case alone."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    if len({name.lower() for name in names}) < len(names):
-        spark.conf.set(setting, "true")
+def setting(spark: SparkSession, name: str, value: bool | int | str) -> Iterator[None]:
+    """Change a session setting for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)

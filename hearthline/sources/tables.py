@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthline.schema import TABLES
+from hearthline.session import output_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,6 +54,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Cut lineage by a table in the shared folder, which outlives the loss of any executor."""
+    return write_table(rows, output_folder(rows.sparkSession, None))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a table of a few local values, such as fitted weights, without running a task."""
     fields = StructType.fromDDL(schema)

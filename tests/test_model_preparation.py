@@ -5,8 +5,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from hearthline.models import moments
 from hearthline.models.features import split_date
+from hearthline.operators import moments
 from hearthline.plans import audits, exploration, forecasting, influence, modelling, preparation
 from hearthline.plans.rebuild import model_stored_panel
 from hearthline.schema import ENRICHED_PANEL, INDICATORS
