@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthline.models.forest import MAX_DEPTH, ForestModel, fit_forest
 from hearthline.models.linear import PREDICTION, RIDGE_ALPHA, LinearModel
@@ -24,6 +23,16 @@ MODEL_NAMES = {
 }
 ALL_KINDS = tuple(MODEL_NAMES)
 LINEAR_KINDS = ("linear", "ridge")
+# What a report on all models writes.
+REPORT_FOLDERS = (
+    *[f"{name}_predictions" for name in MODEL_NAMES.values()],
+    *[f"{name}_coefficients" for name in MODEL_NAMES.values()],
+    "model_comparison",
+)
+_COMPARISON_COLUMNS = (
+    "model string, split_date date, train_rows bigint, test_rows bigint, "
+    "mae double, rmse double, r2 double"
+)
 
 
 def check_kinds(kinds: Sequence[str]) -> None:
@@ -81,23 +90,19 @@ def write_ranking(spark: SparkSession, name: str, model: Model, folder: str) ->
 def report_models(study: Study, models: Mapping[str, Model], folder: str) -> DataFrame:
     """Write every model's predictions and ranking, then the comparison of their scores.
 
-    The test rows are scored once for all models. The comparison is written last, so that its
-    presence shows that the rest is complete.
+    The test rows are scored once for all models.
     """
     spark = study.rows.sparkSession
     with cached(predict_holdout(study, models)) as holdout:
-        concurrently(
+        scores, *_ = concurrently(
             spark,
+            score(by_model(holdout, models), ["model"], "actual_zhvi").collect,
             *[partial(write_predictions, holdout, name, folder) for name in models],
             *[partial(write_ranking, spark, name, model, folder) for name, model in models.items()],
         )
-        comparison = score(by_model(holdout, models), ["model"], "actual_zhvi").select(
-            "model",
-            F.lit(study.split_date).alias("split_date"),
-            F.lit(study.training.moments.rows).cast("bigint").alias("train_rows"),
-            "test_rows",
-            "mae",
-            "rmse",
-            "r2",
-        )
-        return write_csv(comparison, f"{folder}/model_comparison", ["model"])
+    errors = {row.model: (row.mae, row.rmse, row.r2) for row in scores}
+    split = (study.split_date, study.training.moments.rows, study.test_count)
+    rows = [(name, *split, *errors.get(name, (None, None, None))) for name in models]
+    comparison = small_table(spark, rows, _COMPARISON_COLUMNS)
+    write_csv(comparison.coalesce(1), f"{folder}/model_comparison")
+    return comparison

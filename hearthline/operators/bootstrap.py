@@ -34,8 +34,8 @@ def trend_bands(
 
     ``identity`` names columns that tell rows apart. A constant predictor gives no rows.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_BUCKETS))
-    points = rows.withColumn("bucket", bucket).unpivot(["bucket", y], list(predictors), "x", "value")
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_BUCKETS)))
+    points = dealt.unpivot(["bucket", y], list(predictors), "x", "value")
     buckets = (
         points.where(all_present(["value", y]))
         .groupBy("x", "bucket")
@@ -72,19 +72,21 @@ def trend_bands(
     return buckets.groupBy("x").applyInPandas(band, _BAND_SCHEMA)
 
 
-def _resampled_lines(buckets: pd.DataFrame, grid: np.ndarray, resamples: int, seed: int) -> np.ndarray:
-    """Line values on the grid: first for all buckets, then for each resample (NaN if it has no line)."""
-    points = buckets["points"].to_numpy()
+def _resampled_lines(
+    buckets: pd.DataFrame, grid: np.ndarray, resamples: int, seed: int
+) -> np.ndarray:
+    """Line values on the grid: for all buckets, then for each resample (NaN if it has no line)."""
+    count, points = len(buckets), buckets["points"].to_numpy()
     centre_x = np.average(buckets["mean_x"], weights=points)
     centre_y = np.average(buckets["mean_y"], weights=points)
     dx, dy = buckets["mean_x"] - centre_x, buckets["mean_y"] - centre_y
-    per_point = [np.ones(len(points)), dx, dy, buckets["variance"] + dx * dx, buckets["covariance"] + dx * dy]
-    sums = points * np.array(per_point)
+    dxx, dxy = buckets["variance"] + dx * dx, buckets["covariance"] + dx * dy
+    sums = points * np.array([np.ones(count), dx, dy, dxx, dxy])
 
     random = np.random.default_rng(seed)
     totals = [sums.sum(axis=1)]
     for _ in range(resamples):
-        times_drawn = np.bincount(random.integers(len(points), size=len(points)), minlength=len(points))
+        times_drawn = np.bincount(random.integers(count, size=count), minlength=count)
         totals.append(sums @ times_drawn)
     totals = np.array(totals).T[:, :, None]
     x, y, xx, xy = totals[1:] / totals[0]

@@ -10,6 +10,10 @@ from hearthline.sources.storage import stored_bytes
 MAX_BROADCAST_BYTES = 1 << 20
 MAX_BROADCAST_FILES = 64
 MIN_TASK_BYTES = 1 << 19
+# A key is hot if it holds this share of all rows, within these bounds on their number.
+HOT_SHARE = 0.005
+HOT_ROWS = (1_000, 5_000_000)
+_KEY_BUCKETS = 4096
 
 
 def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -32,6 +36,20 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 1 else rows
 
 
+def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a key, so that all later work within keys shares one shuffle, if no key is hot.
+
+    The check reads only the key column and counts it into a fixed number of hash buckets, of which
+    a hot key overfills one. In that case the rows are left as they are: each later step then
+    shuffles for itself, after collapsing what it can in the map tasks.
+    """
+    buckets = rows.groupBy(F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))).count()
+    sizes = buckets.toArrow()["count"].to_pylist()
+    excess = max(sizes, default=0) - sum(sizes) / _KEY_BUCKETS
+    is_hot = excess > min(max(HOT_ROWS[0], HOT_SHARE * sum(sizes)), HOT_ROWS[1])
+    return rows if is_hot else rows.repartition(key)
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """How many tasks should share costly rows: one per core, within limits on the rows of each."""
     cores = spark.sparkContext.defaultParallelism

@@ -9,7 +9,11 @@ _SALTS = 256
 
 
 def _ranked(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str,
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)

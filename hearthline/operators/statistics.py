@@ -126,4 +126,5 @@ def weighted_median(rows: DataFrame, keys: Sequence[str], value: str, weight: st
     first_past_half = F.min(F.when(F.col("reached") >= F.col("weight") / 2, F.col("value")))
     # The two sums run in different orders, so the bin's last value may fall a hair short of half.
     median = F.coalesce(first_past_half, F.max("value"))
-    return candidates.groupBy(*keys, "bin", "weight", "mean").agg(median.alias("median")).drop("bin")
+    medians = candidates.groupBy(*keys, "bin", "weight", "mean").agg(median.alias("median"))
+    return medians.drop("bin")

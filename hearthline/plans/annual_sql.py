@@ -7,9 +7,11 @@ _STUDY_AREAS = f"""
 SELECT * FROM ({SURVEY_RESPONSE_ROWS}) WHERE year BETWEEN 2010 AND 2024 AND division IS NOT NULL
 """
 
-COUNTY_LINES = rf"""
+_PROFILE_NAME = r"ACSSPP1Y(\d{4})\.S0201-Data\.csv$"
+
+COUNTY_LINES = f"""
 SELECT state_abbr, division,
-       TRY_CAST(regexp_extract(file_name, 'ACSSPP1Y(\d\d\d\d)\.S0201-Data\.csv$', 1) AS INT) AS year,
+       TRY_CAST(regexp_extract(file_name, '{_PROFILE_NAME}', 1) AS INT) AS year,
        {number("population_text")} AS population,
        {number("income_text")} AS income,
        {number("bachelors_text")} AS bachelors

@@ -9,6 +9,7 @@ from hearthline.functions.numbers import NUMBER_TEXT
 from hearthline.functions.text import last_piece, strip
 from hearthline.models.features import TRAIN_SHARE, occupied_cells, split_date
 from hearthline.models.study import Study
+from hearthline.operators.layout import gather_unless_hot
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.sources import counties, surveys
 from hearthline.sources.geography import read_states
@@ -83,10 +84,9 @@ def numeric_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = cells.groupBy("column_name", shape.alias("shape")).agg(F.count("*").alias("cells"))
     # One row for each of the five columns.
     totals = F.broadcast(shapes.groupBy("column_name").agg(F.sum("cells").alias("total")))
-    outcome = "CASE WHEN shape IS NULL THEN 'number' WHEN shape = '' THEN 'missing' ELSE 'rejected' END"
     return shapes.join(totals, "column_name").selectExpr(
         "column_name",
-        f"{outcome} AS outcome",
+        "if(shape IS NULL, 'number', if(shape = '', 'missing', 'rejected')) AS outcome",
         "coalesce(shape, '') AS pattern",
         "cells",
         "cells / total AS share",
@@ -102,12 +102,13 @@ def model_row_attrition(
     checks = {f"missing_{name}": F.isnull(name) for name in (*INDICATORS, LABEL)}
     checks |= {"train": F.col("date") < split_date(calendar, train_share), "test": F.lit(True)}
     fate_no = F.coalesce(*[F.when(holds, n) for n, holds in enumerate(checks.values())])
+    rows = gather_unless_hot(panel.rows.withColumn("fate_no", fate_no), "market_id")
 
-    # Copies of a key collapse in the map tasks; the window then sees a row per division at most.
-    copies = panel.rows.groupBy("market_id", "date", "division").agg(
+    # Copies of a key collapse first, so the window sees a row per division at most.
+    copies = rows.groupBy("market_id", "date", "division").agg(
         F.count("*").alias("copies"),
         F.min("row_id").alias("first_id"),
-        F.min_by(fate_no, "row_id").alias("fate_no"),
+        F.min_by("fate_no", "row_id").alias("fate_no"),
     )
     leads = F.col("first_id") == F.min("first_id").over(Window.partitionBy("market_id", "date"))
     fates = copies.withColumns(

@@ -152,6 +152,7 @@ def division_affordability(
     means = values.groupBy(*PANEL_KEY).agg(F.avg("zhvi").alias("zhvi"))
     demographics = annual.unpacked_demographics(spark, data_dir, ["division", "year"])
     incomes = demographics.select("division", "year", "median_income")
-    filled = forward_fill(attach_annual(means, "division", [incomes]), "division", ["median_income"])
+    attached = attach_annual(means, "division", [incomes])
+    filled = forward_fill(attached, "division", ["median_income"])
     ratio = F.try_divide("zhvi", "median_income")
     return filled.where("median_income IS NOT NULL").withColumn("price_to_income", ratio)

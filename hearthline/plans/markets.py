@@ -21,7 +21,7 @@ def panel_duplicate_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each market's runs of missing months, where a one-row lag is not a one-month lag."""
-    return calendar_gaps(read_market_panel(spark, data_dir).rows, "market_id")
+    return calendar_gaps(read_market_panel(spark, data_dir).by_entity, "market_id")
 
 
 def panel_forward_fill(

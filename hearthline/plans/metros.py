@@ -89,7 +89,9 @@ def point_in_time_features(
     lines = accepted_lines(read_table(spark, data_dir, "region_annuals"), years)
     known_from = F.date_add(F.last_day(F.date_sub("published_on", 1)), 1).alias("known_from")
     figure = F.struct("year", "published_on", "line_id", "value")
-    best = [F.max(F.when(F.col("feature") == name, figure)).alias(name) for name in HOUSING_FEATURES]
+    best = [
+        F.max(F.when(F.col("feature") == name, figure)).alias(name) for name in HOUSING_FEATURES
+    ]
     facts = lines.where("published_on IS NOT NULL").groupBy("regionid", known_from).agg(*best)
     months = melt_as_of(read_metros(spark, data_dir, months_of(years)), "zhvi", facts, "regionid")
     figures = [

@@ -116,8 +116,8 @@ def lagged_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.where("complete AND zhvi_lag1 IS NOT NULL")
     study = Study.of_rows(rows, panel.entity, [*INDICATORS, "zhvi_lag1"])
     holdout = study.training.ridge().predict(study.test_rows)
-    named = holdout.withColumnsRenamed({"division": "division_name", LABEL: "actual_zhvi"})
-    return named.select("market_id", "date", "division_name", "zhvi_lag1", "actual_zhvi", PREDICTION)
+    rows = holdout.withColumnsRenamed({"division": "division_name", LABEL: "actual_zhvi"})
+    return rows.select("market_id", "date", "division_name", "zhvi_lag1", "actual_zhvi", PREDICTION)
 
 
 def rolling_origin_backtest(

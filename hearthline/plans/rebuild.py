@@ -14,9 +14,9 @@ from hearthline.models.study import Study
 from hearthline.plans import divisions, exploration
 from hearthline.schema import STUDY_YEARS
 from hearthline.session import concurrently, output_folder
+from hearthline.sources import storage
 from hearthline.sources.csv_tables import read_csv
 from hearthline.sources.panels import read_division_panel
-from hearthline.sources.storage import finished_at
 
 _HOLDOUT_ROW = {"division_name": "string", "date": "date", "actual_zhvi": "double"}
 
@@ -46,6 +46,15 @@ def explore_stored_panel(
     return exploration.write_report(panel, output_folder(spark, out_dir), years)
 
 
+def division_exploration_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Build the enriched division panel from the raw sources and write its exploratory report."""
+    out_dir = output_folder(spark, out_dir)
+    divisions.enriched_panel(spark, data_dir, out_dir, years=years)
+    return explore_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir, years=years)
+
+
 def full_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -56,20 +65,27 @@ def full_rebuild(
 ) -> DataFrame:
     """Rebuild the annual tables, both division panels and the three models' holdout predictions.
 
-    Every stage is run and its output replaced. With ``resume`` a stage is skipped if its output
-    was committed after all of its inputs, which rules out both half-written and outdated outputs.
+    Every stage is run and its output replaced. With ``resume`` the last run is continued instead:
+    a stage is skipped if its outputs were committed after that run began and after all its inputs,
+    which rules out both half-written and outdated ones.
     """
     out_dir = output_folder(spark, out_dir)
+    start_marker = f"{out_dir}/progress/rebuild_started"
+    if not (resume and storage.exists(spark, start_marker)):
+        storage.touch(spark, start_marker)
+
+    def committed(folders: Iterable[str]) -> list[int]:
+        return [storage.finished_at(spark, f"{out_dir}/{folder}") or 0 for folder in folders]
 
-    def due(stage: str, inputs: Iterable[str] = ()) -> bool:
-        done, *inputs_done = (finished_at(spark, f"{out_dir}/{name}") for name in (stage, *inputs))
-        return not resume or done is None or any(time > done for time in inputs_done)
+    def due(outputs: Iterable[str], inputs: Iterable[str] = ()) -> bool:
+        newest_input = max([storage.modified_at(spark, start_marker), *committed(inputs)])
+        return not resume or min(committed(outputs)) < newest_input
 
     feeders = divisions.panel_input_jobs(spark, data_dir, out_dir, years)
-    concurrently(spark, *[job for stage, job in feeders.items() if due(stage)])
-    if due("enriched_panel", feeders):
+    concurrently(spark, *[job for output, job in feeders.items() if due([output])])
+    if due(["enriched_panel"], feeders):
         divisions.enrich_stored_panel(spark, out_dir, out_dir, years=years)
-    if due("model_comparison", ["enriched_panel"]):
+    if due(experiment.REPORT_FOLDERS, ["enriched_panel"]):
         model_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir)
     return _side_by_side(spark, out_dir)
 

@@ -19,7 +19,8 @@ def check_lines(lines: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
 
 def accepted_lines(lines: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """The lines that pass :func:`check_lines`."""
-    return check_lines(lines, years).where("reason IS NULL").drop("year_text", "value_text", "reason")
+    accepted = check_lines(lines, years).where("reason IS NULL")
+    return accepted.drop("year_text", "value_text", "reason")
 
 
 def read_annual_csv(

@@ -7,6 +7,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -41,6 +43,7 @@ _MEMBER_SCHEMA = pa.schema(
     }
 )
 _LINES_PER_BATCH = 50_000
+_MAX_HELD_BYTES = 32 << 20
 _MAX_CELL_LENGTH = 2**31 - 1
 # What the standard library raises for cut-off, corrupt, encrypted or wrongly encoded content.
 _DAMAGE = (
@@ -59,7 +62,8 @@ def archive_members(archives: DataFrame, with_lines: bool = True) -> DataFrame:
     """Open every archive and describe each member: its ``status``, year, codes and ``lines``.
 
     Spark has no ZIP reader, so this step runs in Python, an archive at a time. It hands back only
-    the five cells that matter from each line; typing and filtering happen in the JVM.
+    the five cells that matter from each line; typing and filtering happen in the JVM. The lines of
+    a long member come in several rows. Without lines, every member has exactly one.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +90,7 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     ``reason``, so that one pass serves both :func:`usable_counties` and :func:`unusable_members`.
     """
     members = archive_members(archives).where("status != 'ignored'")
-    lines = members.where("status != 'ok' OR data_rows > 0").select(
+    lines = members.select(
         "archive_id",
         "member_name",
         "year",
@@ -142,32 +146,45 @@ def _read_archive(content: bytes, with_lines: bool) -> Iterator[dict]:
         return
     for entry in archive.infolist():
         if not entry.is_dir():
-            yield {"member_name": entry.filename, **_read_member(archive, entry, with_lines)}
+            for part in _read_member(archive, entry, with_lines):
+                yield {"member_name": entry.filename, **part}
 
 
-def _read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, with_lines: bool) -> dict:
+def _read_member(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, with_lines: bool
+) -> Iterable[dict]:
+    """The parts of a member, or one that says why it has none. A damaged member gives no line."""
     named = re.search(PROFILE_NAME, entry.filename)
     if not named:
-        return {"status": "ignored"}
+        return [{"status": "ignored"}]
+    read = partial(_read_profile, archive, entry, int(named[1]))
+    # A member too large to hold is first checked to its end, and then read again part by part.
+    streamed = with_lines and entry.file_size > _MAX_HELD_BYTES
     try:
-        with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="") as text:
-            return {"year": int(named[1]), **_read_profile(text, with_lines)}
+        parts = list(read(with_lines and not streamed))
     except _DAMAGE:
-        return {"status": "unreadable"}
+        return [{"status": "unreadable"}]
+    return read(with_lines) if streamed else parts
 
 
-def _read_profile(text: Iterable[str], with_lines: bool) -> dict:
+def _read_profile(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, year: int, with_lines: bool
+) -> Iterator[dict]:
     csv.field_size_limit(_MAX_CELL_LENGTH)
-    records = filter(None, csv.reader(text))
-    header = next(records, [])
-    chosen = {
-        measure: next(filter(header.__contains__, codes), None)
-        for measure, codes in MEASURE_CODES.items()
-    }
-    wanted = [*ID_CODES, *chosen.values()]
-    status = "ok" if set(wanted) <= set(header) else "missing_column"
-    if status != "ok" or not with_lines:
-        return {"status": status, **chosen, "data_rows": sum(1 for _ in records)}
-    pick, padding = itemgetter(*map(header.index, wanted)), [None] * len(header)
-    lines = [pick(cells if len(cells) >= len(header) else cells + padding) for cells in records]
-    return {"status": status, **chosen, "data_rows": len(lines), "lines": lines}
+    with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="") as text:
+        records = filter(None, csv.reader(text))
+        header = next(records, [])
+        chosen = {
+            measure: next((code for code in codes if code in header), None)
+            for measure, codes in MEASURE_CODES.items()
+        }
+        wanted = [*ID_CODES, *chosen.values()]
+        usable = set(wanted) <= set(header)
+        layout = {"status": "ok" if usable else "missing_column", "year": year, **chosen}
+        if not (usable and with_lines):
+            yield layout | {"data_rows": sum(1 for _ in records)}
+            return
+        pick, padding = itemgetter(*map(header.index, wanted)), [None] * len(header)
+        picked = (pick(row if len(row) >= len(header) else row + padding) for row in records)
+        while lines := list(islice(picked, _LINES_PER_BATCH)):
+            yield layout | {"data_rows": len(lines), "lines": lines}

@@ -47,5 +47,6 @@ def read_metros(
 
 def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's id, type and division, without reading any month."""
-    regions = read_table(spark, data_dir, "home_values").select("regionid", "regiontype", "statename")
+    wide = read_table(spark, data_dir, "home_values")
+    regions = wide.select("regionid", "regiontype", "statename")
     return with_division(regions, read_states(spark, data_dir))

@@ -1,14 +1,17 @@
 """Monthly panels of home value and its eight indicators, by local market or by division."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present, nan_to_null
+from hearthline.operators.layout import gather_unless_hot
 from hearthline.operators.ranking import first_per_key
 from hearthline.schema import ENRICHED_PANEL, INDICATORS, LABEL, MEASURES
 from hearthline.sources.csv_tables import read_csv
+from hearthline.sources.storage import require_finished, written_by_spark
 from hearthline.sources.tables import read_table, require_columns
 
 
@@ -31,14 +34,18 @@ class Panel:
         measures = [nan_to_null(name).alias(name) for name in MEASURES]
         return cls(rows.select(*keys, *measures), entity, order)
 
-    def first_rows(self) -> DataFrame:
-        """The first row of each key, flagged as ``complete`` (all indicators) and ``labelled``.
+    @cached_property
+    def by_entity(self) -> DataFrame:
+        """All rows with their flags, laid out for work within each entity.
 
         The flags are set ahead of the shuffle, so a job that needs no more shuffles no measure.
         """
         flags = {"complete": all_present(INDICATORS), "labelled": all_present([LABEL])}
-        first = first_per_key(self.rows.withColumns(flags), [self.entity, "date"], [self.order])
-        return first.drop(self.order)
+        return gather_unless_hot(self.rows.withColumns(flags), self.entity)
+
+    def first_rows(self) -> DataFrame:
+        """The first row of each key, flagged as ``complete`` (all indicators) and ``labelled``."""
+        return first_per_key(self.by_entity, [self.entity, "date"], [self.order]).drop(self.order)
 
     def complete_rows(self) -> DataFrame:
         """The first rows that have every indicator. An incomplete first row removes its key."""
@@ -57,6 +64,8 @@ def read_market_panel(spark: SparkSession, data_dir: str) -> Panel:
 
 def read_division_panel(spark: SparkSession, path: str) -> Panel:
     """Load an enriched division panel from CSV. Of repeated keys the first in the files counts."""
+    if written_by_spark(spark, path):
+        require_finished(spark, path)
     rows = read_csv(spark, path, ENRICHED_PANEL)
     # A file is read whole by one task, so the running id follows the order of its lines.
     position = F.struct(F.input_file_name(), F.monotonically_increasing_id())

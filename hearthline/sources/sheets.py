@@ -23,12 +23,12 @@ def split_header(sheet: DataFrame, banner_rows: int) -> tuple[list[str | None],
 
 
 def melt_sheet(header: Sequence[str | None], body: DataFrame, stub: str) -> DataFrame:
-    """One row per numeric cell: its row's ``stub`` cell, its column's ``heading`` and its ``value``."""
+    """One row per numeric cell: its row's ``stub``, its column's ``heading`` and its ``value``."""
     if stub not in header:
         raise ValueError(f"The sheet's header has no {stub} column: {list(header)}")
     stub_at = header.index(stub)
     headings = F.lit(list(header))
-    cells = body.select(F.get("cells", stub_at).alias("stub"), F.posexplode("cells").alias("at", "cell"))
+    cells = body.selectExpr(f"get(cells, {stub_at}) AS stub", "posexplode(cells) AS (at, cell)")
     melted = cells.where(F.col("at") != stub_at).select(
         "stub", F.get(headings, "at").alias("heading"), parse_number(F.col("cell")).alias("value")
     )

@@ -30,10 +30,21 @@ def touch(spark: SparkSession, path: str) -> None:
     store.create(location, True).close()
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in milliseconds; ``None`` if it is not there."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).getModificationTime() if store.exists(location) else None
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark committed its write to a folder, in milliseconds; ``None`` if it never did."""
-    store, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return store.getFileStatus(marker).getModificationTime() if store.exists(marker) else None
+    """When Spark committed its write to a folder; ``None`` if it never did."""
+    return modified_at(spark, f"{folder}/_SUCCESS")
+
+
+def written_by_spark(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder that Spark has at least begun to write, and no plain file."""
+    store, location = _locate(spark, path)
+    return any(store.globStatus(location.suffix(f"/{name}")) for name in ("_temporary", "part-*"))
 
 
 def require_finished(spark: SparkSession, folder: str) -> str:

@@ -11,6 +11,7 @@ import pytest
 from hearthline.plans import annual, audits, divisions, ingest
 from hearthline.plans.common_sql import number, state_of, weighted_mean
 from hearthline.plans.divisions_sql import ENRICHED_PANEL_GIVEN_DEMOGRAPHICS
+from hearthline.sources import counties
 from tests.support import assert_same_rows, csv_rows, read_input, rows_of, run_sql, write_inputs
 
 TYPED_LINES = f"""
@@ -39,7 +40,8 @@ def lines(data_dir) -> pd.DataFrame:
         for name in members.namelist():
             if not (named := re.fullmatch(r".*ACSSPP1Y(\d{4})\.S0201-Data\.csv", name)):
                 continue
-            records = csv.DictReader(io.StringIO(members.read(name).decode("utf-8-sig"), newline=""))
+            text = members.read(name).decode("utf-8-sig")
+            records = csv.DictReader(io.StringIO(text, newline=""))
             codes = ["GEO_ID", "NAME"] + [
                 f"S0201_{code}" if f"S0201_{code}" in records.fieldnames else f"S0201_0{code}"
                 for code in ("006E", "099E", "214E")
@@ -122,3 +124,15 @@ def test_each_mean_has_its_own_weights_and_bad_files_are_reported(spark, odd_arc
         (1, profile(2019), "unreadable"),
         (2, None, "unreadable"),
     ]
+
+
+def test_long_members_are_streamed_and_give_nothing_if_their_end_is_damaged(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(counties, "_MAX_HELD_BYTES", 100)
+    monkeypatch.setattr(counties, "_LINES_PER_BATCH", 300)
+    text = "GEO_ID,NAME,S0201_006E,S0201_099E,S0201_214E\n"
+    text += "".join(f"id,name,{n},1,1\n" for n in range(5000))
+    archive = zipped({profile(2010): text, profile(2011): text.encode() + b"\xff"})
+    rows = ingest.county_archive_rows(spark, write_inputs(tmp_path, county_archives=[(1, archive)]))
+    assert rows_of(rows, "year", "population") == [(2010, n) for n in range(5000)]

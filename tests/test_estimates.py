@@ -25,7 +25,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         assert row.reporting == len(group)
         for share, found in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
             assert found in group
-            assert (group < found).mean() <= share + 0.002 and (group > found).mean() <= 1.002 - share
+            assert (group < found).mean() <= share + 0.002
+            assert (group > found).mean() <= 1.002 - share
     assert not groups
 
 
@@ -72,7 +73,8 @@ def test_sample_is_a_fair_draw_of_each_division(spark, data_dir, explored):
 
 
 def test_sample_depends_on_the_seed_but_not_on_storage(spark, rough_dir, tmp_path):
-    restored = write_inputs(tmp_path, market_panel=read_input(rough_dir, "market_panel").sort_by("hpi"))
+    panel = read_input(rough_dir, "market_panel")
+    restored = write_inputs(tmp_path, market_panel=panel.sort_by("hpi"))
     first = rows_of(exploration.stratified_scatter_sample(spark, rough_dir, size=20))
     assert first == rows_of(exploration.stratified_scatter_sample(spark, restored, size=20))
     assert first != rows_of(exploration.stratified_scatter_sample(spark, restored, size=20, seed=1))

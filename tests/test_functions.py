@@ -74,7 +74,8 @@ def test_any_written_grid_is_split_back_into_its_cells(spark, files):
     texts = []
     for grid, with_mark, quote_all in files:
         buffer = io.StringIO()
-        csv.writer(buffer, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(grid)
+        quoting = csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
+        csv.writer(buffer, quoting=quoting).writerows(grid)
         texts.append(text.BYTE_ORDER_MARK * with_mark + buffer.getvalue())
 
     def cells(record):
@@ -86,5 +87,5 @@ def test_any_written_grid_is_split_back_into_its_cells(spark, files):
 
 def test_very_long_records_are_split_whole(spark):
     record = ",".join(['"' + 'x""\n' * 50_000 + '"'] + ["1"] * 100_000)
-    sizes = applied(spark, lambda file: F.size(csv_text.split_cells(csv_text.first_record(file))), [record])
-    assert sizes == [100_001]
+    [cells] = applied(spark, lambda raw: csv_text.split_cells(csv_text.first_record(raw)), [record])
+    assert len(cells) == 100_001 and ",".join(cells) == record

@@ -26,14 +26,16 @@ def column_of(frame, name: str) -> list:
 
 
 def test_fill_runs_forward_within_an_entity_and_is_idempotent(spark):
-    filled = timeline.forward_fill(series_of(spark, {1: None, 2: 0, 3: None, 40: None}), "id", ["value"])
+    rows = series_of(spark, {1: None, 2: 0, 3: None, 40: None})
+    filled = timeline.forward_fill(rows, "id", ["value"])
     assert column_of(filled, "value") == [None, 0, 0, 0, None]
     assert_same_rows(timeline.forward_fill(filled, "id", ["value"]), filled)
 
 
 def test_limited_fill_counts_months_from_the_real_value(spark):
     rows = series_of(spark, {1: 5, 13: None, 14: None})
-    assert column_of(timeline.forward_fill(rows, "id", ["value"], 12), "value") == [5, 5, None, None]
+    filled = timeline.forward_fill(rows, "id", ["value"], max_months=12)
+    assert column_of(filled, "value") == [5, 5, None, None]
 
 
 def test_a_row_lag_crosses_gaps_but_a_month_lag_does_not(spark):

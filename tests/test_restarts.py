@@ -23,7 +23,7 @@ STREAMS = [
     pytest.param(feed.stream_latest_values, feed_sql.STREAM_LATEST_VALUES, id="latest"),
     pytest.param(feed.stream_division_means, feed_sql.STREAM_DIVISION_MEANS, id="means"),
     pytest.param(feed.stream_release_lateness, feed_sql.STREAM_RELEASE_LATENESS, id="lateness"),
-    pytest.param(responses.stream_survey_rollup, responses_sql.STREAM_SURVEY_ROLLUP, id="responses"),
+    pytest.param(responses.stream_survey_rollup, responses_sql.STREAM_SURVEY_ROLLUP, id="rollup"),
 ]
 MERGES = [
     pytest.param(revisions.value_updates_upsert, revisions_sql.VALUE_UPDATES_UPSERT, id="upsert"),
@@ -145,3 +145,7 @@ def test_rebuild_repeats_only_unfinished_and_outdated_stages(spark, small_dir, t
     repeated = {stage for stage, time in commit_times().items() if time != finished[stage]}
     assert {"total_households", "enriched_panel", "model_comparison"} <= repeated
     assert not {"base_panel", "construction_permits", "demographics"} & repeated
+
+    (tmp_path / "enriched_panel" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="No finished output"):
+        rebuild.model_stored_panel(spark, f"{tmp_path}/enriched_panel")
