@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hearthline.sources.storage import stored_bytes
 
 MAX_BROADCAST_BYTES = 1 << 20
-MAX_BROADCAST_FILES = 64
-MIN_TASK_BYTES = 1 << 19
+# Only an input of so few files is measured; any other counts as large.
+MAX_MEASURED_FILES = 64
+TASK_BYTES = (1 << 19, 1 << 27)
 # A key is hot if it holds this share of all rows, within these bounds on their number.
 HOT_SHARE = 0.005
 HOT_ROWS = (1_000, 5_000_000)
@@ -22,18 +23,19 @@ def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) ->
     ``bounded_by`` names the table to measure when the side is a roll-up of large data to a few
     rows per row of that table, such as one row per state and study year.
     """
-    size = stored_bytes(side if bounded_by is None else bounded_by, MAX_BROADCAST_FILES)
+    size = stored_bytes(side if bounded_by is None else bounded_by, MAX_MEASURED_FILES)
     return F.broadcast(side) if size is not None and size <= MAX_BROADCAST_BYTES else side
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out rows that are costly to unpack, if they lie in too few files to busy every core.
+    """Share out rows that are costly to unpack, if their scan would leave most cores idle.
 
-    An input with enough files, as any large one has, is not shuffled.
+    That takes an input of few files and under one split per core, so a large one is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, (stored_bytes(rows, max_files=cores // 2) or 0) // MIN_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 else rows
+    size = stored_bytes(rows, min(cores // 2, MAX_MEASURED_FILES)) or 0
+    tasks = min(cores, size // TASK_BYTES[0])
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * TASK_BYTES[1] else rows
 
 
 def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
@@ -44,10 +46,9 @@ def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     shuffles for itself, after collapsing what it can in the map tasks.
     """
     buckets = rows.groupBy(F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))).count()
-    sizes = buckets.toArrow()["count"].to_pylist()
-    excess = max(sizes, default=0) - sum(sizes) / _KEY_BUCKETS
-    is_hot = excess > min(max(HOT_ROWS[0], HOT_SHARE * sum(sizes)), HOT_ROWS[1])
-    return rows if is_hot else rows.repartition(key)
+    largest, total = (size or 0 for size in buckets.agg(F.max("count"), F.sum("count")).first())
+    hot_rows = min(max(HOT_ROWS[0], HOT_SHARE * total), HOT_ROWS[1])
+    return rows if largest > total / _KEY_BUCKETS + hot_rows else rows.repartition(key)
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:

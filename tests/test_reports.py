@@ -15,7 +15,8 @@ TABLES = (
 
 
 def written(folder) -> pd.DataFrame:
-    table = pd.concat(map(pd.read_csv, sorted(folder.glob("part-*.csv"))), ignore_index=True)
+    parts = [pd.read_csv(part, converters={"division": str}) for part in sorted(folder.glob("p*"))]
+    table = pd.concat(parts, ignore_index=True)
     return table.assign(date=pd.to_datetime(table["date"]).dt.date) if "date" in table else table
 
 
