@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hearthline import plans, streaming
+from hearthline.io.tables import write_table
 from hearthline.session import build_session
-from hearthline.sources.tables import write_table
 
 Job = Callable[..., DataFrame]
 

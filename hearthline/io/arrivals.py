@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.sources import storage
+from hearthline.io import paths
 
 _STAMP = "%Y%m%dT%H%M%S%f"
 
@@ -39,13 +39,13 @@ class Arrivals:
         spark, previous = self.feed.sparkSession, max(finished, default=None)
         for cut in sorted((begun - finished) | new):
             batch_id = cut.strftime(_STAMP)
-            storage.touch(spark, f"{self.progress_dir}/begun/{batch_id}")
+            paths.touch(spark, f"{self.progress_dir}/begun/{batch_id}")
             apply(self._received(previous, cut), batch_id)
-            storage.touch(spark, f"{self.progress_dir}/finished/{batch_id}")
+            paths.touch(spark, f"{self.progress_dir}/finished/{batch_id}")
             previous = cut
 
     def _cuts(self, state: str) -> set[dt.datetime]:
-        names = storage.list_names(self.feed.sparkSession, f"{self.progress_dir}/{state}")
+        names = paths.list_names(self.feed.sparkSession, f"{self.progress_dir}/{state}")
         return {dt.datetime.strptime(name, _STAMP) for name in names}
 
     def _received(self, after: dt.datetime | None, through: dt.datetime | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import quoted
-from hearthline.sources.tables import expecting, require_columns
+from hearthline.io.tables import expecting, require_columns
 
 _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 

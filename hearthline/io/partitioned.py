@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.sources.storage import exists, finished_at, list_names
-from hearthline.sources.tables import small_table
+from hearthline.io.paths import exists, finished_at, list_names
+from hearthline.io.tables import small_table
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io.csv_tables import write_csv
+from hearthline.io.tables import cached, small_table
 from hearthline.models.forest import MAX_DEPTH, ForestModel, fit_forest
 from hearthline.models.linear import PREDICTION, RIDGE_ALPHA, LinearModel
 from hearthline.models.metrics import ranked, score
 from hearthline.models.study import Study
 from hearthline.session import concurrently
-from hearthline.sources.csv_tables import write_csv
-from hearthline.sources.tables import cached, small_table
 
 Model = LinearModel | ForestModel
 

@@ -146,7 +146,8 @@ class Scaler:
         """Add ``features``, the array of all standardised features."""
         parts = zip(self.space.expressions, self.mean, self.scale, strict=True)
         scaled = ", ".join(f"({sql} - {mean}D) / {scale}D" for sql, mean, scale in parts)
-        return self.space.indexed(rows).selectExpr(*rows.columns, f"array({scaled}) AS features")
+        kept = map(quoted, rows.columns)
+        return self.space.indexed(rows).selectExpr(*kept, f"array({scaled}) AS features")
 
 
 def encode_dummies(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.io.tables import cached
 from hearthline.models.features import Scaler
 from hearthline.models.linear import PREDICTION
 from hearthline.models.study import Study
 from hearthline.operators.layout import task_count
-from hearthline.sources.tables import cached
 
 TREES = 100
 SEED = 42

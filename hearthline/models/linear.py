@@ -12,18 +12,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.text import quoted
+from hearthline.io.paths import require_finished
+from hearthline.io.tables import small_table, write_table
 from hearthline.models.features import FeatureSpace, Scaler, sql_doubles
 from hearthline.operators.moments import Moments
-from hearthline.sources.storage import require_finished
-from hearthline.sources.tables import small_table, write_table
 
 PREDICTION = "predicted_zhvi"
 RIDGE_ALPHA = 1.0
 
 # Directions with less than this share of the largest variance are taken for exact dependence.
-_RANK_TOLERANCE = 1e-13
+_RANK_TOLERANCE = 1e-11
 _LASSO_TOLERANCE = 1e-6
-_LASSO_MAX_SWEEPS = 100_000
+_LASSO_MAX_SWEEPS = 10_000
 _SAVED_COLUMNS = (
     "measures array<string>, origin date, divisions array<string>, months array<int>, "
     "mean array<double>, scale array<double>, weights array<double>, intercept double, "
@@ -52,8 +53,8 @@ def ridge_weights(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.ndar
 def lasso_weights(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
     """Minimise half the summed squared errors plus ``penalty`` times summed absolute weights.
 
-    Coordinate descent with covariance updates (Friedman, Hastie and Tibshirani, 2010), run until
-    the optimality conditions hold.
+    Coordinate descent (Friedman, Hastie and Tibshirani, 2010) picks the features, and an exact step
+    on those settles their weights, until the optimality conditions hold.
     """
     weights = np.zeros(len(gram))
     for _ in range(_LASSO_MAX_SWEEPS):
@@ -64,9 +65,27 @@ def lasso_weights(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.nd
         for at in np.flatnonzero(gram.diagonal()):
             own_pull = target[at] - gram[at] @ weights + gram[at, at] * weights[at]
             weights[at] = (own_pull - max(-penalty, min(own_pull, penalty))) / gram[at, at]
+        weights = _settled(gram, target - penalty * np.sign(weights), weights)
     raise ArithmeticError(f"The lasso did not converge in {_LASSO_MAX_SWEEPS:,} sweeps")
 
 
+def _settled(gram: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Move the non-zero weights to their joint optimum, dropping each that reaches zero on the way.
+
+    One coordinate at a time, weight would take millions of sweeps to pass between near twins.
+    """
+    weights = weights.copy()
+    while (active := np.flatnonzero(weights)).size:
+        among, pull = gram[np.ix_(active, active)], (target - gram @ weights)[active]
+        step = ridge_weights(among, pull, _RANK_TOLERANCE * among.max())
+        overshoot = -step / weights[active]
+        weights[active] += step / max(overshoot.max(), 1)
+        if overshoot.max() <= 1:
+            break
+        weights[active[overshoot.argmax()]] = 0
+    return weights
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Weights of standardised features, with all the preparation needed to apply them."""
@@ -137,7 +156,7 @@ def _apply_terms(rows: DataFrame, space: FeatureSpace, terms: str, name: str) ->
         f"_terms[{month_base} + month_no]",
     ]
     prepared = space.indexed(rows).withColumn("_terms", F.expr(terms))
-    return prepared.selectExpr(*rows.columns, f"{' + '.join(summands)} AS {name}")
+    return prepared.select(*map(quoted, rows.columns), F.expr(" + ".join(summands)).alias(name))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.sources.storage import stored_bytes
+from hearthline.io.paths import stored_bytes
 
 MAX_BROADCAST_BYTES = 1 << 20
 # Only an input of so few files is measured; any other counts as large.

@@ -19,7 +19,7 @@ from hearthline.session import setting
 
 MAX_CELLS = 200_000
 # Sums of products lose twice as many digits as a column's mean has over its spread.
-_MAX_MEAN_TO_SPREAD = 1e3
+_MAX_MEAN_TO_SPREAD = 100
 # Spark stops compiling an aggregate of over 100 fields, which makes this one several times slower.
 _MAX_COMPILED_FIELDS = 200
 

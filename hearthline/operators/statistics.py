@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present, varies
+from hearthline.io.tables import small_table
 from hearthline.operators.moments import CellSummary
-from hearthline.sources.tables import small_table
 
 _BINS_PER_E_FOLD = 256
 
@@ -119,9 +119,12 @@ def weighted_median(rows: DataFrame, keys: Sequence[str], value: str, weight: st
         (F.sum("mass") / F.max("total")).alias("mean"),
     )
 
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    candidates = amounts.join(middle_bins, [*keys, "bin"]).withColumn(
-        "reached", F.col("below") + F.sum("amount").over(in_bin)
+    # A null-safe join adds no filter to either side, so both reuse one shuffle of the amounts.
+    same_bin = [F.expr(f"amounts.{name} <=> middle.{name}") for name in (*keys, "bin")]
+    inside = amounts.alias("amounts").join(middle_bins.alias("middle"), same_bin)
+    in_order = Window.partitionBy(*keys, "bin").orderBy("value")
+    candidates = inside.select("middle.*", "value", "amount").withColumn(
+        "reached", F.col("below") + F.sum("amount").over(in_order)
     )
     first_past_half = F.min(F.when(F.col("reached") >= F.col("weight") / 2, F.col("value")))
     # The two sums run in different orders, so the bin's last value may fall a hair short of half.

@@ -51,7 +51,7 @@ def recent_values(rows: DataFrame, entity: str, value: str, max_lag: int) -> Dat
     recent = F.collect_list(F.when(F.isnotnull(value), dated)).over(in_reach)
     listed = rows.withColumn("_month", month_number("date")).withColumn("_recent", recent)
     repeated = listed.select("*", F.inline("_recent"))
-    return repeated.selectExpr(*rows.columns, "_month - _then AS lag_months", "lagged")
+    return repeated.selectExpr("* EXCEPT (_month, _recent, _then)", "_month - _then AS lag_months")
 
 
 def forward_fill(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.sources.tables import pinned
+from hearthline.io.tables import pinned
 
 MAX_WINDOW_ROWS = 1_000_000
 _SLICE_BITS = 10

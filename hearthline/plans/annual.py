@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.io.csv_tables import write_csv
+from hearthline.io.tables import cached, read_table, set_aside, write_table
 from hearthline.operators.rollup import Rollup, rejects_apart
-from hearthline.plans.ingest import set_aside
 from hearthline.schema import DEMOGRAPHICS, STUDY_YEARS
 from hearthline.session import output_folder
 from hearthline.sources import counties, surveys
-from hearthline.sources.csv_tables import write_csv
 from hearthline.sources.geography import read_states
 from hearthline.sources.permits import read_permit_lines
-from hearthline.sources.tables import cached, read_table, write_table
 
 DIVISION_YEAR = ("year", "division")
 SURVEY_ROLLUP = Rollup(["total_households"], {"rental_vacancy_rate": "total_housing_units"})

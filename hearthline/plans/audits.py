@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import NUMBER_TEXT
 from hearthline.functions.text import last_piece, strip
+from hearthline.io.tables import read_table, small_table
 from hearthline.models.features import TRAIN_SHARE, occupied_cells, split_date
 from hearthline.models.study import Study
 from hearthline.operators.layout import gather_unless_hot
@@ -16,7 +17,6 @@ from hearthline.sources.geography import read_states
 from hearthline.sources.home_values import METRO_TYPE
 from hearthline.sources.panels import read_market_panel
 from hearthline.sources.permits import read_permit_lines
-from hearthline.sources.tables import read_table, small_table
 
 _EXTRAPOLATION_COLUMNS = (
     "division string, variable string, train_min double, train_max double, "

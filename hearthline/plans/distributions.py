@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.io.tables import read_table, write_table
 from hearthline.operators.statistics import weighted_median
 from hearthline.session import output_folder
 from hearthline.sources import counties
 from hearthline.sources.feed import keyed_updates
 from hearthline.sources.geography import read_states
 from hearthline.sources.home_values import read_metros
-from hearthline.sources.tables import read_table, write_table
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import dated_within, months_of
 from hearthline.functions.numbers import all_present
+from hearthline.io.csv_tables import read_csv, write_csv
+from hearthline.io.paths import require_finished
 from hearthline.operators.layout import broadcast_if_small
 from hearthline.operators.reshape import MonthlySeries
 from hearthline.operators.timeline import attach_annual, collapse_repeats, forward_fill
@@ -25,10 +27,8 @@ from hearthline.schema import (
 )
 from hearthline.session import concurrently, output_folder
 from hearthline.sources.annuals import read_annual_csv
-from hearthline.sources.csv_tables import read_csv, write_csv
 from hearthline.sources.geography import read_states
 from hearthline.sources.home_values import is_metro, read_metros, read_series, with_division
-from hearthline.sources.storage import require_finished
 
 PANEL_KEY = ("division", "date")
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import dated_within
 from hearthline.functions.numbers import all_present
+from hearthline.io.csv_tables import write_csv
+from hearthline.io.tables import write_table
 from hearthline.operators import statistics
 from hearthline.operators.bootstrap import trend_bands
 from hearthline.operators.ranking import sample_per_group
 from hearthline.operators.timeline import previous_row, recent_values
 from hearthline.schema import INDICATORS, LABEL, STUDY_YEARS
 from hearthline.session import concurrently, output_folder
-from hearthline.sources.csv_tables import write_csv
 from hearthline.sources.panels import Panel, read_market_panel
-from hearthline.sources.tables import write_table
 
 # What home value is plotted against, and the measures of the correlation matrix.
 PREDICTORS = ("hpi", "bachelors_pct", "permits_per_household", "unemp_lag1")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.months import shift_month
+from hearthline.io.tables import write_table
 from hearthline.models import forecast
 from hearthline.models.features import split_date
 from hearthline.models.forecast import ACTUAL, HORIZONS
@@ -15,7 +16,6 @@ from hearthline.operators.ranking import first_per_key
 from hearthline.schema import LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import Panel, read_market_panel
-from hearthline.sources.tables import write_table
 
 
 def holdout_forecasts(panel: Panel, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import shift_month
 from hearthline.functions.numbers import growth
+from hearthline.io.tables import small_table
 from hearthline.models import experiment
 from hearthline.models.experiment import LINEAR_KINDS, MODEL_NAMES
 from hearthline.models.features import occupied_cells
@@ -23,7 +24,6 @@ from hearthline.plans.preparation import market_study
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import read_market_panel
-from hearthline.sources.tables import small_table
 
 _RANKING_COLUMNS = "feature string, value double, rank int"
 # Above this share a feature is a combination of the others, and its inflation factor has no bound.

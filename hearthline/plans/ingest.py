@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io.tables import cached, read_table, set_aside, write_table
 from hearthline.operators.layout import spread
 from hearthline.schema import STUDY_YEARS
 from hearthline.session import output_folder
@@ -9,12 +10,6 @@ from hearthline.sources import annuals, counties, releases, sheets, surveys
 from hearthline.sources.geography import read_states
 from hearthline.sources.home_values import read_series, with_division
 from hearthline.sources.permits import read_permit_lines
-from hearthline.sources.tables import cached, read_table, write_table
-
-
-def set_aside(rejects: DataFrame, out_dir: str, name: str) -> None:
-    """Store rows that a job could not use, with their reasons, under ``rejects/<name>``."""
-    write_table(rejects, f"{out_dir}/rejects/{name}")
 
 
 def home_values_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io.paths import exists
+from hearthline.io.tables import small_table, table_path, write_table
 from hearthline.session import concurrently, output_folder
 from hearthline.sources import files
 from hearthline.sources.geography import standard_states
-from hearthline.sources.storage import exists
-from hearthline.sources.tables import small_table, table_path, write_table
 
 # For each input table, where its files lie among the downloads and how they are read.
 DOWNLOADS = {

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import dated_within
 from hearthline.functions.numbers import count_missing
+from hearthline.io.csv_tables import read_csv, write_csv
 from hearthline.operators.ranking import head_and_tail
 from hearthline.operators.timeline import calendar_gaps, collapse_repeats, forward_fill
 from hearthline.schema import ANNUAL_COLUMNS, MONTHLY_MEASURES, STUDY_YEARS, TABLES
 from hearthline.session import output_folder
-from hearthline.sources.csv_tables import read_csv, write_csv
 from hearthline.sources.panels import Panel, read_market_panel
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import months_of
 from hearthline.functions.numbers import growth
+from hearthline.io.tables import read_table, write_table
 from hearthline.operators.layout import broadcast_if_small
 from hearthline.operators.ranking import top_per_group
 from hearthline.operators.timeline import melt_as_of
@@ -29,7 +30,6 @@ from hearthline.session import output_folder
 from hearthline.sources.annuals import accepted_lines
 from hearthline.sources.geography import read_states
 from hearthline.sources.home_values import read_metros, read_series
-from hearthline.sources.tables import read_table, write_table
 
 # The column that tells which year a point-in-time figure describes.
 _VINTAGE_COLUMNS = {

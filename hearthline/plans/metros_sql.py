@@ -9,11 +9,7 @@ from hearthline.plans.common_sql import (
     each,
     filled_forward,
 )
-from hearthline.plans.ingest_sql import (
-    ANNUAL_FEATURE_LOAD,
-    PRICE_INDEX_SERIES,
-    UNEMPLOYMENT_SERIES,
-)
+from hearthline.plans.ingest_sql import ANNUAL_FEATURE_LOAD, PRICE_INDEX_SERIES, UNEMPLOYMENT_SERIES
 from hearthline.schema import HOUSING_FEATURES
 
 _BY_MONTH = "PARTITION BY regionid ORDER BY year(date) * 12 + month(date)"

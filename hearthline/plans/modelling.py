@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.io.tables import small_table, write_table
 from hearthline.models import experiment
 from hearthline.models.experiment import ALL_KINDS, LINEAR_KINDS, MODEL_NAMES
 from hearthline.models.features import TRAIN_SHARE, FeatureSpace, occupied_cells, split_date
@@ -22,7 +23,6 @@ from hearthline.plans.preparation import market_study, subset
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import read_market_panel
-from hearthline.sources.tables import small_table, write_table
 
 BACKTEST_YEARS = range(2015, 2025)
 _BACKTEST_COLUMNS = (

@@ -5,13 +5,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.io.tables import small_table
 from hearthline.models import features
 from hearthline.models.features import TRAIN_SHARE, FeatureSpace
 from hearthline.models.study import Study
 from hearthline.schema import LABEL, MEASURES
 from hearthline.session import output_folder, setting
 from hearthline.sources.panels import read_market_panel
-from hearthline.sources.tables import small_table
 
 # The label that prediction reports give to rows without a division dummy.
 BASELINE_DIVISION = "East_North_Central"

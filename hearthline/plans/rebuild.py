@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io import paths
+from hearthline.io.csv_tables import read_csv
 from hearthline.models import experiment
 from hearthline.models.experiment import ALL_KINDS, MODEL_NAMES
 from hearthline.models.features import TRAIN_SHARE
@@ -14,8 +16,6 @@ from hearthline.models.study import Study
 from hearthline.plans import divisions, exploration
 from hearthline.schema import STUDY_YEARS
 from hearthline.session import concurrently, output_folder
-from hearthline.sources import storage
-from hearthline.sources.csv_tables import read_csv
 from hearthline.sources.panels import read_division_panel
 
 _HOLDOUT_ROW = {"division_name": "string", "date": "date", "actual_zhvi": "double"}
@@ -71,14 +71,14 @@ def full_rebuild(
     """
     out_dir = output_folder(spark, out_dir)
     start_marker = f"{out_dir}/progress/rebuild_started"
-    if not (resume and storage.exists(spark, start_marker)):
-        storage.touch(spark, start_marker)
+    if not (resume and paths.exists(spark, start_marker)):
+        paths.touch(spark, start_marker)
 
     def committed(folders: Iterable[str]) -> list[int]:
-        return [storage.finished_at(spark, f"{out_dir}/{folder}") or 0 for folder in folders]
+        return [paths.finished_at(spark, f"{out_dir}/{folder}") or 0 for folder in folders]
 
     def due(outputs: Iterable[str], inputs: Iterable[str] = ()) -> bool:
-        newest_input = max([storage.modified_at(spark, start_marker), *committed(inputs)])
+        newest_input = max([paths.modified_at(spark, start_marker), *committed(inputs)])
         return not resume or min(committed(outputs)) < newest_input
 
     feeders = divisions.panel_input_jobs(spark, data_dir, out_dir, years)

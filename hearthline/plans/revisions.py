@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import growth
+from hearthline.io.arrivals import Arrivals
+from hearthline.io.partitioned import PartitionedTable
+from hearthline.io.tables import cached, read_table, write_table
 from hearthline.operators.versions import number_versions
 from hearthline.session import output_folder
 from hearthline.sources.feed import (
@@ -16,9 +19,6 @@ from hearthline.sources.feed import (
     latest_values,
 )
 from hearthline.sources.home_values import is_metro, read_metros, read_regions, read_series
-from hearthline.sources.tables import cached, read_table, write_table
-from hearthline.streaming.arrivals import Arrivals
-from hearthline.streaming.partitioned import PartitionedTable
 
 BATCHES = 3
 

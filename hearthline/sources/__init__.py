@@ -1 +1 @@
-"""Readers and writers: storage formats, and the layout of each raw source."""
+"""The layout of each raw source, and how it becomes typed rows."""

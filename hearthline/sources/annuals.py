@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import parse_number
+from hearthline.io.csv_tables import read_csv
 from hearthline.operators.layout import with_parsed
 from hearthline.schema import HOUSING_FEATURES, STUDY_YEARS
-from hearthline.sources.csv_tables import read_csv
 
 
 def check_lines(lines: DataFrame, years: range = STUDY_YEARS) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from hearthline.functions import csv_text
 from hearthline.functions.numbers import parse_number
 from hearthline.functions.text import normalise_name, quoted
+from hearthline.io.csv_tables import read_csv_text
+from hearthline.io.tables import expecting, require_columns
 from hearthline.operators.layout import with_parsed
 from hearthline.operators.reshape import month_columns
 from hearthline.schema import TABLES
 from hearthline.sources import counties
-from hearthline.sources.csv_tables import read_csv_text
 from hearthline.sources.releases import data_records
-from hearthline.sources.tables import expecting, require_columns
 
 
 def read_wide_values(spark: SparkSession, path: str) -> DataFrame:

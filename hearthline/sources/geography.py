@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io.tables import read_table, small_table
 from hearthline.operators.layout import broadcast_if_small
 from hearthline.schema import TABLES
-from hearthline.sources.tables import read_table, small_table
 
 # The 50 states and DC in FIPS order: postal code, FIPS code, name and Census division.
 STANDARD_STATES = (

@@ -6,10 +6,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.io.tables import read_table
 from hearthline.operators.layout import spread
 from hearthline.operators.reshape import MonthlySeries
 from hearthline.sources.geography import read_states
-from hearthline.sources.tables import read_table
 
 METRO_TYPE = "msa"
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present, nan_to_null
+from hearthline.io.csv_tables import read_csv
+from hearthline.io.paths import require_finished, written_by_spark
+from hearthline.io.tables import read_table, require_columns
 from hearthline.operators.layout import gather_unless_hot
 from hearthline.operators.ranking import first_per_key
 from hearthline.schema import ENRICHED_PANEL, INDICATORS, LABEL, MEASURES
-from hearthline.sources.csv_tables import read_csv
-from hearthline.sources.storage import require_finished, written_by_spark
-from hearthline.sources.tables import read_table, require_columns
 
 
 @dataclass(frozen=True)

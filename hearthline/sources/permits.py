@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import parse_number
+from hearthline.io.tables import read_table
 from hearthline.operators.layout import with_parsed
 from hearthline.schema import STUDY_YEARS
 from hearthline.sources.geography import read_states
-from hearthline.sources.tables import read_table
 
 # Positions in a line, from zero.
 YEAR_CELL = 1

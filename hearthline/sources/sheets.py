@@ -1,7 +1,5 @@
 """Report sheets: rows of text cells in which a banner precedes the real header."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +12,20 @@ PRICE_INDEX_BANNER_ROWS = 3
 JOBLESS_BANNER_ROWS = 11
 
 
-def split_header(sheet: DataFrame, banner_rows: int) -> tuple[list[str | None], DataFrame]:
-    """Return the header cells that follow the banner, and the rows below them."""
-    top = sheet.orderBy("row_no").limit(banner_rows + 1).collect()
-    if len(top) <= banner_rows:
-        return [], sheet.limit(0)
-    return top[-1].cells, sheet.where(F.col("row_no") > top[-1].row_no)
-
+def melt_sheet(sheet: DataFrame, stub: str, banner_rows: int | None) -> DataFrame:
+    """One row per numeric cell: its row's ``stub``, its column's ``heading`` and its ``value``.
 
-def melt_sheet(header: Sequence[str | None], body: DataFrame, stub: str) -> DataFrame:
-    """One row per numeric cell: its row's ``stub``, its column's ``heading`` and its ``value``."""
+    The header follows the banner. If the banner's length is ``None``, the header is the first row
+    that has the heading of the stub column.
+    """
+    candidates = sheet.where(F.array_contains("cells", stub)) if banner_rows is None else sheet
+    found = candidates.orderBy("row_no").offset(banner_rows or 0).first()
+    header = found.cells if found else []
     if stub not in header:
-        raise ValueError(f"The sheet's header has no {stub} column: {list(header)}")
+        raise ValueError(f"The sheet's header has no {stub} column: {header}")
+    body = sheet.where(F.col("row_no") > found.row_no)
     stub_at = header.index(stub)
-    headings = F.lit(list(header))
+    headings = F.lit(header)
     cells = body.selectExpr(f"get(cells, {stub_at}) AS stub", "posexplode(cells) AS (at, cell)")
     melted = cells.where(F.col("at") != stub_at).select(
         "stub", F.get(headings, "at").alias("heading"), parse_number(F.col("cell")).alias("value")
@@ -35,13 +33,13 @@ def melt_sheet(header: Sequence[str | None], body: DataFrame, stub: str) -> Data
     return melted.dropna()
 
 
-def price_indexes(sheet: DataFrame, banner_rows: int = PRICE_INDEX_BANNER_ROWS) -> DataFrame:
+def price_indexes(sheet: DataFrame, banner_rows: int | None = PRICE_INDEX_BANNER_ROWS) -> DataFrame:
     """Read a sheet with a row per month and a column per series into (date, division, hpi).
 
     A series belongs to the division on the first line of its heading, so a division with a raw
     and an adjusted series has two rows a month.
     """
-    cells = melt_sheet(*split_header(sheet, banner_rows), stub="Month")
+    cells = melt_sheet(sheet, "Month", banner_rows)
     series = cells.select(
         parse_month(F.col("stub")).alias("date"),
         relabel(first_line(F.col("heading")), NATION).alias("division"),
@@ -50,9 +48,11 @@ def price_indexes(sheet: DataFrame, banner_rows: int = PRICE_INDEX_BANNER_ROWS)
     return series.where("date IS NOT NULL")
 
 
-def unemployment_rates(sheet: DataFrame, banner_rows: int = JOBLESS_BANNER_ROWS) -> DataFrame:
+def unemployment_rates(
+    sheet: DataFrame, banner_rows: int | None = JOBLESS_BANNER_ROWS
+) -> DataFrame:
     """Read a grid with a row per year and a column per month into (date, unemployment_rate)."""
-    cells = melt_sheet(*split_header(sheet, banner_rows), stub="Year")
+    cells = melt_sheet(sheet, "Year", banner_rows)
     year = F.when(F.col("stub").rlike(r"\A[0-9]{4}\z"), F.col("stub").cast("int"))
     month = F.nullifzero(F.array_position(F.lit(list(MONTH_ABBREVIATIONS)), F.col("heading")))
     rates = cells.select(

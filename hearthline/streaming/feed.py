@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.io.partitioned import PartitionedTable
+from hearthline.io.tables import cached
 from hearthline.session import concurrently, output_folder
 from hearthline.sources.feed import VALUE_COLUMNS, keyed_updates, latest_values, monthly_updates
 from hearthline.sources.home_values import is_metro, read_regions
-from hearthline.sources.tables import cached
-from hearthline.streaming.partitioned import PartitionedTable
 from hearthline.streaming.runner import run_stream, stream_table
 
 LATE_AFTER_SECONDS = 24 * 60 * 60

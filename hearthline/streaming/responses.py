@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io.partitioned import PartitionedTable
 from hearthline.plans.annual import DIVISION_YEAR, SURVEY_ROLLUP
 from hearthline.schema import STUDY_YEARS
 from hearthline.session import concurrently, output_folder
 from hearthline.sources import surveys
 from hearthline.sources.geography import read_states
-from hearthline.streaming.partitioned import PartitionedTable
 from hearthline.streaming.runner import run_stream, stream_table
 
 _SUMS = (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthline.io.tables import read_table
 from hearthline.schema import TABLES
-from hearthline.sources.tables import read_table
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 

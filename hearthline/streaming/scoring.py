@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present
+from hearthline.io.paths import finished_at
 from hearthline.models.linear import PREDICTION, LinearModel
 from hearthline.plans.modelling import train_saved_model
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import market_panel
-from hearthline.sources.storage import finished_at
 from hearthline.streaming.runner import run_stream, stream_table
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthline.functions import csv_text, months, numbers, text
-from hearthline.sources.tables import small_table
+from hearthline.io.tables import small_table
 
 
 def applied(spark, function, values, kind="string") -> list:

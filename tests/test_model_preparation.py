@@ -124,6 +124,18 @@ def test_an_indicator_that_depends_on_the_month_alone_has_no_slope(spark, small_
     assert rows_of(result, "slope") == [(None,)] * 8
 
 
+def test_an_exact_copy_of_a_feature_shares_its_weight(spark, delivered_dir, tmp_path):
+    panel = read_input(delivered_dir, "market_panel")
+    copy = [0.37 * panel["median_income"].to_numpy() + 300_000]
+    panel = panel.drop_columns("total_households").append_column("total_households", copy)
+    data = write_inputs(tmp_path, market_panel=panel)
+    weights = preparation.market_study(spark, data).training.least_squares().influence
+    assert weights == pytest.approx(Design.of(first_rows(data)).fit(0.0).weights.to_dict())
+    factors = dict(rows_of(influence.feature_collinearity(spark, data), "feature", "vif"))
+    unbounded = [name for name, factor in factors.items() if factor is None]
+    assert unbounded == ["median_income", "total_households"]
+
+
 def test_a_panel_with_too_many_levels_is_refused(spark, small_dir, monkeypatch):
     monkeypatch.setattr(moments, "MAX_CELLS", 10)
     with pytest.raises(ValueError, match="Too many levels"):

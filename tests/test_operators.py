@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.io.tables import small_table
 from hearthline.models.inspection import with_donors
 from hearthline.operators import ranking, statistics, timeline
 from hearthline.operators.reshape import MonthlySeries, month_columns
 from hearthline.operators.rollup import Rollup
 from hearthline.operators.versions import number_versions
-from hearthline.sources.tables import small_table
 from tests.support import assert_same_rows, month, rows_of
 
 

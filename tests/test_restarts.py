@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from hearthline.io.partitioned import PartitionedTable
+from hearthline.io.paths import finished_at
 from hearthline.plans import annual, divisions, rebuild, revisions, revisions_sql
-from hearthline.sources.storage import finished_at
 from hearthline.streaming import feed, feed_sql, responses, responses_sql
-from hearthline.streaming.partitioned import PartitionedTable
 from hearthline.streaming.scoring import stream_model_scoring
 from tests.brute_force import Design, with_calendar
 from tests.support import assert_same_rows, read_input, rows_of, run_sql

@@ -1,0 +1,32 @@
+"""The small systems behind the linear models, on features that overlap more and more."""
+
+import numpy as np
+import pytest
+
+from hearthline.models.linear import lasso_weights, normal_equations
+from hearthline.operators.moments import Moments
+
+
+@pytest.mark.parametrize("own_share", [1, 1e-2, 1e-4, 1e-5, 1e-6, 1e-8, 0])
+@pytest.mark.parametrize("strength", [1, 0.3, 0.001])
+@pytest.mark.parametrize("rows", [8, 300])
+def test_lasso_meets_its_optimality_conditions(own_share, strength, rows):
+    for seed in range(10):
+        dice = np.random.default_rng(seed)
+        twins = np.repeat(dice.normal(size=(rows, 4)), 3, axis=1)
+        features = twins + own_share * dice.normal(size=twins.shape)
+        label = features @ dice.normal(size=12) + dice.normal(size=rows)
+        matrix = np.column_stack([features, np.full(rows, 0.1), label])
+        gram, target = normal_equations(Moments.of(matrix))
+        penalty = strength * np.abs(target).max()
+
+        weights = lasso_weights(gram, target, penalty)
+        pull, selected = target - gram @ weights, weights != 0
+        np.testing.assert_allclose(pull[selected], penalty * np.sign(weights[selected]), rtol=1e-5)
+        assert np.abs(pull).max() <= penalty * (1 + 1e-5)
+        assert selected.any() == (strength < 1) and not selected[-1]
+
+
+def test_lasso_of_a_constant_label_selects_nothing():
+    matrix = np.column_stack([np.arange(5.0), np.full(5, 0.1)])
+    assert not lasso_weights(*normal_equations(Moments.of(matrix)), penalty=0.0).any()
