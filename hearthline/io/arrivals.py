@@ -17,7 +17,8 @@ class Arrivals:
     """A feed cut into batches by ``received_at``, with a folder that records the cuts.
 
     A cut is recorded before its batch is applied, and again after. A batch that was begun but not
-    finished is therefore repeated by the next run, with the same id and the same rows.
+    finished is therefore repeated by the next run, with the same id and the same rows. The feed
+    must grow in order of arrival: a row added with a time before the last cut is not seen.
     """
 
     feed: DataFrame

@@ -14,43 +14,59 @@ _MAX_BROADCAST_KEYS = 200
 
 
 def number_versions(
-    rows: DataFrame,
+    deliveries: DataFrame,
     keys: Sequence[str],
     time: str,
-    deliveries: DataFrame | None = None,
+    priority: str,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``version``, counting from 1 within a key, and ``valid_to``, the next version's time.
 
-    ``rows`` has one row per key and time. A key with more than ``max_window_rows`` rows is cut at
-    quantiles of its times into slices that are numbered in parallel. Such keys are looked for in
-    ``deliveries``, if given: the cheaper, raw rows from which ``rows`` were chosen.
+    Of deliveries with the same key and time, the one with the highest ``priority`` is the version.
+    A key with more than ``max_window_rows`` deliveries is cut at quantiles of its times into slices
+    that are numbered in parallel.
     """
-    deliveries = (rows if deliveries is None else deliveries).select(*keys, time)
     sizes = deliveries.groupBy(*keys).count()
     hot_keys = sizes.where(F.col("count") > max_window_rows).select(*keys)
     found = hot_keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
     if found.num_rows == 0:
-        return _number_within(rows, keys, time)
+        versions = _one_per_time(deliveries.repartition(*keys), keys, time, priority)
+        return _number_within(versions, keys, time)
+
     few = found.num_rows <= _MAX_BROADCAST_KEYS
     if few:
-        hot_keys = rows.sparkSession.createDataFrame(found, hot_keys.schema)
+        hot_keys = F.broadcast(deliveries.sparkSession.createDataFrame(found, hot_keys.schema))
+    cuts = _time_cuts(deliveries.join(hot_keys, list(keys), "left_semi"), keys, time)
+    return _number_in_slices(_one_per_time(deliveries, keys, time, priority), keys, time, cuts, few)
 
-    def lookup(side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if few else side
 
+def _one_per_time(rows: DataFrame, keys: Sequence[str], time: str, priority: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, time)]
+    return rows.groupBy(*keys, time).agg(*[F.max_by(name, priority).alias(name) for name in others])
+
+
+def _time_cuts(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Per key, the sorted times that cut its rows into equal slices.
+
+    They are stored, because approximate quantiles may come out differently when recomputed.
+    """
     slices = 2**_SLICE_BITS
     shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
-    hot_deliveries = deliveries.join(lookup(hot_keys), list(keys), "left_semi")
-    cuts = hot_deliveries.groupBy(*keys).agg(F.percentile_approx(time, shares).alias("_cuts"))
-    # Approximate quantiles may differ when recomputed, and both uses below must see the same cuts.
-    cuts = lookup(pinned(cuts))
-    slice_no = _cuts_before("_cuts", time).alias("_slice")
-    slice_keys = [*keys, "_slice"]
+    return pinned(rows.groupBy(*keys).agg(F.percentile_approx(time, shares).alias("_cuts")))
+
+
+def _number_in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, cuts: DataFrame, few_cuts: bool
+) -> DataFrame:
+    """Number each slice alone, then shift by the rows before it and link it to the next one."""
+
+    def lookup(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if few_cuts else side
 
+    slice_no, slice_keys = _cuts_before("_cuts", time).alias("_slice"), [*keys, "_slice"]
     in_order = Window.partitionBy(*keys).orderBy("_slice")
     neighbours = (
-        rows.join(cuts, list(keys))
+        rows.join(lookup(cuts), list(keys))
         .groupBy(*keys, slice_no)
         .agg(F.count("*").alias("_rows"), F.min(time).alias("_start"))
         .select(
@@ -59,7 +75,7 @@ def number_versions(
             F.lead("_start").over(in_order).alias("_next_start"),
         )
     )
-    sliced = rows.join(cuts, list(keys), "left").select(*rows.columns, slice_no)
+    sliced = rows.join(lookup(cuts), list(keys), "left").select(*rows.columns, slice_no)
     numbered = _number_within(sliced, slice_keys, time).join(lookup(neighbours), slice_keys, "left")
     return numbered.select(
         *rows.columns,

@@ -13,6 +13,7 @@ from hearthline.models.forecast import ACTUAL, HORIZONS
 from hearthline.models.linear import PREDICTION
 from hearthline.models.metrics import mean_absolute_error, root_mean_squared_error
 from hearthline.operators.ranking import first_per_key
+from hearthline.plans.metros import metro_enriched_panel
 from hearthline.schema import LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import Panel, read_market_panel
@@ -32,6 +33,18 @@ def holdout_forecasts(panel: Panel, horizons: Sequence[int] = HORIZONS) -> DataF
     return forecast.predict(examples.where(F.isnotnull(ACTUAL)), models)
 
 
+def against_naive(forecasts: DataFrame) -> DataFrame:
+    """Per horizon and division, the forecasts' errors beside those of repeating the last value."""
+    scores = forecasts.groupBy("horizon", "division").agg(
+        F.count("*").alias("test_rows"),
+        mean_absolute_error(PREDICTION, ACTUAL).alias("mae"),
+        root_mean_squared_error(PREDICTION, ACTUAL).alias("rmse"),
+        mean_absolute_error(LABEL, ACTUAL).alias("naive_mae"),
+        root_mean_squared_error(LABEL, ACTUAL).alias("naive_rmse"),
+    )
+    return scores.withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
+
+
 def value_forecasts(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
@@ -45,15 +58,19 @@ def forecast_vs_naive(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Score the forecasts against repeating the latest value; ``relative_mae`` below 1 is a win."""
-    forecasts = holdout_forecasts(read_market_panel(spark, data_dir), horizons)
-    scores = forecasts.groupBy("horizon", "division").agg(
-        F.count("*").alias("test_rows"),
-        mean_absolute_error(PREDICTION, ACTUAL).alias("mae"),
-        root_mean_squared_error(PREDICTION, ACTUAL).alias("rmse"),
-        mean_absolute_error(LABEL, ACTUAL).alias("naive_mae"),
-        root_mean_squared_error(LABEL, ACTUAL).alias("naive_rmse"),
-    )
-    return scores.withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
+    return against_naive(holdout_forecasts(read_market_panel(spark, data_dir), horizons))
+
+
+def metro_forecast_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Build the metro panel from the raw sources, and score its forecasts against naive ones."""
+    panel = Panel.of(metro_enriched_panel(spark, data_dir, out_dir), entity="regionid")
+    return against_naive(holdout_forecasts(panel, horizons))
 
 
 def future_value_outlook(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import months_of
 from hearthline.functions.numbers import growth
-from hearthline.io.tables import read_table, write_table
+from hearthline.io.tables import write_table
 from hearthline.operators.layout import broadcast_if_small
 from hearthline.operators.ranking import top_per_group
 from hearthline.operators.timeline import melt_as_of
@@ -27,7 +27,7 @@ from hearthline.schema import (
     STUDY_YEARS,
 )
 from hearthline.session import output_folder
-from hearthline.sources.annuals import accepted_lines
+from hearthline.sources.annuals import read_region_lines
 from hearthline.sources.geography import read_states
 from hearthline.sources.home_values import read_metros, read_series
 
@@ -56,7 +56,7 @@ def metro_enriched_panel(
     """
     metros = read_metros(spark, data_dir, months_of(years))
     indexes, rates = _monthly_indicators(spark, data_dir)
-    own_features = _features_by_year(read_table(spark, data_dir, "region_annuals"), years)
+    own_features = _features_by_year(read_region_lines(spark, data_dir, years))
     demographics = _per_state_and_year(demographics_by_state(spark, data_dir), data_dir, years)
     # A year without a month in the panel passes no figure on to later years.
     panel_months = indexes.where(F.col("date").isin(metros.months))
@@ -86,7 +86,7 @@ def point_in_time_features(
 
     The newest year wins, then the latest publication, so restating an old year displaces nothing.
     """
-    lines = accepted_lines(read_table(spark, data_dir, "region_annuals"), years)
+    lines = read_region_lines(spark, data_dir, years)
     known_from = F.date_add(F.last_day(F.date_sub("published_on", 1)), 1).alias("known_from")
     figure = F.struct("year", "published_on", "line_id", "value")
     best = [
@@ -163,14 +163,13 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _features_by_year(lines: DataFrame, years: range) -> DataFrame:
+def _features_by_year(lines: DataFrame) -> DataFrame:
     """One row per region, with a map from each study year to the means of its feature lines."""
     means = [
         F.avg(F.when(F.col("feature") == name, F.col("value"))).alias(name)
         for name in HOUSING_FEATURES
     ]
-    region_years = accepted_lines(lines, years).groupBy("regionid", "year")
-    yearly = region_years.agg(F.struct(*means).alias("features"))
+    yearly = lines.groupBy("regionid", "year").agg(F.struct(*means).alias("features"))
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "features")))
     return yearly.groupBy("regionid").agg(by_year.alias("by_year"))
 

@@ -46,6 +46,15 @@ def explore_stored_panel(
     return exploration.write_report(panel, output_folder(spark, out_dir), years)
 
 
+def division_model_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Build the enriched division panel from the raw sources and compare the three models on it."""
+    out_dir = output_folder(spark, out_dir)
+    divisions.enriched_panel(spark, data_dir, out_dir, years=years)
+    return model_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir)
+
+
 def division_exploration_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = STUDY_YEARS
 ) -> DataFrame:

@@ -30,10 +30,7 @@ def value_vintages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write every published version of each monthly value with the period in which it stood."""
     updates = keyed_updates(read_table(spark, data_dir, "value_updates"))
     updates = updates.withColumnRenamed("published_at", "valid_from")
-    published = updates.groupBy(*VALUE_KEY, "valid_from").agg(
-        F.max_by("zhvi", "update_id").alias("zhvi"), F.max("update_id").alias("update_id")
-    )
-    history = number_versions(published, VALUE_KEY, "valid_from", deliveries=updates).select(
+    history = number_versions(updates, VALUE_KEY, "valid_from", priority="update_id").select(
         *VALUE_KEY, "version", "update_id", "zhvi", "valid_from", "valid_to"
     )
     return write_table(history, f"{output_folder(spark, out_dir)}/value_vintages")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import parse_number
 from hearthline.io.csv_tables import read_csv
-from hearthline.operators.layout import with_parsed
+from hearthline.io.tables import read_table
+from hearthline.operators.layout import gather_unless_hot, with_parsed
 from hearthline.schema import HOUSING_FEATURES, STUDY_YEARS
 
 
@@ -23,6 +24,12 @@ def accepted_lines(lines: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     return accepted.drop("year_text", "value_text", "reason")
 
 
+def read_region_lines(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
+    """The accepted lines of all regions, laid out for work within each region."""
+    lines = read_table(spark, data_dir, "region_annuals").where("regionid IS NOT NULL")
+    return accepted_lines(gather_unless_hot(lines, "regionid"), years)
+
+
 def read_annual_csv(
     spark: SparkSession, path: str, measure: str, years: range = STUDY_YEARS
 ) -> DataFrame:

@@ -19,17 +19,18 @@ from hearthline.schema import ENRICHED_PANEL, INDICATORS, LABEL, MEASURES
 class Panel:
     """Rows of (entity, division, date, measures) in which a key may come more than once.
 
-    ``order`` names the column that says which copy of a key came first, and so counts.
+    ``order`` names the column that says which copy of a key came first, and so counts. It is
+    ``None`` for rows whose keys are known to be unique.
     """
 
     rows: DataFrame
     entity: str
-    order: str
+    order: str | None
 
     @classmethod
-    def of(cls, rows: DataFrame, entity: str, order: str) -> "Panel":
+    def of(cls, rows: DataFrame, entity: str, order: str | None = None) -> "Panel":
         """Check the columns and read NaN as null. Any further column is left behind."""
-        keys = list(dict.fromkeys((order, entity, "division", "date")))
+        keys = [name for name in dict.fromkeys((order, entity, "division", "date")) if name]
         require_columns(rows, [*keys, *MEASURES], "The panel")
         measures = [nan_to_null(name).alias(name) for name in MEASURES]
         return cls(rows.select(*keys, *measures), entity, order)
@@ -45,6 +46,8 @@ class Panel:
 
     def first_rows(self) -> DataFrame:
         """The first row of each key, flagged as ``complete`` (all indicators) and ``labelled``."""
+        if self.order is None:
+            return self.by_entity
         return first_per_key(self.by_entity, [self.entity, "date"], [self.order]).drop(self.order)
 
     def complete_rows(self) -> DataFrame:

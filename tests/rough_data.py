@@ -88,6 +88,16 @@ def _market_panel(rows: list[dict], dice: random.Random) -> list[dict]:
     return rows + [row | {"row_id": row_id} for row, row_id in zip(changed + lone_market, ids)]
 
 
+def _region_annuals(rows: list[dict], dice: random.Random) -> list[dict]:
+    def restated(row: dict) -> dict:
+        published = dt.date(2008, 1, 1) + dt.timedelta(days=dice.randrange(7000))
+        return row | {"value_text": str(dice.randrange(1000)), "published_on": published}
+
+    hot_region = sorted({row["regionid"] for row in rows} - {None})[1]
+    own = [row for row in rows if row["regionid"] == hot_region]
+    return rows + [restated(dice.choice(own)) | {"line_id": -n} for n in range(1, 1200)]
+
+
 def _with_repeats(rows: list[dict], dice: random.Random) -> list[dict]:
     return rows + dice.sample(rows, len(rows) // 4) + rows[3:4] * (len(rows) // 2)
 
@@ -98,6 +108,7 @@ _ROUGHEN = {
     "jobless_sheet": _sheet,
     "value_updates": _value_updates,
     "market_panel": _market_panel,
+    "region_annuals": _region_annuals,
     "survey_responses": _with_repeats,
     "county_rows": _with_repeats,
 }

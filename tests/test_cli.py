@@ -1,10 +1,14 @@
-"""The command line and the choice of output folders."""
+"""The command line, the choice of output folders, and what executors need installed."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from hearthline import cli
+from hearthline.operators.moments import Moments
 from hearthline.session import output_folder, shared_folder
 from tests.support import csv_rows
 
@@ -43,3 +47,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_task_code_runs_where_the_package_cannot_be_imported():
+    task = cloudpickle.dumps(lambda matrix: Moments.of(matrix).rows)
+    worker = (
+        "import numpy, pickle, sys; sys.modules['hearthline'] = None;"
+        "print(pickle.load(sys.stdin.buffer)(numpy.eye(3)))"
+    )
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task).strip() == b"3"

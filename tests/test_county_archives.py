@@ -87,7 +87,7 @@ def profile(year: int) -> str:
 @pytest.fixture
 def odd_archives(tmp_path) -> str:
     both_spellings = (
-        "﻿NAME,S0201_0006E,GEO_ID,S0201_006E,S0201_0214E,S0201_099E\r\n"
+        "\ufeffNAME,S0201_0006E,GEO_ID,S0201_006E,S0201_0214E,S0201_099E\r\n"
         "Area,,Geography,Residents,Income,Degrees\r\n"
         '"Two\nLines, Ohio",1,a,100,10,30\r\n\r\n'
         '"B, Ohio",1,b,300,20\r\n'

@@ -25,7 +25,7 @@ def assert_maps(spark, function, cases: dict, kind="string"):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_only_plain_literals_are_numbers(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    literals = {" 12 ": 12, "\t-1.5\r\n": -1.5, " 7": 7, "1.2e+03": 1200, "+.5": 0.5, "3.": 3}
+    literals = {" 12 ": 12, "\t-1.5\r\n": -1.5, "\u00a07": 7, "1.2e+03": 1200, "+.5": 0.5, "3.": 3}
     junk = ["1,234", "250,000+", "(X)", "-", "NaN", "Infinity", "12d", "12f", "0x10", "1e", "."]
     cases = literals | dict.fromkeys([*junk, "1 2", "1\n2", "١٢", "", None])
     assert_maps(spark, numbers.parse_number, cases)
@@ -38,7 +38,7 @@ def test_padding_never_shortens_or_trims(spark):
 
 def test_labels_lose_every_kind_of_white_space(spark):
     assert_maps(spark, text.first_line, {" Pacific\t\r\n(raw)": "Pacific", "\nUSA": "", None: None})
-    assert_maps(spark, text.last_piece, {"A, B,\tOhio ": "Ohio", "Ohio": "Ohio", "A,": ""})
+    assert_maps(spark, text.last_piece, {"A, B,\tOhio\u2003": "Ohio", "Ohio": "Ohio", "A,": ""})
 
 
 def test_relabelling_is_case_sensitive(spark):

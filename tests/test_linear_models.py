@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
 from hearthline.plans import forecasting, influence, modelling, preparation
+from hearthline.plans.metros_sql import METRO_ENRICHED_PANEL
 from hearthline.schema import ANNUAL_COLUMNS, INDICATORS, MONTHLY_MEASURES
 from hearthline.streaming.scoring import stream_model_scoring
 from tests import brute_force
 from tests.brute_force import Design, Fit, cut, first_rows, months_away, scores
-from tests.support import assert_same_rows, csv_rows, read_input
+from tests.support import assert_same_rows, csv_rows, read_input, run_sql
 
 PENALTIES = {"Linear_Regression": 0.0, "Ridge_Regression": 1.0}
 PREDICTED = ["market_id", "date", "division_name", "actual_zhvi", "predicted_zhvi"]
@@ -220,9 +221,8 @@ def test_market_effects_equal_a_fit_with_all_dummies(spark, data_dir, design, co
     assert_same_rows(influence.market_effects_regression(spark, data_dir), expected, CLOSE)
 
 
-def forecast_examples(data_dir: str, horizon: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+def forecast_examples(rows: pd.DataFrame, horizon: int) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The origins with their labels, and their raw features."""
-    rows = first_rows(data_dir)
     year_ago = months_away(rows, ["zhvi", *ANNUAL_COLUMNS], -12).add_suffix("_year_ago")
     seasons = pd.DataFrame({f"month_{n + 1}": rows["month"] % 12 == n for n in range(1, 12)})
     features = pd.concat([rows[[*MONTHLY_MEASURES, "month"]], year_ago, seasons], axis=1)
@@ -233,11 +233,10 @@ def forecast_examples(data_dir: str, horizon: int) -> tuple[pd.DataFrame, pd.Dat
     return labelled.loc[features.index], features
 
 
-@pytest.fixture(scope="module")
-def forecasts(data_dir, design) -> pd.DataFrame:
-    split, parts = cut(design.rows["date"]), []
+def holdout_forecasts(panel: pd.DataFrame) -> pd.DataFrame:
+    split, parts = cut(Design.of(panel).rows["date"]), []
     for horizon in (1, 3):
-        rows, features = forecast_examples(data_dir, horizon)
+        rows, features = forecast_examples(panel, horizon)
         labelled = rows["actual_zhvi"].notna()
         train, test = labelled & (rows["target_date"] < split), labelled & (rows["date"] >= split)
         fit = Fit.of(features[train], rows["actual_zhvi"][train], 1.0)
@@ -245,26 +244,36 @@ def forecasts(data_dir, design) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True)
 
 
-def test_value_forecasts(spark, data_dir, forecasts):
-    result = forecasting.value_forecasts(spark, data_dir)
-    assert_same_rows(result, forecasts[result.columns], CLOSE)
-
-
-def test_forecast_vs_naive(spark, data_dir, forecasts):
+def assert_scores_of(result, forecasts: pd.DataFrame):
     groups = []
     for (horizon, division), rows in forecasts.groupby(["horizon", "division"]):
         model = scores(rows["actual_zhvi"], rows["predicted_zhvi"], "test_rows", "mae", "rmse")
         naive = scores(rows["actual_zhvi"], rows["zhvi"], "mae", "rmse")
         relative = model["mae"] / naive["mae"]
         groups.append((horizon, division, *model.values(), *naive.values(), relative))
-    result = forecasting.forecast_vs_naive(spark, data_dir)
     assert_same_rows(result, pd.DataFrame(groups, columns=result.columns), CLOSE)
 
 
+def test_value_forecasts(spark, data_dir):
+    result = forecasting.value_forecasts(spark, data_dir)
+    assert_same_rows(result, holdout_forecasts(first_rows(data_dir))[result.columns], CLOSE)
+
+
+def test_forecast_vs_naive(spark, data_dir):
+    result = forecasting.forecast_vs_naive(spark, data_dir)
+    assert_scores_of(result, holdout_forecasts(first_rows(data_dir)))
+
+
+def test_metro_forecast_scores(spark, data_dir):
+    metros = run_sql(data_dir, METRO_ENRICHED_PANEL).to_pandas()
+    panel = brute_force.with_calendar(metros.rename(columns={"regionid": "market_id"}))
+    assert_scores_of(forecasting.metro_forecast_scores(spark, data_dir), holdout_forecasts(panel))
+
+
 def test_future_value_outlook(spark, data_dir):
     parts = []
     for horizon in (1, 3):
-        rows, features = forecast_examples(data_dir, horizon)
+        rows, features = forecast_examples(first_rows(data_dir), horizon)
         labelled = rows["actual_zhvi"].notna()
         fit = Fit.of(features[labelled], rows["actual_zhvi"][labelled], 1.0)
         latest = rows.groupby("market_id")["month"].idxmax()

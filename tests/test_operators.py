@@ -93,9 +93,10 @@ def test_sliced_histories_equal_whole_ones(spark, max_window_rows):
     start = dt.datetime(2018, 11, 3, 23, 59, 59)
     hot = [(0, start + dt.timedelta(microseconds=n * n)) for n in range(3000)]
     others = [(key, start + dt.timedelta(days=n)) for key in range(1, 900) for n in range(key % 4)]
-    rows = small_table(spark, hot + others, "key int, time timestamp_ntz")
-    sliced = number_versions(rows, ["key"], "time", max_window_rows=max_window_rows)
-    assert_same_rows(sliced, number_versions(rows, ["key"], "time"))
+    deliveries = [(*delivery, n) for n, delivery in enumerate(hot + others + hot[::7])]
+    rows = small_table(spark, deliveries, "key int, time timestamp_ntz, id int")
+    sliced = number_versions(rows, ["key"], "time", "id", max_window_rows)
+    assert_same_rows(sliced, number_versions(rows, ["key"], "time", "id"))
 
 
 def test_lines_through_degenerate_points(spark):

@@ -1,9 +1,10 @@
-"""The tables that the exploratory reports write beside their rows."""
+"""The tables that the reports write, on the market panel and on the division panel."""
 
 import pandas as pd
 import pytest
 
 from hearthline.plans import exploration, exploration_sql, rebuild
+from tests.brute_force import Design, scores, with_calendar
 from tests.support import assert_same_rows, run_sql
 
 TABLES = (
@@ -47,3 +48,15 @@ def test_report_on_the_division_panel(spark, rough_dir, tmp_path):
     matrix = panel[list(exploration.CORRELATED)].corr().rename_axis(index="x", columns="y")
     stored = written(tmp_path / "feature_correlations").drop(columns="pairs")
     assert_same_rows(stored, matrix.stack().reset_index(name="correlation"))
+
+
+def test_model_scores_on_the_division_panel(spark, delivered_dir, tmp_path):
+    result = rebuild.division_model_comparison(spark, delivered_dir, tmp_path).toPandas()
+    errors = result.set_index("model")[["test_rows", "mae", "rmse", "r2"]]
+    design = Design.of(with_calendar(written(tmp_path / "enriched_panel")))
+    for model, alpha in (("Linear_Regression", 0.0), ("Ridge_Regression", 1.0)):
+        holdout = design.holdout(alpha)
+        expected = scores(holdout["zhvi"], holdout["predicted_zhvi"], *errors.columns)
+        assert errors.loc[model].to_dict() == pytest.approx(expected)
+    train, test = design.rows["zhvi"][design.train], design.rows["zhvi"][design.test]
+    assert errors.at["Random_Forest", "rmse"] < 0.6 * scores(test, train.mean(), "rmse")["rmse"]
