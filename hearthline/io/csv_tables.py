@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import quoted
@@ -44,6 +44,15 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.options(**_READ_OPTIONS).csv(path)
 
 
+def typed_cells(columns: Mapping[str, str]) -> list[Column]:
+    """Cast text columns to their declared types. An empty cell is null unless it stays text."""
+    cells = []
+    for name, kind in columns.items():
+        text = quoted(name) if kind == "string" else f"nullif({quoted(name)}, '')"
+        cells.append(F.expr(f"CAST({text} AS {kind})").alias(name))
+    return cells
+
+
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
@@ -52,10 +61,9 @@ def read_csv(
     Each path is read under its own header, so column order and further columns do not matter.
     A missing path raises ``FileNotFoundError``, and missing columns a ``ValueError``.
     """
-    typed = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
     layouts = []
     for path in [paths] if isinstance(paths, str) else paths:
         text = read_csv_text(spark, path)
         require_columns(text, columns, path)
-        layouts.append(text.selectExpr(*typed))
+        layouts.append(text.select(*typed_cells(columns)))
     return reduce(DataFrame.unionByName, layouts)

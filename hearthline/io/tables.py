@@ -1,5 +1,6 @@
 """Parquet tables: checked reads of the study's inputs, and writes that return what was stored."""
 
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthline.schema import TABLES
-from hearthline.session import output_folder
+from hearthline.session import output_folder, setting
+
+_CACHING = threading.Lock()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,7 +77,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions inside the block. Lost parts are recomputed from their lineage."""
+    # Spark reads this setting as it caches, and without it merges no small shuffle partitions.
+    merge_partitions = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with _CACHING, setting(rows.sparkSession, merge_partitions, True):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

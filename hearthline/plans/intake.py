@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.io.csv_tables import read_csv
 from hearthline.io.paths import exists
 from hearthline.io.tables import small_table, table_path, write_table
+from hearthline.schema import TABLES
 from hearthline.session import concurrently, output_folder
 from hearthline.sources import files
 from hearthline.sources.geography import standard_states
@@ -20,6 +22,9 @@ DOWNLOADS = {
     "survey_responses": ("responses", files.read_responses),
     "county_archives": ("county_archives", files.read_archives),
     "county_rows": ("county_profiles", files.read_county_files),
+    "region_annuals": ("region_annuals.csv", partial(read_csv, columns=TABLES["region_annuals"])),
+    "value_updates": ("value_updates.csv", partial(read_csv, columns=TABLES["value_updates"])),
+    "market_panel": ("market_panel.csv", partial(read_csv, columns=TABLES["market_panel"])),
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.functions import csv_text
 from hearthline.functions.numbers import parse_number
 from hearthline.functions.text import normalise_name, quoted
-from hearthline.io.csv_tables import read_csv_text
+from hearthline.io.csv_tables import read_csv_text, typed_cells
 from hearthline.io.tables import expecting, require_columns
 from hearthline.operators.layout import with_parsed
 from hearthline.operators.reshape import month_columns
@@ -24,12 +24,11 @@ def read_wide_values(spark: SparkSession, path: str) -> DataFrame:
     text = read_csv_text(spark, path)
     text = text.toDF(*map(normalise_name, text.columns))
     require_columns(text, TABLES["home_values"], path)
-    ids = [F.col(name).cast(kind) for name, kind in TABLES["home_values"].items()]
     values = [
         parse_number(F.col(quoted(name))).alias(f"m_{name[-10:].replace('-', '_')}")
         for name in month_columns(text.columns).values()
     ]
-    return text.select(*ids, *values)
+    return text.select(*typed_cells(TABLES["home_values"]), *values)
 
 
 def read_release_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,8 @@ from hearthline.io.tables import read_table
 from hearthline.schema import TABLES
 
 _BATCH_BYTES_PER_CORE = 512 << 20
+# By default Spark silently skips a file that is stamped a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
 
 def stream_table(
@@ -18,7 +20,7 @@ def stream_table(
     """
     read_table(spark, data_dir, name)
     schema = ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -1,7 +1,9 @@
 """The command line, the choice of output folders, and what executors need installed."""
 
+import re
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -20,6 +22,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in cli.find_jobs())
 
 
+def test_documentation_lists_exactly_the_jobs():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(cli.find_jobs())
+
+
 def test_options_reach_the_job(spark, small_dir, tmp_path, capsys):
     cli.main(["permits_by_division", small_dir, "--out", str(tmp_path), "--years", "2012..2013"])
     assert {row["year"] for row in csv_rows(tmp_path / "construction_permits")} == {"2012", "2013"}

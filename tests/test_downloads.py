@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from hearthline.plans import annual, divisions, ingest
+from hearthline.plans import annual, divisions, ingest, markets, metros, revisions
 from hearthline.plans.intake import land_downloads
+from hearthline.schema import TABLES
 from tests.support import assert_same_rows, read_input, rows_of
 
 
@@ -44,10 +45,12 @@ def landed_dir(spark, small_dir, tmp_path_factory) -> str:
     for name, rows in table("county_rows").groupby("file_name"):
         header = ["S0201_214E", "S0201_0099E", "S0201_006E", "NAME", "GEO_ID"]
         save_csv(raw / "county_profiles" / name, [header, *rows.iloc[:, :0:-1].to_numpy()])
+    for name in ("region_annuals", "value_updates", "market_panel"):
+        table(name).to_csv(raw / f"{name}.csv", index=False)
 
     landed = tmp_path_factory.mktemp("landed tables")
     sizes = dict(rows_of(land_downloads(spark, raw, landed)))
-    assert len(sizes) == 9 and sizes["home_values"] == len(wide)
+    assert sizes.keys() == TABLES.keys() and sizes["home_values"] == len(wide)
     return str(landed)
 
 
@@ -58,6 +61,9 @@ def landed_dir(spark, small_dir, tmp_path_factory) -> str:
         ingest.home_values_long,
         ingest.value_files_long,
         annual.demographics_by_state,
+        metros.point_in_time_features,
+        revisions.value_vintages,
+        markets.panel_forward_fill,
     ],
 )
 def test_same_result_from_files(spark, small_dir, landed_dir, job):

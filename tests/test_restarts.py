@@ -3,6 +3,7 @@
 The stops are simulated: a write is made to fail after damaging its target, as a lost process can.
 """
 
+import os
 import shutil
 from pathlib import Path
 
@@ -101,6 +102,15 @@ def test_refresh_rewrites_only_the_months_of_new_arrivals(spark, rough_dir, tmp_
     assert set() < {file.parent.name for file in new_files} <= touched
 
 
+def test_a_late_file_is_read_however_old_its_time_stamp(spark, rough_dir, tmp_path):
+    data, out = without_last_files(rough_dir, tmp_path / "data"), tmp_path / "out"
+    feed.stream_latest_values(spark, data, out)
+    shutil.copytree(rough_dir, data, dirs_exist_ok=True)
+    os.utime(f"{data}/value_updates.parquet/part-2.parquet", (10**9, 10**9))
+    expected = run_sql(rough_dir, feed_sql.STREAM_LATEST_VALUES)
+    assert_same_rows(feed.stream_latest_values(spark, data, out), expected)
+
+
 def test_streamed_rejects_are_those_of_the_batch_jobs(spark, delivered_dir, tmp_path):
     responses.stream_survey_rollup(spark, delivered_dir, tmp_path)
     annual.households_by_division(spark, delivered_dir, tmp_path)
