@@ -27,15 +27,16 @@ def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(side) if size is not None and size <= MAX_BROADCAST_BYTES else side
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out rows that are costly to unpack, if their scan would leave most cores idle.
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Share out rows that are costly to convert, if their scan would leave most cores idle.
 
     That takes an input of few files and under one split per core, so a large one is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = stored_bytes(rows, min(cores // 2, MAX_MEASURED_FILES)) or 0
     tasks = min(cores, size // TASK_BYTES[0])
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * TASK_BYTES[1] else rows
+    worthwhile = tasks > 1 and size < cores * TASK_BYTES[1]
+    return rows.repartition(tasks, *unique_key) if worthwhile else rows
 
 
 def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:

@@ -97,7 +97,7 @@ def state_supply_ratio(
 
 def unpacked_demographics(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
     """Roll the unpacked county lines up to any keys among the year and the geography's columns."""
-    lines = _countable(counties.unpacked_counties(read_table(spark, data_dir, "county_rows")))
+    lines = _countable(counties.read_unpacked_counties(spark, data_dir))
     return COUNTY_ROLLUP.apply(lines.join(read_states(spark, data_dir), "state_name"), keys)
 
 

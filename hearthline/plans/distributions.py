@@ -61,7 +61,7 @@ def coverage_from_sketches(monthly: DataFrame) -> DataFrame:
 
 def approx_weighted_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the population-weighted median of county incomes beside their weighted mean."""
-    lines = counties.unpacked_counties(read_table(spark, data_dir, "county_rows"))
+    lines = counties.read_unpacked_counties(spark, data_dir)
     earning = counties.with_state_name(lines.where("median_income IS NOT NULL AND population > 0"))
     located = earning.join(read_states(spark, data_dir), "state_name")
     return weighted_median(located, ["division", "year"], "median_income", "population").selectExpr(

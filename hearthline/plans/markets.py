@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.months import dated_within
 from hearthline.functions.numbers import count_missing
 from hearthline.io.csv_tables import read_csv, write_csv
+from hearthline.operators.layout import spread
 from hearthline.operators.ranking import head_and_tail
 from hearthline.operators.timeline import calendar_gaps, collapse_repeats, forward_fill
 from hearthline.schema import ANNUAL_COLUMNS, MONTHLY_MEASURES, STUDY_YEARS, TABLES
@@ -51,7 +52,8 @@ def panel_csv_round_trip(
 ) -> DataFrame:
     """Export the panel as CSV and load it again with the model job's column check."""
     path = f"{output_folder(spark, out_dir)}/market_panel_csv"
-    write_csv(read_market_panel(spark, data_dir).rows.withColumnRenamed("date", "obs_date"), path)
+    rows = read_market_panel(spark, data_dir).rows.withColumnRenamed("date", "obs_date")
+    write_csv(spread(rows, "row_id"), path)
     return read_csv(spark, path, TABLES["market_panel"])
 
 

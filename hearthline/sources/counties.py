@@ -12,12 +12,13 @@ from itertools import islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.functions.numbers import parse_number
 from hearthline.functions.text import last_piece
+from hearthline.io.tables import read_table
 from hearthline.operators.layout import spread, with_parsed
 
 # How a profile file is named, and the codes that each measure has gone by, in order of preference.
@@ -117,6 +118,11 @@ def unpacked_counties(lines: DataFrame) -> DataFrame:
     return _typed_counties(dated.select("year", *_LINE_COLUMNS))
 
 
+def read_unpacked_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`unpacked_counties` of all stored lines."""
+    return unpacked_counties(spread(read_table(spark, data_dir, "county_rows")))
+
+
 def with_state_name(counties: DataFrame) -> DataFrame:
     """Add the ``state_name`` that ends each ``County, State`` name."""
     return with_parsed(counties, state_name=last_piece(F.col("geo_name")))
