@@ -1,6 +1,7 @@
 """Size checks that decide how work is laid out. They never change a result."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +40,25 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks, *unique_key) if worthwhile else rows
 
 
+def hot_key_threshold(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """The number of rows above which a key is hot; ``None`` if no key stands out by as many.
+
+    The check reads only the key columns and counts them into a fixed number of hash buckets, of
+    which a hot key overfills one.
+    """
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))).count()
+    largest, total = (size or 0 for size in buckets.agg(F.max("count"), F.sum("count")).first())
+    threshold = min(max(HOT_ROWS[0], int(HOT_SHARE * total)), HOT_ROWS[1])
+    return threshold if largest > total / _KEY_BUCKETS + threshold else None
+
+
 def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     """Partition by a key, so that all later work within keys shares one shuffle, if no key is hot.
 
-    The check reads only the key column and counts it into a fixed number of hash buckets, of which
-    a hot key overfills one. In that case the rows are left as they are: each later step then
-    shuffles for itself, after collapsing what it can in the map tasks.
+    Otherwise the rows are left as they are: each later step then shuffles for itself, after
+    collapsing what it can in the map tasks.
     """
-    buckets = rows.groupBy(F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))).count()
-    largest, total = (size or 0 for size in buckets.agg(F.max("count"), F.sum("count")).first())
-    hot_rows = min(max(HOT_ROWS[0], HOT_SHARE * total), HOT_ROWS[1])
-    return rows if largest > total / _KEY_BUCKETS + hot_rows else rows.repartition(key)
+    return rows if hot_key_threshold(rows, [key]) else rows.repartition(key)
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:

@@ -5,15 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 256
+_HEATS = 1024
 
 
 def _ranked(
-    rows: DataFrame,
-    keys: Sequence[Column | str],
-    order: Sequence[Column | str],
-    count: int,
-    rank: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
@@ -28,20 +24,21 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group and number them from 1.
 
-    Spark applies a small limit on a rank inside every map task, so even a group with most of the
-    table sends only ``count`` rows per task through the shuffle. Beyond the limit up to which it
-    does so, groups are first thinned in salted parts.
+    Spark applies a limit on a rank inside every map task, but with many tasks what they pass on is
+    still too much for one place. So the tasks' leaders first meet in salted heats, and only the
+    winners of those are ranked together. Which heat a row runs in cannot change the result.
     """
-    pushed_limit = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if count > int(pushed_limit):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-        rows = _ranked(rows, [*keys, salt], order, count, rank)
-    return _ranked(rows, keys, order, count, rank)
+    heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    finalists = _ranked(heats, [*keys, "_heat"], order, count, rank).drop("_heat")
+    return _ranked(finalists, keys, order, count, rank)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep one row per key: the first in ``order``, where ``dropDuplicates`` would keep any."""
-    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+    """Keep one row per key: the first in ``order``, where ``dropDuplicates`` would keep any.
+
+    However many copies a key has, each map task sends only one of them through the shuffle.
+    """
+    return _ranked(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

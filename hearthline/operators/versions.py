@@ -6,38 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
+from hearthline.operators.layout import hot_key_threshold
 
-MAX_WINDOW_ROWS = 1_000_000
 _SLICE_BITS = 10
 # Each hot key brings about a thousand cuts and as many slices into a lookup.
 _MAX_BROADCAST_KEYS = 200
 
 
 def number_versions(
-    deliveries: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    priority: str,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    deliveries: DataFrame, keys: Sequence[str], time: str, priority: str
 ) -> DataFrame:
     """Add ``version``, counting from 1 within a key, and ``valid_to``, the next version's time.
 
     Of deliveries with the same key and time, the one with the highest ``priority`` is the version.
-    A key with more than ``max_window_rows`` deliveries is cut at quantiles of its times into slices
-    that are numbered in parallel.
+    A hot key is cut at quantiles of its times into slices that are numbered in parallel.
     """
-    sizes = deliveries.groupBy(*keys).count()
-    hot_keys = sizes.where(F.col("count") > max_window_rows).select(*keys)
-    found = hot_keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows == 0:
+    threshold = hot_key_threshold(deliveries, keys)
+    if threshold is None:
         versions = _one_per_time(deliveries.repartition(*keys), keys, time, priority)
         return _number_within(versions, keys, time)
 
-    few = found.num_rows <= _MAX_BROADCAST_KEYS
-    if few:
-        hot_keys = F.broadcast(deliveries.sparkSession.createDataFrame(found, hot_keys.schema))
-    cuts = _time_cuts(deliveries.join(hot_keys, list(keys), "left_semi"), keys, time)
-    return _number_in_slices(_one_per_time(deliveries, keys, time, priority), keys, time, cuts, few)
+    hot_keys = pinned(deliveries.groupBy(*keys).count().where(F.col("count") > threshold))
+    few = hot_keys.count() <= _MAX_BROADCAST_KEYS
+    hot = deliveries.join(F.broadcast(hot_keys) if few else hot_keys, list(keys), "left_semi")
+    versions = _one_per_time(deliveries, keys, time, priority)
+    return _number_in_slices(versions, keys, time, _time_cuts(hot, keys, time), few)
 
 
 def _one_per_time(rows: DataFrame, keys: Sequence[str], time: str, priority: str) -> DataFrame:

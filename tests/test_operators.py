@@ -4,12 +4,13 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import small_table
 from hearthline.models.inspection import with_donors
-from hearthline.operators import ranking, statistics, timeline
+from hearthline.operators import layout, ranking, statistics, timeline
 from hearthline.operators.reshape import MonthlySeries, month_columns
 from hearthline.operators.rollup import Rollup
 from hearthline.operators.versions import number_versions
@@ -70,12 +71,14 @@ def test_rollup_in_steps_equals_one_step_even_where_weights_cancel(spark):
     assert rows_of(in_steps) == rows_of(rollup.apply(table, ["top"])) == [("x", 2.0)]
 
 
-def test_salted_top_rows_equal_the_plain_ones(spark, configure):
+@pytest.mark.parametrize("count", [4, 1500])
+def test_top_rows_do_not_depend_on_partitioning(spark, count):
     rows = spark.range(3000).selectExpr("id", "least(id % 7, 2) AS key", "hash(id) % 50 AS score")
-    order = [F.desc("score"), "id"]
-    plain = ranking.top_per_group(rows, ["key"], order, 4).toArrow()
-    configure("spark.sql.optimizer.windowGroupLimitThreshold", 3)
-    assert_same_rows(ranking.top_per_group(rows, ["key"], order, 4), plain)
+    ordered = rows.toPandas().sort_values(["score", "id"], ascending=[False, True])
+    ranked = ordered.assign(rank=ordered.groupby("key").cumcount() + 1)
+    for laid_out in (rows.coalesce(1), rows.repartition(37, "id")):
+        leaders = ranking.top_per_group(laid_out, ["key"], [F.desc("score"), "id"], count)
+        assert_same_rows(leaders, ranked[ranked["rank"] <= count])
 
 
 def test_a_short_table_is_both_head_and_tail(spark):
@@ -88,15 +91,18 @@ def test_a_short_table_is_both_head_and_tail(spark):
     ]
 
 
-@pytest.mark.parametrize("max_window_rows", [1, 100])
-def test_sliced_histories_equal_whole_ones(spark, max_window_rows):
+@pytest.mark.parametrize("hot_rows", [1, 100, 10_000], ids=["many_hot", "one_hot", "none_hot"])
+def test_histories_are_the_same_whichever_keys_are_sliced(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(layout, "HOT_ROWS", (hot_rows, hot_rows))
     start = dt.datetime(2018, 11, 3, 23, 59, 59)
     hot = [(0, start + dt.timedelta(microseconds=n * n)) for n in range(3000)]
     others = [(key, start + dt.timedelta(days=n)) for key in range(1, 900) for n in range(key % 4)]
     deliveries = [(*delivery, n) for n, delivery in enumerate(hot + others + hot[::7])]
     rows = small_table(spark, deliveries, "key int, time timestamp_ntz, id int")
-    sliced = number_versions(rows, ["key"], "time", "id", max_window_rows)
-    assert_same_rows(sliced, number_versions(rows, ["key"], "time", "id"))
+    kept = pd.DataFrame(deliveries, columns=rows.columns).groupby(["key", "time"]).max()
+    history = kept.reset_index().groupby("key")["time"]
+    expected = kept.reset_index().assign(version=history.cumcount() + 1, valid_to=history.shift(-1))
+    assert_same_rows(number_versions(rows, ["key"], "time", "id"), expected)
 
 
 def test_lines_through_degenerate_points(spark):
