@@ -1,7 +1,6 @@
 """Least squares, ridge and lasso on standardised features, solved from pooled moments.
 
 Spark does the work that grows with the data: it aggregates the moments and applies the weights.
-What is left here is a system with one row per feature.
 """
 
 import datetime as dt
@@ -16,15 +15,12 @@ from hearthline.functions.text import quoted
 from hearthline.io.paths import require_finished
 from hearthline.io.tables import small_table, write_table
 from hearthline.models.features import FeatureSpace, Scaler, sql_doubles
+from hearthline.models.weights import lasso_weights, normal_equations, ridge_weights
 from hearthline.operators.moments import Moments
 
 PREDICTION = "predicted_zhvi"
 RIDGE_ALPHA = 1.0
 
-# Directions with less than this share of the largest variance are taken for exact dependence.
-_RANK_TOLERANCE = 1e-11
-_LASSO_TOLERANCE = 1e-6
-_LASSO_MAX_SWEEPS = 10_000
 _SAVED_COLUMNS = (
     "measures array<string>, origin date, divisions array<string>, months array<int>, "
     "mean array<double>, scale array<double>, weights array<double>, intercept double, "
@@ -32,60 +28,6 @@ _SAVED_COLUMNS = (
 )
 
 
-def normal_equations(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """X'X and X'y of the standardised features. The label comes last and is only centred."""
-    scale = moments.scale[:-1]
-    return moments.scatter[:-1, :-1] / np.outer(scale, scale), moments.scatter[:-1, -1] / scale
-
-
-def ridge_weights(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarray:
-    """Minimise summed squared errors plus ``alpha`` times summed squared weights.
-
-    Without a penalty this is least squares, with the smallest weights if several fit equally.
-    """
-    if alpha > 0:
-        weights = np.linalg.solve(gram + alpha * np.eye(len(gram)), target)
-    else:
-        weights = np.linalg.pinv(gram, rcond=_RANK_TOLERANCE, hermitian=True) @ target
-    return np.where(gram.diagonal() > 0, weights, 0.0)
-
-
-def lasso_weights(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise half the summed squared errors plus ``penalty`` times summed absolute weights.
-
-    Coordinate descent (Friedman, Hastie and Tibshirani, 2010) picks the features, and an exact step
-    on those settles their weights, until the optimality conditions hold.
-    """
-    weights = np.zeros(len(gram))
-    for _ in range(_LASSO_MAX_SWEEPS):
-        pull = target - gram @ weights
-        allowed = np.where(weights != 0, penalty * np.sign(weights), pull.clip(-penalty, penalty))
-        if np.abs(pull - allowed).max() <= _LASSO_TOLERANCE * penalty:
-            return weights
-        for at in np.flatnonzero(gram.diagonal()):
-            own_pull = target[at] - gram[at] @ weights + gram[at, at] * weights[at]
-            weights[at] = (own_pull - max(-penalty, min(own_pull, penalty))) / gram[at, at]
-        weights = _settled(gram, target - penalty * np.sign(weights), weights)
-    raise ArithmeticError(f"The lasso did not converge in {_LASSO_MAX_SWEEPS:,} sweeps")
-
-
-def _settled(gram: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Move the non-zero weights to their joint optimum, dropping each that reaches zero on the way.
-
-    One coordinate at a time, weight would take millions of sweeps to pass between near twins.
-    """
-    weights = weights.copy()
-    while (active := np.flatnonzero(weights)).size:
-        among, pull = gram[np.ix_(active, active)], (target - gram @ weights)[active]
-        step = ridge_weights(among, pull, _RANK_TOLERANCE * among.max())
-        overshoot = -step / weights[active]
-        weights[active] += step / max(overshoot.max(), 1)
-        if overshoot.max() <= 1:
-            break
-        weights[active[overshoot.argmax()]] = 0
-    return weights
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """Weights of standardised features, with all the preparation needed to apply them."""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import month_number, month_number_of
 from hearthline.models.features import FeatureSpace
-from hearthline.models.linear import PREDICTION, normal_equations, ridge_weights
+from hearthline.models.linear import PREDICTION
+from hearthline.models.weights import normal_equations, ridge_weights
 from hearthline.operators.entities import Block, map_entities
 from hearthline.operators.moments import Moments
 from hearthline.schema import LABEL

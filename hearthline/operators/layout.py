@@ -1,4 +1,4 @@
-"""Size checks that decide how work is laid out. They never change a result."""
+"""Choices of where and how often work is done. None of them changes a result."""
 
 import math
 from collections.abc import Sequence
@@ -11,10 +11,12 @@ from hearthline.io.paths import stored_bytes
 MAX_BROADCAST_BYTES = 1 << 20
 # Only an input of so few files is measured; any other counts as large.
 MAX_MEASURED_FILES = 64
-TASK_BYTES = (1 << 19, 1 << 27)
+MIN_TASK_BYTES = 512 << 10
+MAX_TASK_BYTES = 128 << 20
 # A key is hot if it holds this share of all rows, within these bounds on their number.
 HOT_SHARE = 0.005
-HOT_ROWS = (1_000, 5_000_000)
+MIN_HOT_ROWS = 1_000
+MAX_HOT_ROWS = 5_000_000
 _KEY_BUCKETS = 4096
 
 
@@ -35,8 +37,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = stored_bytes(rows, min(cores // 2, MAX_MEASURED_FILES)) or 0
-    tasks = min(cores, size // TASK_BYTES[0])
-    worthwhile = tasks > 1 and size < cores * TASK_BYTES[1]
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    worthwhile = tasks > 1 and size < cores * MAX_TASK_BYTES
     return rows.repartition(tasks, *unique_key) if worthwhile else rows
 
 
@@ -48,7 +50,7 @@ def hot_key_threshold(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """
     buckets = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))).count()
     largest, total = (size or 0 for size in buckets.agg(F.max("count"), F.sum("count")).first())
-    threshold = min(max(HOT_ROWS[0], int(HOT_SHARE * total)), HOT_ROWS[1])
+    threshold = min(max(MIN_HOT_ROWS, int(HOT_SHARE * total)), MAX_HOT_ROWS)
     return threshold if largest > total / _KEY_BUCKETS + threshold else None
 
 

@@ -99,7 +99,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlations_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, market by market, how closely each indicator moves with home value."""
-    # A market's months are scattered, so partial sums for eight indicators would outweigh the rows.
+    # Gather the markets first: partial sums for eight indicators would outweigh the rows.
     rows = _market_rows(spark, data_dir).repartition("market_id")
     pairs = ", ".join(f"struct('{name}' AS indicator, {name} AS value)" for name in INDICATORS)
     points = rows.selectExpr("market_id", LABEL, f"inline(array({pairs}))")

@@ -8,6 +8,7 @@ from hearthline.functions.numbers import parse_number
 from hearthline.functions.text import first_line, relabel
 from hearthline.schema import NATION
 
+# How many rows of titles and notes stand above each sheet's header.
 PRICE_INDEX_BANNER_ROWS = 3
 JOBLESS_BANNER_ROWS = 11
 

@@ -93,7 +93,8 @@ def test_a_short_table_is_both_head_and_tail(spark):
 
 @pytest.mark.parametrize("hot_rows", [1, 100, 10_000], ids=["many_hot", "one_hot", "none_hot"])
 def test_histories_are_the_same_whichever_keys_are_sliced(spark, monkeypatch, hot_rows):
-    monkeypatch.setattr(layout, "HOT_ROWS", (hot_rows, hot_rows))
+    monkeypatch.setattr(layout, "MIN_HOT_ROWS", hot_rows)
+    monkeypatch.setattr(layout, "MAX_HOT_ROWS", hot_rows)
     start = dt.datetime(2018, 11, 3, 23, 59, 59)
     hot = [(0, start + dt.timedelta(microseconds=n * n)) for n in range(3000)]
     others = [(key, start + dt.timedelta(days=n)) for key in range(1, 900) for n in range(key % 4)]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hearthline.models.linear import lasso_weights, normal_equations
+from hearthline.models.weights import lasso_weights, normal_equations
 from hearthline.operators.moments import Moments
 
 
