@@ -20,6 +20,8 @@ MAX_BINS = 32
 
 # Every task returns a histogram for every open node, so tasks should be few and large.
 _TASK_ROWS = (2_000, 1_000_000)
+# Each running task holds this much of them. MLlib's 256 MB exhausts a small executor's heap.
+_HISTOGRAM_MB = 32
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,7 @@ def fit_forest(
         featureSubsetStrategy="all",
         seed=seed,
         cacheNodeIds=True,
+        maxMemoryInMB=_HISTOGRAM_MB,
     )
     with cached(examples):
         fitted = estimator.fit(examples)
