@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,21 +16,25 @@ from hearthline.session import build_session
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The functions of a module that make a DataFrame from just a session and a folder."""
+    return {name: job for name, job in vars(module).items() if _is_job(job, module.__name__)}
+
+
 def find_jobs() -> dict[str, Job]:
-    """The functions of the job packages that make a DataFrame from just a session and a folder."""
+    """The jobs of all modules of the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs |= {name: job for name, job in members.items() if _is_job(job, found.name)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser("hearthline", description="Regional home-value analytics.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -43,9 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, store its result if the job does not do so itself, and print its first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     given = parser.parse_args(arguments)
     job = given.job
     settings = {option: getattr(given, option) for option in _options(job)}

@@ -1,5 +1,6 @@
 """Questions about files, asked through Hadoop so that they work on any store that Spark reads."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder."""
+    store, location = _locate(spark, path)
+    return store.isDirectory(location)
+
+
+def literal(path: str) -> str:
+    """Escape a file's name, which Spark's readers would otherwise take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is not there."""
     store, location = _locate(spark, folder)
@@ -57,7 +69,8 @@ def require_finished(spark: SparkSession, folder: str) -> str:
 def stored_bytes(table: DataFrame, max_files: int) -> int | None:
     """The size of the files behind a table; ``None`` if there are none or over ``max_files``."""
     spark = table.sparkSession
-    files = table.inputFiles()
+    # The names stay in the JVM until they are known to be few.
+    files = table._jdf.inputFiles()
     if not 0 < len(files) <= max_files:
         return None
     located = (_locate(spark, unquote(file)) for file in files)

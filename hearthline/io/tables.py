@@ -62,9 +62,22 @@ def set_aside(rejects: DataFrame, out_dir: str, name: str) -> None:
     write_table(rejects, f"{out_dir}/rejects/{name}")
 
 
-def pinned(rows: DataFrame) -> DataFrame:
-    """Cut lineage by a table in the shared folder, which outlives the loss of any executor."""
-    return write_table(rows, output_folder(rows.sparkSession, None))
+def write_checked(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows once, those with a ``reason`` apart, and return the usable and the rejected."""
+    marked = rows.selectExpr("*", "if(reason IS NULL, 'usable', 'rejected') AS outcome")
+    writer = marked.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    stored = rows.sparkSession.read.schema(marked.schema).parquet(path)
+    usable = stored["outcome"] == "usable"
+    return stored.where(usable).drop("outcome"), stored.where(~usable).drop("outcome")
+
+
+def pinned(rows: DataFrame, out_dir: str | None = None, name: str = "rows") -> DataFrame:
+    """Cut lineage by a table that outlives the loss of any executor.
+
+    It lies under ``work/<name>`` in a job's output folder or, without one, in the shared folder.
+    """
+    return write_table(rows, f"{output_folder(rows.sparkSession, out_dir)}/work/{name}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
