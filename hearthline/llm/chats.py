@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.llm.joins import look_up, with_positions
 from hearthline.llm.quotes import with_own_text, with_passages
+from hearthline.llm.rows import with_positions
 from hearthline.llm.text import row_key
+from hearthline.operators.lookup import look_up
 
 TURN_TEMPLATE = "<|%s|>\n%s\n<|end|>"
 TURNS_PER_PART = 256

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.llm.joins import look_up
+from hearthline.operators.lookup import look_up
 
 _BATCHES_AT_ONCE = 100
 

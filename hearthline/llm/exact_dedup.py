@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.llm.joins import broadcast_if_fits, keep_rows
+from hearthline.llm.rows import keep_rows
 from hearthline.llm.text import ascii_lower, row_key, whole_text
+from hearthline.operators.lookup import broadcast_if_fits
 
 _ID_ORDERS = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}
 _SPLITTER_BYTES = 16

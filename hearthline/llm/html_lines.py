@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Elements and roles of the HTML standard, by what they mean for a page's text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-BOXES = set("article body center div main section td".split())
+BOXES = set("article center div main section td".split())
 PARAGRAPHS = HEADINGS | set(
     "address aside blockquote br caption dd details dl dt figcaption figure footer form header hr "
     "li nav ol p pre summary table th tr ul".split()
@@ -42,6 +43,7 @@ class Line(NamedTuple):
     prose: int = 0
     box: object = None
     in_article: bool = False
+    heading: bool = False
 
 
 class _Element(NamedTuple):
@@ -57,12 +59,14 @@ class _Element(NamedTuple):
 def page_lines(html: str, gap: int) -> list[Line]:
     """The blocks of a page in order, with ``gap`` empty lines at each edge of a box of blocks.
 
-    Elements that the markup itself calls furniture, such as menus and adverts, leave no text.
+    Elements that the markup itself calls furniture, such as menus and adverts, leave no text. If
+    that leaves none at all, the forms and boxes around the headline were only called so.
     Sibling boxes of one class count as one box, and so does everything inside an article.
     """
-    stripper = _Stripper()
-    stripper.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    stripper.close()
+    html = _ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    stripper = _Stripper().read(html)
+    if stripper.wrappers and not any(line.prose for line in stripper.lines):
+        stripper = _Stripper(exempt=stripper.wrappers).read(html)
     lines = []
     for number, line in enumerate(stripper.lines):
         lines += [Line()] * gap * (number in stripper.edges) + [line]
@@ -70,8 +74,10 @@ def page_lines(html: str, gap: int) -> list[Line]:
 
 
 class _Stripper(HTMLParser):
-    def __init__(self):
+    def __init__(self, exempt: Container[int] = ()):
         super().__init__()
+        self._exempt = exempt
+        self.wrappers: set[int] | None = None
         self.lines: list[Line] = []
         self.edges: set[int] = set()
         self._open, self._open_tags = [_Element()], Counter()
@@ -95,8 +101,10 @@ class _Stripper(HTMLParser):
             kind = named.get("class") or (tag if tag == "section" else self._elements)
             box = (parent.number, kind)
         hidden = tag not in ("html", "body", "main") and (
-            parent.hidden or self._is_furniture(tag, named)
+            parent.hidden or self._elements not in self._exempt and self._is_furniture(tag, named)
         )
+        if tag == "h1" and self.wrappers is None:
+            self.wrappers = {outer.number for outer in self._open if outer.tag in ("form", *BOXES)}
         block = tag if is_block else parent.block
         in_article = parent.in_article or tag in ("article", "main")
         self._open.append(
@@ -125,9 +133,11 @@ class _Stripper(HTMLParser):
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
+    def read(self, html: str) -> "_Stripper":
+        self.feed(html)
+        self.close()
         self._end_line()
+        return self
 
     def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
         labels = _DESCRIPTIVE.sub("", f"{named.get('class', '')} {named.get('id', '')}")
@@ -147,5 +157,6 @@ class _Stripper(HTMLParser):
             element, prose = self._open[-1], len(text) - self._linked
             # What stands between the links of a menu is no prose either.
             prose = prose if 2 * prose > self._linked else 0
-            self.lines.append(Line(text, prose, element.box, element.in_article))
+            heading = element.block in HEADINGS
+            self.lines.append(Line(text, prose, element.box, element.in_article, heading))
         self._parts, self._linked = [], 0

@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.llm.html_lines import Line, page_lines
 from hearthline.llm.text import whole_text
@@ -26,7 +27,7 @@ def extract_main_text(
     """
     if window < 1 or not 0 < surge_share <= 1:
         raise ValueError("window must be positive, and surge_share above 0 and at most 1")
-    rows = spread(pages.drop("text").withColumn("html", whole_text("html")))
+    rows = spread(pages.drop("text").withColumn("html", F.make_valid_utf8(whole_text("html"))))
     schema = rows.withColumnRenamed("html", "text").schema
     return rows.mapInArrow(partial(_extract, window, surge_share), schema)
 
@@ -37,7 +38,8 @@ def main_text(html: str, window: int = WINDOW, surge_share: float = SURGE_SHARE)
     Prose is summed over a sliding ``window`` of lines. A stretch of lines ends where the sum dives
     to zero, and it surges if the sum reaches ``surge_share`` of the page's peak. The article is
     the surging stretch with the most prose, the earlier of equals. A dive does not end it if the
-    text goes on in the same box, as it does behind a figure or a list of links.
+    text goes on in the same box, as it does behind a figure or a list of links. Outside any box,
+    the text must surge again to go on. Headings that stand alone before the surge belong to it.
     """
     lines = page_lines(html, gap=window)
     prose = _prose_lengths(lines)
@@ -54,8 +56,12 @@ def main_text(html: str, window: int = WINDOW, surge_share: float = SURGE_SHARE)
     surging = [stretch for stretch in stretches if any(sums[at] >= level for at in stretch)]
     article = max(surging, key=lambda stretch: sum(prose[at] for at in stretch))
     boxes = {lines[at].box for at in article}
-    resumed = [stretch for stretch in stretches if any(lines[at].box in boxes for at in stretch)]
+    parts = surging if None in boxes else stretches
+    resumed = [stretch for stretch in parts if any(lines[at].box in boxes for at in stretch)]
     surge, dive = resumed[0][0], resumed[-1][-1] + 1
+    before = [stretch for stretch in stretches if stretch[0] < surge]
+    if before and all(lines[at].heading for at in before[-1]):
+        surge = before[-1][0]
     return "\n".join(line.text for line in lines[surge:dive] if line.text)
 
 

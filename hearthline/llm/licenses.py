@@ -67,7 +67,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     evidence. All declarations apply together, so the strictest terms count; a notice inside a
     longer one does not. A text without matches, or a null one, has null terms and score 0.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_words long, matches {_MATCHES}"
     kind = to_arrow_type(DataType.fromDDL(_MATCHES))
     scanned = texts.mapInArrow(partial(_scan_all, dict(notices), kind), schema)
@@ -96,7 +96,7 @@ def _scan_all(
         automaton.add_word(_spaced(words), (phrase, len(words), label))
     automaton.make_automaton()
     for batch in filter(len, batches):
-        counts, matches = zip(*(_scan(automaton, text.as_py().encode()) for text in batch["text"]))
+        counts, matches = zip(*(_scan(automaton, text.as_py()) for text in batch["text"]))
         columns = [batch["doc_id"], pa.array(counts), pa.array(matches, kind)]
         yield pa.record_batch(columns, ["doc_id", "n_words", "matches"])
 
@@ -130,7 +130,7 @@ def _read_tags(text: bytes, folded: bytes, tags: list[tuple[int, int]]) -> Itera
     starts, ends = np.flatnonzero(np.diff(in_word)).reshape(-1, 2).T
     limits = [starts[first] for first, _ in tags[1:]] + [len(text)]
     for (first, stop), limit in zip(tags, limits):
-        value = _TAG_VALUE.match(text, ends[stop - 1], limit)[1].decode().strip()
+        value = _TAG_VALUE.match(text, ends[stop - 1], limit)[1].decode(errors="replace").strip()
         try:
             kind, grant = "tag", evaluate(value)
         except ValueError:

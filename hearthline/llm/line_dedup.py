@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from hearthline.io.paths import require_finished
 from hearthline.io.tables import pinned, small_table
 from hearthline.llm.cuckoo import CuckooFilter
-from hearthline.llm.joins import broadcast_if_fits, fits_broadcast, look_up
 from hearthline.llm.text import WHITE_SPACE, ascii_lower, indexes, row_key, whole_text
 from hearthline.operators.layout import spread
+from hearthline.operators.lookup import broadcast_if_fits, fits_broadcast, look_up
 
 _TABLES = ("references", "counts", "filters")
 _SETTINGS = "min_chars int, min_docs int, shards int"

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.llm.joins import look_up, with_positions
+from hearthline.llm.rows import with_positions
 from hearthline.llm.text import whole_text, word_count
+from hearthline.operators.lookup import look_up
 
 # Adds a ``weight`` to a table that has a row per ``source``, with its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]

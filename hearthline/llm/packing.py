@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.llm.best_fit import best_fit_decreasing
-from hearthline.llm.joins import with_positions
+from hearthline.llm.rows import with_positions
 
 LOT_SIZE = 50_000
 NEARLY_FULL = 0.98

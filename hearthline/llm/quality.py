@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.llm import quantile_sketch
-from hearthline.llm.joins import keep_rows, look_up
+from hearthline.llm.rows import keep_rows
 from hearthline.llm.text import WORD, indexes, row_key, whole_text, words
 from hearthline.operators.layout import spread
+from hearthline.operators.lookup import look_up
 
 SYMBOL = r"[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")

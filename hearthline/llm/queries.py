@@ -71,11 +71,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among training sequences of 1,024 tokens."""
-    return sequence_layout(read_documents(spark, data_dir))
+    pieces = sequence_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise and pack documents, keeping a checksum of each piece in place of its ids.
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of documents, each with a checksum of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -83,7 +84,7 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     if not folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     pieces = token_pieces(docs, os.path.join(folder, TOKENIZER_FILE), SEQUENCE_LENGTH, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

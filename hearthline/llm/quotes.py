@@ -17,7 +17,7 @@ def with_own_text(messages: DataFrame) -> DataFrame:
 
 
 def with_passages(messages: DataFrame) -> DataFrame:
-    """Replace ``text`` by its distinct ``passages``: the paragraphs at each depth of quoting.
+    """Replace ``text`` by its ``passages``: the paragraphs at each depth of quoting.
 
     A passage has its ``depth``, 0 for the author's own, its length in ``chars``, and a ``hash``
     that ignores letter case and how lines were wrapped. Its ``context`` is the hash of the first
@@ -53,7 +53,7 @@ def with_passages(messages: DataFrame) -> DataFrame:
     firsts = F.transform(depths, lambda depth: F.array_position(passages["depth"], depth) - 1)
     openings = F.map_from_arrays(depths, F.transform(firsts, lambda at: passages[at]["hash"]))
     rows = _with_lines(messages).withColumn("starts", F.filter(indexes(lines), begins_passage))
-    rows = rows.withColumn("passages", F.array_distinct(F.transform(worded, hashed)))
+    rows = rows.withColumn("passages", F.transform(worded, hashed))
     # Behind a generator the map is built once for the message, not once for each passage.
     rows = rows.select("*", F.explode(F.array(openings)).alias("openings"))
     rows = rows.withColumn("passages", F.transform(passages, with_context))

@@ -1,42 +1,12 @@
-"""Joins and row numbers that stay even when one key holds much of a table."""
+"""Applying verdicts to documents, and numbering rows, without gathering any group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from hearthline.io.tables import pinned
-
-MAX_BROADCAST_BYTES = 8 << 20
-SALTS = 4096
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table is small enough, unpacked, to be sent to every executor."""
-    size = table.agg(F.sum(_width(F.struct(*table.columns), table.schema))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def broadcast_if_fits(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table if it is small; otherwise leave the join to a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Attach the columns of a stored ``table`` to rows, any share of which may have one key.
-
-    A small table is broadcast. Otherwise the rows of a key are salted by ``spread_by``, and an
-    entry of the table is copied only to the salts that occur, so rare keys are not multiplied.
-    Wrap a key in a struct to make its nulls match.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    entries = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(entries, [key, "_salt"], how).drop("_salt")
+from hearthline.operators.lookup import broadcast_if_fits
 
 
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame, once: bool = False) -> DataFrame:
@@ -78,15 +48,3 @@ def with_positions(
     shifts = broadcast_if_fits(pinned(sizes.select(*stretch, shift.alias("_shift"))))
     position = F.col("_index") + F.col("_shift")
     return placed.join(shifts, stretch).select(*rows.columns, position.alias(name))
-
-
-def _width(value: Column, kind: DataType) -> Column:
-    word = F.lit(8).cast("long")
-    if isinstance(kind, StructType):
-        return sum((_width(value[field.name], field.dataType) for field in kind), word)
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, word, lambda size, item: size + _width(item, kind.elementType))
-        return F.coalesce(total, word)
-    if isinstance(kind, StringType | BinaryType):
-        return word + F.coalesce(F.octet_length(value), F.lit(0))
-    return word

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.llm.best_fit import best_fit_decreasing
-from hearthline.llm.joins import broadcast_if_fits, look_up, with_positions
+from hearthline.llm.rows import with_positions
 from hearthline.llm.text import whole_text
+from hearthline.operators.lookup import broadcast_if_fits, look_up
 
 ROW_OVERHEAD_BYTES = 8
 _RANKS_PER_BLOCK = 1024
@@ -58,9 +59,8 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a Parquet file per shard, in slot order, to a folder that must not exist yet."""
-    gathered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
-    gathered.write.partitionBy("shard").parquet(folder)
+    """Write each shard to a sub-folder of a new folder, in slot order across its Parquet files."""
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def even_capacity(size_counts: list[tuple[int, int]], shards: int) -> int:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.llm.components import connected_components, lowest_reachable
-from hearthline.llm.joins import keep_rows, look_up
+from hearthline.llm.rows import keep_rows
 from hearthline.llm.text import ascii_lower, row_key, whole_text, words
 from hearthline.operators.layout import spread
+from hearthline.operators.lookup import look_up
 
 BITS = 64
 BUCKET_SIZE = 1024
