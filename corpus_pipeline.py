@@ -10,6 +10,7 @@ from hearthline.io.tables import write_table
 from hearthline.llm import queries
 from hearthline.llm.exact_dedup import drop_copies
 from hearthline.llm.mixing import mix_sources
+from hearthline.llm.packing import pack_pieces
 from hearthline.llm.quality import drop_low_quality
 from hearthline.llm.simhash import drop_near_copies
 from hearthline.session import output_folder
@@ -39,8 +40,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token pieces of every row, repeated ones too, in sequences; a row per piece."""
-    return queries.sequence_layout(docs)
+    """Place the tokens of every row, repeated ones too, in sequences; a row of ids per piece."""
+    return pack_pieces(queries.sequence_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
