@@ -2,24 +2,26 @@
 
 import json
 import os
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hearthline.llm.text import whole_text
 from hearthline.operators.layout import spread
 
 ID_TYPE = np.dtype("<u4")
-_DOCS_AT_ONCE = 200
-_WORDS_PER_CALL = 100
-_MAX_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 140
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_DOCS_AT_ONCE = 500
+_WORDS_PER_ROW = 100
+_ROWS_AT_ONCE = 200
+# The last two UTF-8 bytes of each white space character beyond ASCII.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -39,19 +41,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
+            encoded = encoder.encode(batch["text"])
             for first in range(0, len(batch), _DOCS_AT_ONCE):
-                some = batch.slice(first, _DOCS_AT_ONCE)
-                encoded = [ids + end for ids in encoder.encode(some["text"].to_pylist())]
-                yield _cut(some["doc_id"], encoded, max_length)
+                some = slice(first, first + _DOCS_AT_ONCE)
+                ended = [ids + end for ids in encoded[some].to_pylist()]
+                yield _cut(batch["doc_id"][some], ended, max_length)
 
-    texts = spread(docs.select("doc_id", whole_text().alias("text")), "doc_id")
+    texts = spread(docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")), "doc_id")
     id_type = dict(texts.dtypes)["doc_id"]
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(tokenise, schema)
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids, several times faster, by encoding each word only once.
+    """Gives exactly a tokenizer's ids, several times faster, by encoding repeated words once.
 
     A byte-level BPE tokenizer never joins a word with the space behind it, so the ids of a text
     are those of its words in a row. Any other kind of tokenizer is given the whole texts.
@@ -64,37 +67,56 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text, without added special tokens."""
         if self._token_bytes is None:
-            return self._encode_whole(texts)
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        parts = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        # A first word has no space before it, and a last one may end in white space.
-        firsts = self._encode_whole([words.pop(0) for words in parts])
-        lasts = self._encode_whole([f" {words.pop()}" if words else "" for words in parts])
-        self._learn(list(set().union(*parts).difference(self._known)))
-        middles = (b"".join(map(self._known.__getitem__, words)) for words in parts)
-        return [b"".join(ids) for ids in zip(firsts, middles, lasts)]
-
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(text.ids, ID_TYPE).tobytes() for text in encoded]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in a row, and tell their ids apart by the bytes that these cover."""
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        rows = [" " + " ".join(words[start : start + _WORDS_PER_CALL]) for start in starts]
-        ids = b"".join(self._encode_whole(rows))
+            return pa.array(self._encode_whole(texts), pa.large_binary())
+        content, text_edges = _unpacked(texts)
+        is_edge = _word_boundaries(content)
+        is_edge[text_edges] = True
+        word_edges = np.flatnonzero(is_edge)
+        words = _packed(content, word_edges).dictionary_encode()
+        ids, id_edges = _unpacked(self._encode_words(words.dictionary).take(words.indices))
+        return _packed(ids, id_edges[np.searchsorted(word_edges, text_edges)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words in a row, and tell their ids apart by the bytes that these cover."""
+        content, edges = _unpacked(words)
+        ends_row = ~_word_boundaries(content)[edges]
+        ends_row[::_WORDS_PER_ROW] = True
+        ids = b"".join(self._encode_whole(_packed(content, edges[ends_row])))
         covered = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        edges = np.cumsum([0, *(len(word.encode()) + 1 for word in words)])
-        cuts = (np.searchsorted(covered, edges, "right") * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(cuts, cuts[1:]))))
-        self._known_bytes += len(ids) + int(edges[-1]) + _BYTES_PER_ENTRY * len(words)
+        return _packed(ids, np.searchsorted(covered, edges, "right") * ID_TYPE.itemsize)
+
+    def _encode_whole(self, texts: pa.Array) -> Iterator[bytes]:
+        for first in range(0, len(texts), _ROWS_AT_ONCE):
+            some = texts.slice(first, _ROWS_AT_ONCE).cast(pa.large_string()).to_pylist()
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoded.ids, ID_TYPE).tobytes()
+
+
+def _word_boundaries(content: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text and for its end, whether it is a space right behind a word."""
+    boundary = np.zeros(len(content) + 1, bool)
+    boundary[2:-1] = (content[2:] == ord(" ")) & (content[1:-1] > ord(" "))
+    after_wide = np.flatnonzero(boundary[1:] & (content > 0x7F)) + 1
+    ends = content[after_wide - 2].astype(int) << 8 | content[after_wide - 1]
+    boundary[after_wide[np.isin(ends, _WIDE_SPACE_ENDS)]] = False
+    return boundary
+
+
+def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the edges between the values."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def _packed(content: np.ndarray | bytes, edges: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
 def _bytes_per_token(definition: dict) -> np.ndarray | None:
