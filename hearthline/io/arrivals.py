@@ -1,54 +1,93 @@
 """Working through a stored feed in order of arrival, across any number of batch runs."""
 
-import datetime as dt
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthline.io import paths
+from hearthline.io.tables import write_table
 
-_STAMP = "%Y%m%dT%H%M%S%f"
+FILES_PER_INTAKE = 10_000
+_FILE_COLUMNS = "path string, length bigint, modificationTime timestamp"
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A feed cut into batches by ``received_at``, with a folder that records the cuts.
+    """The Parquet files of a feed, with a folder that records which of them were consumed.
 
-    A cut is recorded before its batch is applied, and again after. A batch that was begun but not
-    finished is therefore repeated by the next run, with the same id and the same rows. The feed
-    must grow in order of arrival: a row added with a time before the last cut is not seen.
+    New files are taken in together, read once, and staged in slices by ``received_at``; each slice
+    is a batch. No time stamp decides what is new, so a row counts however late it comes. A file
+    that has changed is taken in again. A batch that was begun but not finished is repeated by the
+    next run, with the same id and the same rows.
     """
 
-    feed: DataFrame
+    spark: SparkSession
+    feed_path: str
+    schema: StructType
     progress_dir: str
 
     def started(self) -> bool:
-        """Whether any batch has been begun."""
-        return bool(self._cuts("begun"))
+        """Whether any file has been taken in."""
+        return bool(paths.finished_at(self.spark, self._ledger(0)))
 
     def for_each_batch(self, apply: Callable[[DataFrame, str], None], count: int) -> None:
         """Call ``apply(rows, batch_id)`` for ``count`` equal spans of the rows not yet applied."""
         if count < 1:
             raise ValueError(f"The feed needs at least one batch, not {count}")
-        begun, finished = self._cuts("begun"), self._cuts("finished")
-        new_rows = self._received(max(begun, default=None), None)
-        first, last = new_rows.agg(F.min("received_at"), F.max("received_at")).first()
-        new = {first + (last - first) * (n + 1) // count for n in range(count)} if first else set()
-
-        spark, previous = self.feed.sparkSession, max(finished, default=None)
-        for cut in sorted((begun - finished) | new):
-            batch_id = cut.strftime(_STAMP)
-            paths.touch(spark, f"{self.progress_dir}/begun/{batch_id}")
-            apply(self._received(previous, cut), batch_id)
-            paths.touch(spark, f"{self.progress_dir}/finished/{batch_id}")
-            previous = cut
-
-    def _cuts(self, state: str) -> set[dt.datetime]:
-        names = paths.list_names(self.feed.sparkSession, f"{self.progress_dir}/{state}")
-        return {dt.datetime.strptime(name, _STAMP) for name in names}
-
-    def _received(self, after: dt.datetime | None, through: dt.datetime | None) -> DataFrame:
-        rows = self.feed.where(f"received_at > TIMESTAMP_NTZ '{after}'") if after else self.feed
-        return rows.where(f"received_at <= TIMESTAMP_NTZ '{through}'") if through else rows
+        markers = f"{self.progress_dir}/finished"
+        finished = set(paths.list_names(self.spark, markers))
+        for intake in itertools.count(sum(name.isdigit() for name in finished)):
+            files = self._files_of(intake)
+            if not files:
+                return
+            staged = self._stage(intake, files, count)
+            for part in paths.list_names(self.spark, staged):
+                batch_id = f"{intake}-{part.removeprefix('slice=')}"
+                if batch_id not in finished:
+                    apply(self.spark.read.schema(self.schema).parquet(f"{staged}/{part}"), batch_id)
+                    paths.touch(self.spark, f"{markers}/{batch_id}")
+            paths.touch(self.spark, f"{markers}/{intake}")
+
+    def _ledger(self, intake: int) -> str:
+        return f"{self.progress_dir}/files/{intake}"
+
+    def _new_files(self, intake: int) -> DataFrame:
+        """The oldest files that no earlier intake has. Listing them reads none of their content."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.feed_path).select("path", "length", "modificationTime")
+        if intake:
+            taken = self.spark.read.schema(_FILE_COLUMNS).parquet(*map(self._ledger, range(intake)))
+            files = files.join(taken, files.columns, "left_anti")
+        return files.orderBy("modificationTime", "path").limit(FILES_PER_INTAKE)
+
+    def _files_of(self, intake: int) -> list[str]:
+        """The files of an intake, which are put on record before any of them is read."""
+        ledger = self._ledger(intake)
+        if not paths.finished_at(self.spark, ledger):
+            files = self._new_files(intake)
+            if not files.take(1):
+                return []
+            write_table(files, ledger)
+        return [row.path for row in self.spark.read.schema(_FILE_COLUMNS).parquet(ledger).collect()]
+
+    def _stage(self, intake: int, files: list[str], count: int) -> str:
+        """Replace the staged rows by those of an intake, with a folder for each slice."""
+        staging = f"{self.progress_dir}/staged"
+        staged = f"{staging}/intake={intake}"
+        if paths.finished_at(self.spark, staging) and paths.exists(self.spark, staged):
+            return staged
+        reader = self.spark.read.schema(self.schema)
+        if paths.is_folder(self.spark, self.feed_path):
+            reader = reader.option("basePath", self.feed_path)
+        rows = reader.parquet(*map(paths.literal, files))
+        first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+        cuts = [first + (last - first) * n // count for n in range(1, count)] if first else []
+        passed = " + ".join(["0", *[f"if(received_at > TIMESTAMP_NTZ '{c}', 1, 0)" for c in cuts]])
+        place = {"intake": F.lit(intake), "slice": F.format_string("%06d", F.expr(passed))}
+        writer = rows.withColumns(place).write.partitionBy(*place)
+        writer.option("partitionOverwriteMode", "static").parquet(staging, mode="overwrite")
+        return staged

@@ -1,8 +1,8 @@
 """Plain partitioned Parquet tables, updated in ways that a replayed batch cannot harm."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from hearthline.io.paths import exists, finished_at, list_names
 from hearthline.io.tables import small_table
+from hearthline.session import concurrently
+
+COMPACT_AFTER_BATCHES = 16
 
 
 @dataclass(frozen=True)
@@ -27,9 +30,13 @@ class PartitionedTable:
     small: bool = False
 
     @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
     def columns(self) -> list[str]:
         """The declared column names."""
-        return StructType.fromDDL(self.schema).names
+        return self._fields.names
 
     def touched_by(self, rows: DataFrame) -> list:
         """The partitions into which some rows fall; the calendar bounds their number."""
@@ -76,18 +83,54 @@ class PartitionedTable:
         after a stop finds its staged rows and publishes them again, so it never reads a table that
         was left half-replaced.
         """
-        if not partitions:
-            return self.read([])
-        staging = f"{self.path}_staging"
-        staged_folder = f"{staging}/batch={batch_id}"
-        if not (finished_at(self.spark, staging) and exists(self.spark, staged_folder)):
-            merged = combine(self.read(partitions).unionByName(changes.select(*self.columns)))
-            writer = merged.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-            writer.option("partitionOverwriteMode", "static").parquet(staging, mode="overwrite")
-        staged = self.spark.read.schema(self.schema).parquet(staged_folder)
+        staged = self._staged(batch_id)
+        if staged is None:
+            if not partitions:
+                return self.read([])
+            together = self.read(partitions).unionByName(changes.select(*self.columns))
+            staged = self._stage(batch_id, combine(together))
         self.replace_partitions(staged)
         return staged
 
+    def compact(
+        self, batch_id: int, partitions: Sequence, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Combine the earlier batch folders into one, in those of the partitions that have many.
+
+        Call it before the batch reads or appends. The outcome is staged, as in :meth:`merge`.
+        """
+        staged = self._staged(batch_id)
+        crowded = [value for value in partitions if self._batches(value) >= COMPACT_AFTER_BATCHES]
+        if staged is None and crowded:
+            earlier = combine(self.read(crowded).where(F.col("batch") < batch_id))
+            staged = self._stage(batch_id, earlier.withColumn("batch", F.lit(batch_id - 1)))
+        if staged is not None:
+            rewrites = [partial(self._rewrite, value, staged) for value in self.touched_by(staged)]
+            concurrently(self.spark, *rewrites)
+
+    def _batches(self, value: object) -> int:
+        return len(list_names(self.spark, f"{self.path}/{self._folder(value)}", "batch="))
+
+    def _rewrite(self, value: object, rows: DataFrame) -> None:
+        """Replace all batch folders of one partition."""
+        others = StructType([field for field in self._fields if field.name != self.partition])
+        folder = f"{self.path}/{self._folder(value)}"
+        inner = replace(self, path=folder, schema=others.toDDL(), partition="batch")
+        inner.replace_all(rows.where(F.col(self.partition) == value))
+
+    def _staged(self, batch_id: int | str) -> DataFrame | None:
+        staging = f"{self.path}_staging"
+        folder = f"{staging}/staged_for={batch_id}"
+        if finished_at(self.spark, staging) and exists(self.spark, folder):
+            return self.spark.read.schema(self.schema).parquet(folder)
+        return None
+
+    def _stage(self, batch_id: int | str, rows: DataFrame) -> DataFrame | None:
+        marked = rows.to(self._fields).withColumn("staged_for", F.lit(batch_id))
+        writer = marked.write.partitionBy("staged_for").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}_staging", mode="overwrite")
+        return self._staged(batch_id)
+
     def _write(self, rows: DataFrame, overwrite_mode: str, folders: Sequence[str]) -> None:
         rows = rows.select(*self.columns)
         if self.small:
@@ -101,5 +144,4 @@ class PartitionedTable:
         return f"{self.partition}={value}"
 
     def _folders(self) -> list[str]:
-        names = list_names(self.spark, self.path)
-        return [name for name in names if name.startswith(f"{self.partition}=")]
+        return list_names(self.spark, self.path, f"{self.partition}=")

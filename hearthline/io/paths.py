@@ -28,12 +28,13 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is not there."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names with a prefix directly inside a folder; none if the folder is not there."""
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in store.listStatus(location))
+    names = (entry.getPath().getName() for entry in store.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def touch(spark: SparkSession, path: str) -> None:

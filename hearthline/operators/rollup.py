@@ -29,6 +29,12 @@ class Rollup:
             sums.append(F.sum(F.when(F.isnotnull(name), F.col(weight))).alias(f"{name}_weight"))
         return rows.groupBy(*keys).agg(*sums)
 
+    def combine(self, partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add partial sums up to partial sums per key."""
+        parts = [f"{name}_{part}" for name in self.weighted_means for part in ("mass", "weight")]
+        sums = [F.sum(name).alias(name) for name in (*self.totals, *parts)]
+        return partials.groupBy(*keys).agg(*sums)
+
     def finish(self, partials: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Combine partial sums per key.
 

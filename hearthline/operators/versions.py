@@ -14,23 +14,27 @@ _MAX_BROADCAST_KEYS = 200
 
 
 def number_versions(
-    deliveries: DataFrame, keys: Sequence[str], time: str, priority: str
+    deliveries: DataFrame, keys: Sequence[str], time: str, priority: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add ``version``, counting from 1 within a key, and ``valid_to``, the next version's time.
 
     Of deliveries with the same key and time, the one with the highest ``priority`` is the version.
-    A hot key is cut at quantiles of its times into slices that are numbered in parallel.
+    A hot key is cut at quantiles of its times into slices that are numbered in parallel; the
+    tables of those keys and cuts are kept under ``out_dir``.
     """
     threshold = hot_key_threshold(deliveries, keys)
     if threshold is None:
         versions = _one_per_time(deliveries.repartition(*keys), keys, time, priority)
         return _number_within(versions, keys, time)
 
-    hot_keys = pinned(deliveries.groupBy(*keys).count().where(F.col("count") > threshold))
+    sizes = deliveries.groupBy(*keys).count()
+    hot_keys = pinned(sizes.where(F.col("count") > threshold), out_dir, "hot_keys")
     few = hot_keys.count() <= _MAX_BROADCAST_KEYS
     hot = deliveries.join(F.broadcast(hot_keys) if few else hot_keys, list(keys), "left_semi")
     versions = _one_per_time(deliveries, keys, time, priority)
-    return _number_in_slices(versions, keys, time, _time_cuts(hot, keys, time), few)
+    # Approximate quantiles may come out differently when recomputed, so they are stored.
+    cuts = pinned(_time_cuts(hot, keys, time), out_dir, "time_cuts")
+    return _number_in_slices(versions, keys, time, cuts, few)
 
 
 def _one_per_time(rows: DataFrame, keys: Sequence[str], time: str, priority: str) -> DataFrame:
@@ -39,13 +43,10 @@ def _one_per_time(rows: DataFrame, keys: Sequence[str], time: str, priority: str
 
 
 def _time_cuts(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Per key, the sorted times that cut its rows into equal slices.
-
-    They are stored, because approximate quantiles may come out differently when recomputed.
-    """
+    """Per key, the sorted times that cut its rows into equal slices."""
     slices = 2**_SLICE_BITS
     shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
-    return pinned(rows.groupBy(*keys).agg(F.percentile_approx(time, shares).alias("_cuts")))
+    return rows.groupBy(*keys).agg(F.percentile_approx(time, shares).alias("_cuts"))
 
 
 def _number_in_slices(

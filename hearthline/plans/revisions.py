@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.numbers import growth
 from hearthline.io.arrivals import Arrivals
 from hearthline.io.partitioned import PartitionedTable
-from hearthline.io.tables import cached, read_table, write_table
+from hearthline.io.tables import cached, read_table, table_path, write_table
 from hearthline.operators.versions import number_versions
 from hearthline.session import output_folder
 from hearthline.sources.feed import (
@@ -30,7 +30,7 @@ def value_vintages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write every published version of each monthly value with the period in which it stood."""
     updates = keyed_updates(read_table(spark, data_dir, "value_updates"))
     updates = updates.withColumnRenamed("published_at", "valid_from")
-    history = number_versions(updates, VALUE_KEY, "valid_from", priority="update_id").select(
+    history = number_versions(updates, VALUE_KEY, "valid_from", "update_id", out_dir).select(
         *VALUE_KEY, "version", "update_id", "zhvi", "valid_from", "valid_to"
     )
     return write_table(history, f"{output_folder(spark, out_dir)}/value_vintages")
@@ -62,12 +62,11 @@ def value_updates_upsert(
     """Merge the feed into the stored long table of home values, in batches by order of arrival.
 
     The first run writes the table from the wide one. A later run with the same output folder
-    finishes an interrupted batch and goes on with what has arrived since.
+    finishes an interrupted batch and goes on with the files that have come since.
     """
     out_dir = output_folder(spark, out_dir)
     table = PartitionedTable(spark, f"{out_dir}/revised_values", VALUE_COLUMNS, "date")
-    feed = read_table(spark, data_dir, "value_updates")
-    arrivals = Arrivals(feed, f"{out_dir}/progress/revised_values")
+    arrivals = _arrivals(spark, data_dir, f"{out_dir}/progress/revised_values")
 
     def apply(batch: DataFrame, batch_id: str) -> None:
         updates = keyed_updates(batch)
@@ -90,8 +89,7 @@ def incremental_division_refresh(
     out_dir = output_folder(spark, out_dir)
     cells = PartitionedTable(spark, f"{out_dir}/metro_cells", _CELL_COLUMNS, "date")
     means = PartitionedTable(spark, f"{out_dir}/division_means", _MEAN_COLUMNS, "date", small=True)
-    feed = read_table(spark, data_dir, "value_updates")
-    arrivals = Arrivals(feed, f"{out_dir}/progress/division_means")
+    arrivals = _arrivals(spark, data_dir, f"{out_dir}/progress/division_means")
     metros = read_regions(spark, data_dir).where(is_metro()).select("regionid", "division")
 
     def unrevised_cells(months: list[dt.date] | None = None) -> DataFrame:
@@ -111,6 +109,11 @@ def incremental_division_refresh(
     return means.read()
 
 
+def _arrivals(spark: SparkSession, data_dir: str, progress_dir: str) -> Arrivals:
+    schema = read_table(spark, data_dir, "value_updates").schema
+    return Arrivals(spark, table_path(data_dir, "value_updates"), schema, progress_dir)
+
+
 def _division_means(cells: DataFrame) -> DataFrame:
     return cells.groupBy("division", "date").agg(
         F.count("zhvi").alias("reporting"),

@@ -10,6 +10,7 @@ VALUE_KEY = ("regionid", "date")
 VALUE_COLUMNS = (
     "regionid bigint, date date, zhvi double, update_id bigint, published_at timestamp_ntz"
 )
+LOGGED_VALUE_COLUMNS = f"{VALUE_COLUMNS}, batch bigint"
 
 
 def monthly_updates(feed: DataFrame) -> DataFrame:

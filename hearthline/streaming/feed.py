@@ -5,29 +5,44 @@ from pyspark.sql import functions as F
 
 from hearthline.io.partitioned import PartitionedTable
 from hearthline.io.tables import cached
+from hearthline.operators.lookup import look_up
 from hearthline.session import concurrently, output_folder
-from hearthline.sources.feed import VALUE_COLUMNS, keyed_updates, latest_values, monthly_updates
+from hearthline.sources.feed import (
+    LOGGED_VALUE_COLUMNS,
+    keyed_updates,
+    latest_values,
+    monthly_updates,
+)
 from hearthline.sources.home_values import is_metro, read_regions
 from hearthline.streaming.runner import run_stream, stream_table
+from hearthline.streaming.seen import SeenIds
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
+_RELEASE = ("release_month", "release_day")
 _LANDED = (
     "update_id bigint, status string, regionid bigint, date date, division string, zhvi double, "
     "published_at timestamp_ntz, received_at timestamp_ntz, release_month date, batch bigint"
 )
-_METRO_VALUES = f"{VALUE_COLUMNS}, division string"
+_METRO_VALUES = f"{LOGGED_VALUE_COLUMNS}, division string"
 _MEANS = "division string, date date, metros bigint, reporting bigint, zhvi double"
-_DELIVERIES = (
-    "update_id bigint, release_day date, delay_seconds double, withdrawal boolean, "
-    "release_month date, batch bigint"
-)
 _LATENESS = (
     "release_day date, deliveries bigint, updates bigint, late_updates bigint, withdrawn bigint, "
     "max_delay_seconds double, release_month date"
 )
 
 
+def with_status(updates: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add each update's ``division`` and ``status``, sharing out the rows of the busiest region."""
+    known = regions.selectExpr("regionid", "division", "true AS known")
+    status = (
+        F.when(F.isnull("regionid") | F.isnull("date"), "missing_key")
+        .when(F.isnull("known"), "unknown_region")
+        .otherwise("accepted")
+    )
+    return look_up(updates, known, "regionid", "update_id", "left").withColumn("status", status)
+
+
 def stream_update_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -39,30 +54,24 @@ def stream_update_ingest(
     """Land each update once with its division; quarantine those without a key or a known region.
 
     A redelivery has the publication time of its original, so only the ids landed for the same
-    months of publication need to be searched for it.
+    days of publication need to be searched for it.
     """
     out_dir = output_folder(spark, out_dir)
     accepted = PartitionedTable(spark, f"{out_dir}/accepted_updates", _LANDED, "release_month")
     quarantine = PartitionedTable(spark, f"{out_dir}/quarantined_updates", _LANDED, "release_month")
-    regions = read_regions(spark, data_dir).selectExpr("regionid", "division", "true AS known")
-    status = (
-        F.when(F.isnull("regionid") | F.isnull("date"), "missing_key")
-        .when(F.isnull("known"), "unknown_region")
-        .otherwise("accepted")
-    )
+    regions = read_regions(spark, data_dir)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         updates = _by_release(batch)
-        months = accepted.touched_by(updates)
-        landed = accepted.read(months).unionByName(quarantine.read(months))
-        earlier = landed.where(F.col("batch") < batch_id)
-        fresh = updates.dropDuplicates(["update_id"]).join(earlier, "update_id", "left_anti")
-        with cached(fresh.join(regions, "regionid", "left").withColumn("status", status)) as rows:
+        seen = SeenIds(updates, batch_id, f"{out_dir}/landed_ids", "update_id", "release_day")
+        fresh = seen.flagged(updates.dropDuplicates(["update_id"])).where("new")
+        with cached(with_status(fresh, regions)) as rows:
             concurrently(
                 spark,
                 lambda: accepted.append_batch(batch_id, rows.where("status = 'accepted'")),
                 lambda: quarantine.append_batch(batch_id, rows.where("status != 'accepted'")),
             )
+            seen.remember(rows)
 
     feed = stream_table(spark, data_dir, "value_updates", files_per_batch)
     run_stream(feed.writeStream.foreachBatch(land), out_dir, "update_ingest", poll_every)
@@ -78,17 +87,23 @@ def stream_latest_values(
     files_per_batch: int = 0,
     poll_every: str = "",
 ) -> DataFrame:
-    """Maintain the current value of every region and month despite late and repeated updates."""
+    """Maintain the current value of every region and month despite late and repeated updates.
+
+    A batch appends only its own winners. Until a month is compacted it also holds the versions
+    that they replaced, so read the table through :func:`~hearthline.sources.feed.latest_values`.
+    """
     out_dir = output_folder(spark, out_dir)
-    current = PartitionedTable(spark, f"{out_dir}/latest_values", VALUE_COLUMNS, "date")
+    current = PartitionedTable(spark, f"{out_dir}/latest_values", LOGGED_VALUE_COLUMNS, "date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         updates = keyed_updates(batch)
-        current.merge(batch_id, updates, current.touched_by(updates), latest_values)
+        current.compact(batch_id, current.touched_by(updates), latest_values)
+        current.append_batch(batch_id, latest_values(updates))
 
     feed = stream_table(spark, data_dir, "value_updates", files_per_batch)
     run_stream(feed.writeStream.foreachBatch(apply), out_dir, "latest_values", poll_every)
-    return current.read().select("regionid", "date", "update_id", "published_at", "zhvi")
+    values = latest_values(current.read())
+    return values.select("regionid", "date", "update_id", "published_at", "zhvi")
 
 
 def stream_division_means(
@@ -108,7 +123,10 @@ def stream_division_means(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Winners are chosen before the join, which leaves the busiest region one row a month.
         with cached(latest_values(keyed_updates(batch)).join(metros, "regionid")) as winners:
-            values = current.merge(batch_id, winners, current.touched_by(winners), latest_values)
+            months = current.touched_by(winners)
+            current.compact(batch_id, months, latest_values)
+            current.append_batch(batch_id, winners)
+        values = latest_values(current.read(months))
         refreshed = values.groupBy("division", "date").agg(
             F.count("*").alias("metros"),
             F.count("zhvi").alias("reporting"),
@@ -131,10 +149,9 @@ def stream_release_lateness(
 ) -> DataFrame:
     """Monitor the feed per day of publication: deliveries, distinct, late and withdrawn updates.
 
-    Every delivery is logged, and the days of the months that a batch touches are counted anew.
+    A batch adds its own counts to those stored. Only an update that is new counts as distinct.
     """
     out_dir = output_folder(spark, out_dir)
-    log = PartitionedTable(spark, f"{out_dir}/deliveries", _DELIVERIES, "release_month")
     daily = PartitionedTable(spark, f"{out_dir}/lateness", _LATENESS, "release_month", small=True)
     measures = {
         "delay_seconds": F.expr("double(CAST(received_at - published_at AS decimal(18, 6)))"),
@@ -143,8 +160,11 @@ def stream_release_lateness(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         deliveries = _by_release(batch).withColumns(measures)
-        log.append_batch(batch_id, deliveries)
-        daily.replace_partitions(_daily_counts(log.read(log.touched_by(deliveries))))
+        seen = SeenIds(deliveries, batch_id, f"{out_dir}/counted_ids", "update_id", "release_day")
+        copies = deliveries.groupBy("update_id", *_RELEASE, *measures).count()
+        with cached(seen.flagged(copies)) as updates:
+            daily.merge(batch_id, _tallies(updates), seen.months, _daily_counts)
+            seen.remember(updates)
 
     feed = stream_table(spark, data_dir, "value_updates", files_per_batch)
     run_stream(feed.writeStream.foreachBatch(apply), out_dir, "lateness", poll_every)
@@ -157,13 +177,21 @@ def _by_release(feed: DataFrame) -> DataFrame:
     return monthly_updates(feed).withColumns(release)
 
 
-def _daily_counts(deliveries: DataFrame) -> DataFrame:
-    day = ["release_month", "release_day"]
-    updates = deliveries.groupBy(*day, "update_id", "delay_seconds", "withdrawal").count()
-    return updates.groupBy(*day).agg(
-        F.sum("count").alias("deliveries"),
-        F.count("*").alias("updates"),
-        F.count_if(F.col("delay_seconds") > LATE_AFTER_SECONDS).alias("late_updates"),
-        F.count_if("withdrawal").alias("withdrawn"),
-        F.max("delay_seconds").alias("max_delay_seconds"),
+def _tallies(updates: DataFrame) -> DataFrame:
+    """What each of a batch's distinct updates adds to the counts of its day."""
+    return updates.selectExpr(
+        *_RELEASE,
+        "count AS deliveries",
+        "bigint(new) AS updates",
+        f"bigint(new AND delay_seconds > {LATE_AFTER_SECONDS}) AS late_updates",
+        "bigint(new AND withdrawal) AS withdrawn",
+        "delay_seconds AS max_delay_seconds",
+    )
+
+
+def _daily_counts(tallies: DataFrame) -> DataFrame:
+    counts = ("deliveries", "updates", "late_updates", "withdrawn")
+    return tallies.groupBy(*_RELEASE).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
     )

@@ -1,21 +1,27 @@
 """The annual household and vacancy tables, kept current as survey responses arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.io.partitioned import PartitionedTable
+from hearthline.io.tables import cached
+from hearthline.operators.rollup import rejects_apart
 from hearthline.plans.annual import DIVISION_YEAR, SURVEY_ROLLUP
 from hearthline.schema import STUDY_YEARS
 from hearthline.session import concurrently, output_folder
 from hearthline.sources import surveys
 from hearthline.sources.geography import read_states
 from hearthline.streaming.runner import run_stream, stream_table
+from hearthline.streaming.seen import SeenIds
 
 _SUMS = (
-    "response_id bigint, topic string, reason string, division string, total_households double, "
-    "rental_vacancy_rate_mass double, rental_vacancy_rate_weight double, year int, batch bigint"
+    "year int, division string, total_households double, "
+    "rental_vacancy_rate_mass double, rental_vacancy_rate_weight double"
 )
 _ANNUAL = "year int, division string, total_households double, rental_vacancy_rate double"
-_REJECTS = "response_id bigint, topic string, year int, reason string"
+_REJECTS = "response_id bigint, topic string, year int, reason string, batch bigint"
 
 
 def stream_survey_rollup(
@@ -29,28 +35,35 @@ def stream_survey_rollup(
 ) -> DataFrame:
     """Keep households and vacancy per division and year current, setting bad responses aside.
 
-    A body is parsed once and logged as a few sums per division. The years that a batch touches are
-    then added up again from the log, in which a response that came twice counts once.
+    Only responses that no earlier batch brought are parsed. Their sums are added to the stored
+    sums of their divisions and years, so no earlier response is ever counted again.
     """
     out_dir = output_folder(spark, out_dir)
-    log = PartitionedTable(spark, f"{out_dir}/response_sums", _SUMS, "year")
+    totals = PartitionedTable(spark, f"{out_dir}/response_sums", _SUMS, "year", small=True)
     annual = PartitionedTable(spark, f"{out_dir}/survey_rollup", _ANNUAL, "year", small=True)
     rejects = PartitionedTable(spark, f"{out_dir}/rejects/streamed_responses", _REJECTS, "year")
     states = read_states(spark, data_dir)
+    add_up = partial(SURVEY_ROLLUP.combine, keys=DIVISION_YEAR)
+
+    def publish(sums: DataFrame, batch_id: int) -> None:
+        located = sums.join(states, "state_fips")
+        merged = totals.merge(batch_id, located, totals.touched_by(located), add_up)
+        annual.replace_partitions(SURVEY_ROLLUP.finish(merged, DIVISION_YEAR))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        responses = surveys.distinct_responses(batch, *surveys.TOPIC_CODES, years=years)
-        areas = surveys.parse_responses(responses).join(states, "state_fips", "left")
-        keys = ["response_id", "topic", "reason", *DIVISION_YEAR]
-        log.append_batch(batch_id, SURVEY_ROLLUP.partial(areas, keys))
-
-        logged = log.read(log.touched_by(batch.withColumnRenamed("survey_year", "year")))
-        sums = logged.where("division IS NOT NULL").dropDuplicates(["response_id", *DIVISION_YEAR])
-        concurrently(
-            spark,
-            lambda: annual.replace_partitions(SURVEY_ROLLUP.finish(sums, DIVISION_YEAR)),
-            lambda: rejects.replace_partitions(surveys.unusable_responses(logged).distinct()),
-        )
+        wanted = surveys.on_topics(batch, *surveys.TOPIC_CODES, years=years)
+        wanted = wanted.withColumn("january", F.make_date("survey_year", F.lit(1), F.lit(1)))
+        seen = SeenIds(wanted, batch_id, f"{out_dir}/seen_responses", "response_id", "january")
+        keys = ["topic", "year", "state_fips", *rejects_apart("response_id")]
+        with cached(seen.flagged(wanted.dropDuplicates(["response_id"]))) as responses:
+            parsed = surveys.parse_responses(responses.where("new"))
+            with cached(SURVEY_ROLLUP.partial(parsed, keys)) as sums:
+                concurrently(
+                    spark,
+                    lambda: publish(sums, batch_id),
+                    lambda: rejects.append_batch(batch_id, surveys.unusable_responses(sums)),
+                )
+            seen.remember(responses)
 
     responses = stream_table(spark, data_dir, "survey_responses", files_per_batch)
     run_stream(responses.writeStream.foreachBatch(apply), out_dir, "survey_rollup", poll_every)

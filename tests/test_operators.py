@@ -92,7 +92,7 @@ def test_a_short_table_is_both_head_and_tail(spark):
 
 
 @pytest.mark.parametrize("hot_rows", [1, 100, 10_000], ids=["many_hot", "one_hot", "none_hot"])
-def test_histories_are_the_same_whichever_keys_are_sliced(spark, monkeypatch, hot_rows):
+def test_histories_are_the_same_whichever_keys_are_sliced(spark, tmp_path, monkeypatch, hot_rows):
     monkeypatch.setattr(layout, "MIN_HOT_ROWS", hot_rows)
     monkeypatch.setattr(layout, "MAX_HOT_ROWS", hot_rows)
     start = dt.datetime(2018, 11, 3, 23, 59, 59)
@@ -103,7 +103,9 @@ def test_histories_are_the_same_whichever_keys_are_sliced(spark, monkeypatch, ho
     kept = pd.DataFrame(deliveries, columns=rows.columns).groupby(["key", "time"]).max()
     history = kept.reset_index().groupby("key")["time"]
     expected = kept.reset_index().assign(version=history.cumcount() + 1, valid_to=history.shift(-1))
-    assert_same_rows(number_versions(rows, ["key"], "time", "id"), expected)
+    assert_same_rows(number_versions(rows, ["key"], "time", "id", tmp_path), expected)
+    stored = {table.name for table in tmp_path.glob("work/*")}
+    assert stored == (set() if hot_rows == 10_000 else {"hot_keys", "time_cuts"})
 
 
 def test_lines_through_degenerate_points(spark):

@@ -3,20 +3,20 @@
 The stops are simulated: a write is made to fail after damaging its target, as a lost process can.
 """
 
+import datetime as dt
 import os
 import shutil
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from hearthline.io.partitioned import PartitionedTable
 from hearthline.io.paths import finished_at
 from hearthline.plans import annual, divisions, rebuild, revisions, revisions_sql
 from hearthline.streaming import feed, feed_sql, responses, responses_sql
 from hearthline.streaming.scoring import stream_model_scoring
 from tests.brute_force import Design, with_calendar
+from tests.interruptions import add_file, stop_during_write, without_last_files
 from tests.support import assert_same_rows, read_input, rows_of, run_sql
 
 STREAMS = [
@@ -36,32 +36,6 @@ MERGES = [
 ]
 
 
-def stop_during_write(patch: pytest.MonkeyPatch, writes_before: int) -> None:
-    """Let some writes pass; of the next, delete every other folder that it wrote, and fail."""
-    write, calls = PartitionedTable._write, iter(range(1000))
-
-    def failing(table: PartitionedTable, *arguments) -> None:
-        before = set(Path(table.path).rglob("*.parquet"))
-        write(table, *arguments)
-        if next(calls) == writes_before:
-            written = set(Path(table.path).rglob("*.parquet")) - before
-            for folder in sorted({file.parent for file in written})[::2]:
-                shutil.rmtree(folder)
-            raise RuntimeError("simulated stop")
-
-    patch.setattr(PartitionedTable, "_write", failing)
-
-
-def without_last_files(source: str, target: Path) -> str:
-    """A copy of a data folder in which the last file of each growing table is still to come."""
-
-    def late(folder: str, _: list[str]) -> list[str]:
-        growing = Path(folder).stem in ("value_updates", "survey_responses", "market_panel")
-        return ["part-2.parquet"] if growing else []
-
-    return str(shutil.copytree(source, target, ignore=late))
-
-
 @pytest.mark.parametrize(("job", "sql"), STREAMS)
 def test_stream_resumes_after_a_stop_inside_a_late_batch(spark, rough_dir, tmp_path, job, sql):
     data, out = without_last_files(rough_dir, tmp_path / "data"), tmp_path / "out"
@@ -82,6 +56,18 @@ def test_merge_resumes_after_a_stop(spark, rough_dir, tmp_path, job, sql, writes
     assert_same_rows(job(spark, rough_dir, tmp_path, batches=1), run_sql(rough_dir, sql))
 
 
+@pytest.mark.parametrize(("job", "sql"), MERGES)
+def test_merge_takes_late_rows_whatever_their_time(spark, rough_dir, tmp_path, job, sql):
+    data, out = without_last_files(rough_dir, tmp_path / "data"), tmp_path / "out"
+    job(spark, data, out, batches=2)
+    last_time = pc.max(read_input(data, "value_updates")["received_at"]).as_py()
+    metros = run_sql(data, "FROM home_values WHERE regiontype = 'msa' AND statename = 'TX'")
+    at_last_time = (-1, metros["regionid"][0].as_py(), dt.date(2031, 1, 1), 5.0, *[last_time] * 2)
+    shutil.copytree(rough_dir, data, dirs_exist_ok=True)
+    add_file(data, "value_updates", "at_last_time", [at_last_time])
+    assert_same_rows(job(spark, data, out, batches=2), run_sql(data, sql))
+
+
 def test_refresh_rewrites_only_the_months_of_new_arrivals(spark, rough_dir, tmp_path):
     data, out = tmp_path / "data", tmp_path / "out"
     shutil.copytree(rough_dir, data, ignore=shutil.ignore_patterns("value_updates.parquet"))
