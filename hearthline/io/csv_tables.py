@@ -1,13 +1,18 @@
-"""CSV hand-over between stages, without losing digits, white space or line breaks."""
+"""CSV hand-over between stages and tools, without losing digits, white space or line breaks."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions import csv_text
 from hearthline.functions.text import quoted
-from hearthline.io.tables import expecting, require_columns
+from hearthline.io.tables import expecting
+
+# How spreadsheets, databases and statistics packages spell a missing value.
+MISSING_VALUES = ("", "#N/A", "<NA>", "N/A", "n/a", "NA", "NaN", "nan", "None", "NULL", "null")
+MAX_LAYOUTS = 1_000
+_MAX_BROADCAST_FILES = 50_000
 
 _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
@@ -19,9 +24,7 @@ _WRITE_OPTIONS = _DIALECT | {
 }
 
 _READ_OPTIONS = _DIALECT | {
-    "multiLine": True,
-    # Fail on a file whose header differs, instead of binding its columns by position.
-    "enforceSchema": False,
+    "recursiveFileLookup": True,
     # A bare empty cell is null in any case; this keeps a quoted empty cell as empty text.
     "nullValue": "\0",
 }
@@ -35,35 +38,72 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataF
     if order_by:
         rows = rows.orderBy(*map(F.asc_nulls_last, order_by))
     rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS).csv(path)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS)
+    return reader.csv(path, multiLine=True)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, *, line_breaks: bool) -> DataFrame:
     """Open a CSV file, or a folder of files with the same header, with every column as text."""
+    reader = spark.read.options(**_READ_OPTIONS)
     with expecting(path):
-        return spark.read.options(**_READ_OPTIONS).csv(path)
+        return reader.csv(path, multiLine=line_breaks, enforceSchema=False)
 
 
 def typed_cells(columns: Mapping[str, str]) -> list[Column]:
-    """Cast text columns to their declared types. An empty cell is null unless it stays text."""
-    cells = []
+    """Cast text columns to their declared types. Any but text reads ``MISSING_VALUES`` as null."""
+    spellings, cells = ", ".join(map(repr, MISSING_VALUES)), []
     for name, kind in columns.items():
-        text = quoted(name) if kind == "string" else f"nullif({quoted(name)}, '')"
+        text = quoted(name)
+        text = text if kind == "string" else f"if({text} IN ({spellings}), NULL, {text})"
         cells.append(F.expr(f"CAST({text} AS {kind})").alias(name))
     return cells
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    columns: Mapping[str, str],
+    *,
+    line_breaks: bool,
 ) -> DataFrame:
-    """Load the declared columns, bound by header name and cast to their types.
+    """Load the declared columns of all files in one scan, cast to their types.
 
-    Each path is read under its own header, so column order and further columns do not matter.
-    A missing path raises ``FileNotFoundError``, and missing columns a ``ValueError``.
+    Each file is read under its own header, so column order and further columns do not matter.
+    A missing path raises ``FileNotFoundError``, and missing columns a ``ValueError``. Only with
+    ``line_breaks`` may a quoted cell hold one, and then a file cannot be shared among tasks.
     """
-    layouts = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        text = read_csv_text(spark, path)
-        require_columns(text, columns, path)
-        layouts.append(text.select(*typed_cells(columns)))
-    return reduce(DataFrame.unionByName, layouts)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    headers = _headers(spark, paths)
+    tally = headers.groupBy("header").agg(F.min("file").alias("file"), F.count("*").alias("files"))
+    layouts = tally.take(MAX_LAYOUTS + 1)
+    if not layouts:
+        raise FileNotFoundError(f"No input found at {', '.join(paths)}")
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"Over {MAX_LAYOUTS:,} different headers in {', '.join(paths)}")
+    for header, file, _ in layouts:
+        if missing := [name for name in columns if name not in header]:
+            raise ValueError(f"{file} lacks required columns: {', '.join(missing)}")
+
+    cells = [f"_{place}" for place in range(max(len(layout.header) for layout in layouts))]
+    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
+    text = reader.options(**_READ_OPTIONS).csv(paths, multiLine=line_breaks)
+    if len(layouts) == 1:
+        picked = [cells[layouts[0].header.index(name)] for name in columns]
+    else:
+        places = F.array(*[F.array_position("header", name) for name in columns])
+        binding = headers.select("file", places.cast("array<int>").alias("places"))
+        few = sum(layout.files for layout in layouts) <= _MAX_BROADCAST_FILES
+        text = text.withColumn("file", F.col("_metadata.file_path"))
+        text = text.join(F.broadcast(binding) if few else binding, "file")
+        picked = [F.elt(F.col("places")[n], *cells) for n in range(len(columns))]
+    return text.select(*picked).toDF(*columns).select(*typed_cells(columns))
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``header`` of each ``file``: the cells of its first line that is not blank."""
+    with expecting(", ".join(paths)):
+        lines = spark.read.text(paths, recursiveFileLookup=True)
+    # One task reads a file's first split, in order, so its first row is the file's first line.
+    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    header = F.transform(csv_text.split_cells(F.first("value")), csv_text.unquote).alias("header")
+    return opening.groupBy(F.col("_metadata.file_path").alias("file")).agg(header)

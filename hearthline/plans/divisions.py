@@ -110,7 +110,7 @@ def enrich_stored_panel(
 
     base, *tables = concurrently(
         spark,
-        partial(read_csv, spark, stored("base_panel"), BASE_PANEL),
+        partial(read_csv, spark, stored("base_panel"), BASE_PANEL, line_breaks=True),
         partial(spark.read.parquet, stored("demographics")),
         *[partial(read_annual_csv, spark, stored(name), name, years) for name in HOUSING_FEATURES],
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.io.tables import cached, read_table, set_aside, write_table
+from hearthline.io.tables import read_table, set_aside, write_checked, write_table
 from hearthline.operators.layout import spread
 from hearthline.schema import STUDY_YEARS
 from hearthline.session import output_folder
@@ -55,10 +55,12 @@ def survey_response_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Flatten the saved survey responses into typed area rows, setting unusable ones aside."""
+    out_dir = output_folder(spark, out_dir)
     responses = read_table(spark, data_dir, "survey_responses")
     parsed = surveys.parse_responses(surveys.distinct_responses(responses, *surveys.TOPIC_CODES))
-    set_aside(surveys.unusable_responses(parsed), output_folder(spark, out_dir), "survey_responses")
-    located = surveys.usable_areas(parsed).join(read_states(spark, data_dir), "state_fips", "left")
+    usable, rejected = write_checked(parsed, f"{out_dir}/survey_response_rows")
+    set_aside(surveys.unusable_responses(rejected), out_dir, "survey_responses")
+    located = surveys.usable_areas(usable).join(read_states(spark, data_dir), "state_fips", "left")
     return located.select(
         "response_id",
         "area_no",
@@ -78,18 +80,18 @@ def county_archive_rows(
 ) -> DataFrame:
     """Unpack all county archives into one typed table, reporting the files that cannot be used."""
     out_dir = output_folder(spark, out_dir)
-    with cached(counties.parse_archives(read_table(spark, data_dir, "county_archives"))) as parsed:
-        unpacked = write_table(counties.usable_counties(parsed), f"{out_dir}/county_archive_rows")
-        set_aside(counties.unusable_members(parsed), out_dir, "county_archives")
-    return unpacked
+    parsed = counties.parse_archives(read_table(spark, data_dir, "county_archives"))
+    usable, rejected = write_checked(parsed, f"{out_dir}/county_archive_rows")
+    set_aside(counties.unusable_members(rejected), out_dir, "county_archives")
+    return counties.usable_counties(usable)
 
 
 def annual_feature_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = STUDY_YEARS
 ) -> DataFrame:
     """Type the regions' yearly feature lines, keep the study years, and set all others aside."""
-    lines = read_table(spark, data_dir, "region_annuals")
-    rejects = annuals.check_lines(lines, years).where("reason IS NOT NULL").drop("year", "value")
-    set_aside(rejects, output_folder(spark, out_dir), "region_annuals")
-    accepted = annuals.accepted_lines(lines, years)
-    return accepted.select("line_id", "regionid", "feature", "year", "value")
+    out_dir = output_folder(spark, out_dir)
+    checked = annuals.check_lines(read_table(spark, data_dir, "region_annuals"), years)
+    usable, rejected = write_checked(checked, f"{out_dir}/annual_feature_lines")
+    set_aside(rejected.drop("year", "value"), out_dir, "region_annuals")
+    return usable.select("line_id", "regionid", "feature", "year", "value")

@@ -26,16 +26,25 @@ DOWNLOADS = {
     "value_updates": ("value_updates.csv", partial(read_csv, columns=TABLES["value_updates"])),
     "market_panel": ("market_panel.csv", partial(read_csv, columns=TABLES["market_panel"])),
 }
+GROWING = ("home_values", "region_annuals", "value_updates", "market_panel")
 
 
-def land_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, line_breaks_in: str = ""
+) -> DataFrame:
     """Store the downloads in ``data_dir`` as input tables, together with the standard geography.
 
     Sources that were not downloaded are skipped. The result lists each table's number of rows.
+    The four growing CSV tables are split among tasks. Name in ``line_breaks_in``, with commas
+    between them, those whose quoted cells hold line breaks; each of their files is read whole.
     """
     out_dir = output_folder(spark, out_dir)
+    unsplit = set(filter(None, line_breaks_in.split(",")))
+    if not unsplit <= set(GROWING):
+        raise ValueError(f"line_breaks_in may name only {', '.join(GROWING)}")
+    options = {name: {"line_breaks": name in unsplit} for name in GROWING}
     tables = {
-        name: read(spark, f"{data_dir}/{place}")
+        name: read(spark, f"{data_dir}/{place}", **options.get(name, {}))
         for name, (place, read) in DOWNLOADS.items()
         if exists(spark, f"{data_dir}/{place}")
     }

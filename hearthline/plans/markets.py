@@ -9,9 +9,9 @@ from hearthline.io.csv_tables import read_csv, write_csv
 from hearthline.operators.layout import spread
 from hearthline.operators.ranking import head_and_tail
 from hearthline.operators.timeline import calendar_gaps, collapse_repeats, forward_fill
-from hearthline.schema import ANNUAL_COLUMNS, MONTHLY_MEASURES, STUDY_YEARS, TABLES
+from hearthline.schema import ANNUAL_COLUMNS, MEASURES, MONTHLY_MEASURES, STUDY_YEARS, TABLES
 from hearthline.session import output_folder
-from hearthline.sources.panels import Panel, read_market_panel
+from hearthline.sources.panels import Panel, market_panel, read_market_panel
 
 
 def panel_duplicate_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,25 @@ def panel_csv_round_trip(
     path = f"{output_folder(spark, out_dir)}/market_panel_csv"
     rows = read_market_panel(spark, data_dir).rows.withColumnRenamed("date", "obs_date")
     write_csv(spread(rows, "row_id"), path)
-    return read_csv(spark, path, TABLES["market_panel"])
+    return read_csv(spark, path, TABLES["market_panel"], line_breaks=True)
+
+
+def profile_panel_files(
+    spark: SparkSession, data_dir: str, *, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """Profile every measure per year in market panel CSV files; ``data_dir`` is where they lie.
+
+    The files may order their columns and spell missing values as they like. Large ones are shared
+    among tasks, unless their cells may hold ``quoted_line_breaks``.
+    """
+    table = read_csv(spark, str(data_dir), TABLES["market_panel"], line_breaks=quoted_line_breaks)
+    profiles = ", ".join(
+        f"struct('{name}' AS measure, count(*) AS panel_rows, count_if({name} IS NULL) AS missing, "
+        f"min({name}) AS minimum, max({name}) AS maximum, avg({name}) AS mean)"
+        for name in MEASURES
+    )
+    years = market_panel(table).rows.groupBy(F.year("date").alias("year"))
+    return years.agg(F.expr(f"array({profiles}) AS measures")).select("year", F.inline("measures"))
 
 
 def _fill_and_count(panel: Panel, years: range, max_months: int | None) -> DataFrame:

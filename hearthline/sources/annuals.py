@@ -34,7 +34,8 @@ def read_annual_csv(
     spark: SparkSession, path: str, measure: str, years: range = STUDY_YEARS
 ) -> DataFrame:
     """Load (division, year, measure) from CSV, keeping the complete rows of the study years."""
-    text = read_csv(spark, path, dict.fromkeys(("division", "year", measure), "string"))
+    columns = dict.fromkeys(("division", "year", measure), "string")
+    text = read_csv(spark, path, columns, line_breaks=True)
     lines = text.toDF("division", "year_text", "value_text")
     checked = _coerce(lines, F.when(F.col("division").isNull(), "missing_division"), years)
     return checked.where("reason IS NULL").select("division", "year", F.col("value").alias(measure))

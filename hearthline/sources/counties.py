@@ -46,7 +46,7 @@ _MEMBER_SCHEMA = pa.schema(
 _LINES_PER_BATCH = 50_000
 _MAX_HELD_BYTES = 32 << 20
 _MAX_CELL_LENGTH = 2**31 - 1
-# What the standard library raises for cut-off, corrupt, encrypted or wrongly encoded content.
+# What the standard library raises for cut-off, corrupt or encrypted content.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -177,7 +177,8 @@ def _read_profile(
     archive: zipfile.ZipFile, entry: zipfile.ZipInfo, year: int, with_lines: bool
 ) -> Iterator[dict]:
     csv.field_size_limit(_MAX_CELL_LENGTH)
-    with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="") as text:
+    # A byte that is not UTF-8 spoils its own character and not the whole member.
+    with io.TextIOWrapper(archive.open(entry), "utf-8-sig", errors="replace", newline="") as text:
         records = filter(None, csv.reader(text))
         header = next(records, [])
         chosen = {

@@ -1,7 +1,7 @@
 """Readers for downloaded files. Each gives the layout of one of the study's input tables.
 
-A path may be a file, a folder or a pattern, and every file is read by a task of its own. Ids are
-hashes of the file's place, so they do not change when further files arrive.
+A path may be a file, a folder or a pattern. Except for the wide table, a file is read whole by one
+task. Ids are hashes of the file's place, so they do not change when further files arrive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from hearthline.sources import counties
 from hearthline.sources.releases import data_records
 
 
-def read_wide_values(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_values(spark: SparkSession, path: str, *, line_breaks: bool) -> DataFrame:
     """Read the home-value CSV, with a row per region and a ``yyyy-MM-dd`` column per month."""
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, line_breaks=line_breaks)
     text = text.toDF(*map(normalise_name, text.columns))
     require_columns(text, TABLES["home_values"], path)
     values = [

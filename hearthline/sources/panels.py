@@ -69,7 +69,7 @@ def read_division_panel(spark: SparkSession, path: str) -> Panel:
     """Load an enriched division panel from CSV. Of repeated keys the first in the files counts."""
     if written_by_spark(spark, path):
         require_finished(spark, path)
-    rows = read_csv(spark, path, ENRICHED_PANEL)
+    rows = read_csv(spark, path, ENRICHED_PANEL, line_breaks=True)
     # A file is read whole by one task, so the running id follows the order of its lines.
     position = F.struct(F.input_file_name(), F.monotonically_increasing_id())
     keyed = rows.withColumn("position", position).where(all_present(["division", "date"]))

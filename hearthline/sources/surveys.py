@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import parse_number
-from hearthline.functions.text import missing_columns, strip, zero_pad
+from hearthline.functions.text import missing_columns, zero_pad
 from hearthline.operators.layout import with_parsed
+from hearthline.operators.lookup import broadcast_if_fits
 
 # The service's column codes for the measures of each topic.
 TOPIC_CODES = {
@@ -18,12 +19,24 @@ STATE_CODE = "state"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def distinct_responses(responses: DataFrame, *topics: str, years: range | None = None) -> DataFrame:
-    """The responses on the given topics and years, each once however often it was saved."""
+def on_topics(responses: DataFrame, *topics: str, years: range | None = None) -> DataFrame:
+    """The responses on the given topics and years."""
     wanted = responses.where(F.col("topic").isin(*topics))
-    if years is not None:
-        wanted = wanted.where(F.col("survey_year").between(years[0], years[-1]))
-    return wanted.select("response_id", "topic", "survey_year", "body").distinct()
+    return wanted.where(F.col("survey_year").between(years[0], years[-1])) if years else wanted
+
+
+def distinct_responses(stored: DataFrame, *topics: str, years: range | None = None) -> DataFrame:
+    """The stored responses on the given topics and years, each once however often it was saved.
+
+    The surplus copies are found from the ids alone, so no body is shuffled while they are few.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    columns = ["response_id", "topic", "survey_year", "body"]
+    copies = on_topics(stored, *topics, years=years).select(*columns, place)
+    tally = copies.groupBy("response_id").agg(F.min("place"), F.count("*")).toDF("id", "first", "n")
+    repeated = broadcast_if_fits(tally.where("n > 1").drop("n"))
+    surplus = F.expr("response_id = id AND place != first")
+    return copies.join(repeated, surplus, "left_anti").select(*columns)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -32,7 +45,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     An unusable response gives a single row with a ``reason`` and no area, so that one pass serves
     both :func:`usable_areas` and :func:`unusable_responses`.
     """
-    grids = with_parsed(responses, grid=F.from_json("body", "array<array<string>>", _STRICT_JSON))
+    grids = _with_grid(responses)
     header = F.get("grid", 0)
 
     def position(code: str) -> Column:
@@ -78,6 +91,20 @@ def unusable_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("response_id", "topic", "year", "reason")
 
 
+def _with_grid(responses: DataFrame) -> DataFrame:
+    """Replace the ``body`` by its ``grid`` of cells, null unless all of it is one JSON matrix.
+
+    The JSON reader stops at the end of the first value. To make it read on, the body is put in an
+    array before an end mark, which the body cannot hold itself since it is the body's hash.
+    """
+    mark = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',[["'), mark, F.lit('"]]]'))
+    parts = F.from_json(wrapped, "array<array<array<string>>>", _STRICT_JSON)
+    whole = F.expr("size(parts) = 2 AND get(parts, 1) = array(array(mark))")
+    parsed = with_parsed(responses, parts=parts, mark=mark, blank=F.expr("nvl(body, '') = ''"))
+    return parsed.withColumn("grid", F.when(whole, F.get("parts", 0))).drop("body", "parts", "mark")
+
+
 def _reason(header: Column) -> Column:
     required = F.coalesce(
         *[
@@ -85,11 +112,9 @@ def _reason(header: Column) -> Column:
             for topic, codes in TOPIC_CODES.items()
         ]
     )
-    # The JSON reader stops at the end of the first value and would overlook text after it.
-    trailing_text = strip(F.substring_index("body", "]", -1)) != ""
     return (
-        F.when(F.col("body").isNull() | (F.col("body") == ""), "empty_body")
-        .when(F.col("grid").isNull() | trailing_text, "malformed_body")
+        F.when(F.col("blank"), "empty_body")
+        .when(F.col("grid").isNull(), "malformed_body")
         .when(header.isNull(), "no_header")
         .otherwise(missing_columns(required, header))
     )

@@ -84,6 +84,12 @@ def profile(year: int) -> str:
     return f"ACSSPP1Y{year}.S0201-Data.csv"
 
 
+def with_last_member_damaged(archive: bytes) -> bytes:
+    """Spoil the checksum in the directory, which a reader notices only at the member's end."""
+    checksum = archive.rindex(b"PK\x01\x02") + 16
+    return archive[:checksum] + bytes(4) + archive[checksum + 4 :]
+
+
 @pytest.fixture
 def odd_archives(tmp_path) -> str:
     both_spellings = (
@@ -99,9 +105,9 @@ def odd_archives(tmp_path) -> str:
         f"folder/{profile(2016)}": both_spellings,
         profile(2017): "GEO_ID,NAME,S0201_006E\na,b,1\n",
         f"{profile(2018)}.bak": both_spellings,
-        profile(2019): b"\xff\xfe not text",
+        profile(2019): both_spellings,
     }
-    whole = zipped(members)
+    whole = with_last_member_damaged(zipped(members))
     return write_inputs(tmp_path, county_archives=[(1, whole), (2, whole[:80]), (3, zipped({}))])
 
 
@@ -126,6 +132,15 @@ def test_each_mean_has_its_own_weights_and_bad_files_are_reported(spark, odd_arc
     ]
 
 
+def test_a_byte_that_is_not_utf8_spoils_only_its_character(spark, tmp_path):
+    text = "GEO_ID,NAME,S0201_006E,S0201_099E,S0201_214E\na,Doña Ana,7,1,1\nb,Luna,8,1,1\n"
+    archive = zipped({profile(2012): text.encode("latin-1")})
+    data = write_inputs(tmp_path, county_archives=[(1, archive)])
+    audit, rows = audits.archive_layout_audit(spark, data), ingest.county_archive_rows(spark, data)
+    assert rows_of(audit, "status", "year", "data_rows") == [("ok", 2012, 2)]
+    assert rows_of(rows, "geo_name", "population") == [("Do\ufffda Ana", 7), ("Luna", 8)]
+
+
 def test_long_members_are_streamed_and_give_nothing_if_their_end_is_damaged(
     spark, tmp_path, monkeypatch
 ):
@@ -133,6 +148,6 @@ def test_long_members_are_streamed_and_give_nothing_if_their_end_is_damaged(
     monkeypatch.setattr(counties, "_LINES_PER_BATCH", 300)
     text = "GEO_ID,NAME,S0201_006E,S0201_099E,S0201_214E\n"
     text += "".join(f"id,name,{n},1,1\n" for n in range(5000))
-    archive = zipped({profile(2010): text, profile(2011): text.encode() + b"\xff"})
+    archive = with_last_member_damaged(zipped({profile(2010): text, profile(2011): text}))
     rows = ingest.county_archive_rows(spark, write_inputs(tmp_path, county_archives=[(1, archive)]))
     assert rows_of(rows, "year", "population") == [(2010, n) for n in range(5000)]
