@@ -1,95 +1,143 @@
 """Bootstrap confidence bands for trend lines, in one pass over the points.
 
-Drawing a thousand weights for every point would multiply the cost of the pass. Instead the points
-are dealt at random into buckets, each reduced to the moments that a line needs, and the buckets
-are resampled. Random buckets are independent draws from the same population as the points, so
-the refitted lines scatter in the same way (Chamandy et al., "Estimating Uncertainty for Massive
-Data Streams", 2012). With few points a bucket is mostly a single point.
+Every point enters every resample a Poisson(1) number of times, the form that drawing with
+replacement takes for many points (Chamandy et al., "Estimating Uncertainty for Massive Data
+Streams", 2012). The numbers come from a hash of the point's identity, so the bands do not depend
+on the partitioning or on retried tasks. A task hands on only a few sums per resample.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import all_present
 
-_BUCKETS = 8192
-_BAND_SCHEMA = "x string, grid_no int, x_value double, fitted double, lower double, upper double"
+RESAMPLES = 1000
+
+_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "sxy", "low", "high")
+_POINTS_AT_ONCE = 64
+_DRAW_BITS = 16
+_POISSON_QUANTILES = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]),
+    (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS),
+).astype(np.uint8)
+# A resample whose spread is below this share of its range squared has just one value of x.
+_NO_SPREAD = 1e-12
 
 
 def trend_bands(
     rows: DataFrame,
     identity: Sequence[str],
-    predictors: Sequence[str],
+    group: str,
+    x: str,
     y: str,
-    resamples: int = 1000,
+    resamples: int = RESAMPLES,
     confidence: float = 0.95,
     grid_size: int = 100,
     seed: int = 42,
 ) -> DataFrame:
-    """The line of ``y`` on each predictor with its percentile band, on an even grid of values.
+    """Each group's line of ``y`` on ``x`` with its percentile band, on an even grid of values.
 
-    ``identity`` names columns that tell rows apart. A constant predictor gives no rows.
+    ``identity`` names columns that tell a group's rows apart. A constant ``x`` gives no rows.
     """
-    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_BUCKETS)))
-    points = dealt.unpivot(["bucket", y], list(predictors), "x", "value")
-    buckets = (
-        points.where(all_present(["value", y]))
-        .groupBy("x", "bucket")
+    points = rows.where(all_present([x, y])).select(
+        F.col(group).alias("group"),
+        F.xxhash64(F.lit(seed), *identity).alias("lot"),
+        F.col(x).cast("double").alias("x"),
+        F.col(y).cast("double").alias("y"),
+    )
+    moments = ", ".join(f"{name} double" for name in _MOMENTS)
+    parts = points.sortWithinPartitions("group").mapInArrow(
+        partial(_resample, resamples), f"group {points.dtypes[0][1]}, resample long, {moments}"
+    )
+    grid = _lines(parts).selectExpr("*", f"explode(sequence(0, {grid_size - 1})) AS grid_no")
+    values = grid.selectExpr(
+        "*",
+        f"low + (high - low) * grid_no / {grid_size - 1} AS x_value",
+        "mean_y + slope * (x_value - mean_x) AS value",
+    )
+    tails = f"array({(1 - confidence) / 2}D, {(1 + confidence) / 2}D)"
+    bands = values.groupBy("group", "grid_no", "x_value").agg(
+        F.expr("bigint(max(n) FILTER (WHERE resample = 0)) AS points"),
+        F.expr("max(value) FILTER (WHERE resample = 0) AS fitted"),
+        F.expr(f"sort_array(percentile(value, {tails}) FILTER (WHERE resample > 0)) AS band"),
+    )
+    ends = [F.col("band")[0].alias("lower"), F.col("band")[1].alias("upper")]
+    key = F.col("group").alias(group)
+    return bands.select(key, "grid_no", "points", "x_value", "fitted", *ends)
+
+
+def times_drawn(lots: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each point, given by a 64-bit hash, enters each resample."""
+    # Multiplying by an odd number and keeping the top bits gives each resample a hash of its own.
+    multipliers = np.random.default_rng(0).integers(0, 2**64, resamples, np.uint64) | np.uint64(1)
+    draws = np.outer(lots.view(np.uint64), multipliers) >> np.uint64(64 - _DRAW_BITS)
+    return _POISSON_QUANTILES.take(draws.view(np.int64)).astype(float)
+
+
+def _lines(parts: DataFrame) -> DataFrame:
+    """Pool the tasks' moments into a line per group and resample, with the group's range of x."""
+    one_line = Window.partitionBy("group", "resample")
+    weight = F.sum("n").over(one_line)
+    centres = {f"all_{v}": F.sum(F.expr(f"n * mean_{v}")).over(one_line) / weight for v in "xy"}
+    pooled = (
+        parts.where("n > 0")
+        .withColumns(centres)
+        .groupBy("group", "resample")
         .agg(
-            F.count("*").alias("points"),
-            F.avg("value").alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.var_pop("value").alias("variance"),
-            F.covar_pop("value", y).alias("covariance"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
+            F.sum("n").alias("n"),
+            F.max("all_x").alias("mean_x"),
+            F.max("all_y").alias("mean_y"),
+            F.expr("sum(sxx + n * (mean_x - all_x) * (mean_x - all_x)) AS sxx"),
+            F.expr("sum(sxy + n * (mean_x - all_x) * (mean_y - all_y)) AS sxy"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
     )
+    one_group = Window.partitionBy("group")
+    extremes = {"low": F.min("low").over(one_group), "high": F.max("high").over(one_group)}
+    has_line = f"low < high AND sxx > {_NO_SPREAD} * (high - low) * (high - low)"
+    return pooled.withColumns(extremes).where(has_line).withColumn("slope", F.expr("sxy / sxx"))
+
+
+def _resample(resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of each group in a sorted partition: of all its points, then of each resample."""
+    stretches = chain.from_iterable(map(_by_group, batches))
+    for _, same_group in groupby(stretches, lambda stretch: stretch["group"][0].as_py()):
+        first = next(same_group)
+        centre = (first["x"][0].as_py(), first["y"][0].as_py())
+        moments = _weighted_moments(chain([first], same_group), centre, resamples)
+        keys = [pa.repeat(first["group"][0], resamples + 1), np.arange(resamples + 1)]
+        yield pa.record_batch([*keys, *moments], ["group", "resample", *_MOMENTS])
+
+
+def _by_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    codes = batch["group"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    edges = np.flatnonzero(np.diff(codes, prepend=-1, append=-1))
+    return (batch[start:end] for start, end in pairwise(edges))
 
-    def band(plot: pd.DataFrame) -> pd.DataFrame:
-        low, high = plot["low"].min(), plot["high"].max()
-        if low == high:
-            return pd.DataFrame()
-        grid = np.linspace(low, high, grid_size)
-        lines = _resampled_lines(plot.sort_values("bucket"), grid, resamples, seed)
-        tail = (1 - confidence) / 2
-        lower, upper = np.nanquantile(lines[1:], [tail, 1 - tail], axis=0)
-        return pd.DataFrame(
-            {
-                "x": plot["x"].iloc[0],
-                "grid_no": np.arange(grid_size),
-                "x_value": grid,
-                "fitted": lines[0],
-                "lower": lower,
-                "upper": upper,
-            }
-        )
 
-    return buckets.groupBy("x").applyInPandas(band, _BAND_SCHEMA)
-
-
-def _resampled_lines(
-    buckets: pd.DataFrame, grid: np.ndarray, resamples: int, seed: int
-) -> np.ndarray:
-    """Line values on the grid: for all buckets, then for each resample (NaN if it has no line)."""
-    count, points = len(buckets), buckets["points"].to_numpy()
-    centre_x = np.average(buckets["mean_x"], weights=points)
-    centre_y = np.average(buckets["mean_y"], weights=points)
-    dx, dy = buckets["mean_x"] - centre_x, buckets["mean_y"] - centre_y
-    dxx, dxy = buckets["variance"] + dx * dx, buckets["covariance"] + dx * dy
-    sums = points * np.array([np.ones(count), dx, dy, dxx, dxy])
-
-    random = np.random.default_rng(seed)
-    totals = [sums.sum(axis=1)]
-    for _ in range(resamples):
-        times_drawn = np.bincount(random.integers(count, size=count), minlength=count)
-        totals.append(sums @ times_drawn)
-    totals = np.array(totals).T[:, :, None]
-    x, y, xx, xy = totals[1:] / totals[0]
-    variance = xx - x * x
-    slope = (xy - x * y) / np.where(variance > 1e-12 * xx, variance, np.nan)
-    return centre_y + y + slope * (grid - centre_x - x)
+def _weighted_moments(
+    stretches: Iterable[pa.RecordBatch], centre: tuple[float, float], resamples: int
+) -> list[np.ndarray]:
+    sums, low, high = np.zeros((5, resamples + 1)), np.inf, -np.inf
+    for stretch in stretches:
+        lots, x, y = (stretch[name].to_numpy() for name in ("lot", "x", "y"))
+        dx, dy = x - centre[0], y - centre[1]
+        terms = np.array([np.ones(len(x)), dx, dy, dx * dx, dx * dy])
+        low, high = min(low, x.min()), max(high, x.max())
+        sums[:, 0] += terms.sum(axis=1)
+        for start in range(0, len(x), _POINTS_AT_ONCE):
+            some = slice(start, start + _POINTS_AT_ONCE)
+            sums[:, 1:] += terms[:, some] @ times_drawn(lots[some], resamples)
+    n = sums[0]
+    dx, dy = sums[1:3] / np.maximum(n, 1)
+    spreads = [sums[3] - n * dx * dx, sums[4] - n * dx * dy]
+    extremes = [np.full_like(n, low), np.full_like(n, high)]
+    return [n, centre[0] + dx, centre[1] + dy, *spreads, *extremes]

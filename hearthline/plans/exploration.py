@@ -10,7 +10,7 @@ from hearthline.functions.numbers import all_present
 from hearthline.io.csv_tables import write_csv
 from hearthline.io.tables import write_table
 from hearthline.operators import statistics
-from hearthline.operators.bootstrap import trend_bands
+from hearthline.operators.bootstrap import RESAMPLES, trend_bands
 from hearthline.operators.ranking import sample_per_group
 from hearthline.operators.timeline import previous_row, recent_values
 from hearthline.schema import INDICATORS, LABEL, STUDY_YEARS
@@ -165,11 +165,20 @@ def stratified_scatter_sample(
 
 
 def bootstrap_trend_bands(
-    spark: SparkSession, data_dir: str, *, resamples: int = 1000, seed: int = 42
+    spark: SparkSession, data_dir: str, *, resamples: int = RESAMPLES, seed: int = 42
 ) -> DataFrame:
     """Put 95% bootstrap confidence bands around the four trend lines of home value."""
-    rows = _market_rows(spark, data_dir)
-    return trend_bands(rows, ["market_id", "date"], PREDICTORS, LABEL, resamples, seed=seed)
+    key = ["market_id", "date"]
+    points = _market_rows(spark, data_dir).unpivot([*key, LABEL], list(PREDICTORS), "x", "value")
+    return trend_bands(points, key, "x", "value", LABEL, resamples, seed=seed).drop("points")
+
+
+def permit_trend_bands(
+    spark: SparkSession, data_dir: str, *, resamples: int = RESAMPLES, seed: int = 42
+) -> DataFrame:
+    """Put a 95% bootstrap band around each division's line of home value on permits."""
+    rows, key = _market_rows(spark, data_dir), ["market_id", "date"]
+    return trend_bands(rows, key, "division", "construction_permits", LABEL, resamples, seed=seed)
 
 
 def _market_rows(spark: SparkSession, data_dir: str) -> DataFrame:

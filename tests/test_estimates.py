@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearthline.operators.bootstrap import trend_bands
+from hearthline.operators.bootstrap import times_drawn, trend_bands
 from hearthline.plans import distributions, exploration
 from hearthline.plans.annual_sql import COUNTY_LINES
 from hearthline.plans.common_sql import METRO_MONTHS
@@ -80,25 +80,54 @@ def test_sample_depends_on_the_seed_but_not_on_storage(spark, rough_dir, tmp_pat
     assert first != rows_of(exploration.stratified_scatter_sample(spark, restored, size=20, seed=1))
 
 
-def test_bands_are_as_wide_as_robust_standard_errors_say(spark, data_dir, explored):
+def assert_as_wide_as_robust_standard_errors_say(band: pd.DataFrame, points: pd.DataFrame):
+    x, y = points.dropna().to_numpy().T
+    line = np.polynomial.Polynomial.fit(x, y, 1)
+    grid = np.linspace(x.min(), x.max(), 100)
+    leverage = (1 + np.outer(grid - x.mean(), x - x.mean()) / x.var()) / len(x)
+    half_width = 1.96 * np.linalg.norm(leverage * (y - line(x)), axis=1)
+    np.testing.assert_allclose(band["x_value"], grid)
+    np.testing.assert_allclose(band["fitted"], line(grid))
+    np.testing.assert_allclose(band["fitted"] - band["lower"], half_width, rtol=0.2)
+    np.testing.assert_allclose(band["upper"] - band["fitted"], half_width, rtol=0.2)
+
+
+def test_bands_of_the_four_trend_lines(spark, data_dir, explored):
     bands = exploration.bootstrap_trend_bands(spark, data_dir).toPandas().sort_values("grid_no")
     assert len(bands) == 400
     for name, band in bands.groupby("x"):
-        x, y = explored[[name, "zhvi"]].dropna().to_numpy().T
-        line = np.polynomial.Polynomial.fit(x, y, 1)
-        grid = np.linspace(x.min(), x.max(), 100)
-        leverage = (1 + np.outer(grid - x.mean(), x - x.mean()) / x.var()) / len(x)
-        half_width = 1.96 * np.linalg.norm(leverage * (y - line(x)), axis=1)
-        np.testing.assert_allclose(band["x_value"], grid)
-        np.testing.assert_allclose(band["fitted"], line(grid))
-        np.testing.assert_allclose(band["fitted"] - band["lower"], half_width, rtol=0.2)
-        np.testing.assert_allclose(band["upper"] - band["fitted"], half_width, rtol=0.2)
+        assert_as_wide_as_robust_standard_errors_say(band, explored[[name, "zhvi"]])
+
+
+def test_bands_of_each_division(spark, delivered_dir):
+    rows = run_sql(delivered_dir, EXPLORED_ROWS).to_pandas()
+    bands = exploration.permit_trend_bands(spark, delivered_dir).toPandas().sort_values("grid_no")
+    assert len(bands) == 100 * rows["division"].nunique()
+    for division, band in bands.groupby("division"):
+        points = rows.loc[rows["division"] == division, ["construction_permits", "zhvi"]].dropna()
+        assert set(band["points"]) == {len(points)}
+        assert_as_wide_as_robust_standard_errors_say(band, points)
+
+
+def test_single_points_are_resampled_however_they_are_partitioned(spark, configure):
+    rows = spark.range(20_000).selectExpr("id", "'all' AS g", "sqrt(id) AS x", "id % 7 AS y")
+    whole = trend_bands(rows.coalesce(1), ["id"], "g", "x", "y", 50, grid_size=2).toPandas()
+    lots, x, y = rows.selectExpr("xxhash64(42, id)", "x", "y").toArrow().columns
+    draws = times_drawn(lots.to_numpy(), 50)
+    assert (draws.mean(), draws.var()) == pytest.approx((1, 1), abs=0.01)
+    assert np.abs(np.corrcoef(draws.T) - np.eye(50)).max() < 0.04
+    at_zero = [np.polyfit(x, y, 1, w=np.sqrt(weights))[1] for weights in draws.T]
+    band = whole.query("grid_no == 0")[["lower", "upper"]]
+    np.testing.assert_allclose(band, [np.quantile(at_zero, [0.025, 0.975])])
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 333)
+    split = trend_bands(rows.repartition(5), ["id"], "g", "x", "y", 50, grid_size=2)
+    assert_same_rows(split, whole)
 
 
 def test_a_constant_predictor_has_no_band(spark):
     rows = spark.range(3).selectExpr("id", "0.1D AS flat", "id * 1D AS rising", "id * 2D AS y")
-    bands = trend_bands(rows, ["id"], ["flat", "rising"], "y", grid_size=2)
-    assert rows_of(bands) == [
-        ("rising", 0, 0, *[pytest.approx(0)] * 3),
-        ("rising", 1, 2, *[pytest.approx(4)] * 3),
+    points = rows.unpivot(["id", "y"], ["flat", "rising"], "name", "x")
+    assert rows_of(trend_bands(points, ["id"], "name", "x", "y", grid_size=2)) == [
+        ("rising", 0, 3, 0, *[pytest.approx(0)] * 3),
+        ("rising", 1, 3, 2, *[pytest.approx(4)] * 3),
     ]
