@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.io.csv_tables import write_csv
 from hearthline.io.tables import cached, small_table
-from hearthline.models.forest import MAX_DEPTH, ForestModel, fit_forest
+from hearthline.models.forest import ForestModel, Growth, fit_forest
 from hearthline.models.linear import PREDICTION, RIDGE_ALPHA, LinearModel
 from hearthline.models.metrics import ranked, score
 from hearthline.models.study import Study
@@ -45,14 +45,14 @@ def fit_models(
     study: Study,
     kinds: Sequence[str] = ALL_KINDS,
     alpha: float = RIDGE_ALPHA,
-    max_depth: int = MAX_DEPTH,
+    growth: Growth = Growth(),
 ) -> dict[str, Model]:
     """Fit each kind on the study's training rows, keyed by the name it is reported under."""
     check_kinds(kinds)
     fitters = {
         "linear": study.training.least_squares,
         "ridge": partial(study.training.ridge, alpha),
-        "forest": partial(fit_forest, study, max_depth=max_depth),
+        "forest": partial(fit_forest, study, growth),
     }
     return {MODEL_NAMES[kind]: fitters[kind]() for kind in kinds}
 

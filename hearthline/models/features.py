@@ -100,8 +100,8 @@ class FeatureSpace:
         return rows.withColumns(
             {
                 "time_index": months_since(self.origin, "date"),
-                "division_no": _level_number(F.col("division"), self.divisions, "string"),
-                "month_no": _level_number(F.month("date"), self.months, "int"),
+                "division_no": _level_number(F.col("division"), self.divisions),
+                "month_no": _level_number(F.month("date"), self.months),
             }
         )
 
@@ -130,8 +130,10 @@ class FeatureSpace:
         return np.column_stack(columns).astype(float)
 
 
-def _level_number(value: Column, levels: Sequence, kind: str) -> Column:
-    return F.array_position(F.lit(list(levels)).cast(f"array<{kind}>"), value).cast("int")
+def _level_number(value: Column, levels: Sequence) -> Column:
+    if not levels:
+        return F.lit(0)
+    return F.array_position(F.lit(list(levels)), value).cast("int")
 
 
 @dataclass(frozen=True)

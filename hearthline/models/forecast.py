@@ -5,17 +5,23 @@ Annual figures describe a whole year and appear after it, so they enter twelve m
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.months import shift_month
 from hearthline.functions.numbers import all_present
-from hearthline.models.features import FeatureSpace
+from hearthline.models.features import FeatureSpace, split_date
 from hearthline.models.linear import PREDICTION, LinearModel, LinearProblem, predict_by
+from hearthline.models.metrics import mean_absolute_error, root_mean_squared_error
+from hearthline.models.study import Study
 from hearthline.operators.moments import CellSummary
+from hearthline.operators.ranking import first_per_key
 from hearthline.operators.timeline import with_months_away
 from hearthline.schema import ANNUAL_COLUMNS, LABEL, MONTHLY_MEASURES, STUDY_YEARS
+from hearthline.sources.panels import Panel
 
 HORIZONS = (1, 3)
 ACTUAL = "actual_zhvi"
@@ -45,28 +51,92 @@ def per_horizon(history: DataFrame, horizons: Sequence[int]) -> DataFrame:
     return stacked.withColumn("target_date", F.add_months("date", "horizon"))
 
 
-def summarise(history: DataFrame, horizons: Sequence[int]) -> CellSummary:
-    """The statistics of all horizons in one pass. Its cells also show the ``complete`` months."""
-    examples = per_horizon(history, horizons)
-    return CellSummary.collect(examples, ["horizon", "date", "complete"], [*_INPUTS, ACTUAL])
-
-
-def fit_horizons(
-    summary: CellSummary, horizons: Sequence[int], known_before: dt.date = dt.date.max
-) -> dict[int, LinearModel]:
-    """A ridge model for each horizon that has labelled origins with a target before the date."""
-    cells, models = summary.cells, {}
-    for horizon in horizons:
-        in_time = cells["date"] < shift_month(known_before, -horizon)
-        known = summary.where((cells["horizon"] == horizon) & in_time)
-        if known.rows:
-            moments = known.pooled(_SPACE.of_cells(known.cells))
-            models[horizon] = LinearProblem(_SPACE, moments).ridge()
-    return models
-
-
-def predict(examples: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
-    """Add the forecast to the rows of :func:`per_horizon` whose horizon has a model."""
+def predict(
+    examples: DataFrame, models: Mapping[int, LinearModel], key: str = "horizon"
+) -> DataFrame:
+    """Add the forecast to the rows whose ``key`` names a model, and leave out the others."""
     if not models:
         return examples.limit(0).withColumn(PREDICTION, F.lit(None).cast("double"))
-    return predict_by(examples.where(F.col("horizon").isin(*models)), "horizon", models)
+    return predict_by(examples.where(F.col(key).isin(*models)), key, models)
+
+
+def from_latest(history: DataFrame, entity: str, models: Mapping[int, LinearModel]) -> DataFrame:
+    """Each entity's forecast for every horizon that has a model, from its latest origin."""
+    latest = first_per_key(origins(history), [entity], [F.desc("date")])
+    ahead = latest.withColumn("horizon", F.explode(F.lit(list(models)).cast("array<int>")))
+    return predict(ahead.withColumn("target_date", F.add_months("date", "horizon")), models)
+
+
+def against_naive(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the forecasts' errors beside those of repeating the last value."""
+    scores = forecasts.groupBy(*keys).agg(
+        F.count("*").alias("test_rows"),
+        mean_absolute_error(PREDICTION, ACTUAL).alias("mae"),
+        root_mean_squared_error(PREDICTION, ACTUAL).alias("rmse"),
+        *naive_errors(),
+    )
+    return scores.withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
+
+
+def naive_errors() -> list[Column]:
+    """Aggregate to the errors of repeating each origin's own value."""
+    return [
+        mean_absolute_error(LABEL, ACTUAL).alias("naive_mae"),
+        root_mean_squared_error(LABEL, ACTUAL).alias("naive_rmse"),
+    ]
+
+
+@dataclass(frozen=True)
+class Forecaster:
+    """A panel's ridge forecasts. One pass serves all horizons, with and without a holdout."""
+
+    panel: Panel
+    horizons: Sequence[int] = HORIZONS
+
+    @cached_property
+    def summary(self) -> CellSummary:
+        """The statistics of every horizon and month. Its cells also show the complete months."""
+        examples = per_horizon(self._history(), self.horizons)
+        return CellSummary.collect(examples, ["horizon", "date", "complete"], [*_INPUTS, ACTUAL])
+
+    @cached_property
+    def split_date(self) -> dt.date | None:
+        """The first month of the holdout; ``None`` if no month is complete."""
+        return split_date(self.summary.cells["date"][self.summary.cells["complete"]])
+
+    def study(self, horizon: int) -> Study:
+        """One horizon's origins, but for those before the holdout whose target lies in it."""
+        cut = self.split_date or dt.date.max
+        straddles = (F.col("date") < cut) & (F.col("target_date") >= cut)
+        rows = per_horizon(origins(self._history()), [horizon]).where(~straddles)
+        columns = [self.panel.entity, "date", "target_date", "division", *_INPUTS, ACTUAL]
+        cells = self.summary.cells
+        clear = (cells["date"] < shift_month(cut, -horizon)) | (cells["date"] >= cut)
+        own = self.summary.where((cells["horizon"] == horizon) & clear)
+        return Study(rows.select(columns), self.panel.entity, ACTUAL, own, _SPACE, cut)
+
+    def models(self, known_before: dt.date = dt.date.max) -> dict[int, LinearModel]:
+        """A model for each horizon that has labelled origins with a target before the date."""
+        cells, models = self.summary.cells, {}
+        for horizon in self.horizons:
+            in_time = cells["date"] < shift_month(known_before, -horizon)
+            known = self.summary.where((cells["horizon"] == horizon) & in_time)
+            if known.rows:
+                models[horizon] = LinearProblem.of(_SPACE, known).ridge()
+        return models
+
+    def holdout(self) -> DataFrame:
+        """Forecast from every holdout month with models that saw no value from the holdout."""
+        cut = self.split_date
+        history = self._history(cut and shift_month(cut, -12))
+        examples = per_horizon(origins(history).where(F.col("date") >= cut), self.horizons)
+        return predict(examples.where(F.isnotnull(ACTUAL)), self.models(cut) if cut else {})
+
+    def outlook(self) -> DataFrame:
+        """Forecast from each entity's latest origin, with nothing held out."""
+        return from_latest(self._history(), self.panel.entity, self.models())
+
+    def _history(self, since: dt.date | None = None) -> DataFrame:
+        rows = self.panel.first_rows()
+        rows = rows.where(F.col("date") >= since) if since else rows
+        return with_history(rows, self.panel.entity, self.horizons)

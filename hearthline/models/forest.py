@@ -1,7 +1,9 @@
 """The random forest of home value, grown by MLlib over all training rows."""
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -11,17 +13,30 @@ from hearthline.io.tables import cached
 from hearthline.models.features import Scaler
 from hearthline.models.linear import PREDICTION
 from hearthline.models.study import Study
-from hearthline.operators.layout import task_count
 
 TREES = 100
 SEED = 42
 MAX_DEPTH = 8
 MAX_BINS = 32
+# MLlib's own 256 MB exhausts a small executor's heap.
+HISTOGRAM_MB = 32
 
 # Every task returns a histogram for every open node, so tasks should be few and large.
-_TASK_ROWS = (2_000, 1_000_000)
-# Each running task holds this much of them. MLlib's 256 MB exhausts a small executor's heap.
-_HISTOGRAM_MB = 32
+_FEW_TASKS = 8
+_MIN_TASK_ROWS = 2_000
+_MAX_TASK_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Growth:
+    """How deep trees grow, and among how many thresholds of a feature they choose.
+
+    ``histogram_mb`` is what a task may hold at once. More saves passes and changes no result.
+    """
+
+    max_depth: int = MAX_DEPTH
+    max_bins: int = MAX_BINS
+    histogram_mb: int = HISTOGRAM_MB
 
 
 @dataclass(frozen=True)
@@ -52,28 +67,32 @@ class ForestModel:
 
 
 def fit_forest(
-    study: Study, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    study: Study, growth: Growth = Growth(), trees: int = TREES, seed: int = SEED
 ) -> ForestModel:
     """Grow regression trees on bootstrap samples, with every feature eligible at every split.
 
-    MLlib draws its samples per partition, so the rows are first laid out by key. The same seed
-    then gives the same forest however the input is stored, and after the loss of an executor.
+    MLlib draws its samples per partition, so the rows are first laid out by key, in partitions
+    whose number follows from the rows alone. The same seed then gives the same forest however the
+    input is stored, on any number of cores, and after the loss of an executor.
     """
-    scaler, period = study.training.scaler, study.period(before=study.split_date)
+    exact, period = study.training.scaler, study.period(before=study.split_date)
+    # The last digits of a mean depend on the order in which it was summed.
+    scaler = Scaler(exact.space, *np.float32([exact.mean, exact.scale]).astype(float))
     key = [study.entity, "date"]
-    tasks = task_count(study.rows.sparkSession, period.rows, *_TASK_ROWS)
+    few = min(_FEW_TASKS, math.ceil(period.rows / _MIN_TASK_ROWS))
+    tasks = max(few, math.ceil(period.rows / _MAX_TASK_ROWS))
     laid_out = study.train_rows.repartition(tasks, *key).sortWithinPartitions(*key)
     vector = array_to_vector("features").alias("features")
     examples = scaler.transform(laid_out).select(vector, study.label)
     estimator = RandomForestRegressor(
         labelCol=study.label,
         numTrees=trees,
-        maxDepth=max_depth,
-        maxBins=MAX_BINS,
+        maxDepth=growth.max_depth,
+        maxBins=growth.max_bins,
         featureSubsetStrategy="all",
         seed=seed,
         cacheNodeIds=True,
-        maxMemoryInMB=_HISTOGRAM_MB,
+        maxMemoryInMB=growth.histogram_mb,
     )
     with cached(examples):
         fitted = estimator.fit(examples)

@@ -16,7 +16,7 @@ from hearthline.io.paths import require_finished
 from hearthline.io.tables import small_table, write_table
 from hearthline.models.features import FeatureSpace, Scaler, sql_doubles
 from hearthline.models.weights import lasso_weights, normal_equations, ridge_weights
-from hearthline.operators.moments import Moments
+from hearthline.operators.moments import CellSummary, Moments
 
 PREDICTION = "predicted_zhvi"
 RIDGE_ALPHA = 1.0
@@ -108,6 +108,11 @@ class LinearProblem:
     space: FeatureSpace
     moments: Moments
 
+    @classmethod
+    def of(cls, space: FeatureSpace, summary: CellSummary) -> "LinearProblem":
+        """The regression on all rows of some cells."""
+        return cls(space, summary.pooled(space.of_cells(summary.cells)))
+
     @property
     def scaler(self) -> Scaler:
         """The standardisation that these rows give."""
@@ -135,6 +140,13 @@ class LinearProblem:
         gram, target = normal_equations(self.moments)
         return self._model(lasso_weights(gram, target, alpha * self.moments.rows))
 
+    def rmse(self, model: LinearModel) -> float:
+        """The root mean squared error on these rows of a model that may come from others."""
+        residual = np.append(model.weights / model.scaler.scale, -1)
+        bias = residual @ (self.moments.mean - np.append(model.scaler.mean, model.intercept))
+        variance = residual @ self.moments.scatter @ residual / self.moments.rows
+        return float(np.sqrt(max(variance, 0) + bias * bias))
+
     def explained_share(self, feature: str) -> float | None:
         """The share of a feature's variance that the others explain; ``None`` if it has none."""
         gram, _ = normal_equations(self.moments)

@@ -20,8 +20,10 @@ def root_mean_squared_error(predicted: str, actual: str) -> Column:
     return F.sqrt(_mean_squared_error(predicted, actual))
 
 
-def score(predictions: DataFrame, keys: Sequence[Column | str], actual: str = LABEL) -> DataFrame:
-    """Per group: ``test_rows``, ``bias``, ``mae``, ``rmse`` and ``r2``.
+def score(
+    predictions: DataFrame, keys: Sequence[Column | str], actual: str = LABEL, *more: Column
+) -> DataFrame:
+    """Per group: ``test_rows``, ``bias``, ``mae``, ``rmse``, ``r2`` and any ``more`` aggregates.
 
     R² is measured against the group's own mean, and is null where the actual values are all equal.
     """
@@ -32,6 +34,7 @@ def score(predictions: DataFrame, keys: Sequence[Column | str], actual: str = LA
         mean_absolute_error(PREDICTION, actual).alias("mae"),
         root_mean_squared_error(PREDICTION, actual).alias("rmse"),
         F.when(varies(actual), 1 - unexplained).alias("r2"),
+        *more,
     )
 
 

@@ -42,10 +42,14 @@ class Study:
         measures: Sequence[str] = INDICATORS,
         label: str = LABEL,
         train_share: float = TRAIN_SHARE,
+        apart: Sequence[str] = (),
     ) -> "Study":
-        """Study any label on rows that have a division, a date and all the given measures."""
+        """Study any label on rows that have a division, a date and all the given measures.
+
+        The summary keeps the values of the ``apart`` columns in cells of their own.
+        """
         check_share(train_share)
-        summary = CellSummary.collect(rows, ["division", "date"], [*measures, label])
+        summary = CellSummary.collect(rows, [*apart, "division", "date"], [*measures, label])
         space = FeatureSpace.fit(summary.cells, measures)
         first_test_date = split_date(summary.cells["date"], train_share) or dt.date.max
         return cls(rows, entity, label, summary, space, first_test_date)
@@ -59,7 +63,7 @@ class Study:
         """The regression whose training rows are those of a period."""
         if period.rows == 0:
             raise ValueError("There are no labelled training rows to fit a model on")
-        return LinearProblem(self.space, period.pooled(self.space.of_cells(period.cells)))
+        return LinearProblem.of(self.space, period)
 
     @cached_property
     def training(self) -> LinearProblem:

@@ -86,6 +86,16 @@ class MonthlySeries:
         ]
         return months.selectExpr("* EXCEPT (series, slot)", *cells)
 
+    def values_during(self, since: Column, until: Column) -> Column:
+        """The part of ``series`` from one date up to another, for :meth:`melt_part`."""
+        return self._during(F.col("series"), since, until)
+
+    def melt_part(self, part: str, value: str, since: Column, until: Column) -> DataFrame:
+        """As :meth:`melt`, for rows that carry only their :meth:`values_during` a period."""
+        dates = self._calendar_during(since, until)["date"].alias("date")
+        months = self.rows.select("*", F.inline(F.arrays_zip(dates, F.col(part).alias(value))))
+        return months.where("date IS NOT NULL").drop(part)
+
     @property
     def _length(self) -> int:
         return max(self.slots, default=0) + 1
@@ -98,6 +108,9 @@ class MonthlySeries:
         return F.expr(f"CAST({pairs} AS array<struct<slot: int, date: date>>)")
 
     def _calendar_during(self, since: Column, until: Column) -> Column:
+        return self._during(self._calendar(), since, until)
+
+    def _during(self, by_slot: Column, since: Column, until: Column) -> Column:
         first = F.greatest(months_since(self.start, since), F.lit(0))
         end = F.least(months_since(self.start, until), F.lit(self._length))
-        return F.slice(self._calendar(), first + 1, F.greatest(end - first, F.lit(0)))
+        return F.slice(by_slot, first + 1, F.greatest(end - first, F.lit(0)))

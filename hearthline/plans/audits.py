@@ -1,16 +1,19 @@
 """Audits that show what the loads and the model preparation silently leave out."""
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.months import month_number_of, months_since
 from hearthline.functions.numbers import NUMBER_TEXT
 from hearthline.functions.text import last_piece, strip
-from hearthline.io.tables import read_table, small_table
+from hearthline.io.tables import pinned, read_table, small_table
 from hearthline.models.features import TRAIN_SHARE, occupied_cells, split_date
-from hearthline.models.study import Study
 from hearthline.operators.layout import gather_unless_hot
+from hearthline.operators.moments import collect_cells
+from hearthline.plans.preparation import subset
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.sources import counties, surveys
 from hearthline.sources.geography import read_states
@@ -94,26 +97,32 @@ def numeric_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_row_attrition(
-    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Account for every panel row: used for training, used for testing, or dropped, and why."""
-    panel = read_market_panel(spark, data_dir)
-    calendar = occupied_cells(panel.complete_rows(), ["date"])["date"]
-    checks = {f"missing_{name}": F.isnull(name) for name in (*INDICATORS, LABEL)}
-    checks |= {"train": F.col("date") < split_date(calendar, train_share), "test": F.lit(True)}
-    fate_no = F.coalesce(*[F.when(holds, n) for n, holds in enumerate(checks.values())])
-    rows = gather_unless_hot(panel.rows.withColumn("fate_no", fate_no), "market_id")
-
+    gaps = [F.when(F.isnull(name), f"missing_{name}") for name in (*INDICATORS, LABEL)]
+    rows = read_market_panel(spark, data_dir).rows.withColumn("gap", F.coalesce(*gaps))
     # Copies of a key collapse first, so the window sees a row per division at most.
-    copies = rows.groupBy("market_id", "date", "division").agg(
-        F.count("*").alias("copies"),
-        F.min("row_id").alias("first_id"),
-        F.min_by("fate_no", "row_id").alias("fate_no"),
+    key = ["market_id", "date"]
+    copies = (
+        gather_unless_hot(rows, "market_id")
+        .groupBy(*key, "division")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("row_id").alias("first_id"),
+            F.min_by("gap", "row_id").alias("gap"),
+        )
     )
-    leads = F.col("first_id") == F.min("first_id").over(Window.partitionBy("market_id", "date"))
-    fates = copies.withColumns(
-        {"firsts": leads.cast("bigint"), "first_fate": F.get(F.lit(list(checks)), "fate_no")}
-    ).selectExpr(
+    leads = F.col("first_id") == F.min("first_id").over(Window.partitionBy(*key))
+    keys = pinned(copies.withColumn("firsts", leads.cast("bigint")), out_dir, "panel_keys")
+
+    complete = keys.where(f"firsts = 1 AND nvl(gap = 'missing_{LABEL}', true)")
+    first_test_date = split_date(occupied_cells(complete, ["date"])["date"], train_share)
+    fates = keys.withColumn("first_fate", F.coalesce("gap", subset(first_test_date))).selectExpr(
         "division",
         "year(date) AS year",
         "market_id",
@@ -128,25 +137,33 @@ def model_row_attrition(
 def extrapolation_report(
     spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
-    """Measure how much of the holdout lies outside the training range, beyond a forest's reach."""
-    study = Study.of(read_market_panel(spark, data_dir), train_share)
-    train = study.period(before=study.split_date)
-    if train.rows == 0:
+    """Measure how much of the holdout lies outside the training range, beyond a forest's reach.
+
+    Only each month's extremes are fetched, so there may be any number of divisions.
+    """
+    rows, measures = read_market_panel(spark, data_dir).complete_rows(), (*INDICATORS, LABEL)
+    extremes = [
+        F.expr(f"{end}({name}) FILTER (WHERE labelled) AS {end}_{name}")
+        for name in measures
+        for end in ("min", "max")
+    ]
+    months = collect_cells(rows.groupBy("date").agg(*extremes), ["date"]).to_pandas()
+    first_test_date = split_date(months["date"], train_share) or dt.date.min
+    train = months[months["date"] < first_test_date].dropna()
+    if train.empty:
         return small_table(spark, [], _EXTRAPOLATION_COLUMNS)
-    time_index = study.space.of_cells(train.cells)[:, 0]
-    ranges = zip(
-        (*INDICATORS, LABEL, "time_index"),
-        (*train.low.min(axis=0), time_index.min()),
-        (*train.high.max(axis=0), time_index.max()),
-        strict=True,
-    )
+    origin = months["date"].min()
+    time_index = train["date"].map(month_number_of) - month_number_of(origin)
+    ranges = {name: (train[f"min_{name}"].min(), train[f"max_{name}"].max()) for name in measures}
+    ranges["time_index"] = (time_index.min(), time_index.max())
     variables = ", ".join(
         f"struct('{name}' AS variable, {low}D AS train_min, {high}D AS train_max, "
         f"count(*) AS test_rows, count_if({name} < {low}D) AS below, "
         f"count_if({name} > {high}D) AS above)"
-        for name, low, high in ranges
+        for name, (low, high) in ranges.items()
     )
-    divisions = study.space.indexed(study.test_rows).groupBy("division")
+    holdout = rows.where(F.col("labelled") & (F.col("date") >= first_test_date))
+    divisions = holdout.withColumn("time_index", months_since(origin, "date")).groupBy("division")
     counts = divisions.agg(F.expr(f"array({variables}) AS variables"))
     report = counts.select("division", F.inline("variables"))
     return report.withColumn("outside_share", F.expr("(below + above) / test_rows"))

@@ -1,55 +1,34 @@
 """Forecasts of each market's home value a month and a quarter ahead."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hearthline.functions.months import shift_month
-from hearthline.io.tables import write_table
-from hearthline.models import forecast
-from hearthline.models.features import split_date
-from hearthline.models.forecast import ACTUAL, HORIZONS
+from hearthline.io.csv_tables import write_csv
+from hearthline.io.tables import cached, pinned, small_table, write_table
+from hearthline.models import experiment
+from hearthline.models.forecast import ACTUAL, HORIZONS, Forecaster, against_naive, naive_errors
+from hearthline.models.forest import HISTOGRAM_MB, MAX_BINS, MAX_DEPTH, Growth
 from hearthline.models.linear import PREDICTION
-from hearthline.models.metrics import mean_absolute_error, root_mean_squared_error
-from hearthline.operators.ranking import first_per_key
-from hearthline.plans.metros import metro_enriched_panel
+from hearthline.models.metrics import score
 from hearthline.schema import LABEL
-from hearthline.session import output_folder
-from hearthline.sources.panels import Panel, read_market_panel
+from hearthline.session import concurrently, output_folder
+from hearthline.sources.panels import read_market_panel
 
-
-def holdout_forecasts(panel: Panel, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Forecast from every holdout month with models that saw no value from the holdout."""
-    rows = panel.first_rows()
-    summary = forecast.summarise(forecast.with_history(rows, panel.entity, horizons), horizons)
-    first_test_date = split_date(summary.cells["date"][summary.cells["complete"]])
-    models = {}
-    if first_test_date:
-        models = forecast.fit_horizons(summary, horizons, known_before=first_test_date)
-        rows = rows.where(F.col("date") >= shift_month(first_test_date, -12))
-    origins = forecast.origins(forecast.with_history(rows, panel.entity, horizons))
-    examples = forecast.per_horizon(origins.where(F.col("date") >= first_test_date), horizons)
-    return forecast.predict(examples.where(F.isnotnull(ACTUAL)), models)
-
-
-def against_naive(forecasts: DataFrame) -> DataFrame:
-    """Per horizon and division, the forecasts' errors beside those of repeating the last value."""
-    scores = forecasts.groupBy("horizon", "division").agg(
-        F.count("*").alias("test_rows"),
-        mean_absolute_error(PREDICTION, ACTUAL).alias("mae"),
-        root_mean_squared_error(PREDICTION, ACTUAL).alias("rmse"),
-        mean_absolute_error(LABEL, ACTUAL).alias("naive_mae"),
-        root_mean_squared_error(LABEL, ACTUAL).alias("naive_rmse"),
-    )
-    return scores.withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
+_COMPARISON_COLUMNS = (
+    "model string, split_date date, train_rows bigint, test_rows bigint, "
+    "mae double, rmse double, r2 double, naive_mae double, naive_rmse double"
+)
 
 
 def value_forecasts(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Forecast each market's home value from earlier data only, beside what then happened."""
-    return holdout_forecasts(read_market_panel(spark, data_dir), horizons).select(
+    holdout = Forecaster(read_market_panel(spark, data_dir), horizons).holdout()
+    return holdout.select(
         "market_id", "date", "horizon", "target_date", "division", ACTUAL, PREDICTION
     )
 
@@ -58,34 +37,58 @@ def forecast_vs_naive(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Score the forecasts against repeating the latest value; ``relative_mae`` below 1 is a win."""
-    return against_naive(holdout_forecasts(read_market_panel(spark, data_dir), horizons))
+    holdout = Forecaster(read_market_panel(spark, data_dir), horizons).holdout()
+    return against_naive(holdout, ["horizon", "division"])
 
 
-def metro_forecast_scores(
+def future_value_outlook(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     horizons: Sequence[int] = HORIZONS,
 ) -> DataFrame:
-    """Build the metro panel from the raw sources, and score its forecasts against naive ones."""
-    panel = Panel.of(metro_enriched_panel(spark, data_dir, out_dir), entity="regionid")
-    return against_naive(holdout_forecasts(panel, horizons))
+    """Publish each market's forecasts from its latest complete month, with nothing held out."""
+    outlook = Forecaster(read_market_panel(spark, data_dir), horizons).outlook()
+    columns = ["market_id", "horizon", "date", "target_date", "division", LABEL, PREDICTION]
+    return write_table(outlook.select(columns), f"{output_folder(spark, out_dir)}/value_outlook")
 
 
-def future_value_outlook(
+def forecast_model_comparison(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    horizons: Sequence[int] = HORIZONS,
+    horizon: int = 1,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
 ) -> DataFrame:
-    """Publish each market's forecasts from its latest complete month, with nothing held out."""
-    panel = read_market_panel(spark, data_dir)
-    history = forecast.with_history(panel.first_rows(), panel.entity, horizons)
-    models = forecast.fit_horizons(forecast.summarise(history, horizons), horizons)
-    latest = first_per_key(forecast.origins(history), [panel.entity], [F.desc("date")])
-    outlook = forecast.predict(forecast.per_horizon(latest, horizons), models).select(
-        "market_id", "horizon", "date", "target_date", "division", LABEL, PREDICTION
-    )
-    return write_table(outlook, f"{output_folder(spark, out_dir)}/value_outlook")
+    """Compare the three models on next month's home value; write their forecasts and rankings.
+
+    Without training or without test origins there is nothing to compare, and no row.
+    """
+    out_dir = output_folder(spark, out_dir)
+    study = Forecaster(read_market_panel(spark, data_dir), [horizon]).study(horizon)
+    if not (study.test_count and study.period(before=study.split_date).rows):
+        return small_table(spark, [], _COMPARISON_COLUMNS)
+    study = replace(study, rows=pinned(study.labelled_rows(), out_dir, "origins"))
+    models = experiment.fit_models(study, growth=Growth(max_depth, max_bins, histogram_mb))
+    forecasts = study.test_rows
+    for name, model in models.items():
+        forecasts = model.predict(forecasts, name)
+    shown, folder = ["market_id", "date", "target_date", "division", ACTUAL], f"{out_dir}/forecasts"
+
+    def write(holdout: DataFrame, name: str) -> None:
+        experiment.write_predictions(holdout.drop(LABEL), name, folder)
+        experiment.write_ranking(spark, name, models[name], folder)
+
+    with cached(forecasts.select(*shown, LABEL, *models)) as holdout:
+        errors = score(experiment.by_model(holdout, models), ["model"], ACTUAL, *naive_errors())
+        writes = [partial(write, holdout, name) for name in models]
+        scores, *_ = concurrently(spark, errors.drop("bias").collect, *writes)
+    split = (study.split_date, study.training.moments.rows)
+    rows = [(name, *split, *figures) for name, *figures in sorted(scores)]
+    comparison = small_table(spark, rows, _COMPARISON_COLUMNS)
+    write_csv(comparison.coalesce(1), f"{folder}/model_comparison")
+    return comparison

@@ -13,14 +13,14 @@ from hearthline.io.tables import small_table
 from hearthline.models import experiment
 from hearthline.models.experiment import LINEAR_KINDS, MODEL_NAMES
 from hearthline.models.features import occupied_cells
-from hearthline.models.forest import MAX_DEPTH, SEED, fit_forest
+from hearthline.models.forest import HISTOGRAM_MB, MAX_BINS, MAX_DEPTH, SEED, Growth, fit_forest
 from hearthline.models.inspection import partial_dependence, permutation_scores
 from hearthline.models.linear import predict_each
 from hearthline.models.metrics import ranked, score
 from hearthline.models.per_market import fit_two_way_effects
 from hearthline.models.study import Study
 from hearthline.operators.timeline import with_months_away
-from hearthline.plans.preparation import market_study
+from hearthline.plans.preparation import market_study, stored_market_study
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import read_market_panel
@@ -50,19 +50,37 @@ def coefficient_ranking(
 
 
 def forest_importances(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_depth: int = MAX_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
 ) -> DataFrame:
     """Rank the features by their share of the random forest's reduction in squared error."""
-    forest = fit_forest(market_study(spark, data_dir), max_depth=max_depth)
+    study = stored_market_study(spark, data_dir, out_dir)
+    forest = fit_forest(study, Growth(max_depth, max_bins, histogram_mb))
     experiment.write_ranking(spark, MODEL_NAMES["forest"], forest, output_folder(spark, out_dir))
     return small_table(spark, ranked(forest.influence), _RANKING_COLUMNS)
 
 
-def top_drivers(spark: SparkSession, data_dir: str, *, count: int = 15) -> DataFrame:
+def top_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    count: int = 15,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
+) -> DataFrame:
     """List the most influential features of each of the three models, side by side."""
+    study = stored_market_study(spark, data_dir, out_dir)
+    models = experiment.fit_models(study, growth=Growth(max_depth, max_bins, histogram_mb))
     rows = [
         (name, rank, feature, value)
-        for name, model in experiment.fit_models(market_study(spark, data_dir)).items()
+        for name, model in models.items()
         for feature, value, rank in ranked(model.influence)[:count]
     ]
     return small_table(spark, rows, "model string, rank int, feature string, value double")
@@ -142,6 +160,33 @@ def growth_driver_ranking(
     return small_table(spark, ranked(study.problem(known).ridge().influence), _RANKING_COLUMNS)
 
 
+def value_change_attribution(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
+    """Split each market's twelve-month change in home value into dollars per driver.
+
+    An effect is the driver's change times its least-squares weight per unit.
+    """
+    study = market_study(spark, data_dir)
+    drivers, model = study.space.numeric, study.training.least_squares()
+    earlier = {f"{name}_before": (name, -months) for name in (LABEL, *drivers)}
+    pairs = with_months_away(study.space.indexed(study.labelled_rows()), study.entity, **earlier)
+    # Adding zero turns the negative zero of an unchanged driver into a plain one.
+    effects = [
+        f"({name} - {name}_before) * {per_unit}D + 0 AS {name}_effect"
+        for name, per_unit in zip(drivers, model.weights / model.scaler.scale)
+    ]
+    changes = pairs.where("zhvi_before IS NOT NULL").selectExpr(
+        study.entity, "date", "division", "zhvi - zhvi_before AS zhvi_change", *effects
+    )
+    explained = " + ".join(f"{name}_effect" for name in drivers)
+    sizes = {name: f"abs({name}_effect)" for name in sorted(INDICATORS)}
+    leaders = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
+    return changes.selectExpr(
+        "*",
+        f"zhvi_change - ({explained}) AS unexplained",
+        f"CASE nullif(greatest({', '.join(sizes.values())}), 0) {leaders} END AS top_driver",
+    )
+
+
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the other features explain each numeric one and so unsettle its weight."""
     problem = market_study(spark, data_dir).training
@@ -168,7 +213,14 @@ def market_effects_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_interaction_profile(
-    spark: SparkSession, data_dir: str, *, quantiles: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    quantiles: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9),
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
 ) -> DataFrame:
     """Map the forest's mean holdout prediction over a grid of income and rental vacancy.
 
@@ -176,8 +228,8 @@ def forest_interaction_profile(
     income at the same vacancy. ``scarcity_premium`` is how far that gain exceeds the one at the
     highest vacancy: where it is positive, scarcity amplifies income.
     """
-    study = market_study(spark, data_dir)
-    forest = fit_forest(study)
+    study = stored_market_study(spark, data_dir, out_dir)
+    forest = fit_forest(study, Growth(max_depth, max_bins, histogram_mb))
     axes = ["median_income", "rental_vacancy_rate"]
     levels = study.train_rows.approxQuantile(axes, sorted(quantiles), relativeError=0.0001)
     cells = partial_dependence(forest, study, dict(zip(axes, levels))).toDF(
@@ -190,13 +242,23 @@ def forest_interaction_profile(
     return cells.withColumn("income_lift", lift).withColumn("scarcity_premium", premium)
 
 
-def forest_holdout_importance(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def forest_holdout_importance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    seed: int = SEED,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
+) -> DataFrame:
     """Rank the features by how much the forest's holdout error rises when each one is shuffled.
 
     Unlike the importances from training, this shows what the forest relies on for unseen months.
     """
-    study = market_study(spark, data_dir)
-    variants = permutation_scores(fit_forest(study), study, seed).collect()
+    study = stored_market_study(spark, data_dir, out_dir)
+    forest = fit_forest(study, Growth(max_depth, max_bins, histogram_mb))
+    variants = permutation_scores(forest, study, seed).collect()
     scores = {row.feature: row for row in variants}
     base = scores.pop(None, None)
     order = sorted(scores.items(), key=lambda item: (-item[1].rmse, item[0]))

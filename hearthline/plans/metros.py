@@ -42,7 +42,7 @@ _VINTAGE_COLUMNS = {
 def metro_base_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every metro month its division's price index and the national unemployment rate."""
     values = read_metros(spark, data_dir).melt("zhvi")
-    panel = join_monthly_sources(values, *_monthly_indicators(spark, data_dir))
+    panel = join_monthly_sources(values, *monthly_indicators(spark, data_dir))
     return panel.select("regionid", "date", "state_abbr", "division", *MONTHLY_MEASURES)
 
 
@@ -55,25 +55,26 @@ def metro_enriched_panel(
     months. The values are shuffled once, still packed, which serves both the join and the fill.
     """
     metros = read_metros(spark, data_dir, months_of(years))
-    indexes, rates = _monthly_indicators(spark, data_dir)
+    indexes, rates = monthly_indicators(spark, data_dir)
     own_features = _features_by_year(read_region_lines(spark, data_dir, years))
     demographics = _per_state_and_year(demographics_by_state(spark, data_dir), data_dir, years)
     # A year without a month in the panel passes no figure on to later years.
     panel_months = indexes.where(F.col("date").isin(metros.months))
     panel_years = panel_months.select("division", F.trunc("date", "year").alias("date")).distinct()
 
+    the_year = (F.col("january"), F.add_months("january", 12))
     yearly = (
         metros.rows.repartition("regionid")
         .join(own_features, "regionid", "left")
         .join(broadcast_if_small(panel_years), "division")
-        .withColumn("year", F.year("date"))
+        .withColumns({"year": F.year("date"), "january": F.col("date")})
+        .withColumn("values", metros.values_during(*the_year))
         .join(demographics, ["state_abbr", "division", "year"], "left")
         .withColumn("features", F.try_element_at("by_year", "year"))
-        .select("regionid", "division", "series", "date", *DEMOGRAPHICS, "features.*")
+        .select("regionid", "division", "values", "date", "january", *DEMOGRAPHICS, "features.*")
     )
-    filled = fill_annual_columns(yearly, "regionid").withColumnRenamed("date", "january")
-    the_year = (F.col("january"), F.add_months("january", 12))
-    months = metros.with_rows(filled).melt("zhvi", during=the_year)
+    filled = fill_annual_columns(yearly, "regionid").drop("date")
+    months = metros.with_rows(filled).melt_part("values", "zhvi", *the_year)
     panel = join_monthly_sources(months, indexes, rates)
     path = f"{output_folder(spark, out_dir)}/metro_enriched_panel"
     return write_table(panel.select("regionid", "date", "division", *MEASURES), path)
@@ -174,7 +175,7 @@ def _features_by_year(lines: DataFrame) -> DataFrame:
     return yearly.groupBy("regionid").agg(by_year.alias("by_year"))
 
 
-def _monthly_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def monthly_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The price indexes and unemployment rates, averaged so that repeated keys multiply no rows."""
     indexes = price_index_series(spark, data_dir).groupBy("division", "date")
     rates = unemployment_series(spark, data_dir).groupBy("date")

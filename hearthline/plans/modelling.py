@@ -13,13 +13,13 @@ from hearthline.io.tables import small_table, write_table
 from hearthline.models import experiment
 from hearthline.models.experiment import ALL_KINDS, LINEAR_KINDS, MODEL_NAMES
 from hearthline.models.features import TRAIN_SHARE, FeatureSpace, occupied_cells, split_date
-from hearthline.models.forest import MAX_DEPTH
+from hearthline.models.forest import HISTOGRAM_MB, MAX_BINS, MAX_DEPTH, Growth
 from hearthline.models.linear import PREDICTION, RIDGE_ALPHA, LinearModel, predict_by, predict_each
 from hearthline.models.metrics import score
 from hearthline.models.per_market import predict_per_entity
 from hearthline.models.study import Study
 from hearthline.operators.timeline import previous_row
-from hearthline.plans.preparation import market_study, subset
+from hearthline.plans.preparation import market_study, stored_market_study, subset
 from hearthline.schema import INDICATORS, LABEL
 from hearthline.session import output_folder
 from hearthline.sources.panels import read_market_panel
@@ -40,11 +40,13 @@ def model_comparison(
     train_share: float = TRAIN_SHARE,
     alpha: float = RIDGE_ALPHA,
     max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
 ) -> DataFrame:
     """Fit the models on one split, write their predictions and rankings, and compare scores."""
     experiment.check_kinds(models)
-    study = market_study(spark, data_dir, train_share)
-    fitted = experiment.fit_models(study, models, alpha, max_depth)
+    study = stored_market_study(spark, data_dir, out_dir, train_share)
+    fitted = experiment.fit_models(study, models, alpha, Growth(max_depth, max_bins, histogram_mb))
     return experiment.report_models(study, fitted, output_folder(spark, out_dir))
 
 
@@ -61,10 +63,18 @@ def ridge_predictions(
 
 
 def forest_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_depth: int = MAX_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    histogram_mb: int = HISTOGRAM_MB,
 ) -> DataFrame:
     """Fit the random forest and write its predictions for the holdout months."""
-    return _write_holdout(market_study(spark, data_dir), "forest", out_dir, max_depth=max_depth)
+    study = stored_market_study(spark, data_dir, out_dir)
+    growth = Growth(max_depth, max_bins, histogram_mb)
+    return _write_holdout(study, "forest", out_dir, growth=growth)
 
 
 def holdout_errors_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +186,7 @@ def per_market_models(
     return predict_per_entity(labelled, "market_id", space, first_test_date, min_train_rows, alpha)
 
 
-def _write_holdout(study: Study, kind: str, out_dir: str | None, **settings: float) -> DataFrame:
+def _write_holdout(study: Study, kind: str, out_dir: str | None, **settings: object) -> DataFrame:
     holdout = experiment.predict_holdout(study, experiment.fit_models(study, [kind], **settings))
     out_dir = output_folder(holdout.sparkSession, out_dir)
     return experiment.write_predictions(holdout, MODEL_NAMES[kind], out_dir)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.io.tables import small_table
+from hearthline.io.tables import cached, pinned, small_table
 from hearthline.models import features
 from hearthline.models.features import TRAIN_SHARE, FeatureSpace
 from hearthline.models.study import Study
@@ -22,6 +22,15 @@ def market_study(spark: SparkSession, data_dir: str, train_share: float = TRAIN_
     return Study.of(read_market_panel(spark, data_dir), train_share)
 
 
+def stored_market_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None, train_share: float = TRAIN_SHARE
+) -> Study:
+    """As :func:`market_study`, for jobs of many passes: the usable rows are found only once."""
+    panel = read_market_panel(spark, data_dir)
+    rows = pinned(panel.complete_rows(), out_dir, "usable_rows")
+    return Study.of_rows(rows, panel.entity, train_share=train_share)
+
+
 def subset(split_date: dt.date | None) -> Column:
     """The ``subset`` column: train before the split date, test from it on."""
     return F.when(F.col("date") < split_date, "train").otherwise("test").alias("subset")
@@ -34,10 +43,10 @@ def model_ready_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     keys = ["market_id", "date", "division"]
     rows = read_market_panel(spark, data_dir).complete_rows().select(*keys, *MEASURES)
-    space = FeatureSpace.fit(features.occupied_cells(rows))
     path = f"{output_folder(spark, out_dir)}/model_ready_table"
     # Two divisions, and so two dummy columns, may differ by case alone.
-    with setting(spark, "spark.sql.caseSensitive", True):
+    with cached(rows), setting(spark, "spark.sql.caseSensitive", True):
+        space = FeatureSpace.fit(features.occupied_cells(rows))
         space.encode(rows, [*keys, LABEL]).write.parquet(path, mode="overwrite")
 
     def dummy_name(family: str) -> Column:

@@ -10,7 +10,7 @@ from hearthline.io.csv_tables import read_csv
 from hearthline.models import experiment
 from hearthline.models.experiment import ALL_KINDS, MODEL_NAMES
 from hearthline.models.features import TRAIN_SHARE
-from hearthline.models.forest import MAX_DEPTH
+from hearthline.models.forest import Growth
 from hearthline.models.linear import PREDICTION, RIDGE_ALPHA
 from hearthline.models.study import Study
 from hearthline.plans import divisions, exploration
@@ -18,6 +18,9 @@ from hearthline.schema import STUDY_YEARS
 from hearthline.session import concurrently, output_folder
 from hearthline.sources.panels import read_division_panel
 
+# The calendar bounds the division panel, so its trees can afford to grow deeper.
+DIVISION_GROWTH = Growth(max_depth=12, histogram_mb=128)
+
 _HOLDOUT_ROW = {"division_name": "string", "date": "date", "actual_zhvi": "double"}
 
 
@@ -29,12 +32,14 @@ def model_stored_panel(
     models: Sequence[str] = ALL_KINDS,
     train_share: float = TRAIN_SHARE,
     alpha: float = RIDGE_ALPHA,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int = DIVISION_GROWTH.max_depth,
+    max_bins: int = DIVISION_GROWTH.max_bins,
+    histogram_mb: int = DIVISION_GROWTH.histogram_mb,
 ) -> DataFrame:
     """Compare the models on an enriched division panel; ``data_dir`` is its CSV file or folder."""
     experiment.check_kinds(models)
     study = Study.of(read_division_panel(spark, data_dir), train_share)
-    fitted = experiment.fit_models(study, models, alpha, max_depth)
+    fitted = experiment.fit_models(study, models, alpha, Growth(max_depth, max_bins, histogram_mb))
     return experiment.report_models(study, fitted, output_folder(spark, out_dir))
 
 
@@ -47,12 +52,20 @@ def explore_stored_panel(
 
 
 def division_model_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = STUDY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    years: range = STUDY_YEARS,
+    max_depth: int = DIVISION_GROWTH.max_depth,
+    max_bins: int = DIVISION_GROWTH.max_bins,
+    histogram_mb: int = DIVISION_GROWTH.histogram_mb,
 ) -> DataFrame:
     """Build the enriched division panel from the raw sources and compare the three models on it."""
     out_dir = output_folder(spark, out_dir)
     divisions.enriched_panel(spark, data_dir, out_dir, years=years)
-    return model_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir)
+    growth = {"max_depth": max_depth, "max_bins": max_bins, "histogram_mb": histogram_mb}
+    return model_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir, **growth)
 
 
 def division_exploration_report(
@@ -71,6 +84,9 @@ def full_rebuild(
     *,
     years: range = STUDY_YEARS,
     resume: bool = False,
+    max_depth: int = DIVISION_GROWTH.max_depth,
+    max_bins: int = DIVISION_GROWTH.max_bins,
+    histogram_mb: int = DIVISION_GROWTH.histogram_mb,
 ) -> DataFrame:
     """Rebuild the annual tables, both division panels and the three models' holdout predictions.
 
@@ -95,7 +111,8 @@ def full_rebuild(
     if due(["enriched_panel"], feeders):
         divisions.enrich_stored_panel(spark, out_dir, out_dir, years=years)
     if due(experiment.REPORT_FOLDERS, ["enriched_panel"]):
-        model_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir)
+        growth = {"max_depth": max_depth, "max_bins": max_bins, "histogram_mb": histogram_mb}
+        model_stored_panel(spark, f"{out_dir}/enriched_panel", out_dir, **growth)
     return _side_by_side(spark, out_dir)
 
 
@@ -104,7 +121,7 @@ def _side_by_side(spark: SparkSession, out_dir: str) -> DataFrame:
 
     def predictions_of(kind: str) -> DataFrame:
         path = f"{out_dir}/{MODEL_NAMES[kind]}_predictions"
-        written = read_csv(spark, path, _HOLDOUT_ROW | {PREDICTION: "double"})
+        written = read_csv(spark, path, _HOLDOUT_ROW | {PREDICTION: "double"}, line_breaks=True)
         return written.withColumnRenamed(PREDICTION, f"{kind}_zhvi")
 
     tables = map(predictions_of, ALL_KINDS)

@@ -6,12 +6,21 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
-from hearthline.plans import forecasting, influence, modelling, preparation
+from hearthline.plans import forecasting, influence, metro_forecasts, modelling, preparation
 from hearthline.plans.metros_sql import METRO_ENRICHED_PANEL
-from hearthline.schema import ANNUAL_COLUMNS, INDICATORS, MONTHLY_MEASURES
+from hearthline.schema import INDICATORS
 from hearthline.streaming.scoring import stream_model_scoring
 from tests import brute_force
-from tests.brute_force import Design, Fit, cut, first_rows, months_away, scores
+from tests.brute_force import (
+    Design,
+    Fit,
+    cut,
+    first_rows,
+    forecast_examples,
+    holdout_forecasts,
+    months_away,
+    scores,
+)
 from tests.support import assert_same_rows, csv_rows, read_input, run_sql
 
 PENALTIES = {"Linear_Regression": 0.0, "Ridge_Regression": 1.0}
@@ -221,29 +230,6 @@ def test_market_effects_equal_a_fit_with_all_dummies(spark, data_dir, design, co
     assert_same_rows(influence.market_effects_regression(spark, data_dir), expected, CLOSE)
 
 
-def forecast_examples(rows: pd.DataFrame, horizon: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The origins with their labels, and their raw features."""
-    year_ago = months_away(rows, ["zhvi", *ANNUAL_COLUMNS], -12).add_suffix("_year_ago")
-    seasons = pd.DataFrame({f"month_{n + 1}": rows["month"] % 12 == n for n in range(1, 12)})
-    features = pd.concat([rows[[*MONTHLY_MEASURES, "month"]], year_ago, seasons], axis=1)
-    features = features.astype(float).dropna()
-    target = (pd.to_datetime(rows["date"]) + pd.DateOffset(months=horizon)).dt.date
-    actual = months_away(rows, ["zhvi"], horizon)["zhvi"]
-    labelled = rows.assign(horizon=horizon, target_date=target, actual_zhvi=actual)
-    return labelled.loc[features.index], features
-
-
-def holdout_forecasts(panel: pd.DataFrame) -> pd.DataFrame:
-    split, parts = cut(Design.of(panel).rows["date"]), []
-    for horizon in (1, 3):
-        rows, features = forecast_examples(panel, horizon)
-        labelled = rows["actual_zhvi"].notna()
-        train, test = labelled & (rows["target_date"] < split), labelled & (rows["date"] >= split)
-        fit = Fit.of(features[train], rows["actual_zhvi"][train], 1.0)
-        parts.append(rows[test].assign(predicted_zhvi=fit.predict(features[test])))
-    return pd.concat(parts, ignore_index=True)
-
-
 def assert_scores_of(result, forecasts: pd.DataFrame):
     groups = []
     for (horizon, division), rows in forecasts.groupby(["horizon", "division"]):
@@ -267,7 +253,8 @@ def test_forecast_vs_naive(spark, data_dir):
 def test_metro_forecast_scores(spark, data_dir):
     metros = run_sql(data_dir, METRO_ENRICHED_PANEL).to_pandas()
     panel = brute_force.with_calendar(metros.rename(columns={"regionid": "market_id"}))
-    assert_scores_of(forecasting.metro_forecast_scores(spark, data_dir), holdout_forecasts(panel))
+    result = metro_forecasts.metro_forecast_scores(spark, data_dir)
+    assert_scores_of(result, holdout_forecasts(panel))
 
 
 def test_future_value_outlook(spark, data_dir):
@@ -280,3 +267,19 @@ def test_future_value_outlook(spark, data_dir):
         parts.append(rows.loc[latest].assign(predicted_zhvi=fit.predict(features.loc[latest])))
     result = forecasting.future_value_outlook(spark, data_dir)
     assert_same_rows(result, pd.concat(parts)[result.columns], CLOSE)
+
+
+def test_value_change_attribution(spark, data_dir):
+    design = Design.of(first_rows(data_dir))
+    fit, drivers = design.fit(0.0), [*INDICATORS, "time_index"]
+    rows = design.rows.assign(time_index=design.features["time_index"]).dropna(subset="zhvi")
+    change = (rows[["zhvi", *drivers]] - months_away(rows, ["zhvi", *drivers], -12)).dropna()
+    effects = change[drivers] * (fit.weights / fit.scale)[drivers]
+    sizes = effects[sorted(INDICATORS)].abs()
+    expected = rows.join(effects.add_suffix("_effect"), how="inner").assign(
+        zhvi_change=change["zhvi"],
+        unexplained=change["zhvi"] - effects.sum(axis=1),
+        top_driver=sizes.idxmax(axis=1).where(sizes.max(axis=1) > 0, None),
+    )
+    result = influence.value_change_attribution(spark, data_dir)
+    assert_same_rows(result, expected[result.columns], 1e-5)

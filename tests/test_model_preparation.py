@@ -142,6 +142,13 @@ def test_a_panel_with_too_many_levels_is_refused(spark, small_dir, monkeypatch):
         preparation.feature_scaler(spark, small_dir)
 
 
+def test_extrapolation_needs_no_cell_per_division(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(moments, "MAX_CELLS", 200)
+    assert audits.extrapolation_report(spark, small_dir).count() > 0
+    with pytest.raises(ValueError, match="Too many levels"):
+        preparation.feature_scaler(spark, small_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "rows"),
     [
@@ -157,6 +164,8 @@ def test_a_panel_with_too_many_levels_is_refused(spark, small_dir, monkeypatch):
         (modelling.per_market_models, 0),
         (influence.lasso_driver_stability, 0),
         (influence.market_effects_regression, 8),
+        (exploration.permit_trend_bands, 0),
+        (forecasting.forecast_model_comparison, 0),
         (forecasting.value_forecasts, 0),
         (forecasting.future_value_outlook, 0),
     ],
