@@ -1,8 +1,8 @@
 """Sharding by best-fit-decreasing bin packing of groups that must stay together.
 
-Best fit is sequential, but it needs only to know how many groups there are of each size. That
-histogram has at most ``sqrt(2 * bytes)`` rows, 14 million for 100 TB, so one task can pack it while
-groups and documents stay spread over the cluster. The result is that of the sequential algorithm.
+Best fit is sequential, but it needs only to know how many groups there are of each size. Sizes
+beyond 16 kB are rounded up, by at most 0.013%, so that histogram has under 420,000 rows for any
+corpus. One task packs it, while groups and documents stay spread over the cluster.
 """
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from hearthline.operators.lookup import broadcast_if_fits, look_up
 
 ROW_OVERHEAD_BYTES = 8
 _RANKS_PER_BLOCK = 1024
+_SIGNIFICANT_BITS = 14
 
 
 def assign_shards(
@@ -49,7 +50,7 @@ def assign_shards(
             (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
         )
     )
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
+    groups = rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size"))
     homes = pinned(_place_groups(groups, shards, capacity))
     housed = look_up(rows, homes, "group", "doc_id")
     slotted = with_positions(housed, ["group", "doc_id"], "slot", within=["shard"])
@@ -89,6 +90,11 @@ def _place_groups(groups: DataFrame, shards: int | None, capacity: int | None) -
     return met.where(F.col("rank").between(F.col("first"), F.col("last"))).select("group", "shard")
 
 
+def _rounded_up(size: Column) -> Column:
+    spare_bits = F.greatest(F.length(F.bin(size)) - _SIGNIFICANT_BITS, F.lit(0))
+    return size + F.pmod(-size, F.pow(F.lit(2), spare_bits).cast("long"))
+
+
 def _block(rank: str) -> Column:
     return F.floor(F.col(rank) / _RANKS_PER_BLOCK)
 

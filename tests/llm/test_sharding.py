@@ -59,6 +59,12 @@ def test_fixed_capacity_gives_the_shards_of_sequential_best_fit(spark, as_if_lar
     assert rows_of(assigned, "text", "shard") == sorted((text, expected[text]) for text in texts)
 
 
+def test_rounded_sizes_never_overfill_a_shard(spark):
+    rows = [(n, "x" * (33_310 + n)) for n in range(30)]
+    loads = loads_of(assign_shards(documents(spark, rows), capacity=100_000).collect())
+    assert loads[-1] <= 100_000 and len(loads) < 15
+
+
 def test_written_shards_hold_null_and_repeated_rows_in_slot_order(spark, tmp_path):
     rows = [(2, "a", "en", "x"), (2, "a", "en", "x"), (None, None, None, "x"), (1, "b", "en", None)]
     docs = documents(spark, rows).withColumn("slot", F.lit("old"))
