@@ -17,7 +17,7 @@ COMPACT_AFTER_BATCHES = 16
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per value of a calendar column, such as the month.
+    """A table with one folder per value of a column with few values, such as the month.
 
     A ``small`` table has a few rows per folder and gets one file in each. In any other, Spark
     splits a large folder over as many tasks as it needs.
@@ -39,7 +39,7 @@ class PartitionedTable:
         return self._fields.names
 
     def touched_by(self, rows: DataFrame) -> list:
-        """The partitions into which some rows fall; the calendar bounds their number."""
+        """The partitions into which some rows fall."""
         return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
 
     def not_stored(self, partitions: Iterable) -> list:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.io.partitioned import PartitionedTable
-from hearthline.io.tables import small_table
 
 
 class SeenIds:
@@ -24,9 +23,9 @@ class SeenIds:
 
     def flagged(self, distinct_rows: DataFrame) -> DataFrame:
         """Add whether each id is ``new``. A batch that is replayed gets the same answer."""
-        days = small_table(self._log.spark, [(day,) for day in self._days], "day date")
+        days = ", ".join(f"DATE '{day}'" for day in self._days) or "NULL"
         earlier = self._log.read(self.months).where(F.col("batch") < self._batch_id)
-        known = earlier.join(F.broadcast(days), "day", "left_semi").select(self._id)
+        known = earlier.where(f"day IN ({days})").select(self._id)
         marked = distinct_rows.join(known.withColumn("new", F.lit(False)), self._id, "left")
         return marked.fillna({"new": True})
 
