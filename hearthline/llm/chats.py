@@ -3,6 +3,7 @@
 Everything here is a built-in Spark expression; no Python runs on the executors.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,10 +17,9 @@ from hearthline.operators.lookup import look_up
 
 TURN_TEMPLATE = "<|%s|>\n%s\n<|end|>"
 TURNS_PER_PART = 256
-MESSAGES_PER_SLICE = 1 << 16
 
 
-def link_replies(messages: DataFrame, messages_per_slice: int = MESSAGES_PER_SLICE) -> DataFrame:
+def link_replies(messages: DataFrame) -> DataFrame:
     """Link each message to the one that it quotes, and order the conversations that result.
 
     ``messages`` has ``message_id``, ``sent_at``, ``role`` and ``text``. A quoted passage points to
@@ -39,7 +39,7 @@ def link_replies(messages: DataFrame, messages_per_slice: int = MESSAGES_PER_SLI
         F.min("sent_at").alias("sent_at"), F.first("passages").alias("passages")
     )
     timeline = with_positions(distinct, ["sent_at", "message_id", "row_key"], "place")
-    links = pinned(_parents(_quoted_authors(timeline, messages_per_slice)))
+    links = pinned(_parents(_quoted_authors(timeline)))
     threaded = timeline.select("row_key", "place").join(_with_roots(links), "place", "left")
     threaded = threaded.select(
         "row_key",
@@ -77,12 +77,14 @@ def format_chats(
     )
 
 
-def _quoted_authors(timeline: DataFrame, messages_per_slice: int) -> DataFrame:
+def _quoted_authors(timeline: DataFrame) -> DataFrame:
     """Join each quoted passage to its last earlier ``author``, and count its earlier ``writers``.
 
     The join runs within slices of time, and one row per slice carries the answer into later ones.
     So a passage that very many messages write and quote is neither gathered nor paired up.
+    With as many slices as there are messages in one, neither step is the longer.
     """
+    messages_per_slice = math.isqrt(timeline.count()) + 1
     passages = timeline.select("place", "message_id", F.inline("passages"))
     keys = F.explode(F.array_compact(F.array("hash", F.concat("hash", "context"))))
     marks = passages.withColumn("key", keys).select(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.text import WHITE_SPACE, indexes, whole_text
 
-_MARKERS = r"^[ \t>]*+"
+_MARKERS = " \t>"
+_UNEVEN_SPACE = r"\s\s+|[^\S ]"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\s?:\s*$"
 
 
@@ -35,7 +36,7 @@ def with_passages(messages: DataFrame) -> DataFrame:
             F.sequence(start, last),
             lambda at: F.when(~F.get(lines, at)["introduces"], F.get(lines, at)["body"]),
         )
-        text = F.trim(F.regexp_replace(F.lower(F.concat_ws(" ", bodies)), r"\s+", " "))
+        text = F.trim(F.regexp_replace(F.lower(F.concat_ws(" ", bodies)), _UNEVEN_SPACE, " "))
         return F.struct(F.get(lines, start)["depth"].alias("depth"), text.alias("text"))
 
     def hashed(passage: Column) -> Column:
@@ -67,8 +68,9 @@ def _with_lines(messages: DataFrame) -> DataFrame:
     """
 
     def parsed(raw: Column) -> Column:
-        depth = F.regexp_count(F.regexp_extract(raw, _MARKERS, 0), F.lit(">"))
-        body = F.btrim(F.regexp_replace(raw, _MARKERS, ""), F.lit(WHITE_SPACE))
+        unmarked = F.ltrim(raw, F.lit(_MARKERS))
+        markers = F.left(raw, F.octet_length(raw) - F.octet_length(unmarked))
+        depth, body = F.regexp_count(markers, F.lit(">")), F.btrim(unmarked, F.lit(WHITE_SPACE))
         return F.struct(raw.alias("raw"), depth.alias("depth"), body.alias("body"))
 
     def marked(line: Column, at: Column) -> Column:
