@@ -96,16 +96,21 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """The index with these documents added."""
-        return self.insert_lines(self.keyed_lines(docs))
+        return self.insert_lines(pinned(self.keyed_lines(docs)))
 
     def insert_lines(self, lines: DataFrame) -> "LineIndex":
-        """As :meth:`insert`, for a caller that already has the :meth:`keyed_lines`."""
+        """As :meth:`insert`, for a caller that has stored the :meth:`keyed_lines`."""
         held = lines.select(F.struct("key", "doc_id").alias("pair")).distinct()
-        known = self.references.select(F.struct("key", "doc_id").alias("pair"))
+        references, counts = self.references, self.counts
+        # For a small batch the index is only scanned, not shuffled.
+        if fits_broadcast(keys := lines.select("key")):
+            references = references.join(F.broadcast(keys), "key", "left_semi")
+            counts = counts.join(F.broadcast(keys), "key", "left_semi")
+        known = references.select(F.struct("key", "doc_id").alias("pair"))
         added = pinned(held.join(known, "pair", "left_anti").select("pair.*"))
         gains = added.groupBy("key").agg(F.count("*").alias("gain"), F.max("doc_id").alias("last"))
         before = F.coalesce("n_docs", F.lit(0))
-        changes = gains.join(self.counts, "key", "left").select(
+        changes = gains.join(counts, "key", "left").select(
             "key",
             (before + F.col("gain")).alias("n_docs"),
             F.greatest("owner", "last").alias("owner"),
@@ -120,7 +125,7 @@ class LineIndex:
         staying = self.references.join(ids, named, "left_anti")
         leaving = self.references.join(ids, named, "left_semi").groupBy("key")
         losses = leaving.agg(F.count("*").alias("loss"), F.max("doc_id").alias("last"))
-        touched = pinned(losses.join(self.counts, "key"))
+        touched = pinned(self.counts.join(broadcast_if_fits(pinned(losses)), "key"))
         orphaned = F.col("last").eqNullSafe(F.col("owner"))
         holders = look_up(staying, touched.where(orphaned).select("key"), "key", "doc_id")
         heirs = holders.groupBy("key").agg(F.max("doc_id").alias("heir"))
@@ -167,7 +172,8 @@ class LineIndex:
     def _changed(self, references: DataFrame, changes: DataFrame) -> "LineIndex":
         """Take over new counts; keys that cross ``min_docs`` enter or leave their filter."""
         current = changes.where(F.col("n_docs") > 0).drop("before")
-        counts = self.counts.join(changes, "key", "left_anti").union(current)
+        touched = broadcast_if_fits(changes.select("key"))
+        counts = self.counts.join(touched, "key", "left_anti").union(current)
         index = replace(self, references=references, counts=counts)
         enters = F.col("n_docs") >= self.min_docs
         crossing = changes.where(enters != (F.col("before") >= self.min_docs))
