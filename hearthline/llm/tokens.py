@@ -3,10 +3,12 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,10 @@ from hearthline.llm.text import whole_text
 from hearthline.operators.layout import spread
 
 ID_TYPE = np.dtype("<u4")
-_DOCS_AT_ONCE = 500
+_DOCS_AT_ONCE = 200
+# Texts share one dictionary of words up to the first size, and are split by the second at a time.
+_DICTIONARY_TEXT_BYTES = 20 << 20
+_SPLIT_TEXT_BYTES = 1 << 20
 _WORDS_PER_ROW = 100
 _ROWS_AT_ONCE = 200
 # The last two UTF-8 bytes of each white space character beyond ASCII.
@@ -43,9 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
             encoder = encoder or Encoder(definition.value)
             encoded = encoder.encode(batch["text"])
             for first in range(0, len(batch), _DOCS_AT_ONCE):
-                some = slice(first, first + _DOCS_AT_ONCE)
-                ended = [ids + end for ids in encoded[some].to_pylist()]
-                yield _cut(batch["doc_id"][some], ended, max_length)
+                ended = [ids + end for ids in islice(encoded, _DOCS_AT_ONCE)]
+                yield _cut(batch["doc_id"][first:], ended, max_length)
 
     texts = spread(docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")), "doc_id")
     id_type = dict(texts.dtypes)["doc_id"]
@@ -68,17 +72,22 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each text, without added special tokens."""
-        if self._token_bytes is None:
-            return pa.array(self._encode_whole(texts), pa.large_binary())
-        content, text_edges = _unpacked(texts)
-        is_edge = _word_boundaries(content)
-        is_edge[text_edges] = True
-        word_edges = np.flatnonzero(is_edge)
-        words = _packed(content, word_edges).dictionary_encode()
-        ids, id_edges = _unpacked(self._encode_words(words.dictionary).take(words.indices))
-        return _packed(ids, id_edges[np.searchsorted(word_edges, text_edges)])
+        for part in _slices(texts, _DICTIONARY_TEXT_BYTES):
+            by_words = self._token_bytes is not None
+            yield from self._encode_by_words(part) if by_words else self._encode_whole(part)
+
+    def _encode_by_words(self, texts: pa.Array) -> Iterator[bytes]:
+        words, first_words = zip(*map(_split_words, _slices(texts, _SPLIT_TEXT_BYTES)))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        distinct = _slices(coded.dictionary, _SPLIT_TEXT_BYTES // 4)
+        known = pa.chunked_array(map(self._encode_words, distinct), pa.binary()).combine_chunks()
+        codes = coded.indices
+        for firsts in first_words:
+            ids, edges = _unpacked(known.take(codes[: firsts[-1]]))
+            yield from _packed(ids, edges[firsts]).to_pylist()
+            codes = codes[firsts[-1] :]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words in a row, and tell their ids apart by the bytes that these cover."""
@@ -91,11 +100,27 @@ class Encoder:
 
     def _encode_whole(self, texts: pa.Array) -> Iterator[bytes]:
         for first in range(0, len(texts), _ROWS_AT_ONCE):
-            some = texts.slice(first, _ROWS_AT_ONCE).cast(pa.large_string()).to_pylist()
+            some = texts.slice(first, _ROWS_AT_ONCE).cast(pa.string()).to_pylist()
             for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield np.array(encoded.ids, ID_TYPE).tobytes()
 
 
+def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive parts of about ``size`` bytes each, or of one larger value."""
+    parts = np.cumsum(pc.binary_length(values).to_numpy()) // size
+    edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
+    return (values[start:end] for start, end in pairwise(edges))
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, with their spaces and not copied, and where each text's begin."""
+    content, text_edges = _unpacked(texts)
+    is_edge = _word_boundaries(content)
+    is_edge[text_edges] = True
+    word_edges = np.flatnonzero(is_edge)
+    return _packed(content, word_edges), np.searchsorted(word_edges, text_edges)
+
+
 def _word_boundaries(content: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text and for its end, whether it is a space right behind a word."""
     boundary = np.zeros(len(content) + 1, bool)
@@ -108,15 +133,15 @@ def _word_boundaries(content: np.ndarray) -> np.ndarray:
 
 def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the edges between the values."""
-    values = values.cast(pa.large_binary())
+    values = values.cast(pa.binary())
     _, offsets, content = values.buffers()
-    edges = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    edges = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1]
     return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
 def _packed(content: np.ndarray | bytes, edges: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
 
 def _bytes_per_token(definition: dict) -> np.ndarray | None:
@@ -148,7 +173,7 @@ def _cut(doc_ids: pa.Array, encoded: list[bytes], max_length: int) -> pa.RecordB
         edges = [0, *range((total - 1) % max_length + 1, total + 1, max_length)]
         pieces += [
             (row, piece, start, end - start, ids[start * width : end * width])
-            for piece, (start, end) in enumerate(zip(edges, edges[1:]))
+            for piece, (start, end) in enumerate(pairwise(edges))
         ]
     rows, numbers, starts, lengths, contents = zip(*pieces)
     return pa.record_batch(

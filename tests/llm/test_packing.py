@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hearthline.io.tables import small_table
-from hearthline.llm import queries
+from hearthline.llm import queries, tokens
 from hearthline.llm.best_fit import best_fit_decreasing
 from hearthline.llm.packing import assemble_sequences, pack_pieces
 from hearthline.llm.tokens import ID_TYPE, Encoder, token_pieces
@@ -48,14 +48,16 @@ def test_the_tree_stays_shallow_when_bins_open_in_order():
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_DICTIONARY_TEXT_BYTES", 90)
+    monkeypatch.setattr(tokens, "_SPLIT_TEXT_BYTES", 48)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), max_size=4))
     def check(texts):
-        encoded = encoder.encode(pa.array(["cut off", *texts])[1:]).to_pylist()
+        encoded = encoder.encode(pa.array(["cut off", *texts])[1:])
         found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
