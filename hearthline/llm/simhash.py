@@ -22,6 +22,7 @@ from hearthline.operators.lookup import look_up
 
 BITS = 64
 BUCKET_SIZE = 1024
+_HASHES_AT_ONCE = 1 << 15
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -145,8 +146,9 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         majority = np.zeros((len(batch), BITS), bool)
         for row, hashes in enumerate(_lists(batch["hashes"])):
-            ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(0, np.uint32)
-            majority[row] = ones > len(hashes) // 2
+            parts = np.split(hashes, range(_HASHES_AT_ONCE, len(hashes), _HASHES_AT_ONCE))
+            bits = (np.unpackbits(part.view(np.uint8)).reshape(-1, BITS) for part in parts)
+            majority[row] = sum(part.sum(0, np.uint32) for part in bits) > len(hashes) // 2
         packed = pa.array(np.packbits(majority).view(np.int64))
         yield batch.drop_columns("hashes").append_column("fingerprint", packed)
 
