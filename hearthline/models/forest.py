@@ -13,25 +13,28 @@ from hearthline.io.tables import cached
 from hearthline.models.features import Scaler
 from hearthline.models.linear import PREDICTION
 from hearthline.models.study import Study
+from hearthline.operators.layout import task_memory_mb
 
 TREES = 100
 SEED = 42
 MAX_DEPTH = 8
 MAX_BINS = 32
-# MLlib's own 256 MB exhausts a small executor's heap.
-HISTOGRAM_MB = 32
+HISTOGRAM_MB = 0
 
 # Every task returns a histogram for every open node, so tasks should be few and large.
 _FEW_TASKS = 8
 _MIN_TASK_ROWS = 2_000
 _MAX_TASK_ROWS = 1_000_000
+# MLlib's fixed 256 MB of them exhausts a small executor's heap.
+_HISTOGRAM_MB_RANGE = (32, 256)
 
 
 @dataclass(frozen=True)
 class Growth:
     """How deep trees grow, and among how many thresholds of a feature they choose.
 
-    ``histogram_mb`` is what a task may hold at once. More saves passes and changes no result.
+    ``histogram_mb`` is what a task may hold at once, with 0 for a quarter of its memory. More saves
+    passes and changes no result.
     """
 
     max_depth: int = MAX_DEPTH
@@ -84,6 +87,7 @@ def fit_forest(
     laid_out = study.train_rows.repartition(tasks, *key).sortWithinPartitions(*key)
     vector = array_to_vector("features").alias("features")
     examples = scaler.transform(laid_out).select(vector, study.label)
+    affordable_mb = int(np.clip(task_memory_mb(examples.sparkSession) // 4, *_HISTOGRAM_MB_RANGE))
     estimator = RandomForestRegressor(
         labelCol=study.label,
         numTrees=trees,
@@ -92,7 +96,7 @@ def fit_forest(
         featureSubsetStrategy="all",
         seed=seed,
         cacheNodeIds=True,
-        maxMemoryInMB=growth.histogram_mb,
+        maxMemoryInMB=growth.histogram_mb or affordable_mb,
     )
     with cached(examples):
         fitted = estimator.fit(examples)

@@ -69,6 +69,14 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, math.ceil(rows / most_rows), min(cores, math.ceil(rows / fewest_rows)))
 
 
+def task_memory_mb(spark: SparkSession) -> int:
+    """About how much of the memory that Spark manages falls to one running task."""
+    context = spark.sparkContext
+    executors = context._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [executor.totalOnHeapStorageMemory() >> 20 for executor in executors]
+    return min(sizes, default=0) * max(1, len(sizes) - 1) // context.defaultParallelism
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row, even if it is filtered on later.
 

@@ -19,7 +19,7 @@ from hearthline.session import concurrently, output_folder
 from hearthline.sources.panels import read_division_panel
 
 # The calendar bounds the division panel, so its trees can afford to grow deeper.
-DIVISION_GROWTH = Growth(max_depth=12, histogram_mb=128)
+DIVISION_GROWTH = Growth(max_depth=12)
 
 _HOLDOUT_ROW = {"division_name": "string", "date": "date", "actual_zhvi": "double"}
 
