@@ -1,7 +1,9 @@
 """The random forest of home value, grown by MLlib over all training rows."""
 
 import math
+import random
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +16,7 @@ from hearthline.models.features import Scaler
 from hearthline.models.linear import PREDICTION
 from hearthline.models.study import Study
 from hearthline.operators.layout import task_memory_mb
+from hearthline.session import concurrently
 
 TREES = 100
 SEED = 42
@@ -44,16 +47,25 @@ class Growth:
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted forest with the standardisation of its inputs and the range of its labels."""
+    """A fitted forest with the standardisation of its inputs and the range of its labels.
+
+    Its trees stand in one or more ``groves``. Every tree has the same say.
+    """
 
     scaler: Scaler
-    trees: RandomForestRegressionModel
+    groves: tuple[RandomForestRegressionModel, ...]
     label_range: tuple[float, float]
 
+    @property
+    def tree_counts(self) -> list[int]:
+        """How many trees each grove has."""
+        return [grove.getNumTrees for grove in self.groves]
+
     @property
     def influence(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
-        shares = self.trees.featureImportances.toArray().tolist()
+        by_grove = [grove.featureImportances.toArray() for grove in self.groves]
+        shares = np.average(by_grove, axis=0, weights=self.tree_counts).tolist()
         return dict(zip(self.scaler.space.names, shares, strict=True))
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
@@ -62,11 +74,15 @@ class ForestModel:
 
     def predict_features(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Replace the column of standardised ``features`` by the prediction for it."""
-        scored = self.trees.transform(rows.withColumn("features", array_to_vector("features")))
+        scored = rows.withColumn("features", array_to_vector("features"))
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        votes, counts = [grove.getPredictionCol() for grove in self.groves], self.tree_counts
+        mean = sum(F.col(vote) * count for vote, count in zip(votes, counts)) / sum(counts)
         # A mean of leaf values can leave the label range by a rounding error.
         low, high = map(F.lit, self.label_range)
-        value = F.least(F.greatest("prediction", low), high)
-        return scored.withColumn(name, value).drop("features", "prediction")
+        value = F.least(F.greatest(mean, low), high)
+        return scored.withColumn(name, value).drop("features", *votes)
 
 
 def fit_forest(
@@ -76,7 +92,8 @@ def fit_forest(
 
     MLlib draws its samples per partition, so the rows are first laid out by key, in partitions
     whose number follows from the rows alone. The same seed then gives the same forest however the
-    input is stored, on any number of cores, and after the loss of an executor.
+    input is stored, on any number of cores, and after the loss of an executor. Rows that fill only
+    a few partitions would leave cores idle, so their trees grow in several groves side by side.
     """
     exact, period = study.training.scaler, study.period(before=study.split_date)
     # The last digits of a mean depend on the order in which it was summed.
@@ -88,17 +105,23 @@ def fit_forest(
     vector = array_to_vector("features").alias("features")
     examples = scaler.transform(laid_out).select(vector, study.label)
     affordable_mb = int(np.clip(task_memory_mb(examples.sparkSession) // 4, *_HISTOGRAM_MB_RANGE))
-    estimator = RandomForestRegressor(
-        labelCol=study.label,
-        numTrees=trees,
-        maxDepth=growth.max_depth,
-        maxBins=growth.max_bins,
-        featureSubsetStrategy="all",
-        seed=seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=growth.histogram_mb or affordable_mb,
-    )
+    groves, seeds = max(1, min(trees, _FEW_TASKS // tasks)), random.Random(seed)
+    estimators = [
+        RandomForestRegressor(
+            labelCol=study.label,
+            predictionCol=f"_grove_{grove}",
+            numTrees=len(range(grove, trees, groves)),
+            maxDepth=growth.max_depth,
+            maxBins=growth.max_bins,
+            featureSubsetStrategy="all",
+            seed=seeds.getrandbits(62),
+            cacheNodeIds=True,
+            maxMemoryInMB=growth.histogram_mb or affordable_mb,
+        )
+        for grove in range(groves)
+    ]
     with cached(examples):
-        fitted = estimator.fit(examples)
+        fits = [partial(estimator.fit, examples) for estimator in estimators]
+        fitted = concurrently(examples.sparkSession, *fits)
     label_range = (float(period.low[:, -1].min()), float(period.high[:, -1].max()))
-    return ForestModel(scaler, fitted, label_range)
+    return ForestModel(scaler, tuple(fitted), label_range)
