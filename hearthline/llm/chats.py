@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.llm.quotes import with_own_text, with_passages
+from hearthline.llm.quotes import with_passages
 from hearthline.llm.rows import with_positions
 from hearthline.llm.text import row_key
 from hearthline.operators.lookup import look_up
@@ -31,26 +31,31 @@ def link_replies(messages: DataFrame) -> DataFrame:
     then time, ``message_id``, ``parent_id``, ``role`` and the ``text`` without quotes. A message
     that quotes nothing known starts a conversation. Equal times are ordered by id, and nulls come
     first. A null text is empty. Rows that agree in id, role and text are one message.
+
+    The messages are read and parsed once. Their texts then wait in a stored table while the links
+    are found from the hashes and lengths of the passages alone.
     """
     key = row_key(messages, "role", id_column="message_id").alias("row_key")
     keyed = messages.select(key, "message_id", "sent_at", "role", "text")
-    parsed = with_passages(keyed.drop("role"))
-    distinct = parsed.groupBy("row_key", "message_id").agg(
-        F.min("sent_at").alias("sent_at"), F.first("passages").alias("passages")
+    parsed = pinned(with_passages(keyed).withColumn("row", F.monotonically_increasing_id()))
+    distinct = parsed.groupBy("message_id", "row_key.content").agg(
+        F.min("row").alias("row"),
+        F.min("sent_at").alias("sent_at"),
+        F.first("passages").alias("passages"),
     )
-    timeline = with_positions(distinct, ["sent_at", "message_id", "row_key"], "place")
+    timeline = with_positions(distinct, ["sent_at", "message_id", "content"], "place")
     links = pinned(_parents(_quoted_authors(timeline)))
-    threaded = timeline.select("row_key", "place").join(_with_roots(links), "place", "left")
+    threaded = timeline.select("row", "place").join(_with_roots(links), "place", "left")
     threaded = threaded.select(
-        "row_key",
+        "row",
         "place",
         "parent_id",
         F.coalesce("ancestor", "place").alias("conversation"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
     )
     turns = with_positions(threaded, ["depth", "place"], "turn", within=["conversation"])
-    texts = with_own_text(keyed.drop("sent_at")).dropDuplicates(["row_key"])
-    return texts.join(turns, "row_key").select(
+    texts = parsed.select("row", "message_id", "role", "text")
+    return texts.join(turns, "row").select(
         "conversation", "turn", "depth", "message_id", "parent_id", "role", "text"
     )
 
@@ -86,7 +91,8 @@ def _quoted_authors(timeline: DataFrame) -> DataFrame:
     """
     messages_per_slice = math.isqrt(timeline.count()) + 1
     passages = timeline.select("place", "message_id", F.inline("passages"))
-    keys = F.explode(F.array_compact(F.array("hash", F.concat("hash", "context"))))
+    in_context = F.when(F.col("context").isNotNull(), F.xxhash64("hash", "context"))
+    keys = F.explode(F.array_compact(F.array("hash", in_context)))
     marks = passages.withColumn("key", keys).select(
         "key",
         F.floor(F.col("place") / messages_per_slice).alias("slice"),
@@ -96,18 +102,19 @@ def _quoted_authors(timeline: DataFrame) -> DataFrame:
         (F.col("key") != F.col("hash")).alias("in_context"),
         F.when(F.col("depth") == 0, F.struct("place", "message_id")).alias("author"),
     )
-    slices = marks.groupBy("key", "slice").agg(
+    passage = ["key", "chars"]
+    slices = marks.groupBy(*passage, "slice").agg(
         F.max("author").alias("last"), F.count("author").alias("n")
     )
-    by_slice = _everything_before("slice", "key")
+    by_slice = _everything_before("slice", *passage)
     carried = slices.select(
-        "key",
+        *passage,
         "slice",
         F.max("last").over(by_slice).alias("carried"),
         F.sum("n").over(by_slice).alias("n_carried"),
     ).where(F.col("carried").isNotNull())
-    by_place = _everything_before("place", "key", "slice")
-    joined = marks.join(carried, ["key", "slice"], "left").withColumns(
+    by_place = _everything_before("place", *passage, "slice")
+    joined = marks.join(carried, [*passage, "slice"], "left").withColumns(
         {
             "author": F.coalesce(F.max("author").over(by_place), "carried"),
             "writers": F.count("author").over(by_place) + F.coalesce("n_carried", F.lit(0)),

@@ -12,13 +12,11 @@ _ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\s?:\s*$"
 
 def with_own_text(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by what its author wrote: no quoted lines, nor those that introduce them."""
-    own = F.filter("lines", lambda line: (line["depth"] == 0) & ~line["introduces"])
-    text = F.btrim(F.concat_ws("\n", own["raw"]), F.lit(WHITE_SPACE))
-    return _with_lines(messages).withColumn("text", text).drop("lines")
+    return _with_lines(messages).withColumn("text", _own_text()).drop("lines")
 
 
 def with_passages(messages: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``passages``: the paragraphs at each depth of quoting.
+    """As :func:`with_own_text`, and add the ``passages``: the paragraphs at each depth of quoting.
 
     A passage has its ``depth``, 0 for the author's own, its length in ``chars``, and a ``hash``
     that ignores letter case and how lines were wrapped. Its ``context`` is the hash of the first
@@ -43,7 +41,7 @@ def with_passages(messages: DataFrame) -> DataFrame:
         return F.struct(
             passage["depth"].alias("depth"),
             F.length(passage["text"]).alias("chars"),
-            F.unhex(F.md5(passage["text"])).alias("hash"),
+            F.xxhash64(passage["text"]).alias("hash"),
         )
 
     def with_context(passage: Column) -> Column:
@@ -54,11 +52,16 @@ def with_passages(messages: DataFrame) -> DataFrame:
     firsts = F.transform(depths, lambda depth: F.array_position(passages["depth"], depth) - 1)
     openings = F.map_from_arrays(depths, F.transform(firsts, lambda at: passages[at]["hash"]))
     rows = _with_lines(messages).withColumn("starts", F.filter(indexes(lines), begins_passage))
-    rows = rows.withColumn("passages", F.transform(worded, hashed))
+    rows = rows.withColumns({"passages": F.transform(worded, hashed), "text": _own_text()})
     # Behind a generator the map is built once for the message, not once for each passage.
     rows = rows.select("*", F.explode(F.array(openings)).alias("openings"))
     rows = rows.withColumn("passages", F.transform(passages, with_context))
-    return rows.drop("text", "lines", "starts", "openings")
+    return rows.drop("lines", "starts", "openings")
+
+
+def _own_text() -> Column:
+    own = F.filter("lines", lambda line: (line["depth"] == 0) & ~line["introduces"])
+    return F.btrim(F.concat_ws("\n", own["raw"]), F.lit(WHITE_SPACE))
 
 
 def _with_lines(messages: DataFrame) -> DataFrame:
@@ -70,7 +73,8 @@ def _with_lines(messages: DataFrame) -> DataFrame:
     def parsed(raw: Column) -> Column:
         unmarked = F.ltrim(raw, F.lit(_MARKERS))
         markers = F.left(raw, F.octet_length(raw) - F.octet_length(unmarked))
-        depth, body = F.regexp_count(markers, F.lit(">")), F.btrim(unmarked, F.lit(WHITE_SPACE))
+        depth = F.octet_length(markers) - F.octet_length(F.replace(markers, F.lit(">")))
+        body = F.btrim(unmarked, F.lit(WHITE_SPACE))
         return F.struct(raw.alias("raw"), depth.alias("depth"), body.alias("body"))
 
     def marked(line: Column, at: Column) -> Column:
