@@ -1,12 +1,15 @@
 """Reading the ``>`` quotes of a message, at any depth, with built-in Spark expressions."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.text import WHITE_SPACE, indexes, whole_text
 
 _MARKERS = " \t>"
-_UNEVEN_SPACE = r"\s\s+|[^\S ]"
+_UNEVEN_SPACES = ("  ", "\t", "\x0b", "\x0c", "\r")
 _ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\s?:\s*$"
 
 
@@ -34,9 +37,12 @@ def with_passages(messages: DataFrame) -> DataFrame:
             F.sequence(start, last),
             lambda at: F.when(~F.get(lines, at)["introduces"], F.get(lines, at)["body"]),
         )
-        text = F.trim(F.regexp_replace(F.lower(F.concat_ws(" ", bodies)), _UNEVEN_SPACE, " "))
+        text = F.trim(F.concat_ws(" ", bodies))
         return F.struct(F.get(lines, start)["depth"].alias("depth"), text.alias("text"))
 
+    def normalised(passage: Column) -> Column:
+        return passage.withField("text", F.lower(_evenly_spaced(passage["text"])))
+
     def hashed(passage: Column) -> Column:
         return F.struct(
             passage["depth"].alias("depth"),
@@ -52,13 +58,20 @@ def with_passages(messages: DataFrame) -> DataFrame:
     firsts = F.transform(depths, lambda depth: F.array_position(passages["depth"], depth) - 1)
     openings = F.map_from_arrays(depths, F.transform(firsts, lambda at: passages[at]["hash"]))
     rows = _with_lines(messages).withColumn("starts", F.filter(indexes(lines), begins_passage))
-    rows = rows.withColumns({"passages": F.transform(worded, hashed), "text": _own_text()})
+    digests = F.transform(F.transform(worded, normalised), hashed)
+    rows = rows.withColumns({"passages": digests, "text": _own_text()})
     # Behind a generator the map is built once for the message, not once for each passage.
     rows = rows.select("*", F.explode(F.array(openings)).alias("openings"))
     rows = rows.withColumn("passages", F.transform(passages, with_context))
     return rows.drop("lines", "starts", "openings")
 
 
+def _evenly_spaced(text: Column) -> Column:
+    """One space for each stretch of white space. Most texts need no pattern for that."""
+    uneven = reduce(or_, map(text.contains, _UNEVEN_SPACES))
+    return F.when(uneven, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
+
+
 def _own_text() -> Column:
     own = F.filter("lines", lambda line: (line["depth"] == 0) & ~line["introduces"])
     return F.btrim(F.concat_ws("\n", own["raw"]), F.lit(WHITE_SPACE))
@@ -83,5 +96,6 @@ def _with_lines(messages: DataFrame) -> DataFrame:
         deeper = F.coalesce(depth > line["depth"], F.lit(False))
         return line.withField("introduces", deeper & line["body"].rlike(_ATTRIBUTION))
 
-    rows = messages.withColumn("lines", F.transform(F.split(whole_text(), r"\r?\n"), parsed))
+    raw_lines = F.split(F.replace(whole_text(), F.lit("\r\n"), F.lit("\n")), "\n")
+    rows = messages.withColumn("lines", F.transform(raw_lines, parsed))
     return rows.withColumn("lines", F.transform("lines", marked))
