@@ -16,7 +16,9 @@ def whole_text(column: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no locale or Unicode version matters."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII Spark's own lower-casing gives the same, several times faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
 def words(text: Column) -> Column:
