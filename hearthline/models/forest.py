@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,9 +25,10 @@ MAX_DEPTH = 8
 MAX_BINS = 32
 HISTOGRAM_MB = 0
 
-# Every task returns a histogram for every open node, so tasks should be few and large.
-_FEW_TASKS = 8
-_MIN_TASK_ROWS = 2_000
+# Every task returns a histogram for every open node, so tasks should be few and large. Their
+# number doubles beyond each of these row counts, and then grows only to bound a task's rows.
+_DOUBLING_ROWS = (2_000, 200_000, 400_000)
+_FEW_TASKS = 2 ** len(_DOUBLING_ROWS)
 _MAX_TASK_ROWS = 1_000_000
 # MLlib's fixed 256 MB of them exhausts a small executor's heap.
 _HISTOGRAM_MB_RANGE = (32, 256)
@@ -99,7 +101,7 @@ def fit_forest(
     # The last digits of a mean depend on the order in which it was summed.
     scaler = Scaler(exact.space, *np.float32([exact.mean, exact.scale]).astype(float))
     key = [study.entity, "date"]
-    few = min(_FEW_TASKS, math.ceil(period.rows / _MIN_TASK_ROWS))
+    few = 2 ** bisect_left(_DOUBLING_ROWS, period.rows)
     tasks = max(few, math.ceil(period.rows / _MAX_TASK_ROWS))
     laid_out = study.train_rows.repartition(tasks, *key).sortWithinPartitions(*key)
     vector = array_to_vector("features").alias("features")
