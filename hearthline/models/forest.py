@@ -1,21 +1,23 @@
-"""The random forest of home value, grown by MLlib over all training rows."""
+"""The random forest of home value, grown over all training rows."""
 
-import math
 import random
+from abc import ABC, abstractmethod
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import cached
 from hearthline.models.features import Scaler
 from hearthline.models.linear import PREDICTION
+from hearthline.models.splits import Questions, thresholds_of
 from hearthline.models.study import Study
+from hearthline.models.trees import Grove, grow_trees
 from hearthline.operators.layout import task_memory_mb
 from hearthline.session import concurrently
 
@@ -24,12 +26,15 @@ SEED = 42
 MAX_DEPTH = 8
 MAX_BINS = 32
 HISTOGRAM_MB = 0
+# MLlib stores about a kilobyte per row for 100 trees and reads it in every pass.
+MAX_MLLIB_ROWS = 400_000
 
 # Every task returns a histogram for every open node, so tasks should be few and large. Their
-# number doubles beyond each of these row counts, and then grows only to bound a task's rows.
-_DOUBLING_ROWS = (2_000, 200_000, 400_000)
-_FEW_TASKS = 2 ** len(_DOUBLING_ROWS)
-_MAX_TASK_ROWS = 1_000_000
+# number doubles beyond each of these row counts.
+_DOUBLING_ROWS = (2_000, 200_000)
+_FEW_TASKS = 8
+# As in MLlib, which takes 10,000, the thresholds lie at quantiles of a random share of the rows.
+_THRESHOLD_ROWS = 50_000
 # MLlib's fixed 256 MB of them exhausts a small executor's heap.
 _HISTOGRAM_MB_RANGE = (32, 256)
 
@@ -48,27 +53,19 @@ class Growth:
 
 
 @dataclass(frozen=True)
-class ForestModel:
+class ForestModel(ABC):
     """A fitted forest with the standardisation of its inputs and the range of its labels.
 
-    Its trees stand in one or more ``groves``. Every tree has the same say.
+    Every tree has the same say.
     """
 
     scaler: Scaler
-    groves: tuple[RandomForestRegressionModel, ...]
     label_range: tuple[float, float]
 
-    @property
-    def tree_counts(self) -> list[int]:
-        """How many trees each grove has."""
-        return [grove.getNumTrees for grove in self.groves]
-
     @property
     def influence(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
-        by_grove = [grove.featureImportances.toArray() for grove in self.groves]
-        shares = np.average(by_grove, axis=0, weights=self.tree_counts).tolist()
-        return dict(zip(self.scaler.space.names, shares, strict=True))
+        return dict(zip(self.scaler.space.names, self._shares().tolist(), strict=True))
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the mean of the trees' values."""
@@ -76,15 +73,57 @@ class ForestModel:
 
     def predict_features(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Replace the column of standardised ``features`` by the prediction for it."""
+        scored, votes, mean = self._with_votes(rows)
+        # A mean of leaf values can leave the label range by a rounding error.
+        low, high = map(F.lit, self.label_range)
+        value = F.least(F.greatest(mean, low), high)
+        return scored.withColumn(name, value).drop("features", *votes)
+
+    @abstractmethod
+    def _shares(self) -> np.ndarray:
+        """The influence of each feature, in their order."""
+
+    @abstractmethod
+    def _with_votes(self, rows: DataFrame) -> tuple[DataFrame, list[str], Column]:
+        """The rows with columns of votes, the names of these, and the mean of all trees."""
+
+
+@dataclass(frozen=True)
+class MllibForest(ForestModel):
+    """A forest whose trees stand in one or more ``groves`` grown by MLlib."""
+
+    groves: tuple[RandomForestRegressionModel, ...]
+
+    @property
+    def tree_counts(self) -> list[int]:
+        """How many trees each grove has."""
+        return [grove.getNumTrees for grove in self.groves]
+
+    def _shares(self) -> np.ndarray:
+        by_grove = [grove.featureImportances.toArray() for grove in self.groves]
+        return np.average(by_grove, axis=0, weights=self.tree_counts)
+
+    def _with_votes(self, rows: DataFrame) -> tuple[DataFrame, list[str], Column]:
         scored = rows.withColumn("features", array_to_vector("features"))
         for grove in self.groves:
             scored = grove.transform(scored)
         votes, counts = [grove.getPredictionCol() for grove in self.groves], self.tree_counts
         mean = sum(F.col(vote) * count for vote, count in zip(votes, counts)) / sum(counts)
-        # A mean of leaf values can leave the label range by a rounding error.
-        low, high = map(F.lit, self.label_range)
-        value = F.least(F.greatest(mean, low), high)
-        return scored.withColumn(name, value).drop("features", *votes)
+        return scored, votes, mean
+
+
+@dataclass(frozen=True)
+class BinnedForest(ForestModel):
+    """A forest grown on binned rows, of which there were too many for MLlib."""
+
+    grove: Grove
+
+    def _shares(self) -> np.ndarray:
+        return self.grove.shares
+
+    def _with_votes(self, rows: DataFrame) -> tuple[DataFrame, list[str], Column]:
+        votes = self.grove.mean_votes("features", [range(len(self.scaler.mean))])
+        return rows.withColumn("_votes", votes), ["_votes"], F.col("_votes")[0]
 
 
 def fit_forest(
@@ -92,21 +131,54 @@ def fit_forest(
 ) -> ForestModel:
     """Grow regression trees on bootstrap samples, with every feature eligible at every split.
 
-    MLlib draws its samples per partition, so the rows are first laid out by key, in partitions
-    whose number follows from the rows alone. The same seed then gives the same forest however the
-    input is stored, on any number of cores, and after the loss of an executor. Rows that fill only
-    a few partitions would leave cores idle, so their trees grow in several groves side by side.
+    The same seed gives the same forest however the input is stored, on any number of cores, and
+    after the loss of an executor.
     """
     exact, period = study.training.scaler, study.period(before=study.split_date)
     # The last digits of a mean depend on the order in which it was summed.
     scaler = Scaler(exact.space, *np.float32([exact.mean, exact.scale]).astype(float))
-    key = [study.entity, "date"]
-    few = 2 ** bisect_left(_DOUBLING_ROWS, period.rows)
-    tasks = max(few, math.ceil(period.rows / _MAX_TASK_ROWS))
+    label_range = (float(period.low[:, -1].min()), float(period.high[:, -1].max()))
+    affordable_mb = int(np.clip(task_memory_mb(study.rows.sparkSession) // 4, *_HISTOGRAM_MB_RANGE))
+    growth = replace(growth, histogram_mb=growth.histogram_mb or affordable_mb)
+    job = (study, scaler, period.rows, growth, trees, seed)
+    if period.rows <= MAX_MLLIB_ROWS:
+        return MllibForest(scaler, label_range, _grow_with_mllib(*job))
+    return BinnedForest(scaler, label_range, _grow_on_bins(*job))
+
+
+def _grow_on_bins(
+    study: Study, scaler: Scaler, row_count: int, growth: Growth, trees: int, seed: int
+) -> Grove:
+    if growth.max_bins < 2 or growth.max_depth < 0 or trees < 1:
+        raise ValueError("A forest needs a tree, two bins and a depth that is not negative")
+    examples = scaler.transform(study.train_rows).select(
+        F.xxhash64(F.lit(seed), study.entity, "date").alias("lot"),
+        F.col(study.label).cast("double").alias("label"),
+        "features",
+    )
+    numeric = len(scaler.space.numeric)
+    step = max(1, row_count // max(_THRESHOLD_ROWS, growth.max_bins**2))
+    drawn = examples.where(F.xxhash64("lot") % step == 0).select(F.slice("features", 1, numeric))
+    values = drawn.toArrow()[0].combine_chunks().flatten().to_numpy().reshape(-1, numeric)
+    thresholds = [thresholds_of(column, growth.max_bins) for column in values.T]
+    halfway = ((0.5 - scaler.mean) / scaler.scale)[numeric:, None]
+    families = [len(names) for names in scaler.space.families.values() if names]
+    questions = Questions([*thresholds, *halfway], families)
+    return grow_trees(examples, questions, trees, growth.max_depth, growth.histogram_mb, row_count)
+
+
+def _grow_with_mllib(
+    study: Study, scaler: Scaler, row_count: int, growth: Growth, trees: int, seed: int
+) -> tuple[RandomForestRegressionModel, ...]:
+    """Grow groves side by side, since the rows fill too few partitions to keep the cores busy.
+
+    MLlib draws its samples per partition, so the rows are first laid out by key, in partitions
+    whose number follows from the rows alone.
+    """
+    key, tasks = [study.entity, "date"], 2 ** bisect_left(_DOUBLING_ROWS, row_count)
     laid_out = study.train_rows.repartition(tasks, *key).sortWithinPartitions(*key)
     vector = array_to_vector("features").alias("features")
     examples = scaler.transform(laid_out).select(vector, study.label)
-    affordable_mb = int(np.clip(task_memory_mb(examples.sparkSession) // 4, *_HISTOGRAM_MB_RANGE))
     groves, seeds = max(1, min(trees, _FEW_TASKS // tasks)), random.Random(seed)
     estimators = [
         RandomForestRegressor(
@@ -118,12 +190,10 @@ def fit_forest(
             featureSubsetStrategy="all",
             seed=seeds.getrandbits(62),
             cacheNodeIds=True,
-            maxMemoryInMB=growth.histogram_mb or affordable_mb,
+            maxMemoryInMB=growth.histogram_mb,
         )
         for grove in range(groves)
     ]
     with cached(examples):
         fits = [partial(estimator.fit, examples) for estimator in estimators]
-        fitted = concurrently(examples.sparkSession, *fits)
-    label_range = (float(period.low[:, -1].min()), float(period.high[:, -1].max()))
-    return ForestModel(scaler, tuple(fitted), label_range)
+        return tuple(concurrently(examples.sparkSession, *fits))

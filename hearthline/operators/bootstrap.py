@@ -77,8 +77,12 @@ def times_drawn(lots: np.ndarray, resamples: int) -> np.ndarray:
     """How often each point, given by a 64-bit hash, enters each resample."""
     # Multiplying by an odd number and keeping the top bits gives each resample a hash of its own.
     multipliers = np.random.default_rng(0).integers(0, 2**64, resamples, np.uint64) | np.uint64(1)
-    draws = np.outer(lots.view(np.uint64), multipliers) >> np.uint64(64 - _DRAW_BITS)
-    return _POISSON_QUANTILES.take(draws.view(np.int64)).astype(float)
+    return poisson_counts(np.outer(lots.view(np.uint64), multipliers)).astype(float)
+
+
+def poisson_counts(hashes: np.ndarray) -> np.ndarray:
+    """Turn the top bits of unsigned 64-bit hashes into Poisson(1) numbers."""
+    return _POISSON_QUANTILES.take((hashes >> np.uint64(64 - _DRAW_BITS)).view(np.int64))
 
 
 def _lines(parts: DataFrame) -> DataFrame:
