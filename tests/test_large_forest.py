@@ -9,6 +9,7 @@ from hearthline.models import forest, trees
 from hearthline.models.forest import Growth, fit_forest
 from hearthline.models.study import Study
 from hearthline.operators.bootstrap import times_drawn
+from hearthline.plans import influence
 from hearthline.schema import INDICATORS
 from hearthline.sources.panels import market_panel
 from tests.support import month, write_inputs
@@ -81,3 +82,10 @@ def test_every_split_is_the_best_for_its_bootstrap_sample(study):
     for row in model.scaler.transform(model.predict(study.test_rows)).collect():
         votes = [walk(model, tree, row.features) for tree in model.grove.trees]
         assert row.predicted_zhvi == pytest.approx(np.mean(votes))
+
+
+def test_importances_find_the_planted_measures_and_division(spark, panel_dir):
+    result = influence.forest_importances(spark, panel_dir, max_depth=4).toPandas()
+    shares = result.sort_values("rank").set_index("feature")["value"]
+    assert set(shares.index[:3]) == {"median_income", "rental_vacancy_rate", "division_B"}
+    assert shares.sum() == pytest.approx(1) and shares.min() == shares["bachelors_pct"] == 0
