@@ -9,7 +9,7 @@ from hearthline.models import forest, trees
 from hearthline.models.forest import Growth, fit_forest
 from hearthline.models.study import Study
 from hearthline.operators.bootstrap import times_drawn
-from hearthline.plans import influence
+from hearthline.plans import forecasting, influence
 from hearthline.schema import INDICATORS
 from hearthline.sources.panels import market_panel
 from tests.support import month, write_inputs
@@ -89,3 +89,10 @@ def test_importances_find_the_planted_measures_and_division(spark, panel_dir):
     shares = result.sort_values("rank").set_index("feature")["value"]
     assert set(shares.index[:3]) == {"median_income", "rental_vacancy_rate", "division_B"}
     assert shares.sum() == pytest.approx(1) and shares.min() == shares["bachelors_pct"] == 0
+
+
+def test_forecasts_need_no_division_dummies(spark, panel_dir):
+    result = forecasting.forecast_model_comparison(spark, panel_dir, max_depth=2).collect()
+    scores = {row.model: row for row in result}
+    assert scores["Random_Forest"].test_rows == scores["Ridge_Regression"].test_rows == 210
+    assert scores["Random_Forest"].rmse < 1.1 * scores["Ridge_Regression"].rmse
