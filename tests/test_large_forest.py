@@ -1,5 +1,7 @@
 """The forest of a panel that is too large for MLlib, tried on small panels."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from hearthline.operators.bootstrap import times_drawn
 from hearthline.plans import forecasting, influence
 from hearthline.schema import INDICATORS
 from hearthline.sources.panels import market_panel
-from tests.support import month, write_inputs
+from tests.support import assert_same_rows, month, write_inputs
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -96,3 +98,13 @@ def test_forecasts_need_no_division_dummies(spark, panel_dir):
     scores = {row.model: row for row in result}
     assert scores["Random_Forest"].test_rows == scores["Ridge_Regression"].test_rows == 210
     assert scores["Random_Forest"].rmse < 1.1 * scores["Ridge_Regression"].rmse
+
+
+def test_predictions_do_not_depend_on_storage_batches_or_histogram_memory(study, configure):
+    growth = Growth(max_depth=2, max_bins=300)
+    expected = fit_forest(study, growth, trees=30).predict(study.test_rows).toArrow()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    configure("spark.sql.shuffle.partitions", 3)
+    dealt = replace(study, rows=study.rows.repartition(5))
+    model = fit_forest(dealt, replace(growth, histogram_mb=1), trees=30)
+    assert_same_rows(model.predict(dealt.test_rows), expected, tolerance=0)
