@@ -108,3 +108,10 @@ def test_predictions_do_not_depend_on_storage_batches_or_histogram_memory(study,
     dealt = replace(study, rows=study.rows.repartition(5))
     model = fit_forest(dealt, replace(growth, histogram_mb=1), trees=30)
     assert_same_rows(model.predict(dealt.test_rows), expected, tolerance=0)
+
+
+def test_a_constant_label_gives_no_leading_feature(study):
+    flat = Study.of_rows(study.rows.withColumn("zhvi", F.lit(0.1)), "market_id")
+    model = fit_forest(flat, trees=3)
+    assert set(model.influence.values()) == {0}
+    assert {row.predicted_zhvi for row in model.predict(flat.test_rows).collect()} == {0.1}
