@@ -3,6 +3,7 @@
 import random
 from abc import ABC, abstractmethod
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -74,10 +75,22 @@ class ForestModel(ABC):
     def predict_features(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Replace the column of standardised ``features`` by the prediction for it."""
         scored, votes, mean = self._with_votes(rows)
-        # A mean of leaf values can leave the label range by a rounding error.
+        return scored.withColumn(name, self._within_range(mean)).drop("features", *votes)
+
+    def predict_variants(self, rows: DataFrame, variants: Sequence[Sequence[int]]) -> DataFrame:
+        """Repeat each row for every ``variant``, counting from 0, with the prediction for it.
+
+        A variant lists the places of its standardised features in the row's array of ``values``.
+        """
+        places = [f"array({', '.join(map(str, column))})[variant]" for column in zip(*variants)]
+        features = F.expr(f"array({', '.join(f'`values`[{place}]' for place in places)})")
+        repeated = rows.withColumn("variant", F.expr(f"explode(sequence(0, {len(variants) - 1}))"))
+        return self.predict_features(repeated.withColumn("features", features).drop("values"))
+
+    def _within_range(self, mean: Column) -> Column:
+        """A mean of leaf values can leave the label range by a rounding error."""
         low, high = map(F.lit, self.label_range)
-        value = F.least(F.greatest(mean, low), high)
-        return scored.withColumn(name, value).drop("features", *votes)
+        return F.least(F.greatest(mean, low), high)
 
     @abstractmethod
     def _shares(self) -> np.ndarray:
@@ -118,6 +131,13 @@ class BinnedForest(ForestModel):
 
     grove: Grove
 
+    def predict_variants(self, rows: DataFrame, variants: Sequence[Sequence[int]]) -> DataFrame:
+        """Score all variants of a row in one call, and repeat the row only afterwards."""
+        votes = rows.withColumn("_votes", self.grove.mean_votes("values", variants))
+        repeated = votes.select("*", F.posexplode("_votes").alias("variant", PREDICTION))
+        scored = repeated.withColumn(PREDICTION, self._within_range(F.col(PREDICTION)))
+        return scored.drop("values", "_votes")
+
     def _shares(self) -> np.ndarray:
         return self.grove.shares
 

@@ -57,8 +57,8 @@ def permutation_scores(forest: ForestModel, study: Study, seed: int) -> DataFram
     names = study.space.names
     vectors = forest.scaler.transform(study.test_rows)
     paired = with_donors(vectors, [study.entity, "date"], "features", study.test_count, seed)
-    mixed = ", ".join(f"if(shuffled = {n}, donor[{n}], features[{n}])" for n in range(len(names)))
-    variants = paired.withColumn("shuffled", F.expr(f"explode(sequence(-1, {len(names) - 1}))"))
-    variants = variants.selectExpr("shuffled", study.label, f"array({mixed}) AS features")
-    scores = score(forest.predict_features(variants), ["shuffled"], study.label)
-    return scores.withColumn("feature", F.get(F.lit(names), "shuffled")).drop("shuffled")
+    own = range(len(names))
+    variants = [[n + len(own) * (n == shuffled) for n in own] for shuffled in (None, *own)]
+    rows = paired.select(study.label, F.concat("features", "donor").alias("values"))
+    scores = score(forest.predict_variants(rows, variants), ["variant"], study.label)
+    return scores.withColumn("feature", F.get(F.lit(names), F.col("variant") - 1)).drop("variant")

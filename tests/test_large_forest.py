@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import read_table
 from hearthline.models import forest, trees
-from hearthline.models.forest import Growth, fit_forest
+from hearthline.models.forest import ForestModel, Growth, fit_forest
+from hearthline.models.inspection import permutation_scores
 from hearthline.models.study import Study
 from hearthline.operators.bootstrap import times_drawn
 from hearthline.plans import forecasting, influence
@@ -115,3 +116,10 @@ def test_a_constant_label_gives_no_leading_feature(study):
     model = fit_forest(flat, trees=3)
     assert set(model.influence.values()) == {0}
     assert {row.predicted_zhvi for row in model.predict(flat.test_rows).collect()} == {0.1}
+
+
+def test_shuffled_variants_score_together_as_they_do_one_by_one(study, monkeypatch):
+    model = fit_forest(study, Growth(max_depth=4), trees=5)
+    together = permutation_scores(model, study, seed=1).toArrow()
+    monkeypatch.setattr(forest.BinnedForest, "predict_variants", ForestModel.predict_variants)
+    assert_same_rows(together, permutation_scores(model, study, seed=1))
