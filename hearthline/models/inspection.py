@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,25 @@ def partial_dependence(
     """
     tasks = task_count(study.rows.sparkSession, study.test_count, *_TASK_ROWS)
     rows = study.test_rows.repartition(tasks, F.xxhash64(study.entity, "date"))
+    scaler, names, levels, firsts = forest.scaler, study.space.names, [], {}
     for name, values in grid.items():
-        rows = rows.withColumn(f"{name}_step", F.expr(f"explode(sequence(1, {len(values)}))"))
-        rows = rows.withColumn(name, F.expr(f"element_at({sql_doubles(values)}, {name}_step)"))
-    cells = forest.predict(rows).groupBy(*[f"{name}_step" for name in grid], *grid)
-    return cells.agg(F.count("*").alias("test_rows"), F.avg(PREDICTION).alias("mean_prediction"))
+        n, firsts[name] = names.index(name), len(names) + len(levels)
+        levels += [(value - scaler.mean[n]) / scaler.scale[n] for value in values]
+    points = [dict(zip(grid, steps)) for steps in product(*map(range, map(len, grid.values())))]
+    variants = [
+        [firsts[name] + point[name] if name in grid else n for n, name in enumerate(names)]
+        for point in points
+    ]
+    rows = scaler.transform(rows).selectExpr(f"concat(features, {sql_doubles(levels)}) AS `values`")
+    cells = forest.predict_variants(rows, variants).groupBy("variant")
+    cells = cells.agg(F.count("*").alias("test_rows"), F.avg(PREDICTION).alias("mean_prediction"))
+    steps = {name: F.get(F.lit([point[name] for point in points]), "variant") for name in grid}
+    return cells.select(
+        *[(step + 1).alias(f"{name}_step") for name, step in steps.items()],
+        *[F.get(F.expr(sql_doubles(grid[name])), step).alias(name) for name, step in steps.items()],
+        "test_rows",
+        "mean_prediction",
+    )
 
 
 def with_donors(

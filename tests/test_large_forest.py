@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.io.tables import read_table
 from hearthline.models import forest, trees
 from hearthline.models.forest import ForestModel, Growth, fit_forest
-from hearthline.models.inspection import permutation_scores
+from hearthline.models.inspection import partial_dependence, permutation_scores
 from hearthline.models.study import Study
 from hearthline.operators.bootstrap import times_drawn
 from hearthline.plans import forecasting, influence
@@ -123,3 +123,15 @@ def test_shuffled_variants_score_together_as_they_do_one_by_one(study, monkeypat
     together = permutation_scores(model, study, seed=1).toArrow()
     monkeypatch.setattr(forest.BinnedForest, "predict_variants", ForestModel.predict_variants)
     assert_same_rows(together, permutation_scores(model, study, seed=1))
+
+
+def test_grid_cells_are_the_mean_predictions_of_changed_rows(study):
+    model = fit_forest(study, Growth(max_depth=3), trees=5)
+    grid = {"rental_vacancy_rate": [0.1, 0.9], "median_income": [0.2, 0.8]}
+    cells = partial_dependence(model, study, grid).collect()
+    assert sorted(cell[:2] for cell in cells) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    for cell in cells:
+        assert all(cell[name] == grid[name][cell[f"{name}_step"] - 1] for name in grid)
+        changed = study.test_rows.withColumns({name: F.lit(cell[name]) for name in grid})
+        expected = model.predict(changed).agg(F.count("*"), F.avg("predicted_zhvi")).first()
+        assert cell[-2:] == pytest.approx(tuple(expected))
