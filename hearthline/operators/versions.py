@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.operators.layout import hot_key_threshold
+from hearthline.operators.layout import key_load
 
 _SLICE_BITS = 10
 # Each hot key brings about a thousand cuts and as many slices into a lookup.
@@ -22,7 +22,7 @@ def number_versions(
     A hot key is cut at quantiles of its times into slices that are numbered in parallel; the
     tables of those keys and cuts are kept under ``out_dir``.
     """
-    threshold = hot_key_threshold(deliveries, keys)
+    _, threshold = key_load(deliveries, keys)
     if threshold is None:
         versions = _one_per_time(deliveries.repartition(*keys), keys, time, priority)
         return _number_within(versions, keys, time)
