@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.operators.layout import key_load
+from hearthline.operators.layout import gather, key_load
 
 _SLICE_BITS = 10
 # Each hot key brings about a thousand cuts and as many slices into a lookup.
@@ -22,19 +22,26 @@ def number_versions(
     A hot key is cut at quantiles of its times into slices that are numbered in parallel; the
     tables of those keys and cuts are kept under ``out_dir``.
     """
-    _, threshold = key_load(deliveries, keys)
-    if threshold is None:
-        versions = _one_per_time(deliveries.repartition(*keys), keys, time, priority)
+    row_count, threshold = key_load(deliveries, keys)
+
+    def number_whole_keys(rows: DataFrame) -> DataFrame:
+        versions = _one_per_time(gather(rows, keys, row_count), keys, time, priority)
         return _number_within(versions, keys, time)
 
+    if threshold is None:
+        return number_whole_keys(deliveries)
+
     sizes = deliveries.groupBy(*keys).count()
     hot_keys = pinned(sizes.where(F.col("count") > threshold), out_dir, "hot_keys")
-    few = hot_keys.count() <= _MAX_BROADCAST_KEYS
-    hot = deliveries.join(F.broadcast(hot_keys) if few else hot_keys, list(keys), "left_semi")
-    versions = _one_per_time(deliveries, keys, time, priority)
+    key_count, hot_rows = hot_keys.agg(F.count("*"), F.sum("count")).first()
+    few = key_count <= _MAX_BROADCAST_KEYS
+    listed = F.broadcast(hot_keys) if few else hot_keys
+    hot, others = (deliveries.join(listed, list(keys), how) for how in ("left_semi", "left_anti"))
+    versions = _one_per_time(hot, keys, time, priority)
     # Approximate quantiles may come out differently when recomputed, so they are stored.
     cuts = pinned(_time_cuts(hot, keys, time), out_dir, "time_cuts")
-    return _number_in_slices(versions, keys, time, cuts, few)
+    sliced = _number_in_slices(versions, keys, time, cuts, few, hot_rows or 0)
+    return sliced.unionByName(number_whole_keys(others))
 
 
 def _one_per_time(rows: DataFrame, keys: Sequence[str], time: str, priority: str) -> DataFrame:
@@ -50,7 +57,7 @@ def _time_cuts(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
 
 def _number_in_slices(
-    rows: DataFrame, keys: Sequence[str], time: str, cuts: DataFrame, few_cuts: bool
+    rows: DataFrame, keys: Sequence[str], time: str, cuts: DataFrame, few_cuts: bool, count: int
 ) -> DataFrame:
     """Number each slice alone, then shift by the rows before it and link it to the next one."""
 
@@ -70,6 +77,7 @@ def _number_in_slices(
         )
     )
     sliced = rows.join(lookup(cuts), list(keys), "left").select(*rows.columns, slice_no)
+    sliced = gather(sliced, slice_keys, count)
     numbered = _number_within(sliced, slice_keys, time).join(lookup(neighbours), slice_keys, "left")
     return numbered.select(
         *rows.columns,

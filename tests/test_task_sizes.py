@@ -1,11 +1,13 @@
 """More rows make more tasks rather than larger ones, and the results stay the same."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hearthline.operators import layout
-from hearthline.plans import exploration
+from hearthline.plans import exploration, revisions
 from hearthline.sources.panels import read_market_panel
 from tests.support import assert_same_rows, month, write_inputs
 
@@ -25,3 +27,17 @@ def test_bands_are_resampled_in_tasks_of_bounded_size(spark, panel_dir, monkeypa
     sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 800
     assert_same_rows(exploration.bootstrap_trend_bands(spark, panel_dir, resamples=50), expected)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 1500])
+def test_histories_are_numbered_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, hot_rows):
+    regions = [n % 500 for n in range(2000)] + [-1] * hot_rows
+    times = [dt.datetime(2024, 3, 1) + dt.timedelta(minutes=n) for n in range(len(regions))]
+    feed = [(n, region, month(2024), 1.0, times[n], times[n]) for n, region in enumerate(regions)]
+    data_dir = write_inputs(tmp_path, value_updates=feed)
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 150)
+    history = revisions.value_vintages(spark, data_dir)
+    files = history.groupBy("_metadata.file_name").count().collect()
+    assert max(file["count"] for file in files) < 300
+    versions = [row.version for row in history.orderBy("update_id").collect()]
+    assert versions == [1 + n // 500 for n in range(2000)] + list(range(1, hot_rows + 1))
