@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.operators import layout
-from hearthline.plans import exploration, revisions
+from hearthline.plans import exploration, forecasting, revisions
 from hearthline.sources.panels import read_market_panel
 from tests.support import assert_same_rows, month, write_inputs
 
@@ -41,3 +41,11 @@ def test_histories_are_numbered_in_tasks_of_bounded_size(spark, tmp_path, monkey
     assert max(file["count"] for file in files) < 300
     versions = [row.version for row in history.orderBy("update_id").collect()]
     assert versions == [1 + n // 500 for n in range(2000)] + list(range(1, hot_rows + 1))
+
+
+def test_outlook_is_made_in_tasks_of_bounded_size(spark, panel_dir, monkeypatch):
+    expected = forecasting.future_value_outlook(spark, panel_dir)
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 400)
+    outlook = forecasting.future_value_outlook(spark, panel_dir)
+    assert len(outlook.inputFiles()) == 10 and outlook.count() == 400
+    assert_same_rows(outlook, expected)
