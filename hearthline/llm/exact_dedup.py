@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
-from hearthline.llm.rows import keep_rows
+from hearthline.llm.rows import keep_rows, pinned_in_batches
 from hearthline.llm.text import ascii_lower, row_key, whole_text
 from hearthline.operators.lookup import broadcast_if_fits
 
@@ -49,7 +49,7 @@ def find_copies(
         f"doc_id {types['doc_id']}, row_key {types['row_key']}, place long, run long, "
         f"run_id {types['doc_id']}, run_size long, text_sha256 string, edge_content binary"
     )
-    runs = pinned(ordered.mapInArrow(_mark_runs, schema))
+    runs = pinned_in_batches(ordered.mapInArrow(_mark_runs, schema))
     return runs.join(broadcast_if_fits(_joined_runs(runs)), "run", "left").select(
         "doc_id",
         F.coalesce("group_id", "run_id").alias("keep_id"),

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.llm.best_fit import best_fit_decreasing
-from hearthline.llm.rows import with_positions
+from hearthline.llm.rows import pinned_in_batches, with_positions
 
 LOT_SIZE = 50_000
 NEARLY_FULL = 0.98
 # A level of the tree that leaves more than this share of its items underfull is the last.
 _STALLED = 0.9
+# Texts are tokenised as their pieces are stored, and the texts of a batch share their words' ids.
+_TOKENISER_BATCH_BYTES = 7 << 20
 
 
 def pack_pieces(
@@ -35,7 +37,8 @@ def pack_pieces(
     fits = F.col("length").between(1, capacity)
     size = F.when(fits, F.col("length")).otherwise(F.raise_error(f"length not in 1..{capacity}"))
     row, item = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")
-    stored = pinned(pieces.select(row, item, size.cast("long").alias("size")))
+    sized = pieces.select(row, item, size.cast("long").alias("size"))
+    stored = pinned_in_batches(sized, _TOKENISER_BATCH_BYTES)
     is_full = F.col("size") == capacity
     short = stored.where(~is_full)
     drawn = short.select("item", "size", F.xxhash64("row.doc_id").alias("draw"))

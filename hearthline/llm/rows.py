@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.operators.lookup import broadcast_if_fits
+from hearthline.session import setting
+
+BATCH_BYTES = 2 << 20
+
+
+def pinned_in_batches(rows: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Store rows whose making sends whole documents to Python, about so many bytes at a time.
+
+    Spark's own batches of 10,000 documents are held several times over outside the JVM's heap.
+    """
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes):
+        return pinned(rows)
 
 
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame, once: bool = False) -> DataFrame:

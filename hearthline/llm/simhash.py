@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthline.io.tables import pinned
 from hearthline.llm.components import connected_components, lowest_reachable
-from hearthline.llm.rows import keep_rows
+from hearthline.llm.rows import keep_rows, pinned_in_batches
 from hearthline.llm.text import ascii_lower, row_key, whole_text, words
 from hearthline.operators.layout import spread
 from hearthline.operators.lookup import look_up
@@ -34,7 +34,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     Repeated rows get the same answer.
     """
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    signed = pinned(fingerprints(docs, shingle_words))
+    signed = pinned_in_batches(fingerprints(docs, shingle_words))
     classes = signed.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
     classes = pinned(classes)
     labels = connected_components(close_links(classes.select("fingerprint"), max_distance))

@@ -50,6 +50,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
             for first in range(0, len(batch), _DOCS_AT_ONCE):
                 ended = [ids + end for ids in islice(encoded, _DOCS_AT_ONCE)]
                 yield _cut(batch["doc_id"][first:], ended, max_length)
+            # The worker outlives the task, and would keep what the batch's words took.
+            pa.default_memory_pool().release_unused()
 
     texts = spread(docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")), "doc_id")
     id_type = dict(texts.dtypes)["doc_id"]
