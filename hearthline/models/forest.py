@@ -171,18 +171,20 @@ def _grow_on_bins(
 ) -> Grove:
     if growth.max_bins < 2 or growth.max_depth < 0 or trees < 1:
         raise ValueError("A forest needs a tree, two bins and a depth that is not negative")
-    examples = scaler.transform(study.train_rows).select(
+    space, numeric = scaler.space, len(scaler.space.numeric)
+    measures = [F.expr(sql).alias(name) for sql, name in zip(scaler.expressions, space.numeric)]
+    levels = [f"{name}_no" for name in ("division", "month") if space.families[name]]
+    examples = space.indexed(study.train_rows).select(
         F.xxhash64(F.lit(seed), study.entity, "date").alias("lot"),
         F.col(study.label).cast("double").alias("label"),
-        "features",
+        *measures,
+        *levels,
     )
-    numeric = len(scaler.space.numeric)
     step = max(1, row_count // max(_THRESHOLD_ROWS, growth.max_bins**2))
-    drawn = examples.where(F.xxhash64("lot") % step == 0).select(F.slice("features", 1, numeric))
-    values = drawn.toArrow()[0].combine_chunks().flatten().to_numpy().reshape(-1, numeric)
-    thresholds = [thresholds_of(column, growth.max_bins) for column in values.T]
+    drawn = examples.where(F.xxhash64("lot") % step == 0).select(*space.numeric).toArrow()
+    thresholds = [thresholds_of(column.to_numpy(), growth.max_bins) for column in drawn.columns]
     halfway = ((0.5 - scaler.mean) / scaler.scale)[numeric:, None]
-    families = [len(names) for names in scaler.space.families.values() if names]
+    families = [len(names) for names in space.families.values() if names]
     questions = Questions([*thresholds, *halfway], families)
     return grow_trees(examples, questions, trees, growth.max_depth, growth.histogram_mb, row_count)
 

@@ -50,14 +50,6 @@ class Questions:
         ]
         self._before, self._last = np.array(spans, int).reshape(-1, 2).T
 
-    def bins(self, features: np.ndarray) -> np.ndarray:
-        """The bin numbers, a line per family, of values given as a line per feature."""
-        bins = np.zeros((len(self.first_bins), features.shape[1]), self.bin_type)
-        for values, cuts, (family, first, _) in zip(features, self.thresholds, self._places):
-            passed = (values > cuts[:, None]).sum(axis=0, dtype=self.bin_type)
-            bins[family] += (passed + (first - 1)) * (passed > 0)
-        return bins
-
     def answers(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """A line of packed bits per question, and a last one of zeros for the leaves."""
         pairs = zip(features, self.thresholds, strict=True)

@@ -13,6 +13,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +76,18 @@ def grow_trees(
     histogram_mb: int,
     row_count: int,
 ) -> Grove:
-    """Grow trees on Poisson bootstrap samples of all rows of (``lot``, ``label``, ``features``).
+    """Grow trees on Poisson bootstrap samples of all rows of (``lot``, ``label``, families).
 
-    ``lot`` is a seeded hash of a row's key. Rows are summed in the order of their lots, in tasks
-    whose number follows from ``row_count``, so neither storage nor cores change a tree.
+    ``lot`` is a seeded hash of a row's key, and each family of features is one column: first the
+    measures as doubles, then for each set of dummies an integer that says which is set, from 1.
+    Rows are summed in the order of their lots, in tasks whose number follows from ``row_count``,
+    so neither storage nor cores change a tree.
     """
     tasks = max(
         min(_FEW_TASKS, math.ceil(row_count / _TASK_ROWS[0])), math.ceil(row_count / _TASK_ROWS[1])
     )
-    binned = examples.mapInArrow(partial(_bin, questions), "lot long, label double, bins binary")
-    laid_out = binned.repartition(tasks, "lot").sortWithinPartitions("lot", "label", "bins")
+    binned = _binned(examples, questions)
+    laid_out = binned.repartition(tasks, "lot").sortWithinPartitions(*binned.columns)
     blocks = laid_out.mapInArrow(_blocks, "lots binary, labels binary, bins binary")
     multipliers = np.random.default_rng(0).integers(0, 2**64, trees, np.uint64) | np.uint64(1)
     saplings = [Sapling(questions, max_depth, multiplier) for multiplier in multipliers]
@@ -108,13 +111,16 @@ def _histograms(
     places = {}
     for place, node in enumerate(nodes):
         places.setdefault(node.sapling, {})[node.number] = place * questions.bin_count
-    wanted = []
+    # The more rows there are, the further down the trees agree. Equal ones are walked only once.
+    wanted = {}
     for sapling, own in places.items():
         tree = sapling.tree()
         starts = np.full(len(tree.value), -1)
         starts[list(own)] = list(own.values())
-        wanted.append((tree, sapling.multiplier, starts))
-    count = partial(_count, questions, wanted, len(nodes))
+        shape = (tree.question.tobytes(), tree.child.tobytes(), frozenset(own))
+        *_, samples = wanted.setdefault(shape, (tree, starts >= 0, []))
+        samples.append((sapling.multiplier, starts))
+    count = partial(_count, questions, list(wanted.values()), len(nodes))
     schema = "sheet long, sums binary"
     parts = blocks.mapInArrow(count, schema).withColumn("part", F.spark_partition_id())
     sheets = parts.groupBy("sheet").applyInArrow(_add_parts, schema).toArrow()
@@ -123,27 +129,39 @@ def _histograms(
         yield from sums.reshape(-1, questions.bin_count)
 
 
-def _bin(questions: Questions, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        bins = questions.bins(features.T.copy()).T.copy()
-        content = [None, pa.py_buffer(bins)]
-        packed = pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(batch), content)
-        yield batch.select(["lot", "label"]).append_column("bins", packed.cast(pa.binary()))
+def _binned(examples: DataFrame, questions: Questions) -> DataFrame:
+    """Replace the families by their bin numbers, of which several share a long."""
+    bins = []
+    for family, (name, kind) in enumerate(examples.dtypes[2:]):
+        if kind != "double":
+            bins.append(name)
+        elif len(cuts := questions.thresholds[family]):
+            # A bucket includes its lower end, whereas a threshold has to be exceeded.
+            splits = [-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf]
+            bins.append(f"bin_{family}")
+            bucketizer = Bucketizer(splits=splits, inputCol=name, outputCol=bins[-1])
+            examples = bucketizer.transform(examples)
+        else:
+            bins.append("0")
+    words, bits = {}, 8 * questions.bin_type.itemsize
+    for family, number in enumerate(bins):
+        word, shift = divmod(family * bits, 64)
+        words.setdefault(f"word_{word}", []).append(f"shiftleft(bigint({number}), {shift})")
+    packed = [f"{' | '.join(parts)} AS {name}" for name, parts in words.items()]
+    return examples.selectExpr("lot", "label", *packed)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack rows into blocks, which every later pass reads without converting row by row."""
     while some := list(islice(batches, _BATCHES_PER_BLOCK)):
-        rows = pa.concat_batches(some)
-        lots, labels = (rows[name].to_numpy().tobytes() for name in ("lot", "label"))
-        bins = b"".join(rows["bins"].to_numpy(zero_copy_only=False))
-        yield pa.record_batch({"lots": [lots], "labels": [labels], "bins": [bins]})
+        lots, labels, *words = (column.to_numpy() for column in pa.concat_batches(some).columns)
+        block = {"lots": lots, "labels": labels, "bins": np.column_stack(words)}
+        yield pa.record_batch({name: [values.tobytes()] for name, values in block.items()})
 
 
 def _count(
     questions: Questions,
-    wanted: Sequence[tuple[Tree, np.uint64, np.ndarray]],
+    wanted: Sequence[tuple[Tree, np.ndarray, Sequence[tuple[np.uint64, np.ndarray]]]],
     node_count: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
@@ -155,16 +173,18 @@ def _count(
         answers = questions.answers_of_bins(bins.T.copy())
         # Rows of 16 numbers are picked faster than rows of an odd width.
         padded = np.pad(bins, [(0, 0), (0, -bins.shape[1] % 16)])
-        for tree, multiplier, starts in wanted:
+        for tree, is_open, samples in wanted:
             leaves, reached = tree.descend(answers, len(lots))
-            rows = np.flatnonzero(_at(starts[leaves] >= 0, reached))
-            times = poisson_counts(_at(lots, rows) * multiplier)
-            drawn = np.flatnonzero(times > 0)
-            rows = _at(rows, drawn)
-            start = _at(starts[leaves], _at(reached, rows))
-            weighted = _at(once, rows) * _at(times, drawn)
-            for family, first_bin in zip(_at(padded, rows).T, questions.first_bins):
-                np.add.at(sums[first_bin:], start + family, weighted)
+            open_rows = np.flatnonzero(_at(is_open[leaves], reached))
+            open_lots = _at(lots, open_rows)
+            for multiplier, starts in samples:
+                times = poisson_counts(open_lots * multiplier)
+                drawn = np.flatnonzero(times > 0)
+                rows = _at(open_rows, drawn)
+                start = _at(starts[leaves], _at(reached, rows))
+                weighted = _at(once, rows) * _at(times, drawn)
+                for family, first_bin in zip(_at(padded, rows).T, questions.first_bins):
+                    np.add.at(sums[first_bin:], start + family, weighted)
     size = _NODES_PER_SHEET * questions.bin_count
     for sheet, first in enumerate(range(0, len(sums), size)):
         yield pa.record_batch({"sheet": [sheet], "sums": [sums[first : first + size].tobytes()]})

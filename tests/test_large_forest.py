@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from hearthline.io.tables import read_table
 from hearthline.models import forest, trees
 from hearthline.models.forest import ForestModel, Growth, fit_forest
 from hearthline.models.inspection import partial_dependence, permutation_scores
+from hearthline.models.splits import Questions
 from hearthline.models.study import Study
 from hearthline.operators.bootstrap import times_drawn
 from hearthline.plans import forecasting, influence
@@ -135,3 +137,32 @@ def test_grid_cells_are_the_mean_predictions_of_changed_rows(study):
         changed = study.test_rows.withColumns({name: F.lit(cell[name]) for name in grid})
         expected = model.predict(changed).agg(F.count("*"), F.avg("predicted_zhvi")).first()
         assert cell[-2:] == pytest.approx(tuple(expected))
+
+
+def test_equal_trees_are_walked_once_but_keep_their_own_samples(study, monkeypatch):
+    walked, count = study.rows.sparkSession.sparkContext.accumulator(0), trees._count
+
+    def counting(questions, wanted, *rest):
+        walked.add(len(wanted))
+        return count(questions, wanted, *rest)
+
+    monkeypatch.setattr(trees, "_TASK_ROWS", (1000, 1000))
+    monkeypatch.setattr(trees, "_count", counting)
+    model = fit_forest(study, Growth(max_depth=1), trees=20)
+    assert walked.value == 1
+    assert len({tree.value[0] for tree in model.grove.trees}) == 20
+
+
+@pytest.mark.parametrize("cuts", [3, 300])
+def test_spark_bins_values_on_and_beside_their_thresholds(spark, cuts):
+    thresholds = [*[np.arange(cuts) - 1.0] * 8, np.empty(0), *np.full((3, 1), 0.5)]
+    questions = Questions(thresholds, [1] * 9 + [3])
+    values = np.array([-2, -1, -0.0, 0, 1e-300, 1, np.nextafter(1, 2), 1000])
+    measures, level = [np.roll(values, n) for n in range(9)], np.arange(8) % 4
+    columns = {"lot": range(8), "label": values} | {f"x{n}": x for n, x in enumerate(measures)}
+    examples = spark.createDataFrame(pa.table(columns | {"level": level}))
+    binned = trees._binned(examples, questions).toArrow().sort_by("lot").combine_chunks()
+    (block,) = trees._blocks(iter(binned.to_batches()))
+    bins = np.frombuffer(block["bins"][0].as_py(), questions.bin_type).reshape(8, -1).T
+    features = [*measures, level == 1, level == 2, level == 3]
+    assert np.array_equal(questions.answers_of_bins(bins), questions.answers(features))
