@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.months import shift_month
 from hearthline.functions.numbers import all_present
+from hearthline.io.tables import pinned
 from hearthline.models.features import FeatureSpace, split_date
 from hearthline.models.linear import PREDICTION, LinearModel, LinearProblem, predict_by
 from hearthline.models.metrics import mean_absolute_error, root_mean_squared_error
@@ -88,10 +89,15 @@ def naive_errors() -> list[Column]:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A panel's ridge forecasts. One pass serves all horizons, with and without a holdout."""
+    """A panel's ridge forecasts. One pass serves all horizons, with and without a holdout.
+
+    A job of many passes names its ``out_dir``. Each month's earlier and later values are then
+    looked up only once, and stored there.
+    """
 
     panel: Panel
     horizons: Sequence[int] = HORIZONS
+    out_dir: str | None = None
 
     @cached_property
     def summary(self) -> CellSummary:
@@ -136,7 +142,14 @@ class Forecaster:
         """Forecast from each entity's latest origin, with nothing held out."""
         return from_latest(self._history(), self.panel.entity, self.models())
 
+    @cached_property
+    def _stored_history(self) -> DataFrame:
+        history = with_history(self.panel.first_rows(), self.panel.entity, self.horizons)
+        return pinned(history.drop(*ANNUAL_COLUMNS, "labelled"), self.out_dir, "origins")
+
     def _history(self, since: dt.date | None = None) -> DataFrame:
+        if self.out_dir:
+            return self._stored_history
         rows = self.panel.first_rows()
         rows = rows.where(F.col("date") >= since) if since else rows
         return with_history(rows, self.panel.entity, self.horizons)

@@ -1,13 +1,12 @@
 """Forecasts of each market's home value a month and a quarter ahead."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.io.csv_tables import write_csv
-from hearthline.io.tables import cached, pinned, small_table, write_table
+from hearthline.io.tables import cached, small_table, write_table
 from hearthline.models import experiment
 from hearthline.models.forecast import ACTUAL, HORIZONS, Forecaster, against_naive, naive_errors
 from hearthline.models.forest import HISTOGRAM_MB, MAX_BINS, MAX_DEPTH, Growth
@@ -69,10 +68,9 @@ def forecast_model_comparison(
     Without training or without test origins there is nothing to compare, and no row.
     """
     out_dir = output_folder(spark, out_dir)
-    study = Forecaster(read_market_panel(spark, data_dir), [horizon]).study(horizon)
+    study = Forecaster(read_market_panel(spark, data_dir), [horizon], out_dir).study(horizon)
     if not (study.test_count and study.period(before=study.split_date).rows):
         return small_table(spark, [], _COMPARISON_COLUMNS)
-    study = replace(study, rows=pinned(study.labelled_rows(), out_dir, "origins"))
     models = experiment.fit_models(study, growth=Growth(max_depth, max_bins, histogram_mb))
     forecasts = study.test_rows
     for name, model in models.items():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import read_table
-from hearthline.models import forest, trees
+from hearthline.models import forecast, forest, trees
 from hearthline.models.forest import ForestModel, Growth, fit_forest
 from hearthline.models.inspection import partial_dependence, permutation_scores
 from hearthline.models.splits import Questions
@@ -166,3 +166,20 @@ def test_spark_bins_values_on_and_beside_their_thresholds(spark, cuts):
     bins = np.frombuffer(block["bins"][0].as_py(), questions.bin_type).reshape(8, -1).T
     features = [*measures, level == 1, level == 2, level == 3]
     assert np.array_equal(questions.answers_of_bins(bins), questions.answers(features))
+
+
+def test_forecast_comparison_looks_up_each_month_once(spark, panel_dir, monkeypatch):
+    looked_up, with_history = spark.sparkContext.accumulator(0), forecast.with_history
+
+    def count(batches):
+        for batch in batches:
+            looked_up.add(len(batch))
+            yield batch
+
+    def counted(*arguments):
+        history = with_history(*arguments)
+        return history.mapInArrow(count, history.schema)
+
+    monkeypatch.setattr(forecast, "with_history", counted)
+    assert forecasting.forecast_model_comparison(spark, panel_dir, max_depth=1).count() == 3
+    assert looked_up.value == 1200
