@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from hearthline.io.tables import cached
 from hearthline.models.splits import OpenNode, Questions, Sapling, Tree
 from hearthline.operators.bootstrap import poisson_counts
+from hearthline.operators.layout import task_count
 
 # Every task returns a histogram for every open node, so only a bound on their rows makes them many.
 _TASK_ROWS = (125_000, 1_000_000)
 _FEW_TASKS = 24
 _BATCHES_PER_BLOCK = 3
 _NODES_PER_SHEET = 32
+# About how much of the counting tasks' histograms one task adds up, in at least so many sheets.
+_ADDED_BYTES = 64 << 20
+_SHEETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -91,23 +95,31 @@ def grow_trees(
     blocks = laid_out.mapInArrow(_blocks, "lots binary, labels binary, bins binary")
     multipliers = np.random.default_rng(0).integers(0, 2**64, trees, np.uint64) | np.uint64(1)
     saplings = [Sapling(questions, max_depth, multiplier) for multiplier in multipliers]
-    at_once = max(1, (histogram_mb << 20) // (questions.bin_count * np.dtype(complex).itemsize))
+    at_once = max(1, (histogram_mb << 20) // _node_bytes(questions))
     waiting = [OpenNode(sapling) for sapling in saplings]
     with cached(blocks):
         while waiting:
             # The deepest nodes go first, so that few histograms of parents wait at any time.
             waiting, nodes = waiting[:-at_once], waiting[-at_once:]
-            for node, histogram in zip(nodes, _histograms(blocks, questions, nodes), strict=True):
+            histograms = _histograms(blocks, tasks, questions, nodes)
+            for node, histogram in zip(nodes, histograms, strict=True):
                 waiting += node.split(histogram)
     shares = sum(sapling.gains / (sapling.gains.sum() or 1) for sapling in saplings)
     grown = tuple(sapling.tree() for sapling in saplings)
     return Grove(questions, grown, shares / (shares.sum() or 1))
 
 
+def _node_bytes(questions: Questions) -> int:
+    return questions.bin_count * np.dtype(complex).itemsize
+
+
 def _histograms(
-    blocks: DataFrame, questions: Questions, nodes: Sequence[OpenNode]
+    blocks: DataFrame, tasks: int, questions: Questions, nodes: Sequence[OpenNode]
 ) -> Iterator[np.ndarray]:
-    """Each node's histogram over all rows. The tasks' parts are shuffled by sheets of nodes."""
+    """Each node's histogram over all rows. The tasks' parts are shuffled by sheets of nodes.
+
+    More rows make more parts, so sheets get shorter and are added up by more tasks.
+    """
     places = {}
     for place, node in enumerate(nodes):
         places.setdefault(node.sapling, {})[node.number] = place * questions.bin_count
@@ -120,10 +132,14 @@ def _histograms(
         shape = (tree.question.tobytes(), tree.child.tobytes(), frozenset(own))
         *_, samples = wanted.setdefault(shape, (tree, starts >= 0, []))
         samples.append((sapling.multiplier, starts))
-    count = partial(_count, questions, list(wanted.values()), len(nodes))
+    task_nodes = max(1, _ADDED_BYTES // (tasks * _node_bytes(questions)))
+    sheet_nodes = min(_NODES_PER_SHEET, math.ceil(task_nodes / _SHEETS_PER_TASK))
+    adders = task_count(blocks.sparkSession, len(nodes), sheet_nodes, task_nodes)
+    count = partial(_count, questions, list(wanted.values()), len(nodes), sheet_nodes)
     schema = "sheet long, sums binary"
     parts = blocks.mapInArrow(count, schema).withColumn("part", F.spark_partition_id())
-    sheets = parts.groupBy("sheet").applyInArrow(_add_parts, schema).toArrow()
+    by_sheet = parts.repartition(adders, "sheet").groupBy("sheet")
+    sheets = by_sheet.applyInArrow(_add_parts, schema).toArrow()
     for row in np.argsort(sheets["sheet"].to_numpy()):
         sums = np.frombuffer(sheets["sums"][row].as_py(), complex)
         yield from sums.reshape(-1, questions.bin_count)
@@ -163,6 +179,7 @@ def _count(
     questions: Questions,
     wanted: Sequence[tuple[Tree, np.ndarray, Sequence[tuple[np.uint64, np.ndarray]]]],
     node_count: int,
+    sheet_nodes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(node_count * questions.bin_count, complex)
@@ -185,7 +202,7 @@ def _count(
                 weighted = _at(once, rows) * _at(times, drawn)
                 for family, first_bin in zip(_at(padded, rows).T, questions.first_bins):
                     np.add.at(sums[first_bin:], start + family, weighted)
-    size = _NODES_PER_SHEET * questions.bin_count
+    size = sheet_nodes * questions.bin_count
     for sheet, first in enumerate(range(0, len(sums), size)):
         yield pa.record_batch({"sheet": [sheet], "sums": [sums[first : first + size].tobytes()]})
 

@@ -1,10 +1,13 @@
 """The forest of a panel that is too large for MLlib, tried on small panels."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator, TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from hearthline.io.tables import read_table
@@ -14,7 +17,7 @@ from hearthline.models.inspection import partial_dependence, permutation_scores
 from hearthline.models.splits import Questions
 from hearthline.models.study import Study
 from hearthline.operators.bootstrap import times_drawn
-from hearthline.plans import forecasting, influence
+from hearthline.plans import forecasting, influence, modelling
 from hearthline.schema import INDICATORS
 from hearthline.sources.panels import market_panel
 from tests.support import assert_same_rows, month, write_inputs
@@ -47,6 +50,25 @@ def study(spark, panel_dir) -> Study:
     return Study.of(market_panel(read_table(spark, panel_dir, "market_panel")))
 
 
+@pytest.fixture
+def watch_adding(spark, monkeypatch):
+    """Set how many bytes of histograms a task should add up, and count how many each one does."""
+
+    def watch(limit: int) -> Accumulator:
+        added = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+        add_parts = trees._add_parts
+
+        def counting(parts):
+            added.add(Counter({TaskContext.get().taskAttemptId(): parts["sums"].nbytes}))
+            return add_parts(parts)
+
+        monkeypatch.setattr(trees, "_ADDED_BYTES", limit, raising=False)
+        monkeypatch.setattr(trees, "_add_parts", counting)
+        return added
+
+    return watch
+
+
 def walk(model, tree, features) -> float:
     """A tree's value for one row, found node by node."""
     questions, node = model.grove.questions, 0
@@ -183,3 +205,11 @@ def test_forecast_comparison_looks_up_each_month_once(spark, panel_dir, monkeypa
     monkeypatch.setattr(forecast, "with_history", counted)
     assert forecasting.forecast_model_comparison(spark, panel_dir, max_depth=1).count() == 3
     assert looked_up.value == 1200
+
+
+def test_predictions_add_up_histograms_in_tasks_of_bounded_size(spark, panel_dir, watch_adding):
+    expected = modelling.forest_predictions(spark, panel_dir, max_depth=4)
+    bytes_by_task = watch_adding(200_000)
+    result = modelling.forest_predictions(spark, panel_dir, max_depth=4)
+    assert max(bytes_by_task.value.values()) < 400_000
+    assert_same_rows(result, expected, tolerance=0)
