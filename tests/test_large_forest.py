@@ -213,3 +213,11 @@ def test_predictions_add_up_histograms_in_tasks_of_bounded_size(spark, panel_dir
     result = modelling.forest_predictions(spark, panel_dir, max_depth=4)
     assert max(bytes_by_task.value.values()) < 400_000
     assert_same_rows(result, expected, tolerance=0)
+
+
+def test_leading_features_come_from_tasks_of_bounded_size(spark, panel_dir, watch_adding):
+    expected = influence.top_drivers(spark, panel_dir, max_depth=3)
+    bytes_by_task = watch_adding(150_000)
+    result = influence.top_drivers(spark, panel_dir, max_depth=3)
+    assert max(bytes_by_task.value.values()) < 300_000
+    assert_same_rows(result, expected)
