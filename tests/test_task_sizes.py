@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.operators import layout
 from hearthline.plans import exploration, forecasting, revisions
 from hearthline.sources.panels import read_market_panel
-from tests.support import assert_same_rows, month, write_inputs
+from tests.support import assert_same_rows, month, read_input, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,14 @@ def test_outlook_is_made_in_tasks_of_bounded_size(spark, panel_dir, monkeypatch)
     outlook = forecasting.future_value_outlook(spark, panel_dir)
     assert len(outlook.inputFiles()) == 10 and outlook.count() == 400
     assert_same_rows(outlook, expected)
+
+
+def test_a_hot_market_leaves_the_outlook_in_bounded_tasks(spark, panel_dir, tmp_path, monkeypatch):
+    expected = forecasting.future_value_outlook(spark, panel_dir)
+    rows = [tuple(row.values()) for row in read_input(panel_dir, "market_panel").to_pylist()]
+    later_copies = [(4000 + n, 7, "A", month(2016, 8), *[9.0] * 9) for n in range(2000)]
+    data_dir = write_inputs(tmp_path, market_panel=later_copies + rows)
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 600)
+    outlook = forecasting.future_value_outlook(spark, data_dir)
+    assert len(outlook.inputFiles()) == 10
+    assert_same_rows(outlook, expected)
