stream_metro_forecasts: read inputs and revisions once

Symptom: Every metro was forecast ahead of the stream and again by the first batch, and each batch scanned and ranked the revision log twice.
Evidence: At ten times sf0.1 the job read 21,334,835 rows in 88 stages and shuffled 505 MB; the 2,774,768 stored inputs and 700,165 revisions were each scanned twice.
Fix: The first batch now fills the table for all metros, and one join puts in the revised values for their own month and for the month a year later.
Effect: at 1 GB of input CPU 1976 -> 2013 s, shuffle 6.25 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.06 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 386 -> 344 MB; at 6 GB of input CPU 7955 -> 7498 s, shuffle 55.27 -> 40.98 GB, spill 2.79 -> 4.01 GB, read 26.54 -> 18.57 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 1376 -> 1883 MB; with hot keys, at 1 GB of input CPU 2013 -> 1772 s, shuffle 6.07 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.98 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 386 -> 344 MB.

@@ -41,22 +41,22 @@ def stream_metro_forecasts(
 ) -> DataFrame:
     """Keep each metro's forecasts at its latest complete month as values come, change and go.
 
-    The first run fits and saves the models, which the feed never changes. A batch forecasts again
-    only for the metros that it names. One that is left without a complete month keeps a stored
-    row with a null date, which the result leaves out.
+    The first run fits and saves the models, which the feed never changes. The first batch, even an
+    empty one, forecasts for every metro, and a later batch only for the metros that it names. A
+    named metro that is left without a complete month keeps a stored row with a null date, which
+    the result leaves out.
     """
     out_dir = output_folder(spark, out_dir)
     table = PartitionedTable(spark, f"{out_dir}/metro_forecasts", _FORECASTS, "bucket")
     revisions = PartitionedTable(spark, f"{out_dir}/metro_revisions", LOGGED_VALUE_COLUMNS, "date")
     ready = f"{out_dir}/progress/metro_forecasts_ready"
-    resumed = paths.exists(spark, ready)
-    if not resumed:
+    if not paths.exists(spark, ready):
         _save_models_and_inputs(spark, data_dir, out_dir)
+        # New models start from an empty table, so that no forecast of earlier ones is merged in.
+        table.replace_all(table.read([]))
+        paths.touch(spark, ready)
     models = _saved_models(spark, out_dir)
     inputs = spark.read.parquet(f"{out_dir}/forecast_inputs")
-    if not resumed:
-        table.replace_all(_filed(forecast.from_latest(inputs, "regionid", models), batch_id=-1))
-        paths.touch(spark, ready)
     metros = read_regions(spark, data_dir).where(is_metro())
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -69,12 +69,18 @@ def stream_metro_forecasts(
             revisions.append_batch(batch_id, winners)
             named = winners.select("regionid").distinct()
             wanted = broadcast_if_fits(named)
-            values = latest_values(revisions.read().join(wanted, "regionid", "semi"))
-            months = _revised(inputs.join(wanted, "regionid", "semi"), values)
-            current = forecast.from_latest(months, "regionid", models)
+            if batch_id == 0:
+                months, buckets = inputs, range(_BUCKETS)
+            else:
+                months = inputs.join(wanted, "regionid", "semi")
+                buckets = table.touched_by(_filed(named, batch_id))
+            # Compaction leaves a metro few versions a month, so one shuffle by metro stays even.
+            versions = revisions.read().repartition("regionid").join(wanted, "regionid", "semi")
+            revised = _revised(months, latest_values(versions))
+            current = forecast.from_latest(revised, "regionid", models)
             blanks = named.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
             changes = _filed(current.unionByName(blanks, allowMissingColumns=True), batch_id)
-            table.merge(batch_id, changes, table.touched_by(_filed(named, batch_id)), newest)
+            table.merge(batch_id, changes, buckets, newest)
 
     feed = stream_table(spark, data_dir, "value_updates", files_per_batch)
     run_stream(feed.writeStream.foreachBatch(apply), out_dir, "metro_forecasts", poll_every)
@@ -122,13 +128,19 @@ def _latest_indicators(spark: SparkSession, data_dir: str, months: list[dt.date]
 
 def _revised(inputs: DataFrame, values: DataFrame) -> DataFrame:
     """Put in each current value, null or not, for its own month and for the one a year later."""
-    value = F.struct(LABEL)
-    for name, months in ((LABEL, 0), (f"{LABEL}_year_ago", 12)):
-        dated = values.select("regionid", F.add_months("date", months), value)
-        inputs = inputs.join(dated.toDF(*VALUE_KEY, "update"), list(VALUE_KEY), "left")
-        replaced = F.when(F.isnull("update"), F.col(name)).otherwise(F.col("update")[LABEL])
-        inputs = inputs.withColumn(name, replaced).drop("update")
-    return inputs
+    uses = values.withColumn("months_on", F.explode(F.lit([0, 12])))
+    own = F.col("months_on") == 0
+    updates = uses.groupBy("regionid", F.add_months("date", "months_on").alias("date")).agg(
+        F.bool_or(own).alias("revised"),
+        F.max(F.when(own, F.col(LABEL))).alias("value"),
+        F.bool_or(~own).alias("revised_year_ago"),
+        F.max(F.when(~own, F.col(LABEL))).alias("value_year_ago"),
+    )
+    current = {
+        LABEL: F.expr(f"if(revised, value, {LABEL})"),
+        f"{LABEL}_year_ago": F.expr(f"if(revised_year_ago, value_year_ago, {LABEL}_year_ago)"),
+    }
+    return inputs.join(updates, list(VALUE_KEY), "left").withColumns(current).select(inputs.columns)
 
 
 def _filed(rows: DataFrame, batch_id: int) -> DataFrame:
