@@ -64,8 +64,12 @@ def stream_update_ingest(
     def land(batch: DataFrame, batch_id: int) -> None:
         updates = _by_release(batch)
         seen = SeenIds(updates, batch_id, f"{out_dir}/landed_ids", "update_id", "release_day")
-        fresh = seen.flagged(updates.dropDuplicates(["update_id"])).where("new")
-        with cached(with_status(fresh, regions)) as rows:
+        # Deriving the dates after the copies are dropped keeps them out of that shuffle.
+        fresh = seen.flagged(_by_release(batch.dropDuplicates(["update_id"]))).where("new")
+        with cached(with_status(fresh, regions).drop("period_end", "known")) as rows:
+            # Counting also fills the cache, which the two writes would otherwise both compute.
+            if undated := rows.where("published_at IS NULL").count():
+                raise ValueError(f"Updates without published_at cannot be filed: {undated:,}")
             concurrently(
                 spark,
                 lambda: accepted.append_batch(batch_id, rows.where("status = 'accepted'")),

@@ -1,5 +1,8 @@
 """Telling first deliveries from repeated ones, however many batches lie between them."""
 
+import datetime as dt
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +12,32 @@ from hearthline.io.partitioned import PartitionedTable
 class SeenIds:
     """The ids that earlier batches brought, each filed under a ``day`` that all its copies share.
 
-    A batch searches only the months, and within them the days, that it names itself.
+    A batch searches only the months, and within them the days, that it names itself. The first
+    batch has nothing to search, so its rows are not read for their days.
     """
 
     def __init__(self, rows: DataFrame, batch_id: int, path: str, id_column: str, day: str):
         schema = f"{id_column} bigint, day date, batch bigint, month date"
         self._log = PartitionedTable(rows.sparkSession, path, schema, "month")
-        self._batch_id, self._id, self._day = batch_id, id_column, day
+        self._rows, self._batch_id, self._id, self._day = rows, batch_id, id_column, day
+        self._searched_days = self._days if batch_id > 0 else []
+        self._searched_months = self.months if batch_id > 0 else []
+        self._log.compact(batch_id, self._searched_months, lambda ids: ids)
+
+    @cached_property
+    def _days(self) -> list[dt.date]:
         # The calendar bounds the number of days.
-        self._days = [row[0] for row in rows.select(day).distinct().collect()]
-        self.months = sorted({day.replace(day=1) for day in self._days})
-        self._log.compact(batch_id, self.months, lambda ids: ids)
+        return [row[0] for row in self._rows.select(self._day).distinct().collect()]
+
+    @property
+    def months(self) -> list[dt.date]:
+        """The months that the batch names."""
+        return sorted({day.replace(day=1) for day in self._days})
 
     def flagged(self, distinct_rows: DataFrame) -> DataFrame:
         """Add whether each id is ``new``. A batch that is replayed gets the same answer."""
-        days = ", ".join(f"DATE '{day}'" for day in self._days) or "NULL"
-        earlier = self._log.read(self.months).where(F.col("batch") < self._batch_id)
+        days = ", ".join(f"DATE '{day}'" for day in self._searched_days) or "NULL"
+        earlier = self._log.read(self._searched_months).where(F.col("batch") < self._batch_id)
         known = earlier.where(f"day IN ({days})").select(self._id)
         marked = distinct_rows.join(known.withColumn("new", F.lit(False)), self._id, "left")
         return marked.fillna({"new": True})
