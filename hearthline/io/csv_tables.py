panel_load_profile: find the headers of CSV files once

Symptom: With mixed column orders, read_csv searched the files for their headers once to validate them and again on every use of the loaded table.
Evidence: At ten times sf0.1 the job read 12,179,480 rows (614 MB) in 129 tasks, with two equal text scans of 2,029,970 lines each.
Fix: One pass gives both the layouts and each file's column positions, which are kept for the broadcast. Above the existing broadcast limit of 50,000 files they stay distributed and are looked up again, as before.
Effect: at 1 GB of input CPU 776 -> 752 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.95 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2802 -> 2720 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.93 -> 30.30 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 722 -> 678 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 4.94 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions import csv_text
 from hearthline.functions.text import quoted
-from hearthline.io.tables import expecting
+from hearthline.io.tables import cached, expecting, small_table
 
 # How spreadsheets, databases and statistics packages spell a missing value.
 MISSING_VALUES = ("", "#N/A", "<NA>", "N/A", "n/a", "NA", "NaN", "nan", "None", "NULL", "null")
@@ -73,28 +73,18 @@ def read_csv(
     ``line_breaks`` may a quoted cell hold one, and then a file cannot be shared among tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    headers = _headers(spark, paths)
-    tally = headers.groupBy("header").agg(F.min("file").alias("file"), F.count("*").alias("files"))
-    layouts = tally.take(MAX_LAYOUTS + 1)
-    if not layouts:
-        raise FileNotFoundError(f"No input found at {', '.join(paths)}")
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"Over {MAX_LAYOUTS:,} different headers in {', '.join(paths)}")
-    for header, file, _ in layouts:
-        if missing := [name for name in columns if name not in header]:
-            raise ValueError(f"{file} lacks required columns: {', '.join(missing)}")
+    with cached(_headers(spark, paths)) as headers:
+        layouts = _checked_layouts(headers, paths, columns)
+        files = sum(layout.files for layout in layouts)
+        binding = _binding(headers, columns, files) if len(layouts) > 1 else None
 
     cells = [f"_{place}" for place in range(max(len(layout.header) for layout in layouts))]
     reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
     text = reader.options(**_READ_OPTIONS).csv(paths, multiLine=line_breaks)
-    if len(layouts) == 1:
+    if binding is None:
         picked = [cells[layouts[0].header.index(name)] for name in columns]
     else:
-        places = F.array(*[F.array_position("header", name) for name in columns])
-        binding = headers.select("file", places.cast("array<int>").alias("places"))
-        few = sum(layout.files for layout in layouts) <= _MAX_BROADCAST_FILES
-        text = text.withColumn("file", F.col("_metadata.file_path"))
-        text = text.join(F.broadcast(binding) if few else binding, "file")
+        text = text.withColumn("file", F.col("_metadata.file_path")).join(binding, "file")
         picked = [F.elt(F.col("places")[n], *cells) for n in range(len(columns))]
     return text.select(*picked).toDF(*columns).select(*typed_cells(columns))
 
@@ -107,3 +97,31 @@ def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
     header = F.transform(csv_text.split_cells(F.first("value")), csv_text.unquote).alias("header")
     return opening.groupBy(F.col("_metadata.file_path").alias("file")).agg(header)
+
+
+def _checked_layouts(headers: DataFrame, paths: list[str], columns: Mapping[str, str]) -> list[Row]:
+    """Each different ``header`` with one ``file`` and the number of ``files`` that have it."""
+    tally = headers.groupBy("header").agg(F.min("file").alias("file"), F.count("*").alias("files"))
+    layouts = tally.take(MAX_LAYOUTS + 1)
+    if not layouts:
+        raise FileNotFoundError(f"No input found at {', '.join(paths)}")
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"Over {MAX_LAYOUTS:,} different headers in {', '.join(paths)}")
+    for header, file, _ in layouts:
+        if missing := [name for name in columns if name not in header]:
+            raise ValueError(f"{file} lacks required columns: {', '.join(missing)}")
+    return layouts
+
+
+def _binding(headers: DataFrame, columns: Mapping[str, str], files: int) -> DataFrame:
+    """The ``places`` of the columns in each ``file``.
+
+    If they are few enough to broadcast they are fetched now, so that no later action on the loaded
+    table has to search the files for their headers again.
+    """
+    places = F.array(*[F.array_position("header", name) for name in columns])
+    binding = headers.select("file", places.cast("array<int>").alias("places"))
+    if files > _MAX_BROADCAST_FILES:
+        return binding
+    fetched = small_table(headers.sparkSession, binding.collect(), "file string, places array<int>")
+    return F.broadcast(fetched)
